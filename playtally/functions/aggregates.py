@@ -35,6 +35,11 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
+def jaccard(shared: str, one_size: str, other_size: str) -> Column:
+    """The size of two sets' intersection divided by that of their union."""
+    return ratio(shared, as_column(one_size) + as_column(other_size) - as_column(shared))
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """A mergeable HyperLogLog summary of the non-null values.
 

@@ -11,8 +11,7 @@ from playtally.operators.sampling import sample_per_group
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import PLAYS
 from playtally.sources.dataset import Dataset
-from playtally.sources.tables import ParquetTable
-from playtally.workspace import scratch_path
+from playtally.sources.tables import scratch_table
 
 PLAY_ORDER = ("user_id", "listen_time", "track_id", "source_file", "landed_at")
 PREVIEW_COLUMNS = (
@@ -149,7 +148,7 @@ def approx_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_genre_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily listener sketches per genre, and answer days, weeks and months from them."""
     data = Dataset(spark, data_dir)
-    sketches = ParquetTable(spark, scratch_path(spark, "genre_sketches"))
+    sketches = scratch_table(spark, "genre_sketches")
     sketches.replace(estimates.daily_genre_sketches(data.plays, data.songs))
     return estimates.genre_reach(sketches.read())
 

@@ -11,10 +11,14 @@ def rows_per(table: DataFrame, keys: Sequence[Column | str], name: str) -> DataF
     return table.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def summary_rows(table: DataFrame, rows: Iterable[Mapping[str, Column | str]]) -> DataFrame:
-    """Aggregate `table` in one pass into the given `rows`, which appear even if it is empty.
+def summary_rows(
+    table: DataFrame, rows: Iterable[Mapping[str, Column | str]], by: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate `table` in one pass into the given `rows`, for each value of `by`.
 
-    Each row maps its column names to aggregates or to literal text.
+    Each row maps its column names to aggregates or to literal text. Without `by`, the rows appear
+    even if the table is empty.
     """
     entries = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
-    return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    summary = table.groupBy(*by).agg(F.array(*entries).alias("entries"))
+    return summary.select(*by, F.inline_outer("entries"))

@@ -1,9 +1,10 @@
 """Joins and unions."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions.columns import all_present, named
 from playtally.schemas import SchemaError, require_columns
@@ -76,3 +77,8 @@ def join_tables(
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of `tables`, with columns aligned by name and null where a table lacks one."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), tables)
+
+
+def stack_labelled(column: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`stack` with a first `column` that holds the label of each row's table."""
+    return stack(table.select(F.lit(label).alias(column), "*") for label, table in tables.items())

@@ -17,8 +17,9 @@ from playtally.schemas import LONG, TEXT, TIME, SchemaError
 # More different header names than this suggest files whose first line is data.
 MAX_COLUMNS = 1000
 
+RECORD_PLACE = ("object_key", "record_number")
+
 _REASONS = {LONG: "bad_integer", TIME: "bad_time"}
-_PROBLEM = "struct<reason: string, column_name: string, field_text: string>"
 
 
 def unless_missing(text: Column) -> Column:
@@ -37,13 +38,19 @@ def data_records(raw: DataFrame) -> DataFrame:
 
 
 def parse_records(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Add each record's typed `values` and its first `problem`, which is null for a good record.
+    """Each record's place, its typed `values`, and its first `problem` if it is bad.
 
     Columns are found by name, or by the `header` entry in a field's metadata if it has one.
     """
 
     def problem(reason: str, column: str | None = None, text: Column | None = None) -> Column:
-        return F.struct(F.lit(reason), F.lit(column), F.lit(text)).cast(_PROBLEM)
+        return F.struct(
+            F.lit(reason).alias("reason"),
+            F.lit(column).cast(TEXT).alias("column_name"),
+            F.lit(text).cast(TEXT).alias("field_text"),
+            "header",
+            "fields",
+        )
 
     texts, values, typed = {}, {}, []
     first_problem = F.when(F.size("fields") > F.size("header"), problem("surplus_fields"))
@@ -59,7 +66,7 @@ def parse_records(raw: DataFrame, schema: StructType) -> DataFrame:
         data_records(raw)
         .withColumns(texts)
         .withColumns(values)
-        .select(*raw.columns, computed_once(values=F.struct(*typed), problem=first_problem))
+        .select(*RECORD_PLACE, computed_once(values=F.struct(*typed), problem=first_problem))
     )
 
 
@@ -74,20 +81,17 @@ def good_records(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
             "bad record %d in %s: %s", "record_number", "object_key", F.to_json("problem")
         )
         is_good = F.assert_true(is_good, message).isNull()
-    return parsed.where(is_good).select("object_key", "record_number", "values.*")
+    return parsed.where(is_good).select(*RECORD_PLACE, "values.*")
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:
     """The bad records with their place, the reason, and all their fields for later repair."""
-    return parsed.where(F.col("problem").isNotNull()).select(
-        "object_key", "record_number", "problem.*", "header", "fields"
-    )
+    return parsed.where(F.col("problem").isNotNull()).select(*RECORD_PLACE, "problem.*")
 
 
 def read_records(raw: DataFrame, schema: StructType, *, strict: bool = False) -> DataFrame:
     """The good records, in the columns of `schema` alone."""
-    parsed = parse_records(raw, schema)
-    return good_records(parsed, strict=strict).drop("object_key", "record_number")
+    return good_records(parse_records(raw, schema), strict=strict).drop(*RECORD_PLACE)
 
 
 def with_extra_columns(
@@ -101,7 +105,7 @@ def with_extra_columns(
     names = {row.name for row in headers.distinct().head(MAX_COLUMNS + 1)}
     if len(names) > MAX_COLUMNS:
         raise SchemaError(f"over {MAX_COLUMNS} different column names; do all files have a header?")
-    taken = {name.lower() for name in ("", "object_key", "record_number", *reserved, *schema.names)}
+    taken = {name.lower() for name in ("", *RECORD_PLACE, *reserved, *schema.names)}
     extended = StructType(list(schema))
     for header in sorted(names - set(schema.names)):
         name = header

@@ -23,6 +23,10 @@ class Dataset:
         """`table` with the columns and types that its files have, not the declared ones."""
         return self.spark.read.parquet(self.path(table))
 
+    def raw_files(self, table: str) -> DataFrame:
+        """A table that holds one delivered file per row."""
+        return self._declared(table, schemas.RAW_FILES)
+
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 
@@ -49,17 +53,17 @@ class Dataset:
     @property
     def play_files(self) -> DataFrame:
         """The inbox's CSV files, one row each."""
-        return self._declared("play_files", schemas.RAW_FILES)
+        return self.raw_files("play_files")
 
     @property
     def song_files(self) -> DataFrame:
         """The CSV files of a full song export, one row each."""
-        return self._declared("song_files", schemas.RAW_FILES)
+        return self.raw_files("song_files")
 
     @property
     def user_files(self) -> DataFrame:
         """The CSV files of a full account export, one row each."""
-        return self._declared("user_files", schemas.RAW_FILES)
+        return self.raw_files("user_files")
 
     @property
     def crew_responses(self) -> DataFrame:

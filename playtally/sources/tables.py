@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from playtally.operators.joins import stack
 from playtally.schemas import TEXT, empty_table, schema_of
 from playtally.sources.paths import StoragePath
+from playtally.workspace import scratch_path
 
 
 class Table(Protocol):
@@ -108,6 +109,11 @@ class ParquetTable:
         _change_once(self.path, change_id, lambda: change(self.read()), self.replace)
 
 
+def scratch_table(spark: SparkSession, label: str, schema: StructType | None = None) -> ParquetTable:
+    """A new table in the shared folder."""
+    return ParquetTable(spark, scratch_path(spark, label), schema)
+
+
 def distinct_dates(rows: DataFrame, date: Column | str) -> list[str]:
     """The different non-null dates of `rows` in ISO form; the calendar bounds their number."""
     dates = rows.select(date).toDF("day").distinct().select(F.col("day").cast(TEXT))
@@ -141,15 +147,13 @@ class DatedTable:
         self._write(rows, "static", [self.date])
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = ()) -> None:
-        """Replace the dates that occur in `rows`, empty the rest of `dates`, and leave all others.
-
-        `rows` may be evaluated twice, so cache it if it is costly.
-        """
-        stale = set(dates).intersection(self.dates())
+        """Replace the dates that occur in `rows`, empty the rest of `dates`, and keep others."""
+        before = {date: self._folder(date).names() for date in self.dates() if date in dates}
         self._write(rows, "dynamic", [self.date])
-        if stale:
-            nothing = empty_table(self.spark, self.schema).drop(self.date)
-            for date in stale.difference(distinct_dates(rows, self.date)):
+        # File names are unique to a write, so a folder with the same names received no rows.
+        for date, names in before.items():
+            if self._folder(date).names() == names:
+                nothing = empty_table(self.spark, self.schema).drop(self.date)
                 nothing.write.parquet(str(self._folder(date)), mode="overwrite")
 
     def update(
