@@ -1,15 +1,14 @@
 """The batch jobs over a dataset folder. Each writes new tables in the shared folder."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playtally.functions.times import clock_time
 from playtally.kpis.measures import kpi_rows
 from playtally.plans import files, incremental, loads
 from playtally.plans.kpi_run import load_kpis
+from playtally.plays import split_deliveries
 from playtally.schemas import SONGS, USERS
 from playtally.sources.csv_files import split_files
 from playtally.sources.dataset import Dataset
@@ -17,13 +16,6 @@ from playtally.sources.tables import scratch_table
 from playtally.workspace import scratch_path
 
 
-def deliveries(rows: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
-    """Split `rows` by `landed_at` at ascending `cutoffs`, and name each part."""
-    for number, (start, end) in enumerate(zip([None, *cutoffs], [*cutoffs, None]), start=1):
-        part = rows.where(F.col("landed_at") >= clock_time(start)) if start else rows
-        yield str(number), part.where(F.col("landed_at") < clock_time(end)) if end else part
-
-
 def load_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song export into a table, with default names, and return that table."""
     table = scratch_table(spark, "songs")
@@ -68,7 +60,7 @@ def load_kpis_to_warehouse(
     """Append the KPIs of each delivery of plays to one warehouse table, and return it."""
     plays, songs, users = Dataset(spark, data_dir).star
     table = scratch_table(spark, "kpis")
-    for name, delivery in deliveries(plays, cutoffs):
+    for name, delivery in split_deliveries(plays, cutoffs):
         load_kpis(kpi_rows(delivery, songs, users), table, name)
     return table.read()
 
@@ -81,7 +73,7 @@ def incremental_daily_kpis(
     """The KPIs of each listening date, built up delivery by delivery."""
     plays, songs, users = Dataset(spark, data_dir).star
     kpis = incremental.DailyKpis(spark, scratch_path(spark, "daily_kpis"))
-    for name, delivery in deliveries(plays, cutoffs):
+    for name, delivery in split_deliveries(plays, cutoffs):
         kpis.apply(name, delivery, songs, users)
     return kpis.table.read()
 
@@ -97,6 +89,6 @@ def merge_play_history(
 ) -> DataFrame:
     """A history with each play once, built up delivery by delivery."""
     history = incremental.PlayHistory(spark, scratch_path(spark, "play_history"))
-    for name, delivery in deliveries(Dataset(spark, data_dir).plays, cutoffs):
+    for name, delivery in split_deliveries(Dataset(spark, data_dir).plays, cutoffs):
         history.merge(name, delivery)
     return history.table.read().drop("listen_date")

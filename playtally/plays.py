@@ -1,10 +1,13 @@
 """The views of the play table that reports start from."""
 
+from collections.abc import Iterator, Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import all_present
-from playtally.functions.times import date_of
+from playtally.functions.times import clock_time, date_of
 from playtally.operators.joins import lookup
 from playtally.schemas import PLAY_KEY
 
@@ -33,3 +36,10 @@ def with_countries(plays: DataFrame, users: DataFrame) -> DataFrame:
     """Each row once for every different, non-null `user_country` of its user."""
     countries = users.where(all_present("user_country")).select("user_id", "user_country")
     return lookup(plays, countries.distinct(), "user_id")
+
+
+def split_deliveries(rows: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[str, DataFrame]]:
+    """Split `rows` by `landed_at` at ascending `cutoffs`, and name each part."""
+    for number, (start, end) in enumerate(zip([None, *cutoffs], [*cutoffs, None]), start=1):
+        part = rows.where(F.col("landed_at") >= clock_time(start)) if start else rows
+        yield str(number), part.where(F.col("landed_at") < clock_time(end)) if end else part

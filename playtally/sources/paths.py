@@ -51,6 +51,10 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
 
+    def make_folder(self) -> None:
+        """Create a folder here, unless there is one."""
+        self._store.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty marker file, unless there is one."""
         self._store.createNewFile(self._path)
