@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.catalog import cleaning, groups, performance
+from playtally.catalog import cleaning, groups, performance, spellings
 from playtally.kpis.enrichment import indexed
 from playtally.schemas import SONGS
 from playtally.sources.csv_files import split_files
@@ -61,3 +61,14 @@ def same_recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track ids that are issues of one recording, and that recording's total plays."""
     data = Dataset(spark, data_dir)
     return groups.same_recordings(data.songs, data.plays)
+
+
+def resolve_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one artist behind each misspelt, re-cased or differently encoded name."""
+    return spellings.resolve_artists(Dataset(spark, data_dir).songs)
+
+
+def resolved_artist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist KPIs with all spellings of a name counted together."""
+    data = Dataset(spark, data_dir)
+    return performance.artist_kpis(data.plays, spellings.resolved_track_artists(data.songs))
