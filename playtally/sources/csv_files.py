@@ -8,7 +8,7 @@ file a record stood. Here every record keeps both:
 - `header` and `fields`: the file's column names and the record's unquoted text, as arrays.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import computed_once
@@ -76,20 +76,22 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_folder(
-    folder: StoragePath,
+    spark: SparkSession,
+    path: str,
     only: DataFrame | None = None,
     *,
     skip: str | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """The raw records of the files in `folder` and its subfolders, of any size.
+    """The raw records of the files in the folder `path` and its subfolders, of any size.
 
     `only` restricts them to the files of an earlier listing that have not changed since. Files
     whose key starts with `skip` are not opened.
     """
+    folder = StoragePath(spark, path)
 
     def scan(file_format: str, **options: str) -> DataFrame:
-        rows = file_reader(folder, file_format).load(str(folder), **options)
+        rows = file_reader(folder, file_format).load(path, **options)
         return rows.where(~object_key(folder).startswith(skip)) if skip else rows
 
     def wanted(rows: DataFrame) -> DataFrame:

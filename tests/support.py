@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -96,6 +97,25 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the sudden end of the process."""
+
+
+@contextmanager
+def stopping(owner: object, method: str, *, before: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped right after, or just `before`, its first call of `method`."""
+    original = getattr(owner, method)
+
+    def stopped(*args, **kwargs):
+        if not before:
+            original(*args, **kwargs)
+        raise Stop("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, method, stopped)
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that a run of `result` ended up with."""
     result.collect()
