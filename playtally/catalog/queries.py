@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.catalog import cleaning, groups, performance, spellings
 from playtally.kpis.enrichment import indexed
 from playtally.schemas import SONGS
-from playtally.sources.csv_files import split_files
 from playtally.sources.csv_records import read_records
 from playtally.sources.dataset import Dataset
 from playtally.sources.tables import scratch_table
@@ -31,7 +30,7 @@ def consolidate_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that loading the song export would add, remove or change."""
     data = Dataset(spark, data_dir)
-    return cleaning.catalog_changes(data.songs, read_records(split_files(data.song_files), SONGS))
+    return cleaning.catalog_changes(data.songs, read_records(data.raw_records("song_files"), SONGS))
 
 
 def artist_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from playtally.sources.jdbc import JdbcTable
 from playtally.sources.tables import ParquetTable, Table
 from playtally.sources.transfers import FAILED
 from playtally.streaming.ingest import start_ingest, start_kpi_runs
+from playtally.workspace import discarding_steps
 
 DATABASE_PREFIX = "db:"
 QUERY_PACKAGES = (
@@ -187,4 +188,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playtally").setLevel(logging.INFO)
-    args.action(build_session(args.master), args)
+    with discarding_steps():
+        args.action(build_session(args.master), args)

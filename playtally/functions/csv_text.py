@@ -47,7 +47,9 @@ _TIME = (
 
 def split_records(body: Column) -> Column:
     """The text of a file's header and records, without byte order mark and empty lines."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 0)
+    is_plain = ~(body.contains('"') | body.contains("\r") | body.startswith("\N{BYTE ORDER MARK}"))
+    lines = F.array_remove(F.split(body, "\n"), "")
+    return F.when(is_plain, lines).otherwise(F.regexp_extract_all(body, F.lit(_RECORD), 0))
 
 
 def first_record(body: Column) -> Column:
@@ -76,6 +78,11 @@ def toggles_quoting(line: Column) -> Column:
     return line.contains('"') & (F.regexp_count(at_field_edges, F.lit('"')) % 2 == 1)
 
 
+def unless_missing(text: Column) -> Column:
+    """`text`, or null if it spells a missing value."""
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
+
+
 def to_integer(text: Column) -> Column:
     """Up to 18 digits, perhaps with a minus and a final `.0`; null for anything else."""
     return F.when(text.rlike(_INTEGER), F.substring_index(text, ".", 1).try_cast(LONG))

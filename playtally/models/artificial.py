@@ -97,7 +97,7 @@ def score_accounts(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Data
     )
 
 
-def organic_plays(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """The plays of all listeners that `score_accounts` does not flag."""
+def organic_users(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """The user table without flagged accounts; KPIs over it leave their plays out."""
     flagged = score_accounts(plays, songs, users).where("flagged").select("user_id")
-    return lookup(plays, flagged, "user_id", "left_anti")
+    return lookup(users, flagged, "user_id", "left_anti")

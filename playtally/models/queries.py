@@ -52,4 +52,4 @@ def detect_artificial_listening(spark: SparkSession, data_dir: str) -> DataFrame
 def organic_genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genre KPIs without the accounts whose listening looks automated."""
     plays, songs, users = Dataset(spark, data_dir).star
-    return genre_kpis(artificial.organic_plays(plays, songs, users), songs, users)
+    return genre_kpis(plays, songs, artificial.organic_users(plays, songs, users))

@@ -25,7 +25,8 @@ def lookup(
     Spark broadcasts a side whose size allows it, and otherwise splits oversized partitions at
     run time. It only splits them if the join has shuffles of its own, which a plain equality
     loses next to a grouping by the same key. A null-safe equality is partitioned by derived
-    expressions and always keeps them; with null keys taken out of `other` it means the same.
+    expressions and keeps them; with null keys taken out of `other` it means the same. Two lookups
+    in a row on one key would still share a shuffle, so combine their tables first.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
@@ -56,19 +57,17 @@ def join_tables(
     kept = [name for name in right.columns if not name == left_key == right_key]
     clashes = {name.lower() for name in left.columns} & {name.lower() for name in kept}
 
-    def side(table: DataFrame, columns: list[str], key: str, suffix: str) -> DataFrame:
-        renamed = [
-            named(name).alias(name + suffix if name.lower() in clashes else name)
-            for name in columns
-        ]
-        return table.select(*renamed, named(key).alias("_join_key"))
+    def suffixed(name: str, suffix: str) -> str:
+        return name + suffix if name.lower() in clashes else name
 
+    key = suffixed(left_key, suffixes[0])
+    details = [named(name).alias(suffixed(name, suffixes[1])) for name in kept]
     joined = lookup(
-        side(left, left.columns, left_key, suffixes[0]),
-        side(right, kept, right_key, suffixes[1]),
-        "_join_key",
+        left.toDF(*(suffixed(name, suffixes[0]) for name in left.columns)),
+        right.select(named(right_key).alias(key), *details),
+        key,
         match_nulls=match_nulls,
-    ).drop("_join_key")
+    )
     if len({name.lower() for name in joined.columns}) < len(joined.columns):
         raise SchemaError(f"suffixes {suffixes} leave repeated column names: {joined.columns}")
     return joined

@@ -10,7 +10,6 @@ from playtally.plans import files, incremental, loads
 from playtally.plans.kpi_run import load_kpis
 from playtally.plays import split_deliveries
 from playtally.schemas import SONGS, USERS
-from playtally.sources.csv_files import split_files
 from playtally.sources.dataset import Dataset
 from playtally.sources.tables import scratch_table
 from playtally.workspace import scratch_path
@@ -19,7 +18,7 @@ from playtally.workspace import scratch_path
 def load_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the song export into a table, with default names, and return that table."""
     table = scratch_table(spark, "songs")
-    raw = split_files(Dataset(spark, data_dir).song_files)
+    raw = Dataset(spark, data_dir).raw_records("song_files")
     loads.load_songs(raw, table, scratch_table(spark, "rejected_songs"))
     return table.read().select("index", *SONGS.names)
 
@@ -27,7 +26,7 @@ def load_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the account export into a table, and return that table."""
     table = scratch_table(spark, "users")
-    raw = split_files(Dataset(spark, data_dir).user_files)
+    raw = Dataset(spark, data_dir).raw_records("user_files")
     loads.load_users(raw, table, scratch_table(spark, "rejected_users"))
     return table.read().select("index", *USERS.names)
 
@@ -36,20 +35,20 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored users and the account export into a table with one current row each."""
     data = Dataset(spark, data_dir)
     table = scratch_table(spark, "users", loads.MERGED_USERS)
-    table.replace(loads.merged_users(data.users, split_files(data.user_files)))
+    table.replace(loads.merged_users(data.users, data.raw_records("user_files")))
     return table.read()
 
 
 def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the raw play, song and user files, export the result as CSV and return the export."""
     data = Dataset(spark, data_dir)
-    sources = map(split_files, (data.play_files, data.song_files, data.user_files))
+    sources = map(data.raw_records, ("play_files", "song_files", "user_files"))
     return files.export_enriched(*sources, scratch_path(spark, "enriched_csv"))
 
 
 def compact_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact all play files into a table by listening date, and summarise each of its dates."""
-    raw = split_files(Dataset(spark, data_dir).play_files)
+    raw = Dataset(spark, data_dir).raw_records("play_files")
     table = files.compact_plays(raw, scratch_path(spark, "compact_plays"))
     return files.daily_summary(table.read())
 

@@ -12,7 +12,7 @@ from playtally.operators.counting import rows_per, summary_rows
 from playtally.operators.joins import lookup, stack
 from playtally.schemas import PLAYS, SONGS, USERS, require_schema
 from playtally.sources.tables import Table
-from playtally.workspace import materialize
+from playtally.workspace import discarding_steps, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -122,6 +122,7 @@ def with_rejection_reason(plays: DataFrame, songs: DataFrame, users: DataFrame)
     return labelled.select(*map(named, plays.columns), reason.alias("reason"))
 
 
+@discarding_steps()
 def quarantine_plays(
     plays: DataFrame, songs: DataFrame, users: DataFrame, clean: Table, quarantine: Table
 ) -> None:

@@ -8,7 +8,6 @@ from playtally.functions.times import date_of
 from playtally.operators.joins import stack_labelled
 from playtally.quality import checks, deliveries, profiles
 from playtally.schemas import PLAY_KEY, PLAY_RECORDS
-from playtally.sources.csv_files import split_files
 from playtally.sources.dataset import Dataset
 from playtally.sources.tables import scratch_table
 
@@ -97,7 +96,8 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_play_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent columns and the missing and unreadable values of every play file."""
-    return deliveries.profile_files(split_files(Dataset(spark, data_dir).play_files), PLAY_RECORDS)
+    raw = Dataset(spark, data_dir).raw_records("play_files")
+    return deliveries.profile_files(raw, PLAY_RECORDS)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ file a record stood. Here every record keeps both:
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import computed_once
 from playtally.functions.csv_text import first_record, split_fields, split_records, toggles_quoting
 from playtally.operators.joins import lookup, stack
 from playtally.operators.ordering import with_running_total
@@ -24,7 +23,7 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def _raw_records(texts: DataFrame) -> DataFrame:
-    fields = computed_once(fields=split_fields(F.col("text")))
+    fields = split_fields(F.col("text")).alias("fields")
     return texts.select("object_key", F.col("record_number").cast("long"), "header", fields)
 
 

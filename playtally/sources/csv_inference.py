@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from playtally.functions.csv_text import to_type
+from playtally.functions.csv_text import to_type, unless_missing
 from playtally.schemas import DOUBLE, LONG, TEXT, TIME
-from playtally.sources.csv_records import read_records, unless_missing, with_extra_columns
+from playtally.sources.csv_records import read_records, with_extra_columns
 
 # A value counts as the first of these kinds that it fits.
 KINDS = {"integer": LONG, "decimal": DOUBLE, "time": TIME, "text": TEXT}
@@ -46,14 +46,9 @@ def infer_schema(raw: DataFrame) -> StructType:
     """All columns of all files in name order, each with the narrowest type that fits its values."""
     columns = with_extra_columns(raw, StructType())
     inferred = dict(type_evidence(raw).select("column_name", "inferred_type").collect())
-    return StructType(
-        [
-            StructField(
-                field.name, KINDS.get(inferred[field.metadata["header"]], TEXT), True, field.metadata
-            )
-            for field in columns
-        ]
-    )
+    for field in columns:
+        field.dataType = KINDS.get(inferred[field.metadata["header"]], TEXT)
+    return columns
 
 
 def read_inferred(raw: DataFrame) -> DataFrame:

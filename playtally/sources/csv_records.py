@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playtally.functions.columns import computed_once
-from playtally.functions.csv_text import MISSING_TOKENS, to_type
+from playtally.functions.csv_text import to_type, unless_missing
 from playtally.schemas import LONG, TEXT, TIME, SchemaError
 
 # More different header names than this suggest files whose first line is data.
@@ -22,11 +22,6 @@ RECORD_PLACE = ("object_key", "record_number")
 _REASONS = {LONG: "bad_integer", TIME: "bad_time"}
 
 
-def unless_missing(text: Column) -> Column:
-    """`text`, or null if it spells a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
-
-
 def field_text(name: str) -> Column:
     """A raw record's text in the column `name`; null if the value or the column is missing."""
     return unless_missing(F.get("fields", (F.array_position("header", name) - 1).cast("int")))

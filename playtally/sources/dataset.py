@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally import schemas
+from playtally.sources.csv_files import split_files
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,14 @@ class Dataset:
         """A table that holds one delivered file per row."""
         return self._declared(table, schemas.RAW_FILES)
 
+    def raw_records(self, table: str) -> DataFrame:
+        """The CSV records of such a table; see `csv_files`."""
+        files, cores = self.raw_files(table), self.spark.sparkContext.defaultParallelism
+        # Parsing costs far more than moving a body, so a table of few splits is spread out first.
+        if files.rdd.getNumPartitions() < cores:
+            files = files.repartition(cores, "object_key")
+        return split_files(files)
+
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.joins import stack_labelled
 from playtally.plays import with_hour
 from playtally.schemas import PLAY_RECORDS, SONGS, TEXT, USERS, schema_of
-from playtally.sources.csv_files import split_files
 from playtally.sources.csv_inference import read_inferred, type_evidence
 from playtally.sources.csv_records import bad_records, good_records, parse_records, read_records
 from playtally.sources.dataset import Dataset
@@ -17,7 +16,7 @@ FILE_SCHEMAS = {"play_files": PLAY_RECORDS, "song_files": SONGS, "user_files": U
 
 def read_play_files(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """The good records of all play files, whatever their layout, with file, hour and device."""
-    raw = split_files(Dataset(spark, data_dir).play_files)
+    raw = Dataset(spark, data_dir).raw_records("play_files")
     plays = good_records(parse_records(raw, schema_of(PLAY_RECORDS, device=TEXT)), strict=strict)
     return with_hour(plays).select("object_key", *PLAY_RECORDS.names, "hour", "device")
 
@@ -26,7 +25,7 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the bad records of all files with their fields, and return where and why they failed."""
     data = Dataset(spark, data_dir)
     rejected = {
-        name: bad_records(parse_records(split_files(data.raw_files(name)), schema))
+        name: bad_records(parse_records(data.raw_records(name), schema))
         for name, schema in FILE_SCHEMAS.items()
     }
     quarantine = scratch_table(spark, "rejected_records")
@@ -37,17 +36,17 @@ def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of each CSV source, their inferred types and the evidence for them."""
     data = Dataset(spark, data_dir)
-    evidence = {name: type_evidence(split_files(data.raw_files(name))) for name in FILE_SCHEMAS}
+    evidence = {name: type_evidence(data.raw_records(name)) for name in FILE_SCHEMAS}
     return stack_labelled("table_name", evidence)
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The song export read without a declared schema: all its columns, with inferred types."""
-    return read_inferred(split_files(Dataset(spark, data_dir).song_files))
+    return read_inferred(Dataset(spark, data_dir).raw_records("song_files"))
 
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored accounts and the exported ones in one table; only the export knows `tier`."""
     data = Dataset(spark, data_dir)
-    exported = read_records(split_files(data.user_files), schema_of(USERS, tier=TEXT))
+    exported = read_records(data.raw_records("user_files"), schema_of(USERS, tier=TEXT))
     return stack_labelled("origin", {"table": data.users, "export": exported})

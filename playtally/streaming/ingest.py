@@ -28,7 +28,7 @@ _BINARY_FILES = "path string, modificationTime timestamp, length long, content b
 
 
 def _watch(
-    inbox: Inbox, complete: Callable[[Run], None], every: str | None, files_per_batch: int | None
+    inbox: Inbox, load: Callable[[Run], None], every: str | None, files_per_batch: int | None
 ) -> StreamingQuery:
     if inbox.archive_prefix is not None:
         raise ValueError("a stream would take archived files for new ones; put the archive outside")
@@ -37,11 +37,11 @@ def _watch(
         # The stream passes over empty files, which would otherwise stay in the inbox for good.
         empty = inbox.waiting().where(F.col("size_bytes") == 0)
         if run := inbox.claim(arrived.unionByName(empty)):
-            complete(run)
+            run.complete(load)
 
     # Once a stopped run is complete its files are gone, and the replay of its batch finds none.
     if stopped := inbox.unfinished_run():
-        complete(stopped)
+        stopped.complete(load)
     inbox.folder.make_folder()
     arrivals = (
         file_stream(inbox.spark, files_per_batch)
@@ -61,11 +61,10 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append each arriving file's good records to `plays` and bad ones to `rejects`, once."""
 
-    def complete(run: Run) -> None:
+    def load(run: Run) -> None:
         plays.append(accept_plays(run, rejects).select(*INGESTED_PLAYS.names), run.id)
-        run.finish()
 
-    return _watch(inbox, complete, every, files_per_batch)
+    return _watch(inbox, load, every, files_per_batch)
 
 
 def start_kpi_runs(job: KpiJob, *, every: str | None = None) -> StreamingQuery | None:
@@ -75,4 +74,4 @@ def start_kpi_runs(job: KpiJob, *, every: str | None = None) -> StreamingQuery |
     """
     if not have_rows(songs=job.songs, users=job.users):
         return None
-    return _watch(job.inbox, job.complete, every, None)
+    return _watch(job.inbox, job.load, every, None)

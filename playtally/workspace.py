@@ -7,11 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.sources.paths import StoragePath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps: ContextVar[list[StoragePath]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -39,13 +44,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and continue from a table in the shared folder.
 
-    This cuts the lineage, and later joins are planned from the table's real size.
+    This cuts the lineage, and later joins are planned from the table's real size. The table stays
+    until the end of the enclosing `discarding_steps` block, if there is one.
     """
     path = scratch_path(rows.sparkSession, "step")
+    _steps.get([]).append(StoragePath(rows.sparkSession, path))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block, or function, when it ends."""
+    steps = []
+    token = _steps.set(steps)
+    try:
+        yield
+    finally:
+        _steps.reset(token)
+        for step in steps:
+            step.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block; lost partitions are recomputed."""

@@ -55,9 +55,9 @@ def stopping_mid_archive(monkeypatch):
 STOPS = {
     "after the claim": lambda monkeypatch: stopping(Inbox, "claim"),
     "between the loads": lambda monkeypatch: stopping(ParquetTable, "append"),
-    "before archiving": lambda monkeypatch: stopping(Run, "finish", before=True),
+    "before archiving": lambda monkeypatch: stopping(Run, "archive", before=True),
     "while archiving": stopping_mid_archive,
-    "after archiving": lambda monkeypatch: stopping(Run, "finish"),
+    "after archiving": lambda monkeypatch: stopping(Run, "archive"),
 }
 
 
@@ -108,7 +108,7 @@ def test_a_stopped_run_is_finished_with_its_own_files(tmp_path, job, monkeypatch
 
 def test_a_file_overwritten_during_a_run_is_not_archived_unread(tmp_path, job):
     write_files(tmp_path / "inbox", {"a.csv": plays(1)})
-    with stopping(Run, "finish", before=True):
+    with stopping(Run, "archive", before=True):
         job.run()
     write_files(tmp_path / "inbox", {"a.csv": plays(5)})
     assert [job.run().number, job.run().number] == [1, 2]

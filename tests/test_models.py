@@ -212,8 +212,7 @@ def test_each_kind_of_automation_is_flagged_and_fans_are_not(spark):
         scores.where("flagged").select("user_id", "signs", "has_account"),
         [(1, ["looping"], True), (2, ["nonstop"], True), (3, ["overlapping"], False)],
     )
-    kept = artificial.organic_plays(plays, songs, users).select("user_id").distinct()
-    assert_rows(kept, [(4,), (5,), (6,), (None,)])
+    assert_rows(artificial.organic_users(plays, songs, users), [(4,), (5,), (6,)])
 
 
 def test_organic_kpis_are_the_kpis_of_the_unflagged(spark, data_dir):
