@@ -1,4 +1,4 @@
-"""Clean views of the song table, which lists a track once per genre and may disagree with itself."""
+"""Clean views of the song table, which lists a track once per genre and not always alike."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

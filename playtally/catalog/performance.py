@@ -75,7 +75,8 @@ def catalog_coverage(plays: DataFrame, songs: DataFrame) -> DataFrame:
     The coefficient comes from a histogram of play counts. A genre with n plays has only about
     sqrt(2n) different counts, so its tracks are never sorted or paired.
     """
-    counted = lookup(track_genres(songs), rows_per(plays, ["track_id"], "plays"), "track_id", "left")
+    per_track = rows_per(plays, ["track_id"], "plays")
+    counted = lookup(track_genres(songs), per_track, "track_id", "left")
     histogram = rows_per(counted.fillna(0), ["track_genre", "plays"], "tracks")
     plays_each, tracks = F.col("plays"), F.col("tracks")
     genre = Window.partitionBy("track_genre")

@@ -26,7 +26,8 @@ _NORMAL_FORMS = schema_of(composed=TEXT, form=TEXT)
 
 def _normal_forms(names: pd.Series) -> pd.DataFrame:
     composed = names.map(lambda name: " ".join(unicodedata.normalize("NFKC", name).split()))
-    return pd.DataFrame({"composed": composed, "form": composed.str.casefold().str.normalize("NFKC")})
+    form = composed.str.casefold().str.normalize("NFKC")
+    return pd.DataFrame({"composed": composed, "form": form})
 
 
 def _edit_patterns(form: Column, place: Column) -> Column:
@@ -56,6 +57,7 @@ def _corrections(forms: DataFrame) -> DataFrame:
     form, tracks = F.col("form"), F.col("tracks")
     patterns = (
         forms.where(F.length(form) >= MIN_MISSPELT_LENGTH)
+        .repartition(forms.sparkSession.sparkContext.defaultParallelism, form)
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
         .withColumn("pattern", F.explode(_edit_patterns(form, F.col("place"))))
         .where(F.col("pattern").isNotNull())

@@ -16,6 +16,7 @@ from playtally.plans import files, loads
 from playtally.plans.kpi_run import KpiJob, run_from_exports
 from playtally.session import build_session
 from playtally.sources.csv_files import read_folder
+from playtally.sources.dimensions import Dimensions
 from playtally.sources.inbox import Inbox, Run
 from playtally.sources.jdbc import JdbcTable
 from playtally.sources.tables import ParquetTable, Table
@@ -119,10 +120,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the KPIs of the inbox's files to the KPI table, and archive the files."""
+    songs = _table(spark, args, args.songs, "track_id")
+    users = _table(spark, args, args.users, "user_id")
     job = KpiJob(
         Inbox(spark, args.inbox, args.archive),
-        _table(spark, args, args.songs, "track_id").read(),
-        _table(spark, args, args.users, "user_id").read(),
+        Dimensions(songs, users),
         _table(spark, args, args.kpis),
         _table(spark, args, args.rejects),
         args.number_runs,

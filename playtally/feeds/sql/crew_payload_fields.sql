@@ -17,6 +17,8 @@ SELECT
   CASE WHEN usable THEN TRY_CAST(doc ->> '$.number' AS BIGINT) ELSE 12 END AS number,
   CASE WHEN usable
     THEN [{'craft': p ->> 'craft', 'name': p ->> 'name'} FOR p IN json_extract(doc, '$.people[*]')]
-    ELSE [{'craft': if(n <= 9, 'Station A', 'Station B'), 'name': 'Crew ' || n} FOR n IN range(1, 13)]
+    ELSE [
+      {'craft': if(n <= 9, 'Station A', 'Station B'), 'name': 'Crew ' || n} FOR n IN range(1, 13)
+    ]
   END AS people
 FROM judged

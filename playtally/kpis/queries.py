@@ -72,7 +72,9 @@ def preview_enriched_plays(spark: SparkSession, data_dir: str, size: int = 5) ->
     return first.withColumn("position", F.col("position").cast("int"))
 
 
-def ordered_page(spark: SparkSession, data_dir: str, number: int = 3, size: int = 1000) -> DataFrame:
+def ordered_page(
+    spark: SparkSession, data_dir: str, number: int = 3, size: int = 1000
+) -> DataFrame:
     """One page of the plays in order of listener and time."""
     return page(Dataset(spark, data_dir).plays, PLAY_ORDER, number, size)
 

@@ -1,6 +1,8 @@
 WITH baskets AS (
   SELECT *, count(*) OVER (PARTITION BY track_id) AS held
-  FROM (SELECT DISTINCT user_id, CAST(listen_time AS DATE) AS day, track_id FROM (${distinct_plays}))
+  FROM (
+    SELECT DISTINCT user_id, CAST(listen_time AS DATE) AS day, track_id FROM (${distinct_plays})
+  )
 ), scored AS (
   SELECT
     a.track_id,

@@ -50,7 +50,8 @@ def predict_churn(plays: DataFrame, cutoff: date) -> DataFrame:
     """
     dated = with_listen_date(plays.where(all_present("user_id", "listen_time")))
     days = materialize(rows_per(dated, ["user_id", "listen_date"], "plays"))
-    training = _examples(days, cutoff - HORIZON).withColumn("label", F.col("churned").cast("double"))
+    label = F.col("churned").cast("double")
+    training = _examples(days, cutoff - HORIZON).withColumn("label", label)
     size, churned = training.agg(F.count("*"), F.count_if("churned")).first()
     current = _examples(days, cutoff)
     if 0 < churned < size:

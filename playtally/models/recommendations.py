@@ -40,19 +40,17 @@ def _with_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     ).withColumn("place", F.explode(F.sequence(start, F.least(last, start + _PLACES_PER_ROW - 1))))
 
 
-def _candidates(tracks: DataFrame, history: DataFrame, count: int) -> DataFrame:
-    """The top of each chart in a user's `history`, deep enough to hold `count` unheard tracks."""
-    entries = tracks.withColumn("listed_in", F.explode(F.array("chart", F.lit(_OVERALL))))
-    charts = with_row_index(
-        entries.withColumn("order", -F.col("listeners")), ["listed_in", "order", "track_id"], "place"
+def _candidates(heard: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
+    """The top of each chart in a user's `tastes`, deep enough to hold `count` unheard tracks."""
+    entries = rows_per(heard, ["track_id", "chart"], "listeners").withColumns(
+        {"chart": F.explode(F.array("chart", F.lit(_OVERALL))), "order": -F.col("listeners")}
     )
-    extents = charts.groupBy(F.col("listed_in").alias("chart")).agg(
-        F.min("place").alias("top"), F.max("place").alias("bottom")
-    )
-    deepest = F.least("bottom", F.col("top") + F.col("heard") + count - 1)
-    wanted = _with_places(lookup(history, extents, "chart"), F.col("top"), deepest)
-    found = lookup(wanted.select("user_id", "place"), charts, "place")
-    return found.select("user_id", *tracks.columns).distinct()
+    charts = with_row_index(entries, ["chart", "order", "track_id"], "place")
+    extents = charts.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("end"))
+    deepest = F.least("end", F.col("top") + F.col("heard") + count - 1)
+    wanted = _with_places(lookup(tastes, extents, "chart"), F.col("top"), deepest)
+    weight = (F.col("appeal") * F.col("listeners")).alias("weight")
+    return lookup(wanted, charts.drop("chart"), "place").select("user_id", "track_id", weight)
 
 
 def recommend(plays: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
@@ -61,22 +59,24 @@ def recommend(plays: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
     `score` is the model's probability of picking the track. A track counts once per listener, so
     looping it gains nothing.
     """
-    pairs = plays.where(all_present("user_id")).select("user_id", "track_id").distinct()
-    heard = materialize(lookup(pairs, _genre_charts(songs), "track_id"))
-    tracks = rows_per(heard, ["track_id", "chart"], "listeners")
+    pair = ["user_id", "track_id"]
+    played = plays.where(all_present("user_id")).select(*pair).distinct()
+    heard = materialize(lookup(played, _genre_charts(songs), "track_id"))
     per_chart = materialize(rows_per(heard, ["user_id", "chart"], "heard"))
     per_user = per_chart.groupBy("user_id").agg(F.sum("heard").alias("heard"))
-    history = stack([per_chart, per_user.withColumn("chart", F.lit(_OVERALL))])
-    unheard = _candidates(tracks, history, count).join(heard, ["user_id", "track_id"], "left_anti")
-
     audiences = per_chart.groupBy("chart").agg(F.sum("heard").alias("audience"))
-    tastes = lookup(per_chart, audiences, "chart").select(
-        "user_id", "chart", (F.col("heard") / F.col("audience")).alias("taste")
-    )
-    appeal = F.coalesce("taste", F.lit(0.0)) + COMMON_TASTE_WEIGHT / max(heard.count(), 1)
-    weighted = lookup(unheard, tastes, ["user_id", "chart"], "left").select(
-        "user_id", "track_id", (appeal * F.col("listeners")).alias("weight")
+
+    # A chart's appeal is what each of a track's listeners adds to its weight for this user.
+    common = F.lit(COMMON_TASTE_WEIGHT / max(heard.count(), 1))
+    own = F.col("heard") / F.col("audience")
+    tastes = stack(
+        [
+            lookup(per_chart, audiences, "chart").withColumn("appeal", own + common),
+            per_user.withColumns({"chart": F.lit(_OVERALL), "appeal": common}),
+        ]
     )
-    best = top_per_group(weighted, ["user_id"], [F.desc("weight"), "track_id"], count)
-    score = F.col("weight") / (F.col("heard") + COMMON_TASTE_WEIGHT)
-    return best.join(per_user, "user_id").select("user_id", "rank", "track_id", score.alias("score"))
+    weighted = _candidates(heard, tastes, count).groupBy(*pair).agg(F.max("weight").alias("weight"))
+    unheard = weighted.join(heard, pair, "left_anti")
+    best = top_per_group(unheard, ["user_id"], [F.desc("weight"), "track_id"], count)
+    score = (F.col("weight") / (F.col("heard") + COMMON_TASTE_WEIGHT)).alias("score")
+    return best.join(per_user, "user_id").select("user_id", "rank", "track_id", score)

@@ -1,7 +1,7 @@
 """Listener segments, by k-means over each listener's mix of genres."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,24 +43,28 @@ def _distances(shares: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _vectors(shares: DataFrame) -> DataFrame:
+    """Each user's shares as sparse `features`, with one axis per genre."""
+    axes = with_row_index(shares.select("track_genre").distinct(), ["track_genre"], "axis")
+    mix = F.sort_array(F.collect_list(F.struct(F.col("axis").cast(INT).alias("axis"), "share")))
+    # SQL has no constructor for sparse vectors, but can write the form in which they are stored.
+    stored_form = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(axes.count()).alias("size"),
+        mix["axis"].alias("indices"),
+        mix["share"].alias("values"),
+    )
+    rows = lookup(shares, axes, "track_genre").groupBy("user_id").agg(stored_form.alias("features"))
+    return materialize(rows, schema_of(user_id=LONG, features=VectorUDT()))
+
+
 def segment_listeners(
     plays: DataFrame, songs: DataFrame, segments: int = 8, seed: int = 0
 ) -> DataFrame:
-    """Each listener's `segment`, and the squared `distance` of their mix from the segment's mean."""
+    """Each listener's `segment`, and the squared `distance` of their mix from its mean."""
     shares = materialize(genre_shares(plays, songs))
-    axes = with_row_index(shares.select("track_genre").distinct(), ["track_genre"], "axis")
-    dimensions = axes.count()
-    if not dimensions:
+    if shares.isEmpty():
         return empty_table(plays.sparkSession, SEGMENTS)
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda axis: F.coalesce(F.col("mix")[axis], F.lit(0.0)),
-    )
-    vectors = (
-        lookup(shares, axes, "track_genre")
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("mix"))
-        .select("user_id", array_to_vector(dense).alias("features"))
-    )
+    vectors = _vectors(shares)
     model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
-    return _distances(shares, materialize(model.transform(vectors).select("user_id", "segment")))
+    return _distances(shares, model.transform(vectors).select("user_id", "segment"))

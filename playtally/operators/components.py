@@ -81,7 +81,8 @@ def connected_components(links: DataFrame, *, links_per_chunk: int = LINKS_PER_C
     members = leaders.pop()
     for earlier in reversed(leaders):
         followed = lookup(earlier, members.toDF("leader", "final"), "leader", "left")
-        members = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+        leader = F.coalesce("final", "leader").alias("leader")
+        members = materialize(followed.select("node", leader))
     groups = members.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

@@ -25,13 +25,17 @@ def pagerank(
     evenly to all. The edges are partitioned once, those of a hub in several pieces, and only the
     scores move afterwards. Each step's scores are stored, so a lost executor costs one step.
     """
-    edges = materialize(edges)
+    edges = materialize(edges.select("node", "target", "weight"))
     outflow = edges.groupBy("node").agg(
         F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
     )
-    nodes = materialize(nodes.join(outflow, "node", "left"))
+    # The steps join on numbers, which are cheaper than names; storing them keeps them stable.
+    named = nodes.join(outflow, "node", "left").withColumnRenamed("node", "name")
+    nodes = materialize(named.withColumn("node", F.monotonically_increasing_id()))
     size = max(nodes.count(), 1)
-    shares = lookup(edges, nodes, "node").select(
+    from_nodes = lookup(edges.toDF("name", "target_name", "weight"), nodes, "name")
+    targets = nodes.select("name", "node").toDF("target_name", "target")
+    shares = lookup(from_nodes, targets, "target_name").select(
         "node",
         F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
         "target",
@@ -53,4 +57,4 @@ def pagerank(
                 .agg(F.max("pieces").alias("pieces"), total("inflow").alias("inflow"))
                 .select("node", "pieces", score.alias("score"))
             )
-    return scores.select("node", "score")
+    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")

@@ -63,11 +63,13 @@ def _add_oversized_counts(pairs: DataFrame, masks: DataFrame) -> DataFrame:
 
 def _best_in_tile(rows: pd.DataFrame, places: int, min_shared: int) -> pd.DataFrame:
     """The best `places` partners of each seeking item, with ties going to the lowest item."""
-    seekers, partners = (rows[rows.is_partner == side].sort_values("item") for side in (False, True))
+    seekers, partners = rows[~rows.is_partner], rows[rows.is_partner].sort_values("item")
     a, b = seekers.drop_duplicates("code"), partners.drop_duplicates("code")
     a_index, b_index = pd.Index(a.code), pd.Index(b.code)
     shared = np.zeros((len(a), len(b)), np.int32)
-    for (_, left), (_, right) in zip(seekers.groupby("word"), partners.groupby("word"), strict=True):
+    partners_by_word = partners.groupby("word")
+    for word, left in seekers.groupby("word"):
+        right = partners_by_word.get_group(word)
         cells = np.ix_(a_index.get_indexer(left.code), b_index.get_indexer(right.code))
         common = left.bits.to_numpy()[:, None] & right.bits.to_numpy()
         shared[cells] += np.bitwise_count(common.view(np.uint64))

@@ -11,7 +11,7 @@ from playtally.functions.times import date_of
 from playtally.kpis.measures import kpi_rows
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import DATE, KPI_TABLE, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
-from playtally.sources.tables import DatedTable, DeliveryLog, ParquetTable, distinct_dates
+from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
 
 DATED_PLAYS = schema_of(PLAY_RECORDS, listen_date=DATE)
 PLAY_HISTORY = schema_of(
@@ -31,14 +31,14 @@ class DailyKpis:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.plays = DeliveryLog(spark, f"{folder}/plays", DATED_PLAYS, "listen_date")
+        self.plays = DatedTable(spark, f"{folder}/plays", DATED_PLAYS, "listen_date")
         self.table = _dated_kpi_table(spark, f"{folder}/kpis", "listen_date")
 
     def apply(self, delivery: str, plays: DataFrame, songs: DataFrame, users: DataFrame) -> None:
         """Store a delivery and refresh the dates that it touches. Plays need a time to count."""
         dated = with_listen_date(timed(plays))
         if dates := distinct_dates(dated, "listen_date"):
-            self.plays.store(dated, delivery)
+            self.plays.append(dated, delivery)
             rows = kpi_rows(self.plays.read(dates), songs, users, ["listen_date"])
             self.table.replace_dates(rows, dates)
 

@@ -1,6 +1,5 @@
 """What the join of plays, songs and users would silently drop or multiply."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -14,17 +13,6 @@ from playtally.schemas import PLAYS, SONGS, USERS, require_schema
 from playtally.sources.tables import Table
 from playtally.workspace import discarding_steps, materialize
 
-logger = logging.getLogger(__name__)
-
-
-def have_rows(**tables: DataFrame) -> bool:
-    """The gate before a job consumes any input: whether none of `tables` is empty."""
-    for name, table in tables.items():
-        if table.isEmpty():
-            logger.warning("not starting: %s has no rows", name)
-            return False
-    return True
-
 
 def readiness(inputs: Mapping[str, DataFrame]) -> DataFrame:
     """Each input's rows, whether it has any, and whether all have, so that a run may start."""

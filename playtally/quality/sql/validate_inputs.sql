@@ -5,7 +5,8 @@ WITH checks (check_name, failed_rows, total_rows) AS (
   UNION ALL
   SELECT 'plays_future_time', count(*) FILTER (listen_time > landed_at), count(*) FROM plays
   UNION ALL
-  SELECT 'plays_unknown_user', count(user_id) FILTER (user_rows = 0), count(*) FROM (${play_matches})
+  SELECT 'plays_unknown_user', count(user_id) FILTER (user_rows = 0), count(*)
+  FROM (${play_matches})
   UNION ALL
   SELECT 'plays_unknown_track', count(track_id) FILTER (song_rows = 0), count(*)
   FROM (${play_matches})

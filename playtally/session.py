@@ -14,8 +14,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Compressed shuffles of counts are small for the work that they hold, so merge them less.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # By default, a batch of n arriving files is listed by n tasks.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Runs and batches repeat the same plans; these two let them reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playtally.sources.commits import commit, data_files
+from playtally.sources.paths import StoragePath
+
 # Spark's defaults escape with backslashes, trim spaces and cut times to milliseconds.
 _LOSSLESS = {
     "header": True,
@@ -16,7 +19,13 @@ _LOSSLESS = {
 
 def export_csv(rows: DataFrame, path: str) -> None:
     """Replace the export at `path`: a folder of CSV files, each with a header."""
-    rows.write.options(**_LOSSLESS).csv(path, mode="overwrite")
+    folder = StoragePath(rows.sparkSession, path)
+
+    def write(staged: StoragePath) -> list[str]:
+        rows.write.options(**_LOSSLESS).csv(str(staged))
+        return data_files(folder)
+
+    commit(folder, write)
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from playtally.functions.csv_text import first_record, split_fields, split_records, toggles_quoting
 from playtally.operators.joins import lookup, stack
 from playtally.operators.ordering import with_running_total
-from playtally.sources.folders import LISTING, file_reader, listing_columns, object_key
+from playtally.schemas import TEXT
+from playtally.sources.folders import object_key
 from playtally.sources.paths import StoragePath
 from playtally.workspace import materialize
 
@@ -84,34 +85,28 @@ def read_folder(
 ) -> DataFrame:
     """The raw records of the files in the folder `path` and its subfolders, of any size.
 
-    `only` restricts them to the files of an earlier listing that have not changed since. Files
-    whose key starts with `skip` are not opened.
+    `only` restricts them to the keys of a listing. Files whose key starts with `skip` are not
+    even opened.
     """
-    folder = StoragePath(spark, path)
+    key = object_key(StoragePath(spark, path))
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
 
     def scan(file_format: str, **options: str) -> DataFrame:
-        rows = file_reader(folder, file_format).load(path, **options)
-        return rows.where(~object_key(folder).startswith(skip)) if skip else rows
+        rows = spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+        return rows.where(~key.startswith(skip)) if skip else rows
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else lookup(rows, only, LISTING.names, "left_semi")
+    def wanted(rows: DataFrame, *columns: Column) -> DataFrame:
+        keyed = rows.select(key.alias("object_key"), *columns)
+        return keyed if only is None else lookup(keyed, only, "object_key", "left_semi")
 
-    identity = listing_columns(folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
     files = scan("binaryFile")
-    body = F.col("content").cast("string").alias("body")
-    records = split_files(wanted(files.where(~is_large).select(*identity, body)))
+    records = split_files(wanted(files.where(~is_large), F.col("content").cast(TEXT).alias("body")))
     if files.where(is_large).isEmpty():
         return records
-
-    lines = (
-        scan("text", lineSep="\n")
-        .where(is_large)
-        .select(
-            *identity,
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
+    lines = wanted(
+        scan("text", lineSep="\n").where(is_large),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
-    return records.unionByName(_join_lines(wanted(lines).drop("size_bytes", "modified_ms")))
+    return records.unionByName(_join_lines(lines))

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from playtally import schemas
 from playtally.sources.csv_files import split_files
+from playtally.sources.dimensions import Dimensions
+from playtally.sources.tables import ParquetTable
 
 
 @dataclass(frozen=True)
@@ -59,21 +61,19 @@ class Dataset:
         """Plays, songs and users, in the order in which the reports take them."""
         return self.plays, self.songs, self.users
 
+    @property
+    def dimensions(self) -> Dimensions:
+        """Songs and users, for jobs that read them afresh for each run or batch."""
+        return Dimensions(
+            ParquetTable(self.spark, self.path("songs"), schemas.SONGS),
+            ParquetTable(self.spark, self.path("users"), schemas.USERS),
+        )
+
     @property
     def play_files(self) -> DataFrame:
         """The inbox's CSV files, one row each."""
         return self.raw_files("play_files")
 
-    @property
-    def song_files(self) -> DataFrame:
-        """The CSV files of a full song export, one row each."""
-        return self.raw_files("song_files")
-
-    @property
-    def user_files(self) -> DataFrame:
-        """The CSV files of a full account export, one row each."""
-        return self.raw_files("user_files")
-
     @property
     def crew_responses(self) -> DataFrame:
         """Saved answers of the sample JSON feed."""

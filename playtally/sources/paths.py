@@ -1,38 +1,38 @@
 """Single paths on whatever file system Spark is configured for: markers, lookups and renames."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+import uuid
+from contextlib import closing
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class StoragePath:
     """A file or folder, resolved as Spark's readers and writers resolve it."""
 
-    spark: SparkSession
-    location: str
+    def __init__(self, spark: SparkSession, location: str, near: StoragePath | None = None) -> None:
+        """`near` is a path in the same file system, which saves looking that up again."""
+        self.spark, self.location = spark, location
+        self._parse = near._parse if near else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._parse(location)
+        self._store = (
+            near._store if near else self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        )
 
     def __str__(self) -> str:
         return self.location
 
-    def __truediv__(self, name: str) -> "StoragePath":
-        return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}")
-
-    @cached_property
-    def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
-
-    @cached_property
-    def _store(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    def __truediv__(self, name: str) -> StoragePath:
+        return StoragePath(self.spark, f"{self.location.rstrip('/')}/{name}", self)
 
     @cached_property
     def uri(self) -> str:
         """The absolute location with its scheme, not escaped."""
         return self._store.makeQualified(self._path).toString().rstrip("/")
 
-    def key_within(self, folder: "StoragePath") -> str | None:
+    def key_within(self, folder: StoragePath) -> str | None:
         """This path's key prefix in `folder`, such as `archive/`; None if it lies outside."""
         inner, outer = f"{self.uri}/", f"{folder.uri}/"
         return inner.removeprefix(outer) if inner.startswith(outer) else None
@@ -59,10 +59,29 @@ class StoragePath:
         """Create an empty marker file, unless there is one."""
         self._store.createNewFile(self._path)
 
-    def move_to(self, target: "StoragePath") -> None:
-        """Rename this file."""
-        if not self._store.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._store.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = StoragePath(self.spark, f"{self.location}-{uuid.uuid4().hex}", self)
+        with closing(self._store.create(draft._path, False)) as stream:
+            stream.write(text.encode())
+        if self.exists():
+            raise FileExistsError(self.location)
+        draft.move_to(self)
+
+    def move_to(self, target: StoragePath) -> None:
+        """Rename this file or folder. Folders are merged, and no file is ever overwritten."""
+        if not target.exists():
+            self._store.mkdirs(target._path.getParent())
+            if not self._store.rename(self._path, target._path):
+                raise OSError(f"could not move {self} to {target}")
+        elif self._store.isDirectory(self._path):
+            for name in self.names():
+                (self / name).move_to(target / name)
 
     def discard(self) -> None:
         """Remove a working folder that the caller has just made."""

@@ -22,7 +22,7 @@ def read_play_files(spark: SparkSession, data_dir: str, *, strict: bool = False)
 
 
 def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the bad records of all files with their fields, and return where and why they failed."""
+    """Store all bad records with their fields, and return their places and reasons."""
     data = Dataset(spark, data_dir)
     rejected = {
         name: bad_records(parse_records(data.raw_records(name), schema))

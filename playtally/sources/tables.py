@@ -1,30 +1,36 @@
 """The tables that jobs write, as plain Parquet folders.
 
-A job may stop at any point and be started again, so every write here is safe to repeat. Each
-table has one writer at a time.
+A job may stop at any point and be started again, so every write here is safe to repeat; see
+`commits`. Each table has one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Collection
 from typing import Protocol
-from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.operators.joins import stack
-from playtally.schemas import TEXT, empty_table, schema_of
+from playtally.schemas import TEXT, empty_table
+from playtally.sources.commits import commit, data_files
 from playtally.sources.paths import StoragePath
 from playtally.workspace import scratch_path
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Table(Protocol):
-    """What a job needs of its target; see `ParquetTable` and `JdbcTable`."""
+    """What a job needs of its sources and targets; see `ParquetTable` and `JdbcTable`."""
 
     def read(self) -> DataFrame:
         """The stored rows."""
 
+    def is_empty(self) -> bool:
+        """Whether there are no rows."""
+
+    def snapshot(self) -> DataFrame:
+        """The rows as they are now, for a plan that scans them more than once."""
+
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
 
@@ -35,40 +41,6 @@ class Table(Protocol):
         """Add `rows`. A `load_id` that the table has taken before adds nothing."""
 
 
-def _change_once(
-    table: StoragePath,
-    change_id: str | None,
-    compute: Callable[[], DataFrame],
-    publish: Callable[[DataFrame], None],
-) -> None:
-    """Change a table on the basis of its own content, exactly once per `change_id`.
-
-    The new rows are stored beside the table before it is touched. If publishing them is
-    interrupted, the next change, whichever it is, first completes this one from that copy.
-    """
-    journal = StoragePath(table.spark, f"{table.uri}_changes")
-    applied, staged = journal / "applied", journal / "staged"
-
-    def complete(name: str) -> None:
-        publish(table.spark.read.parquet(str(staged / name)))
-        (applied / name).touch()
-
-    for name in staged.names():
-        if (staged / name).is_committed() and not (applied / name).exists():
-            complete(name)
-    name = _file_name(change_id)
-    if not (applied / name).exists():
-        is_new = not (staged / name).exists()
-        compute().write.parquet(str(staged / name), mode="overwrite")
-        complete(name)
-        if is_new:
-            (staged / name).discard()
-
-
-def _file_name(identifier: str | None) -> str:
-    return uuid.uuid4().hex if identifier is None else f"id-{quote(identifier, safe='')}"
-
-
 class ParquetTable:
     """A flat folder of Parquet files. With a `schema`, it reads as empty until it is written."""
 
@@ -83,33 +55,47 @@ class ParquetTable:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(str(self.path))
 
+    def is_empty(self) -> bool:
+        """Whether there are no rows, or no table yet."""
+        return not self.path.exists() or self.read().isEmpty()
+
+    def snapshot(self) -> DataFrame:
+        """The same as `read`, which already fixes the list of files."""
+        return self.read()
+
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
-        empty_table(self.spark, schema).write.parquet(str(self.path), mode="ignore")
+        if not (self.path.is_committed() or data_files(self.path)):
+            self.append(empty_table(self.spark, schema))
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, its whole content."""
-        rows.write.parquet(str(self.path), mode="overwrite")
+        """Make `rows` the table's columns and whole content."""
+        self._rewrite(lambda: rows, None)
+
+    def update(self, change: Change, change_id: str | None = None) -> None:
+        """Replace the rows by `change` of them. A known `change_id` is not applied again."""
+        self._rewrite(lambda: change(self.read()), change_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add `rows`. A `load_id` that the table has taken before adds nothing.
+        """Add `rows`. A `load_id` that the table has taken before adds nothing."""
 
-        The load is written to a hidden folder and its files are then moved up. Once that folder
-        is complete a retry leaves `rows` unread, and only moves what is left.
-        """
-        load = self.path / "_loads" / _file_name(load_id)
-        if not load.is_committed():
-            rows.write.parquet(str(load), mode="overwrite")
-        for name in load.names():
-            if name.startswith("part-"):
-                (load / name).move_to(self.path / name)
-
-    def update(self, change: Callable[[DataFrame], DataFrame], change_id: str | None = None) -> None:
-        """Replace the rows by `change` of them. A known `change_id` is not applied again."""
-        _change_once(self.path, change_id, lambda: change(self.read()), self.replace)
+        def write(staged: StoragePath) -> list[str]:
+            rows.write.parquet(str(staged))
+            return []
 
+        commit(self.path, write, load_id)
 
-def scratch_table(spark: SparkSession, label: str, schema: StructType | None = None) -> ParquetTable:
+    def _rewrite(self, compute: Callable[[], DataFrame], change_id: str | None) -> None:
+        def write(staged: StoragePath) -> list[str]:
+            compute().write.parquet(str(staged))
+            return data_files(self.path)
+
+        commit(self.path, write, change_id)
+
+
+def scratch_table(
+    spark: SparkSession, label: str, schema: StructType | None = None
+) -> ParquetTable:
     """A new table in the shared folder."""
     return ParquetTable(spark, scratch_path(spark, label), schema)
 
@@ -124,19 +110,19 @@ class DatedTable:
     """A Parquet table with one folder per date, so that single dates can be read and replaced."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str) -> None:
-        self.spark, self.path, self.schema, self.date = spark, StoragePath(spark, path), schema, date
+        self.spark, self.path = spark, StoragePath(spark, path)
+        self.schema, self.date = schema, date
 
     def dates(self) -> list[str]:
-        """The dates that have a folder."""
-        prefix = f"{self.date}="
-        return [name.removeprefix(prefix) for name in self.path.names() if name.startswith(prefix)]
+        """The dates that have rows."""
+        return [name.removeprefix(f"{self.date}=") for name in data_files(self.path)]
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of `dates`, or all rows. Other dates' folders are not even listed."""
         if dates is None:
             folders = [self.path] if self.path.exists() else []
         else:
-            folders = [self._folder(date) for date in self.dates() if date in dates]
+            folders = [self.path / self._folder(date) for date in self.dates() if date in dates]
         if not folders:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
@@ -144,57 +130,47 @@ class DatedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._write(rows, "static", [self.date])
+        self._rewrite(self.dates, lambda dates: rows, None)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = ()) -> None:
         """Replace the dates that occur in `rows`, empty the rest of `dates`, and keep others."""
-        before = {date: self._folder(date).names() for date in self.dates() if date in dates}
-        self._write(rows, "dynamic", [self.date])
-        # File names are unique to a write, so a folder with the same names received no rows.
-        for date, names in before.items():
-            if self._folder(date).names() == names:
-                nothing = empty_table(self.spark, self.schema).drop(self.date)
-                nothing.write.parquet(str(self._folder(date)), mode="overwrite")
+        self._rewrite(lambda: dates, lambda dates: rows, None)
 
     def update(
-        self,
-        find_dates: Callable[[], Collection[str]],
-        change: Callable[[DataFrame], DataFrame],
-        change_id: str,
+        self, find_dates: Callable[[], Collection[str]], change: Change, change_id: str
     ) -> None:
         """Replace the rows of some dates by `change` of them, once per `change_id`.
 
-        `find_dates` is called when no earlier change is half done, so it may read the table.
+        `find_dates` may read the table. `change` must not move rows to any other dates.
         """
+        self._rewrite(find_dates, lambda dates: change(self.read(dates)), change_id)
 
-        def compute() -> DataFrame:
-            dates = find_dates()
-            listed = F.explode(F.lit(sorted(dates)).cast("array<string>")).alias("_replaced")
-            return stack([change(self.read(dates)), self.spark.range(0, 1, 1, 1).select(listed)])
-
-        def publish(staged: DataFrame) -> None:
-            rows = staged.where(F.col("_replaced").isNull())
-            self.replace_dates(rows, distinct_dates(staged, "_replaced"))
-
-        _change_once(self.path, change_id, compute, publish)
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add `rows` to their dates. A `load_id` that the table has taken before adds nothing."""
 
-    def _folder(self, date: str) -> StoragePath:
-        return self.path / f"{self.date}={date}"
+        def write(staged: StoragePath) -> list[str]:
+            self._write(rows, staged)
+            return []
 
-    def _write(self, rows: DataFrame, overwrite_mode: str, layout: list[str]) -> None:
-        # Rebalancing gathers a small date in one file and splits a large one among many tasks.
-        balanced = rows.select(*self.schema.names).hint("rebalance", self.date)
-        writer = balanced.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(str(self.path), mode="overwrite", partitionBy=layout)
+        commit(self.path, write, load_id)
 
+    def _rewrite(
+        self,
+        find_dates: Callable[[], Collection[str]],
+        compute: Callable[[Collection[str]], DataFrame],
+        change_id: str | None,
+    ) -> None:
+        def write(staged: StoragePath) -> set[str]:
+            dates = find_dates()
+            self._write(compute(dates), staged)
+            return {*map(self._folder, dates), *data_files(staged)} & set(data_files(self.path))
 
-class DeliveryLog(DatedTable):
-    """A dated table that keeps each delivery's rows apart, in the extra column `delivery`."""
+        commit(self.path, write, change_id)
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str) -> None:
-        super().__init__(spark, path, schema_of(schema, delivery=TEXT), date)
+    def _folder(self, date: str) -> str:
+        return f"{self.date}={date}"
 
-    def store(self, rows: DataFrame, delivery: str) -> None:
-        """Store a delivery in place of any earlier attempt to store it."""
-        labelled = rows.withColumn("delivery", F.lit(delivery))
-        self._write(labelled, "dynamic", [self.date, "delivery"])
+    def _write(self, rows: DataFrame, target: StoragePath) -> None:
+        # Rebalancing gathers a small date in one file and splits a large one among many tasks.
+        balanced = rows.select(*self.schema.names).hint("rebalance", self.date)
+        balanced.write.parquet(str(target), partitionBy=self.date)

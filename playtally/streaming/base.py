@@ -2,15 +2,20 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.types import StructType
 
 from playtally.schemas import PLAYS
+from playtally.sources.dimensions import Dimensions
+from playtally.sources.tables import DatedTable, ParquetTable
+from playtally.workspace import discarding_steps
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader for arriving files. By default, Spark would skip any a week older than the newest."""
+    """A reader for arriving files, including those that Spark would skip as a week too old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
@@ -25,10 +30,11 @@ def start_batches(
 ) -> StreamingQuery:
     """Pass batches to `process` at an interval such as "5 minutes", or else until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-    return writer.start(checkpointLocation=checkpoint)
+    writer = stream.writeStream.foreachBatch(discarding_steps()(process)).trigger(**trigger)
+    return writer.start(outputMode="update", checkpointLocation=checkpoint)
 
 
+@dataclass
 class PlayStreamJob(ABC):
     """A job that keeps a result table current as plays arrive.
 
@@ -36,8 +42,8 @@ class PlayStreamJob(ABC):
     Spark offers the last batch again, so `process` must be safe to repeat.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark, self.folder = spark, folder
+    spark: SparkSession
+    folder: str
 
     def is_ready(self) -> bool:
         """Whether the job may consume plays."""
@@ -66,3 +72,19 @@ class PlayStreamJob(ABC):
         if query := self.start(plays):
             query.awaitTermination()
         return self.result()
+
+    def _flat(self, name: str, schema: StructType) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
+
+    def _dated(self, name: str, schema: StructType, date: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date)
+
+
+@dataclass
+class JoiningJob(PlayStreamJob):
+    """A job that joins its plays to songs and users, and so waits for both to have rows."""
+
+    dimensions: Dimensions
+
+    def is_ready(self) -> bool:
+        return self.dimensions.are_ready()

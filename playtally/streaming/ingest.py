@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playtally.operators.joins import lookup
 from playtally.plans.kpi_run import KpiJob, accept_plays
-from playtally.quality.checks import have_rows
 from playtally.schemas import PLAY_RECORDS, TEXT, schema_of
-from playtally.sources.folders import listing_columns
+from playtally.sources.folders import object_key
 from playtally.sources.inbox import Inbox, Run
 from playtally.sources.tables import Table
 from playtally.streaming.base import file_stream, start_batches
@@ -25,6 +25,7 @@ from playtally.streaming.base import file_stream, start_batches
 INGESTED_PLAYS = schema_of(schema_of(object_key=TEXT), PLAY_RECORDS)
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _watch(
@@ -35,18 +36,21 @@ def _watch(
 
     def process(arrived: DataFrame, batch_id: int) -> None:
         # The stream passes over empty files, which would otherwise stay in the inbox for good.
-        empty = inbox.waiting().where(F.col("size_bytes") == 0)
-        if run := inbox.claim(arrived.unionByName(empty)):
+        waiting = lookup(inbox.waiting(), arrived, "object_key", "left")
+        if run := inbox.claim(waiting.where(F.col("is_new") | (F.col("size_bytes") == 0))):
             run.complete(load)
 
     # Once a stopped run is complete its files are gone, and the replay of its batch finds none.
     if stopped := inbox.unfinished_run():
         stopped.complete(load)
     inbox.folder.make_folder()
+    # Left to itself, Spark would start one task per arriving file just to look at it.
+    watcher = inbox.spark.newSession()
+    watcher.conf.set(_LISTING_TASKS, inbox.spark.sparkContext.defaultParallelism)
     arrivals = (
-        file_stream(inbox.spark, files_per_batch)
+        file_stream(watcher, files_per_batch)
         .load(str(inbox.folder), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-        .select(*listing_columns(inbox.folder))
+        .select(object_key(inbox.folder).alias("object_key"), F.lit(True).alias("is_new"))
     )
     return start_batches(arrivals, process, str(inbox.archive / "_checkpoint"), every)
 
@@ -72,6 +76,4 @@ def start_kpi_runs(job: KpiJob, *, every: str | None = None) -> StreamingQuery |
 
     Batches are not limited in size, because the KPIs of two runs cannot be added up.
     """
-    if not have_rows(songs=job.songs, users=job.users):
-        return None
-    return _watch(job.inbox, job.load, every, None)
+    return _watch(job.inbox, job.load, every, None) if job.dimensions.are_ready() else None

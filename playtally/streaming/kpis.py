@@ -1,6 +1,8 @@
 """Jobs that keep KPIs and charts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import all_present
@@ -11,13 +13,12 @@ from playtally.operators.counting import rows_per
 from playtally.operators.joins import stack
 from playtally.operators.ordering import top_per_group
 from playtally.plays import timed, with_listen_date
-from playtally.quality.checks import have_rows
 from playtally.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from playtally.sources.tables import DatedTable, DeliveryLog, ParquetTable, distinct_dates
-from playtally.streaming.base import PlayStreamJob
+from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
+from playtally.streaming.base import JoiningJob, PlayStreamJob
 
 
-class RunningGenreKpis(PlayStreamJob):
+class RunningGenreKpis(JoiningJob):
     """Keeps the genre KPIs over all plays so far.
 
     They follow from one running count per track, so the work per batch depends on the batch and
@@ -32,31 +33,32 @@ class RunningGenreKpis(PlayStreamJob):
         most_popular_track=TEXT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, songs: DataFrame, users: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.songs, self.users = songs, users
-        self.counts = ParquetTable(spark, f"{folder}/counts", schema_of(track_id=TEXT, plays=LONG))
-        self.table = ParquetTable(spark, f"{folder}/result", self.SCHEMA)
+    @property
+    def counts(self) -> ParquetTable:
+        return self._flat("counts", schema_of(track_id=TEXT, plays=LONG))
 
-    def is_ready(self) -> bool:
-        return have_rows(songs=self.songs, users=self.users)
+    @property
+    def table(self) -> ParquetTable:
+        return self._flat("result", self.SCHEMA)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.select("user_id", "track_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        songs, users = self.dimensions.snapshot()
+
         def added(counts: DataFrame) -> DataFrame:
-            both = counts.unionByName(track_plays(batch, self.users))
+            both = counts.unionByName(track_plays(batch, users))
             return both.groupBy("track_id").agg(F.sum("plays").alias("plays"))
 
         self.counts.update(added, str(batch_id))
-        self.table.replace(genre_kpis_from_counts(self.counts.read(), self.songs))
+        self.table.replace(genre_kpis_from_counts(self.counts.read(), songs))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
 
-class CalendarHourKpis(PlayStreamJob):
+class CalendarHourKpis(JoiningJob):
     """Keeps the exact hourly KPIs of every calendar hour, and corrects past hours for late plays.
 
     Each batch is stored as its counts per track and its listeners, by hour. The hours of the dates
@@ -73,39 +75,40 @@ class CalendarHourKpis(PlayStreamJob):
         track_diversity_index=DOUBLE,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, songs: DataFrame, users: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.songs, self.users = songs, users
-        self.summaries = DeliveryLog(spark, f"{folder}/summaries", self.SUMMARY, "listen_date")
-        self.table = DatedTable(spark, f"{folder}/result", self.SCHEMA, "listen_date")
+    @property
+    def summaries(self) -> DatedTable:
+        return self._dated("summaries", self.SUMMARY, "listen_date")
 
-    def is_ready(self) -> bool:
-        return have_rows(songs=self.songs, users=self.users)
+    @property
+    def table(self) -> DatedTable:
+        return self._dated("result", self.SCHEMA, "listen_date")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         hours = with_listen_date(timed(plays)).withColumn("hour_start", hour_start("listen_time"))
         return hours.select(*self.HOUR, "user_id", "track_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = track_plays(batch, self.users, self.HOUR)
-        listeners = known_listeners(batch, self.songs, self.users, self.HOUR)
-        self.summaries.store(stack([counts, listeners]), str(batch_id))
+        songs, users = self.dimensions.snapshot()
+        counts = track_plays(batch, users, self.HOUR)
+        listeners = known_listeners(batch, songs, users, self.HOUR)
+        self.summaries.append(stack([counts, listeners]), str(batch_id))
         dates = distinct_dates(batch, "listen_date")
-        self.table.replace_dates(self._kpis(self.summaries.read(dates)), dates)
+        self.table.replace_dates(self._kpis(self.summaries.read(dates), songs), dates)
 
-    def _kpis(self, summaries: DataFrame) -> DataFrame:
+    def _kpis(self, summaries: DataFrame, songs: DataFrame) -> DataFrame:
         counts = (
             summaries.where(all_present("plays"))
             .groupBy(*self.HOUR, "track_id")
             .agg(F.sum("plays").alias("plays"))
         )
         listeners = summaries.where(all_present("user_id")).select(*self.HOUR, "user_id").distinct()
-        return period_kpis_from_counts(counts, listeners, self.songs, self.HOUR)
+        return period_kpis_from_counts(counts, listeners, songs, self.HOUR)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("listen_date")
 
 
+@dataclass
 class TrendingTracks(PlayStreamJob):
     """Keeps the most played tracks of sliding windows of listening time.
 
@@ -115,17 +118,13 @@ class TrendingTracks(PlayStreamJob):
 
     SCHEMA = schema_of(window_start=TIME, window_end=TIME, rank=INT, track_id=TEXT, play_count=LONG)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        length: str = "24 hours",
-        slide: str = "6 hours",
-        places: int = 5,
-    ) -> None:
-        super().__init__(spark, folder)
-        self.length, self.slide, self.places = length, slide, places
-        self.table = ParquetTable(spark, f"{folder}/result", self.SCHEMA)
+    length: str = "24 hours"
+    slide: str = "6 hours"
+    places: int = 5
+
+    @property
+    def table(self) -> ParquetTable:
+        return self._flat("result", self.SCHEMA)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         window = F.window("listen_time", self.length, self.slide)

@@ -2,7 +2,7 @@
 
 from bisect import bisect_left
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.catalog.cleaning import NAME_DEFAULTS, fill_defaults
@@ -11,14 +11,13 @@ from playtally.kpis.enrichment import enrich
 from playtally.listeners.sessions import SESSION_GAP, merge_spans, play_spans
 from playtally.operators.joins import lookup
 from playtally.plays import with_hour
-from playtally.quality.checks import have_rows
 from playtally.schemas import DATE, INT, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
-from playtally.sources.tables import DatedTable, DeliveryLog, ParquetTable, distinct_dates
-from playtally.streaming.base import PlayStreamJob
+from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
+from playtally.streaming.base import JoiningJob, PlayStreamJob
 from playtally.workspace import cached
 
 
-class EnrichedPlays(PlayStreamJob):
+class EnrichedPlays(JoiningJob):
     """Appends each play with its hour, its songs' cleaned names and its users' countries."""
 
     SCHEMA = schema_of(
@@ -29,16 +28,16 @@ class EnrichedPlays(PlayStreamJob):
         user_country=TEXT,
     )
 
-    def __init__(self, spark: SparkSession, folder: str, songs: DataFrame, users: DataFrame) -> None:
-        super().__init__(spark, folder)
-        self.songs, self.users = songs, users
-        self.table = ParquetTable(spark, f"{folder}/result", self.SCHEMA)
+    @property
+    def table(self) -> ParquetTable:
+        return self._flat("result", self.SCHEMA)
 
-    def is_ready(self) -> bool:
-        return have_rows(songs=self.songs, users=self.users)
+    def prepare(self, plays: DataFrame) -> DataFrame:
+        return with_hour(plays.select(*PLAY_KEY))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        joined = enrich(with_hour(batch), fill_defaults(self.songs), self.users)
+        songs, users = self.dimensions.snapshot()
+        joined = enrich(batch, fill_defaults(songs), users)
         self.table.append(joined.select(*self.SCHEMA.names), str(batch_id))
 
     def result(self) -> DataFrame:
@@ -52,26 +51,25 @@ class DistinctPlays(PlayStreamJob):
     batch is compared with the stored plays of just its own listening dates.
     """
 
+    SCHEMA = schema_of(PLAY_RECORDS, filed_under=DATE)
     # Plays without a time are filed under this date.
     UNDATED = "0001-01-01"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        schema = schema_of(PLAY_RECORDS, filed_under=DATE)
-        self.log = DeliveryLog(spark, f"{folder}/result", schema, "filed_under")
+    @property
+    def table(self) -> DatedTable:
+        return self._dated("result", self.SCHEMA, "filed_under")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         day = F.coalesce(date_of("listen_time"), F.lit(self.UNDATED).cast(DATE))
         return plays.select(*PLAY_KEY, day.alias("filed_under"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.log.read(distinct_dates(batch, "filed_under"))
-        earlier = stored.where(F.col("delivery") != str(batch_id))
-        new = lookup(batch.distinct(), earlier, PLAY_KEY, "left_anti", match_nulls=True)
-        self.log.store(new, str(batch_id))
+        stored = self.table.read(distinct_dates(batch, "filed_under"))
+        new = lookup(batch.distinct(), stored, PLAY_KEY, "left_anti", match_nulls=True)
+        self.table.append(new, str(batch_id))
 
     def result(self) -> DataFrame:
-        return self.log.read().select(*PLAY_KEY)
+        return self.table.read().select(*PLAY_KEY)
 
 
 class ListeningSessions(PlayStreamJob):
@@ -85,9 +83,9 @@ class ListeningSessions(PlayStreamJob):
         user_id=LONG, session_start=TIME, session_end=TIME, play_count=LONG, end_date=DATE
     )
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.table = DatedTable(spark, f"{folder}/result", self.SCHEMA, "end_date")
+    @property
+    def table(self) -> DatedTable:
+        return self._dated("result", self.SCHEMA, "end_date")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.select("user_id", "listen_time")
@@ -105,8 +103,8 @@ class ListeningSessions(PlayStreamJob):
         dates = distinct_dates(spans, date_of("session_end"))
         if not dates:
             return set()
-        gap = F.lit(SESSION_GAP)
-        reach = F.sequence(date_of(F.col("session_start") - gap), date_of(F.col("session_end") + gap))
+        start, end, gap = F.col("session_start"), F.col("session_end"), F.lit(SESSION_GAP)
+        reach = F.sequence(date_of(start - gap), date_of(end + gap))
         # A session that ended before the eve of the earliest date is too far away.
         stored = self.table.dates()
         recent = self.table.read(stored[max(bisect_left(stored, dates[0]) - 1, 0) :])

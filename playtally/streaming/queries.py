@@ -9,28 +9,28 @@ from playtally.streaming.plays import DistinctPlays, EnrichedPlays, ListeningSes
 from playtally.workspace import scratch_path
 
 
-def _caught_up(job: type[PlayStreamJob], data: Dataset, *dimensions: DataFrame) -> DataFrame:
+def _caught_up(job: type[PlayStreamJob], data: Dataset, *arguments: object) -> DataFrame:
     # As a glob, the path may name a single file as well as a folder.
     plays = play_stream(data.spark, data.path("{plays}"))
-    return job(data.spark, scratch_path(data.spark, job.__name__), *dimensions).catch_up(plays)
+    return job(data.spark, scratch_path(data.spark, job.__name__), *arguments).catch_up(plays)
 
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving plays with their cleaned song details and their user's country."""
     data = Dataset(spark, data_dir)
-    return _caught_up(EnrichedPlays, data, data.songs, data.users)
+    return _caught_up(EnrichedPlays, data, data.dimensions)
 
 
 def stream_genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running genre KPIs over all plays so far."""
     data = Dataset(spark, data_dir)
-    return _caught_up(RunningGenreKpis, data, data.songs, data.users)
+    return _caught_up(RunningGenreKpis, data, data.dimensions)
 
 
 def stream_hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs of each calendar hour, corrected for late plays."""
     data = Dataset(spark, data_dir)
-    return _caught_up(CalendarHourKpis, data, data.songs, data.users)
+    return _caught_up(CalendarHourKpis, data, data.dimensions)
 
 
 def stream_deduplicate_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ WITH gaps AS (
   FROM gaps
 )
 SELECT
-  user_id, min(listen_time) AS session_start, max(listen_time) AS session_end, count(*) AS play_count
+  user_id, min(listen_time) AS session_start, max(listen_time) AS session_end,
+  count(*) AS play_count
 FROM numbered
 GROUP BY user_id, n

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playtally.sources.paths import StoragePath
 
@@ -41,7 +42,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute `rows` once and continue from a table in the shared folder.
 
     This cuts the lineage, and later joins are planned from the table's real size. The table stays
@@ -50,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     _steps.get([]).append(StoragePath(rows.sparkSession, path))
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
 
 
 @contextmanager

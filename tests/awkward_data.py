@@ -121,7 +121,8 @@ SONG_FILES = [
     (
         "songs/B.csv",
         LATE,
-        "track_id,tempo,track_genre,artists,Index\ntA,120.5,rock,,x\ntA,90,rock,,x\nta,,\"r\r\",ANN\n",
+        "track_id,tempo,track_genre,artists,Index\n"
+        'tA,120.5,rock,,x\ntA,90,rock,,x\nta,,"r\r",ANN\n',
     ),
     ("songs/none.csv", LATE, "track_id,unused\n"),
 ]
@@ -136,7 +137,7 @@ USER_FILES = [
     ("users/2.csv", EARLY, "tier,user_id,user_name\ngold,2,second\ngold,2,third\n,4\n,-7,\n"),
 ]
 
-_PEOPLE = '[{"craft": "Skiff", "name": " Zo\\u00eb "}, {"name": null, "craft": "Skiff", "x": 1}, {}]'
+_PEOPLE = '[{"craft": "Skiff", "name": " Zo\\u00eb "}, {"name": null, "craft": "Tug", "x": 1}, {}]'
 CREW_BODIES = [
     f'{{"number": 2, "people": {_PEOPLE}, "message": {{"a": [1]}}}}',
     f' {{"people": {_PEOPLE}, "number": -9223372036854775808}}\n',

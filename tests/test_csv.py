@@ -80,7 +80,7 @@ def test_a_folder_reads_like_a_table_of_its_files(spark, tmp_path, whole_file_by
 
 def test_listing_includes_empty_files_and_survives_a_missing_folder(spark, tmp_path):
     folder = StoragePath(spark, write_files(tmp_path, {"a b+.csv": "é", "e": "", "sub/c": "123"}))
-    assert_rows(list_files(folder).drop("modified_ms"), [("a b+.csv", 2), ("e", 0), ("sub/c", 3)])
+    assert_rows(list_files(folder).drop("modified_ns"), [("a b+.csv", 2), ("e", 0), ("sub/c", 3)])
     assert_rows(list_files(folder, subfolders=False).select("object_key"), [("a b+.csv",), ("e",)])
     assert_rows(list_files(folder / "missing"), [])
 

@@ -32,7 +32,8 @@ def test_hourly_estimates(spark, data_dir):
 
 def test_reach_from_stored_sketches(spark, data_dir):
     exact = """
-    SELECT track_genre, period, CAST(date_trunc(period, listen_time) AS DATE), count(DISTINCT user_id)
+    SELECT track_genre, period, CAST(date_trunc(period, listen_time) AS DATE),
+      count(DISTINCT user_id)
     FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM (${distinct_plays}))
     JOIN (${track_genres}) USING (track_id) GROUP BY ALL
     """

@@ -5,11 +5,13 @@ import pytest
 
 from playtally.plans import files
 from playtally.plans.kpi_run import KpiJob, run_from_exports
-from playtally.schemas import KPI_TABLE, SONGS, USERS
+from playtally.schemas import KPI_TABLE
 from playtally.sources import inbox as inbox_module
+from playtally.sources.dataset import Dataset
 from playtally.sources.inbox import Inbox, Run
 from playtally.sources.tables import ParquetTable
 from playtally.streaming.ingest import start_ingest, start_kpi_runs
+from tests.awkward_data import write_dataset
 from tests.support import assert_rows, stopping, table, visible_files, write_files
 
 HEADER = "user_id,track_id,listen_time\n"
@@ -21,10 +23,12 @@ def plays(count):
 
 @pytest.fixture
 def job(spark, tmp_path):
+    songs = [(1, "tA", "Ann", "One", "Alpha", 10, 1000, "pop")]
+    users = [(1, "u1", 20, "Velmoria", "2025-01-01")]
+    data = Dataset(spark, write_dataset(tmp_path / "data", songs=songs, users=users))
     return KpiJob(
         Inbox(spark, str(tmp_path / "inbox"), str(tmp_path / "archive")),
-        table(spark, SONGS, [(1, "tA", "Ann", "One", "Alpha", 10, 1000, "pop")]),
-        table(spark, USERS, [(1, "u1", 20, "Velmoria", "2025-01-01")]),
+        data.dimensions,
         ParquetTable(spark, str(tmp_path / "kpis")),
         ParquetTable(spark, str(tmp_path / "rejects")),
         number_runs=True,
@@ -82,10 +86,11 @@ def test_a_run_loads_rejects_and_archives_and_a_second_adds_nothing(spark, tmp_p
 
 
 @pytest.mark.parametrize("missing", ["songs", "users", "files"])
-def test_nothing_is_written_or_consumed_without_all_inputs(tmp_path, job, missing):
+def test_nothing_is_written_or_consumed_without_all_inputs(spark, tmp_path, empty, job, missing):
     if missing != "files":
         write_files(tmp_path / "inbox", {"a.csv": plays(1)})
-        job = replace(job, **{missing: getattr(job, missing).limit(0)})
+        nothing = ParquetTable(spark, f"{empty}/{missing}.parquet")
+        job = replace(job, dimensions=replace(job.dimensions, **{missing: nothing}))
         assert start_kpi_runs(job) is None
     before = sorted(tmp_path.rglob("*"))
     assert job.run() is None
@@ -106,6 +111,15 @@ def test_a_stopped_run_is_finished_with_its_own_files(tmp_path, job, monkeypatch
     assert visible_files(tmp_path / "inbox") == []
 
 
+def test_a_run_whose_dimensions_vanish_keeps_its_files(spark, tmp_path, empty, job):
+    write_files(tmp_path / "inbox", {"a.csv": plays(1)})
+    emptied = replace(job, dimensions=Dataset(spark, empty).dimensions)
+    with pytest.raises(RuntimeError, match="became empty"):
+        job.inbox.claim(job.inbox.waiting()).complete(emptied.load)
+    assert job.run().number == 1
+    assert_rows(listens(job), [(1, 1)])
+
+
 def test_a_file_overwritten_during_a_run_is_not_archived_unread(tmp_path, job):
     write_files(tmp_path / "inbox", {"a.csv": plays(1)})
     with stopping(Run, "archive", before=True):

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql,
 
 TRAINING = """
 SELECT DISTINCT user_id, track_id FROM plays
-WHERE user_id IS NOT NULL AND listen_time < '2025-04-07' AND track_id IN (SELECT track_id FROM songs)
+WHERE user_id IS NOT NULL AND listen_time < '2025-04-07'
+  AND track_id IN (SELECT track_id FROM songs)
 """
 
 
@@ -75,8 +76,8 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
     assert sorted(found.index) == sorted(counts.user_id.unique())
     if found.empty:
         return
-    mix = counts.pivot(index="user_id", columns="track_genre", values="n").fillna(0).loc[found.index]
-    mix = mix.div(mix.sum(axis=1), axis=0)
+    mix = counts.pivot(index="user_id", columns="track_genre", values="n").fillna(0)
+    mix = mix.div(mix.sum(axis=1), axis=0).loc[found.index]
     means = mix.groupby(found.segment).mean()
     to_all = ((mix.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
     to_own = to_all[np.arange(len(mix)), means.index.get_indexer(found.segment)]
@@ -130,8 +131,8 @@ def test_held_out_genres_are_recovered_but_never_used(spark, typical):
     assert np.mean([(track, genre) in listed for track, held, genre in found if held]) > 0.8
 
     data, hidden = Dataset(spark, typical), F.col("track_id").rlike("[0-9]$")
-    genre = F.col("track_genre")
-    altered = data.songs.withColumn("track_genre", F.when(hidden, F.reverse(genre)).otherwise(genre))
+    scrambled = F.when(hidden, F.reverse("track_genre")).otherwise(F.col("track_genre"))
+    altered = data.songs.withColumn("track_genre", scrambled)
     assert_rows(genres.predict_genres(data.plays, altered, hidden), found)
 
 
@@ -142,8 +143,9 @@ def test_listeners_alone_can_place_a_track(spark):
         [("a", None, "pop"), ("b", None, "pop"), ("c", None, "jazz"), ("x", None, None)]
         + [("unplayed", None, None)],
     )
-    plays = table(spark, "user_id long, track_id string", [(1, "c"), (1, "x"), (None, "x"), (None, "a")])
-    assert_rows(genres.predict_genres(plays, songs), [("x", False, "jazz"), ("unplayed", False, "pop")])
+    plays = [(1, "c"), (1, "x"), (None, "x"), (None, "a")]
+    predicted = genres.predict_genres(table(spark, "user_id long, track_id string", plays), songs)
+    assert_rows(predicted, [("x", False, "jazz"), ("unplayed", False, "pop")])
 
 
 def test_forecast_covers_the_week_with_true_counts(spark, data_dir):
@@ -203,9 +205,11 @@ def test_each_kind_of_automation_is_flagged_and_fans_are_not(spark):
         ]
 
     rows = listening(1, 100, 3, 1) + listening(2, 72, 20, 50, days=3) + listening(3, 600, 0.1, 50)
-    fan, newcomer, resent = listening(4, 80, 3, 50, days=9), listening(5, 4, 3, 1), listening(6, 1, 3, 1)
-    plays = table(spark, PLAY_RECORDS, rows + fan + newcomer + resent * 500 + listening(None, 99, 3, 1))
-    songs = table(spark, "track_id string, duration_ms long", [(f"t{n}", 180_000) for n in range(45)])
+    fan, newcomer = listening(4, 80, 3, 50, days=9), listening(5, 4, 3, 1)
+    resent, anonymous = listening(6, 1, 3, 1) * 500, listening(None, 99, 3, 1)
+    plays = table(spark, PLAY_RECORDS, rows + fan + newcomer + resent + anonymous)
+    lengths = [(f"t{n}", 180_000) for n in range(45)]
+    songs = table(spark, "track_id string, duration_ms long", lengths)
     users = table(spark, "user_id long", [(1,), (1,), (2,), (4,), (5,), (6,)])
     scores = artificial.score_accounts(plays, songs, users)
     assert_rows(

@@ -40,7 +40,8 @@ def test_the_hot_user_and_the_hot_track_are_split(spark, skewed, report):
 
 
 def test_genre_kpis_read_only_the_columns_they_need(spark, typical):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", final_plan(queries.genre_kpis(spark, typical)))
+    plan = final_plan(queries.genre_kpis(spark, typical))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sorted(re.sub(r"#\w+", "", columns) for columns in scans) == [
         "id,track_id,popularity,duration_ms,track_genre",
         "user_id",

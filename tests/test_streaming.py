@@ -1,10 +1,12 @@
 import random
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from playtally.schemas import PLAYS
 from playtally.sources.dataset import Dataset
+from playtally.sources.tables import ParquetTable
 from playtally.statements import statement
 from playtally.streaming import queries
 from playtally.streaming.base import play_stream
@@ -40,7 +42,7 @@ def test_order_batches_and_stops_change_nothing(spark, tmp_path, awkward, name):
     kind, data, arrivals = JOBS[name][0], Dataset(spark, awkward), tmp_path / "arrivals"
 
     def catch_up():
-        dimensions = (data.songs, data.users) if kind in JOINING else ()
+        dimensions = [data.dimensions] if kind in JOINING else []
         job = kind(spark, str(tmp_path / "job"), *dimensions)
         return job.catch_up(play_stream(spark, str(arrivals), files_per_batch=1))
 
@@ -58,8 +60,9 @@ def test_order_batches_and_stops_change_nothing(spark, tmp_path, awkward, name):
 @pytest.mark.parametrize("kind", JOINING)
 def test_nothing_is_consumed_while_a_dimension_is_empty(spark, tmp_path, awkward, kind):
     data = Dataset(spark, awkward)
+    no_users = ParquetTable(spark, str(tmp_path / "users"))
     deliver(tmp_path / "arrivals", ROWS["plays"])
-    job = kind(spark, str(tmp_path / "job"), data.songs, data.users.limit(0))
+    job = kind(spark, str(tmp_path / "job"), replace(data.dimensions, users=no_users))
     assert job.start(play_stream(spark, str(tmp_path / "arrivals"))) is None
     assert not (tmp_path / "job").exists()
 

@@ -7,7 +7,8 @@ from playtally.schemas import PLAY_KEY, PLAYS, SchemaError
 from playtally.sources.csv_files import split_files
 from playtally.sources.dataset import Dataset
 from playtally.sources.inbox import Inbox
-from playtally.sources.tables import DatedTable, DeliveryLog, ParquetTable
+from playtally.sources.paths import StoragePath
+from playtally.sources.tables import DatedTable, ParquetTable
 from playtally.statements import statement
 from tests.awkward_data import ROWS
 from tests.support import assert_matches_sql, assert_rows, rows_of, stopping, table, visible_files
@@ -27,7 +28,7 @@ def test_a_load_reports_keeps_extra_columns_and_replaces(spark, data, targets):
     songs, rejects = targets
     songs.replace(spark.range(50))
     for _ in range(2):
-        report = loads.load_songs(split_files(data.song_files), songs, rejects)
+        report = loads.load_songs(data.raw_records("song_files"), songs, rejects)
     assert (report.rows, report.repeated_rows) == (8, 0)
     assert (report.nulls_before["artists"], report.nulls_after["artists"]) == (3, 0)
     assert report.nulls_before["tempo"] == report.nulls_after["tempo"] == 6
@@ -47,10 +48,10 @@ def test_a_load_counts_repeats_without_removing_them(spark, targets):
 def test_merging_an_export_in_place_twice_changes_no_values(spark, tmp_path, data, awkward):
     users = ParquetTable(spark, str(tmp_path / "users"), loads.MERGED_USERS)
     users.replace(data.users)
-    loads.upsert_users(split_files(data.user_files), users)
+    loads.upsert_users(data.raw_records("user_files"), users)
     assert_matches_sql(users.read(), statement("upsert_users"), awkward)
     values = rows_of(users.read().drop("action"))
-    loads.upsert_users(split_files(data.user_files), users)
+    loads.upsert_users(data.raw_records("user_files"), users)
     assert_rows(users.read().drop("action"), values)
     assert_rows(users.read().select("action").distinct(), [("kept",), ("unchanged",)])
 
@@ -69,7 +70,7 @@ def test_daily_kpis_refresh_only_touched_dates_and_survive_replays(spark, tmp_pa
     kpis = incremental.DailyKpis(spark, str(tmp_path))
     kpis.apply("first", plays.where(~is_late), songs, users)
     before = set(visible_files(tmp_path / "kpis"))
-    with stopping(DeliveryLog, "store"):
+    with stopping(DatedTable, "append"):
         kpis.apply("late", plays.where(is_late), songs, users)
     kpis.apply("late", plays.where(is_late), songs, users)
     changed = before ^ set(visible_files(tmp_path / "kpis"))
@@ -89,7 +90,7 @@ def test_history_ignores_order_replays_and_stops(spark, tmp_path, awkward):
     history = incremental.PlayHistory(spark, str(tmp_path))
     parts = {name: table(spark, PLAYS, ROWS["plays"][n::3]) for n, name in enumerate("abc")}
     history.merge("c", parts["c"])
-    with stopping(DatedTable, "replace_dates"):
+    with stopping(StoragePath, "touch"):
         history.merge("a", parts["a"])
     for name in "bac":
         history.merge(name, parts[name])

@@ -1,4 +1,6 @@
+import itertools
 import uuid
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -9,9 +11,9 @@ from pyspark.sql import functions as F
 from playtally.schemas import DATE, LONG, SONGS, TEXT, USERS, SchemaError, schema_of
 from playtally.sources.jdbc import JdbcTable
 from playtally.sources.paths import StoragePath
-from playtally.sources.tables import DatedTable, DeliveryLog, ParquetTable
+from playtally.sources.tables import DatedTable, ParquetTable
 from tests import awkward_data
-from tests.support import Stop, assert_rows, stopping, table
+from tests.support import Stop, assert_rows, table
 
 NOTES = schema_of(n=LONG, note=TEXT)
 DATED = schema_of(day=DATE, n=LONG)
@@ -48,15 +50,6 @@ def test_a_load_is_appended_once_and_never_cut_short(spark, target):
     assert_rows(target.read(), rows * 2)
 
 
-def test_an_append_stopped_between_files_is_completed(spark, tmp_path):
-    target = ParquetTable(spark, str(tmp_path))
-    with stopping(StoragePath, "move_to"):
-        target.append(spark.range(0, 6, 1, 3), "a")
-    assert target.read().count() == 2
-    target.append(spark.range(100), "a")
-    assert_rows(target.read(), [(n,) for n in range(6)])
-
-
 def test_a_database_append_that_fails_adds_nothing_and_can_be_retried(spark):
     target = database_table(spark)
     target.create(NOTES)
@@ -95,24 +88,51 @@ def test_batches_cover_every_row_once(spark, schema, rows, key, collation):
         replace(stored, key="nope").read()
 
 
-def test_an_update_survives_losing_the_table_halfway(spark, tmp_path, monkeypatch):
-    target = ParquetTable(spark, str(tmp_path / "t"), NOTES)
-    target.replace(table(spark, NOTES, [(1, "x")]))
+def increment(rows):
+    return rows.withColumn("n", F.col("n") + 1)
+
 
-    def increment(rows):
-        return rows.withColumn("n", F.col("n") + 1)
+CHANGES = {
+    "append": (False, lambda t, rows, name: t.append(rows, name), [1, 1, 1]),
+    "update": (False, lambda t, rows, name: t.update(increment, name), [3]),
+    "dated append": (True, lambda t, rows, name: t.append(rows, name), [1, 1, 1]),
+    "dated update": (True, lambda t, rows, name: t.update(t.dates, increment, name), [3]),
+}
 
-    def emptied_then_stopped(rows):
-        ParquetTable.replace(target, rows.limit(0))
-        raise Stop
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(target, "replace", emptied_then_stopped)
-        target.update(increment, "first")
-    assert_rows(target.read(), [])
-    for change_id in ("second", "first", "second"):
-        target.update(increment, change_id)
-    assert_rows(target.read(), [(3, "x")])
+@pytest.mark.parametrize("kind", CHANGES)
+def test_a_change_stopped_before_any_of_its_moves_is_applied_once(spark, tmp_path, kind):
+    dated, change, expected = CHANGES[kind]
+    rows, move = table(spark, DATED, [(MONDAY, 1), (TUESDAY, 1)]), StoragePath.move_to
+    for allowed in itertools.count():
+        path, calls = str(tmp_path / str(allowed)), itertools.count()
+        target = DatedTable(spark, path, DATED, "day") if dated else ParquetTable(spark, path)
+        target.replace(rows)
+
+        def move_or_stop(source, destination):
+            if next(calls) == allowed:
+                raise Stop
+            move(source, destination)
+
+        with pytest.MonkeyPatch.context() as patch, suppress(Stop):
+            patch.setattr(StoragePath, "move_to", move_or_stop)
+            change(target, rows, "first")
+            break
+        for name in ("second", "first", "second"):
+            change(target, rows, name)
+        assert_rows(target.read(), itertools.product([MONDAY, TUESDAY], expected))
+    assert allowed >= 5
+
+
+def test_a_failed_replace_leaves_the_table_and_a_good_one_keeps_the_old_files(spark, tmp_path):
+    target = ParquetTable(spark, str(tmp_path))
+    target.replace(spark.range(1))
+    with pytest.raises(Exception, match="broken input"):
+        target.replace(spark.range(1).select(F.raise_error("broken input").cast("long")))
+    assert_rows(target.read(), [(0,)])
+    target.replace(spark.range(5, 6))
+    assert_rows(spark.read.parquet(str(tmp_path)), [(5,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/_history/replaced/*"), [(0,)])
 
 
 def test_replacing_dates_empties_named_ones_and_keeps_the_rest(spark, tmp_path):
@@ -124,8 +144,8 @@ def test_replacing_dates_empties_named_ones_and_keeps_the_rest(spark, tmp_path):
     assert_rows(dated.read([str(WEDNESDAY), "2030-01-01"]), [(WEDNESDAY, 3)])
 
 
-def test_deliveries_with_similar_names_stay_apart(spark, tmp_path):
-    log = DeliveryLog(spark, str(tmp_path), DATED, "day")
-    for name in ("1", "01", "a/b", "1"):
-        log.store(table(spark, DATED, [(MONDAY, 1)]), name)
-    assert_rows(log.read([str(MONDAY)]), [(MONDAY, 1, name) for name in ("1", "01", "a/b")])
+def test_loads_with_similar_names_stay_apart(spark, tmp_path):
+    dated = DatedTable(spark, str(tmp_path), DATED, "day")
+    for number, name in enumerate(("1", "01", "a/b", "1")):
+        dated.append(table(spark, DATED, [(MONDAY, number)]), name)
+    assert_rows(dated.read([str(MONDAY)]), [(MONDAY, number) for number in range(3)])
