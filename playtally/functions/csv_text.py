@@ -4,6 +4,8 @@ Commas separate fields and LF or CRLF ends a record. A field in double quotes ma
 writes a quote as two. Backslashes and spaces are ordinary text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -69,6 +71,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
+def without_line_end(line: Column) -> Column:
+    """A line that was cut at LF, without the CR before it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def toggles_quoting(line: Column) -> Column:
     """Whether a line opens a quoted field without closing it, or the reverse.
 
@@ -78,9 +85,9 @@ def toggles_quoting(line: Column) -> Column:
     return line.contains('"') & (F.regexp_count(at_field_edges, F.lit('"')) % 2 == 1)
 
 
-def unless_missing(text: Column) -> Column:
+def unless_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """`text`, or null if it spells a missing value."""
-    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def to_integer(text: Column) -> Column:
@@ -93,14 +100,25 @@ def to_decimal(text: Column) -> Column:
     return F.when(text.rlike(f"{_DECIMAL}|{_INTEGER}"), text.try_cast(DOUBLE))
 
 
-def to_time(text: Column) -> Column:
-    """The clock time of an ISO timestamp as written, whatever its zone; null for anything else."""
-    return F.regexp_extract(text, _TIME, 1).try_cast(TIME)
+def to_time(text: Column, pattern: str | None = None) -> Column:
+    """The clock time of an ISO timestamp as written, whatever its zone; null for anything else.
+
+    With a Spark datetime `pattern`, times in that layout are read as well.
+    """
+    iso = F.regexp_extract(text, _TIME, 1).try_cast(TIME)
+    if pattern is None:
+        return iso
+    # The JSON reader is the only parser that neither fails on bad text nor applies a zone.
+    wrapped = F.to_json(F.struct(text.alias("time")))
+    other = F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": pattern})
+    return F.coalesce(iso, other["time"])
 
 
-def to_type(text: Column, kind: DataType) -> Column:
+def to_type(text: Column, kind: DataType, time_pattern: str | None = None) -> Column:
     """`text` as a value of `kind`; null if it is not a valid one."""
     if kind == TEXT:
         return text
-    convert = {LONG: to_integer, DOUBLE: to_decimal, TIME: to_time}.get(kind)
+    if kind == TIME:
+        return to_time(text, time_pattern)
+    convert = {LONG: to_integer, DOUBLE: to_decimal}.get(kind)
     return convert(text) if convert else text.try_cast(kind)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import join_tables, lookup
-from playtally.operators.ordering import with_row_index
+from playtally.operators.ordering import ascending, page, with_row_index
 
 
 def enrich(
@@ -23,8 +23,27 @@ def enrich(
     Unknown columns pass through, and clashing names take `_x` and `_y`. With `match_nulls`,
     missing keys match each other as they do in pandas. `plays` may be a stream.
     """
-    with_songs = join_tables(songs, plays, "track_id", match_nulls=match_nulls)
-    return join_tables(with_songs, users, "user_id", match_nulls=match_nulls)
+    # Song rows are the widest, so they are attached last and never shuffled per play.
+    with_users = join_tables(plays, users, "user_id", match_nulls=match_nulls)
+    return join_tables(songs, with_users, "track_id", match_nulls=match_nulls)
+
+
+def known_to(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key` occurs in `dimension`, each once."""
+    return lookup(rows, dimension.select(key).distinct(), key, "left_semi")
+
+
+def preview(
+    plays: DataFrame, songs: DataFrame, users: DataFrame, details: Sequence[str], size: int
+) -> DataFrame:
+    """The first `size` joined rows by time, user, track and the song and user columns `details`.
+
+    Every matched play gives at least one row, so only the first `size` of them are joined.
+    """
+    order = ["listen_time", "user_id", "track_id"]
+    matched = known_to(known_to(plays.select(*order), users, "user_id"), songs, "track_id")
+    joined = enrich(matched.orderBy(*ascending(order)).limit(size), songs, users)
+    return page(joined.select(*order, *details), [*order, *details], 1, size)
 
 
 def indexed(dimension: DataFrame, key: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import ratio, top_value, total, wide
 from playtally.functions.columns import all_present
-from playtally.kpis.enrichment import track_plays
+from playtally.kpis.enrichment import known_to, track_plays
 from playtally.operators.joins import lookup, stack
 from playtally.plays import timed, with_hour
 from playtally.schemas import KPI_TABLE, PLAY_KEY
@@ -84,9 +84,8 @@ def known_listeners(
     plays: DataFrame, songs: DataFrame, users: DataFrame, by: Sequence[str]
 ) -> DataFrame:
     """The distinct values of `by` and `user_id` among the joined rows."""
-    listed = lookup(plays, songs.select("track_id").distinct(), "track_id", "left_semi")
-    listeners = listed.select(*by, "user_id").distinct()
-    return lookup(listeners, users.select("user_id").distinct(), "user_id", "left_semi")
+    listeners = known_to(plays, songs, "track_id").select(*by, "user_id").distinct()
+    return known_to(listeners, users, "user_id")
 
 
 def period_kpis_from_counts(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.kpis import charts, dashboards, estimates, measures
-from playtally.kpis.enrichment import enrich, indexed
+from playtally.kpis.enrichment import enrich, indexed, preview
 from playtally.operators.joins import join_tables
 from playtally.operators.ordering import page
 from playtally.operators.sampling import sample_per_group
@@ -14,15 +14,7 @@ from playtally.sources.dataset import Dataset
 from playtally.sources.tables import scratch_table
 
 PLAY_ORDER = ("user_id", "listen_time", "track_id", "source_file", "landed_at")
-PREVIEW_COLUMNS = (
-    "listen_time",
-    "user_id",
-    "track_id",
-    "track_genre",
-    "artists",
-    "track_name",
-    "user_country",
-)
+PREVIEW_DETAILS = ("track_genre", "artists", "track_name", "user_country")
 
 
 def enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +59,7 @@ def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_enriched_plays(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """The earliest joined rows, to check the join by eye."""
-    joined = enrich(*Dataset(spark, data_dir).star).select(*PREVIEW_COLUMNS)
-    first = page(joined, PREVIEW_COLUMNS, 1, size)
+    first = preview(*Dataset(spark, data_dir).star, PREVIEW_DETAILS, size)
     return first.withColumn("position", F.col("position").cast("int"))
 
 

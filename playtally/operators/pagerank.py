@@ -9,6 +9,7 @@ from playtally.operators.joins import lookup, stack
 from playtally.workspace import cached, materialize
 
 EDGES_PER_PIECE = 100_000
+_EDGES_PER_TASK = 5_000_000
 
 
 def pagerank(
@@ -43,7 +44,9 @@ def pagerank(
     )
     piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
     scores = nodes.select("node", "pieces", F.lit(1 / size).alias("score"))
-    with cached(shares.repartition("node", "piece").sortWithinPartitions("node", "piece")) as links:
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    partitioned = shares.repartition(max(cores, edges.count() // _EDGES_PER_TASK), "node", "piece")
+    with cached(partitioned.sortWithinPartitions("node", "piece")) as links:
         for _ in range(iterations):
             senders = scores.where(all_present("pieces")).select("node", piece, "score")
             received = links.join(senders, ["node", "piece"]).select(

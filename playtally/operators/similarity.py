@@ -88,7 +88,8 @@ def _best_by_masks(
     masks: DataFrame, items: DataFrame, places: int, min_shared: int, tile_items: int
 ) -> DataFrame:
     """For each item `a`, its best partners `b` by the oversized baskets `shared` alone."""
-    pattern = F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("word", "bits")))), 256)
+    # A 128-bit digest stands for all of an item's masks.
+    pattern = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "word", "bits")) for half in (0, 1)))
     seekers = (
         masks.groupBy("code")
         .agg(

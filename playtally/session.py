@@ -35,3 +35,11 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A sibling of `spark` with its present settings and these; `spark` itself is left alone."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling

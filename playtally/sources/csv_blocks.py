@@ -1,0 +1,109 @@
+"""Finding and numbering the records of large CSV files, which many tasks read a block at a time.
+
+A first pass counts each block's lines. In most files every line is a record, and those counts are
+all that a second pass needs. Only files with line breaks inside quotes are shuffled.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from playtally.functions.csv_text import split_fields, toggles_quoting, without_line_end
+from playtally.operators.joins import lookup, stack
+from playtally.operators.ordering import with_running_total
+from playtally.sources.folders import object_key
+from playtally.sources.paths import StoragePath
+from playtally.workspace import materialize
+
+
+def _is_blank() -> Column:
+    return F.col("line").isin("", "\r")
+
+
+def _in_reading_order(lines: DataFrame) -> DataFrame:
+    """Add `serial`, which rises by one from line to line within a block."""
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
+def _count_blocks(filled: DataFrame) -> DataFrame:
+    """Per block: its serials, the lines before it, and its file's `header` and `is_multiline`."""
+    line = F.col("line")
+    blocks = filled.groupBy("file", "block").agg(
+        F.min("serial").alias("first_serial"),
+        F.count("*").alias("size"),
+        F.min_by(line, "serial").alias("first_line"),
+        F.collect_set(toggles_quoting(line)).alias("toggles"),
+    )
+    file = Window.partitionBy("file")
+    so_far = file.orderBy("block")
+    return blocks.select(
+        "file",
+        "block",
+        "first_serial",
+        "size",
+        (F.sum("size").over(so_far) - F.col("size")).alias("lines_before"),
+        F.first("first_line").over(so_far).alias("header"),
+        F.max(F.array_max("toggles")).over(file).alias("is_multiline"),
+    ).withColumn("header", split_fields(without_line_end(F.col("header"))))
+
+
+def _one_per_line(filled: DataFrame, blocks: DataFrame) -> DataFrame:
+    place = F.col("serial") - F.col("first_serial")
+    was_counted = place.between(0, F.col("size") - 1)
+    mismatch = F.raise_error(F.format_string("%s changed while it was being read", "file"))
+    return (
+        lookup(filled, blocks, ["file", "block"], "left")
+        .where(F.when(was_counted, ~F.col("is_multiline")).otherwise(mismatch))
+        .select(
+            "object_key",
+            (F.col("lines_before") + place).alias("record_number"),
+            without_line_end(F.col("line")).alias("text"),
+            "header",
+        )
+    )
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """The records of files in which one may span several lines, and even several blocks.
+
+    A line continues a record if an odd number of the lines before it toggled quoting, and a
+    record's number is the count of lines that started one. Both are running totals.
+    """
+
+    def running(rows: DataFrame, name: str, flag: Column) -> DataFrame:
+        return with_running_total(rows, name, flag.cast("int"), ["object_key"], "block", ["serial"])
+
+    line, toggles = F.col("line"), F.col("toggles")
+    marked = materialize(lines.withColumn("toggles", toggles_quoting(line)))
+    continues = (F.col("toggled") % 2 == 1) != toggles
+    filled = running(marked, "toggled", toggles).where(continues | ~_is_blank())
+    numbered = running(filled, "started", ~continues)
+    numbered = materialize(numbered.withColumn("record_number", F.col("started") - 1))
+
+    place = ["object_key", "record_number"]
+    pieces = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
+    whole = numbered.where(~continues & ~toggles)
+    broken = numbered.where(continues | toggles).groupBy(*place)
+    texts = stack([whole, broken.agg(F.array_join(pieces, "\n").alias("line"))]).select(
+        *place, without_line_end(line).alias("text")
+    )
+    headers = texts.where(F.col("record_number") == 0).select(
+        "object_key", split_fields(F.col("text")).alias("header")
+    )
+    return lookup(texts, materialize(headers), "object_key")
+
+
+def records_from_lines(scan: DataFrame, folder: StoragePath) -> DataFrame:
+    """The `object_key`, `record_number`, `text` and `header` of every record, headers included.
+
+    `scan` is a text source over `folder` that is cut into the same blocks whenever it runs.
+    """
+    placed = scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    lines = placed.toDF("file", "block", "line")
+    filled = _in_reading_order(lines.where(~_is_blank()))
+    blocks = materialize(_count_blocks(filled).withColumn("object_key", object_key(folder, "file")))
+    records = _one_per_line(filled, blocks)
+    multiline = blocks.where("is_multiline").select("file", "object_key").distinct()
+    if multiline.isEmpty():
+        return records
+    affected = lookup(_in_reading_order(lines), multiline, "file").drop("file")
+    return records.unionByName(_joined_lines(affected))

@@ -8,16 +8,16 @@ file a record stood. Here every record keeps both:
 - `header` and `fields`: the file's column names and the record's unquoted text, as arrays.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playtally.functions.csv_text import first_record, split_fields, split_records, toggles_quoting
-from playtally.operators.joins import lookup, stack
-from playtally.operators.ordering import with_running_total
+from playtally.functions.csv_text import first_record, split_fields, split_records
+from playtally.operators.joins import lookup
 from playtally.schemas import TEXT
+from playtally.session import with_settings
+from playtally.sources.csv_blocks import records_from_lines
 from playtally.sources.folders import object_key
 from playtally.sources.paths import StoragePath
-from playtally.workspace import materialize
 
 # A file up to this size is read as one value without a shuffle; a larger one in blocks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -41,40 +41,6 @@ def split_files(files: DataFrame) -> DataFrame:
     return _raw_records(texts.withColumn("record_number", F.coalesce("place", F.lit(0))))
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """The raw records of files that were read as lines, many blocks at a time.
-
-    A line continues a record if an odd number of the lines before it toggled quoting, and a
-    record's number is the count of lines that started one. Both are running totals.
-    """
-
-    def running(rows: DataFrame, name: str, flag: Column) -> DataFrame:
-        return with_running_total(rows, name, flag.cast("int"), ["object_key"], "block", ["serial"])
-
-    line, toggles = F.col("line"), F.col("toggles")
-    counted = running(lines.withColumn("toggles", toggles_quoting(line)), "toggled", toggles)
-    continues = (F.col("toggled") % 2 == 1) != toggles
-    filled = counted.where(continues | ~line.isin("", "\r"))
-    numbered = running(filled, "started", ~continues).withColumn(
-        "record_number", F.col("started") - 1
-    )
-
-    place = ["object_key", "record_number"]
-    pieces = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
-    broken = numbered.where(continues | toggles).groupBy(*place)
-    texts = stack(
-        [
-            numbered.where(~continues & ~toggles).select(*place, "line"),
-            broken.agg(F.array_join(pieces, "\n").alias("line")),
-        ]
-    ).select(*place, F.regexp_replace(line, r"\r\z", "").alias("text"))
-    texts = materialize(texts)
-    headers = texts.where(F.col("record_number") == 0).select(
-        "object_key", split_fields(F.col("text")).alias("header")
-    )
-    return _raw_records(lookup(texts, headers, "object_key"))
-
-
 def read_folder(
     spark: SparkSession,
     path: str,
@@ -88,25 +54,23 @@ def read_folder(
     `only` restricts them to the keys of a listing. Files whose key starts with `skip` are not
     even opened.
     """
-    key = object_key(StoragePath(spark, path))
+    folder = StoragePath(spark, path)
+    key = object_key(folder)
     is_large = F.col("_metadata.file_size") > whole_file_bytes
 
-    def scan(file_format: str, **options: str) -> DataFrame:
-        rows = spark.read.load(path, file_format, recursiveFileLookup=True, **options)
+    def scan(session: SparkSession, file_format: str, **options: str) -> DataFrame:
+        rows = session.read.load(path, file_format, recursiveFileLookup=True, **options)
         return rows.where(~key.startswith(skip)) if skip else rows
 
-    def wanted(rows: DataFrame, *columns: Column) -> DataFrame:
-        keyed = rows.select(key.alias("object_key"), *columns)
-        return keyed if only is None else lookup(keyed, only, "object_key", "left_semi")
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if only is None else lookup(rows, only, "object_key", "left_semi")
 
-    files = scan("binaryFile")
-    records = split_files(wanted(files.where(~is_large), F.col("content").cast(TEXT).alias("body")))
+    files, body = scan(spark, "binaryFile"), F.col("content").cast(TEXT).alias("body")
+    records = split_files(wanted(files.where(~is_large).select(key.alias("object_key"), body)))
     if files.where(is_large).isEmpty():
         return records
-    lines = wanted(
-        scan("text", lineSep="\n").where(is_large),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("line"),
-    )
-    return records.unionByName(_join_lines(lines))
+    # Block sizes normally follow the number of cores, which changes when executors come and go.
+    cores = str(spark.sparkContext.defaultParallelism)
+    steady = with_settings(spark, {"spark.sql.files.minPartitionNum": cores})
+    texts = records_from_lines(scan(steady, "text", lineSep="\n").where(is_large), folder)
+    return records.unionByName(_raw_records(wanted(texts)))

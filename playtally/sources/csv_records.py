@@ -4,14 +4,14 @@ A record is *bad* if it has more fields than its header, or a value that is neit
 valid for its column. A record that merely ends early is good and has nulls.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from playtally.functions.columns import computed_once
-from playtally.functions.csv_text import to_type, unless_missing
+from playtally.functions.csv_text import MISSING_TOKENS, to_type, unless_missing
 from playtally.schemas import LONG, TEXT, TIME, SchemaError
 
 # More different header names than this suggest files whose first line is data.
@@ -22,9 +22,10 @@ RECORD_PLACE = ("object_key", "record_number")
 _REASONS = {LONG: "bad_integer", TIME: "bad_time"}
 
 
-def field_text(name: str) -> Column:
+def field_text(name: str, missing: Sequence[str] = MISSING_TOKENS) -> Column:
     """A raw record's text in the column `name`; null if the value or the column is missing."""
-    return unless_missing(F.get("fields", (F.array_position("header", name) - 1).cast("int")))
+    place = (F.array_position("header", name) - 1).cast("int")
+    return unless_missing(F.get("fields", place), missing)
 
 
 def data_records(raw: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def data_records(raw: DataFrame) -> DataFrame:
 def parse_records(raw: DataFrame, schema: StructType) -> DataFrame:
     """Each record's place, its typed `values`, and its first `problem` if it is bad.
 
-    Columns are found by name, or by the `header` entry in a field's metadata if it has one.
+    Columns are found by name. A field's metadata may hold its own `header` name, its own list of
+    `missing` spellings, and the `pattern` of times that are not written the ISO way.
     """
 
     def problem(reason: str, column: str | None = None, text: Column | None = None) -> Column:
@@ -51,8 +53,9 @@ def parse_records(raw: DataFrame, schema: StructType) -> DataFrame:
     first_problem = F.when(F.size("fields") > F.size("header"), problem("surplus_fields"))
     for position, field in enumerate(schema):
         text, value = F.col(f"text_{position}"), F.col(f"value_{position}")
-        texts[f"text_{position}"] = field_text(field.metadata.get("header", field.name))
-        values[f"value_{position}"] = to_type(text, field.dataType)
+        rules = {"header": field.name, "missing": MISSING_TOKENS, "pattern": None, **field.metadata}
+        texts[f"text_{position}"] = field_text(rules["header"], rules["missing"])
+        values[f"value_{position}"] = to_type(text, field.dataType, rules["pattern"])
         typed.append(value.alias(field.name))
         if field.dataType != TEXT:
             found = problem(_REASONS.get(field.dataType, "bad_value"), field.name, text)

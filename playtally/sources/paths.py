@@ -49,7 +49,12 @@ class StoragePath:
         """The sorted names directly in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path))
+        # Joining the paths in the JVM takes one call instead of several per entry.
+        jvm = self.spark._jvm
+        entries = self._store.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def make_folder(self) -> None:
         """Create a folder here, unless there is one."""

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.operators.joins import lookup
 from playtally.plans.kpi_run import KpiJob, accept_plays
 from playtally.schemas import PLAY_RECORDS, TEXT, schema_of
+from playtally.session import with_settings
 from playtally.sources.folders import object_key
 from playtally.sources.inbox import Inbox, Run
 from playtally.sources.tables import Table
@@ -45,8 +46,8 @@ def _watch(
         stopped.complete(load)
     inbox.folder.make_folder()
     # Left to itself, Spark would start one task per arriving file just to look at it.
-    watcher = inbox.spark.newSession()
-    watcher.conf.set(_LISTING_TASKS, inbox.spark.sparkContext.defaultParallelism)
+    cores = inbox.spark.sparkContext.defaultParallelism
+    watcher = with_settings(inbox.spark, {_LISTING_TASKS: str(cores)})
     arrivals = (
         file_stream(watcher, files_per_batch)
         .load(str(inbox.folder), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)

@@ -14,7 +14,7 @@ from playtally.plays import with_hour
 from playtally.schemas import DATE, INT, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
 from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
 from playtally.streaming.base import JoiningJob, PlayStreamJob
-from playtally.workspace import cached
+from playtally.workspace import materialize
 
 
 class EnrichedPlays(JoiningJob):
@@ -91,13 +91,13 @@ class ListeningSessions(PlayStreamJob):
         return plays.select("user_id", "listen_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(play_spans(batch).drop("slot")) as spans:
+        spans = materialize(play_spans(batch).drop("slot"))
 
-            def merged(stored: DataFrame) -> DataFrame:
-                sessions = merge_spans(stored.drop("end_date").unionByName(spans))
-                return sessions.withColumn("end_date", date_of("session_end"))
+        def merged(stored: DataFrame) -> DataFrame:
+            sessions = merge_spans(stored.drop("end_date").unionByName(spans))
+            return sessions.withColumn("end_date", date_of("session_end"))
 
-            self.table.update(lambda: self._dates_in_reach(spans), merged, str(batch_id))
+        self.table.update(lambda: self._dates_in_reach(spans), merged, str(batch_id))
 
     def _dates_in_reach(self, spans: DataFrame) -> set[str]:
         dates = distinct_dates(spans, date_of("session_end"))

@@ -10,19 +10,18 @@ from tests.awkward_data import ROWS, write_dataset
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
-            # This zone skips an hour on 2025-03-09, which shows up any conversion of clock times.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.ui.showConsoleProgress": "false",
+        # This zone skips an hour on 2025-03-09, which shows up any conversion of clock times.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    # Started outside the repository, workers cannot import the library, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(scratch)
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    session._jvm.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
     yield session
     session.stop()
 

@@ -8,8 +8,9 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.types import StructType
 
-from playtally.schemas import PLAY_RECORDS, SchemaError
+from playtally.schemas import PLAY_RECORDS, TEXT, TIME, SchemaError
 from playtally.sources import queries
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.csv_files import read_folder, split_files
@@ -25,7 +26,16 @@ from playtally.sources.csv_records import (
 from playtally.sources.folders import list_files
 from playtally.sources.paths import StoragePath
 from tests.awkward_data import PLAY_FILES
-from tests.support import assert_matches_sql, assert_rows, at, rows_of, settings, table, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    final_plan,
+    rows_of,
+    settings,
+    table,
+    write_files,
+)
 
 FIELDS = st.text(' a,"\\\r\n#é\N{GUITAR}\N{LINE SEPARATOR}', max_size=6)
 FILES = st.tuples(
@@ -78,6 +88,18 @@ def test_a_folder_reads_like_a_table_of_its_files(spark, tmp_path, whole_file_by
     assert_rows(data_records(found), rows_of(data_records(raw(spark, bodies))))
 
 
+def test_large_plain_files_are_numbered_without_a_shuffle(spark, tmp_path):
+    records = [["n", "text"], *([str(n), 'a, "b"'] for n in range(200))]
+    bodies, expected = written([(records, csv.QUOTE_MINIMAL, "\r\n\r\n", "\n" * 150)] * 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
+        found = read_folder(spark, write_files(tmp_path, bodies), whole_file_bytes=0)
+    assert "Exchange hashpartitioning" not in final_plan(found)
+    assert_rows(found, expected)
+    write_files(tmp_path, {"0.csv": bodies["0.csv"].replace(" ", "\n")})
+    with pytest.raises(SparkRuntimeException, match="0.csv changed while it was being read"):
+        data_records(found).count()
+
+
 def test_listing_includes_empty_files_and_survives_a_missing_folder(spark, tmp_path):
     folder = StoragePath(spark, write_files(tmp_path, {"a b+.csv": "é", "e": "", "sub/c": "123"}))
     assert_rows(list_files(folder).drop("modified_ns"), [("a b+.csv", 2), ("e", 0), ("sub/c", 3)])
@@ -99,6 +121,19 @@ def test_values_are_typed_as_written(spark):
     )
 
 
+def test_a_column_may_have_its_own_header_tokens_and_time_layout(spark):
+    schema = (
+        StructType()
+        .add("country", TEXT, metadata={"header": "Land", "missing": ["", "-"]})
+        .add("time", TIME, metadata={"pattern": "dd/MM/yyyy HH:mm"})
+    )
+    body = "Land,time\nNA,09/03/2025 02:30\n-,2025-03-10 10:00:00\n,\nXY,31/02/2025 10:00\n"
+    assert_rows(
+        read_records(raw(spark, {"a": body}), schema),
+        [("NA", at("2025-03-09 02:30")), (None, at("2025-03-10 10:00")), (None, None)],
+    )
+
+
 def test_strict_mode_names_the_file_and_record(spark):
     records = raw(spark, {"web/late.csv": "user_id\n1\n\nguest\n"})
     with pytest.raises(SparkRuntimeException, match=r"bad record 2 in web/late\.csv.*guest"):
