@@ -22,6 +22,13 @@ from playtally.sources.paths import StoragePath
 # A file up to this size is read as one value without a shuffle; a larger one in blocks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
+# Whatever the session says, a file that cannot be read must not pass for an empty one.
+_EVERY_FILE = {
+    "recursiveFileLookup": True,
+    "ignoreCorruptFiles": False,
+    "ignoreMissingFiles": False,
+}
+
 
 def _raw_records(texts: DataFrame) -> DataFrame:
     fields = split_fields(F.col("text")).alias("fields")
@@ -59,7 +66,7 @@ def read_folder(
     is_large = F.col("_metadata.file_size") > whole_file_bytes
 
     def scan(session: SparkSession, file_format: str, **options: str) -> DataFrame:
-        rows = session.read.load(path, file_format, recursiveFileLookup=True, **options)
+        rows = session.read.load(path, file_format, **_EVERY_FILE, **options)
         return rows.where(~key.startswith(skip)) if skip else rows
 
     def wanted(rows: DataFrame) -> DataFrame:

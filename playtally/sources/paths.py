@@ -41,10 +41,6 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
-    def is_committed(self) -> bool:
-        """Whether a Spark job has finished writing this folder."""
-        return (self / "_SUCCESS").exists()
-
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it doesn't exist."""
         if not self.exists():

@@ -57,7 +57,7 @@ class ParquetTable:
 
     def is_empty(self) -> bool:
         """Whether there are no rows, or no table yet."""
-        return not self.path.exists() or self.read().isEmpty()
+        return not data_files(self.path) or self.read().isEmpty()
 
     def snapshot(self) -> DataFrame:
         """The same as `read`, which already fixes the list of files."""
@@ -65,7 +65,7 @@ class ParquetTable:
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
-        if not (self.path.is_committed() or data_files(self.path)):
+        if not data_files(self.path):
             self.append(empty_table(self.spark, schema))
 
     def replace(self, rows: DataFrame) -> None:

@@ -64,8 +64,11 @@ class DistinctPlays(PlayStreamJob):
         return plays.select(*PLAY_KEY, day.alias("filed_under"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.distinct()
         stored = self.table.read(distinct_dates(batch, "filed_under"))
-        new = lookup(batch.distinct(), stored, PLAY_KEY, "left_anti", match_nulls=True)
+        # Matching from the stored side lets Spark broadcast a small batch and only scan the past.
+        resent = lookup(stored, arrived, PLAY_KEY, "left_semi", match_nulls=True)
+        new = lookup(arrived, resent, PLAY_KEY, "left_anti", match_nulls=True)
         self.table.append(new, str(batch_id))
 
     def result(self) -> DataFrame:

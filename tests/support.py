@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.statements import expand
-
 at = datetime.fromisoformat
 
 
@@ -54,12 +52,12 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> N
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB over a dataset folder; `${name}` includes one of the library's statements."""
+    """Run DuckDB over the tables of a dataset folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(path.stem)
-        return pa.table(connection.sql(expand(sql)))
+        return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

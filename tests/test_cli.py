@@ -1,3 +1,5 @@
+"""The command line. The files, and their broken record, are made up for the tests."""
+
 import json
 import uuid
 

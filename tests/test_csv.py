@@ -25,6 +25,7 @@ from playtally.sources.csv_records import (
 )
 from playtally.sources.folders import list_files
 from playtally.sources.paths import StoragePath
+from playtally.statements import statement
 from tests.awkward_data import PLAY_FILES
 from tests.support import (
     assert_matches_sql,
@@ -166,12 +167,7 @@ def test_types_are_inferred_across_files(spark):
 
 
 def test_a_scan_without_a_schema_keeps_every_record_that_fits_its_header(spark, typical):
-    expected = """
-    WITH files AS (FROM song_files)
-    SELECT texts[list_position(header, 'track_name')] AS track_name,
-      CAST(texts[list_position(header, 'tempo')] AS DOUBLE) AS tempo
-    FROM (${csv_rows}) WHERE record_number > 0 AND len(fields) <= len(header)
-    """
+    expected = statement("exported_titles_and_tempos")
     result = queries.csv_scan(spark, typical)
     assert_matches_sql(result.select("track_name", "tempo"), expected, typical)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playtally.kpis import estimates, queries
 from playtally.quality import queries as quality
+from playtally.statements import statement
 from tests.support import rows_of, run_sql
 
 
@@ -20,31 +21,23 @@ def by_key(rows):
 
 def test_hourly_estimates(spark, data_dir):
     result = queries.approx_hourly_kpis(spark, data_dir)
-    for column, counted in (("unique_listeners", "user_id"), ("distinct_tracks", "track_id")):
-        exact = f"""
-        SELECT date_trunc('hour', listen_time), count(*), count(DISTINCT {counted})
-        FROM (${{enrich_plays}}) WHERE listen_time IS NOT NULL GROUP BY ALL
-        """
-        found = result.select("hour_start", "play_count", column)
-        assert_close(by_key(found), by_key(run_sql(exact, data_dir)))
+    exact = run_sql(statement("calendar_hour_counts"), data_dir)
+    for estimate in ("unique_listeners", "distinct_tracks"):
+        columns = ["hour_start", "play_count", estimate]
+        assert_close(by_key(result.select(columns)), by_key(exact.select(columns)))
     assert all(index == min(tracks / n, 1) for _, n, _, tracks, index in rows_of(result))
 
 
 def test_reach_from_stored_sketches(spark, data_dir):
-    exact = """
-    SELECT track_genre, period, CAST(date_trunc(period, listen_time) AS DATE),
-      count(DISTINCT user_id)
-    FROM (SELECT *, unnest(['day', 'week', 'month']) AS period FROM (${distinct_plays}))
-    JOIN (${track_genres}) USING (track_id) GROUP BY ALL
-    """
+    exact = statement("genre_reach")
     found = queries.approx_genre_reach(spark, data_dir)
     assert_close(by_key(found), by_key(run_sql(exact, data_dir)))
 
 
 def test_distinct_estimates(spark, data_dir):
-    exact = "SELECT table_name, column_name, non_null_count, distinct_count FROM (${column_counts})"
-    found = quality.approx_distinct_counts(spark, data_dir)
-    assert_close(by_key(found), by_key(run_sql(exact, data_dir)))
+    columns = ["table_name", "column_name", "non_null_count", "distinct_count"]
+    exact = run_sql(statement("column_counts"), data_dir).select(columns)
+    assert_close(by_key(quality.approx_distinct_counts(spark, data_dir)), by_key(exact))
 
 
 def assert_heavy(result, counts):
@@ -56,7 +49,7 @@ def assert_heavy(result, counts):
 
 
 def test_heavy_tracks(spark, data_dir):
-    exact = "SELECT track_id, count(*) FROM plays WHERE track_id IS NOT NULL GROUP BY ALL"
+    exact = statement("track_play_counts")
     counts = dict(rows_of(run_sql(exact, data_dir)))
     assert_heavy(queries.approx_heavy_tracks(spark, data_dir), counts)
 
@@ -70,7 +63,7 @@ def test_heavy_tracks_among_more_tracks_than_counters(spark):
 
 
 def test_daily_sample(spark, data_dir):
-    exact = "SELECT CAST(listen_time AS DATE), * FROM plays WHERE listen_time IS NOT NULL"
+    exact = statement("dated_plays")
     plays = rows_of(run_sql(exact, data_dir))
     drawn = rows_of(queries.sample_plays_per_day(spark, data_dir))
     per_day = Counter(row[0] for row in plays)

@@ -1,3 +1,5 @@
+"""The jobs that consume files. The broken records here are made up for the tests."""
+
 import os
 from dataclasses import replace
 

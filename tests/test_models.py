@@ -3,7 +3,6 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,14 +10,10 @@ from playtally.functions.times import clock_time
 from playtally.models import artificial, churn, forecast, genres, queries, recommendations
 from playtally.schemas import PLAY_RECORDS
 from playtally.sources.dataset import Dataset
+from playtally.statements import statement
+from tests.awkward_data import write_dataset
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, run_sql, table
 
-TRAINING = """
-SELECT DISTINCT user_id, track_id FROM plays
-WHERE user_id IS NOT NULL AND listen_time < '2025-04-07'
-  AND track_id IN (SELECT track_id FROM songs)
-"""
-
 
 def before_cutoff(plays):
     return plays.where(F.col("listen_time") < clock_time(queries.CUTOFF))
@@ -51,9 +46,9 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark):
 
 
 def test_recommendations_beat_the_overall_chart(spark, typical):
-    heard = set(rows_of(run_sql(TRAINING, typical)))
-    later_sql = "SELECT user_id, track_id FROM plays WHERE listen_time >= '2025-04-07'"
-    later = set(rows_of(run_sql(later_sql, typical)))
+    played = rows_of(run_sql(statement("tracks_heard"), typical))
+    heard = {(user, track) for user, track, early in played if early}
+    later = {(user, track) for user, track, early in played if not early}
     listeners = Counter(track for _, track in heard)
     chart = sorted(listeners, key=lambda track: (-listeners[track], track))
     baseline = {
@@ -67,16 +62,12 @@ def test_recommendations_beat_the_overall_chart(spark, typical):
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
-    counts = run_sql(
-        "SELECT user_id, track_genre, count(*) AS n FROM plays JOIN (${track_genres}) "
-        "USING (track_id) WHERE user_id IS NOT NULL GROUP BY ALL",
-        data_dir,
-    ).to_pandas()
+    counts = run_sql(statement("listener_genre_plays"), data_dir).to_pandas()
     found = queries.listener_segments(spark, data_dir).toArrow().to_pandas().set_index("user_id")
     assert sorted(found.index) == sorted(counts.user_id.unique())
     if found.empty:
         return
-    mix = counts.pivot(index="user_id", columns="track_genre", values="n").fillna(0)
+    mix = counts.pivot(index="user_id", columns="track_genre", values="plays").fillna(0)
     mix = mix.div(mix.sum(axis=1), axis=0).loc[found.index]
     means = mix.groupby(found.segment).mean()
     to_all = ((mix.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
@@ -89,12 +80,7 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, data_dir):
 
 def test_churn_outcomes_and_probabilities(spark, data_dir):
     result = queries.predict_listener_churn(spark, data_dir)
-    outcomes = """
-    SELECT user_id,
-      count(*) FILTER (listen_time >= '2025-04-07' AND listen_time < '2025-04-14') = 0 AS churned
-    FROM plays WHERE user_id IS NOT NULL GROUP BY user_id HAVING min(listen_time) < '2025-04-07'
-    """
-    assert_matches_sql(result.drop("churn_probability"), outcomes, data_dir)
+    assert_matches_sql(result.drop("churn_probability"), statement("churn_outcomes"), data_dir)
     assert all(0 <= probability <= 1 for _, probability, _ in rows_of(result))
 
 
@@ -115,19 +101,15 @@ def test_churn_without_a_week_to_learn_from_is_undecided(spark):
 
 def test_every_open_track_gets_a_training_genre(spark, data_dir):
     result = queries.predict_track_genre(spark, data_dir)
-    wanted = """
-    SELECT track_id, count(track_genre) > 0 AS held_out FROM songs WHERE track_id IS NOT NULL
-    GROUP BY track_id HAVING NOT held_out OR regexp_matches(track_id, '[0-9]$')
-    """
-    assert_matches_sql(result.drop("predicted_genre"), wanted, data_dir)
-    listed = rows_of(run_sql("${track_genres}", data_dir))
+    assert_matches_sql(result.drop("predicted_genre"), statement("tracks_to_classify"), data_dir)
+    listed = rows_of(run_sql(statement("track_genres"), data_dir))
     training = {genre for track, genre in listed if not track[-1:].isdigit()}
     assert {genre for _, _, genre in rows_of(result)} <= training
 
 
 def test_held_out_genres_are_recovered_but_never_used(spark, typical):
     found = rows_of(queries.predict_track_genre(spark, typical))
-    listed = set(rows_of(run_sql("${track_genres}", typical)))
+    listed = set(rows_of(run_sql(statement("track_genres"), typical)))
     assert np.mean([(track, genre) in listed for track, held, genre in found if held]) > 0.8
 
     data, hidden = Dataset(spark, typical), F.col("track_id").rlike("[0-9]$")
@@ -150,31 +132,16 @@ def test_listeners_alone_can_place_a_track(spark):
 
 def test_forecast_covers_the_week_with_true_counts(spark, data_dir):
     result = queries.forecast_hourly_plays(spark, data_dir)
-    actual = """
-    WITH located AS (
-      SELECT user_country, date_trunc('hour', listen_time) AS hour_start, count(*) AS n
-      FROM plays JOIN (SELECT DISTINCT user_id, user_country FROM users) USING (user_id)
-      WHERE user_country IS NOT NULL GROUP BY ALL
-    ), grid AS (
-      SELECT user_country, TIMESTAMP '2025-04-07' + to_hours(unnest(range(168))) AS hour_start
-      FROM (SELECT DISTINCT user_country FROM located WHERE hour_start < '2025-04-07')
-    )
-    SELECT user_country, hour_start, coalesce(n, 0) AS actual_plays
-    FROM grid LEFT JOIN located USING (user_country, hour_start)
-    """
-    assert_matches_sql(result.drop("forecast_plays"), actual, data_dir)
+    week = run_sql(statement("forecast_week"), data_dir).drop_columns("flat")
+    assert_rows(result.drop("forecast_plays"), rows_of(week))
     assert all(0 <= row[2] < float("inf") for row in rows_of(result))
 
 
 def test_forecast_beats_a_flat_line_without_seeing_the_future(spark, data_root):
     folder = str(data_root / "sf0.1")
     result = queries.forecast_hourly_plays(spark, folder)
-    flat_sql = """
-    SELECT user_country, count(*) / 168 AS flat
-    FROM plays JOIN (SELECT DISTINCT user_id, user_country FROM users) USING (user_id)
-    WHERE listen_time >= '2025-03-31' AND listen_time < '2025-04-07' GROUP BY ALL
-    """
-    found = pd.merge(result.toArrow().to_pandas(), run_sql(flat_sql, folder).to_pandas(), "left")
+    week = run_sql(statement("forecast_week"), folder).to_pandas()
+    found = result.toArrow().to_pandas().merge(week)
     series = [rows for _, rows in found.groupby("user_country") if rows.actual_plays.sum() >= 5000]
     assert len(series) >= 2
     for rows in [*series, found.groupby("hour_start").sum(numeric_only=True)]:
@@ -219,15 +186,13 @@ def test_each_kind_of_automation_is_flagged_and_fans_are_not(spark):
     assert_rows(artificial.organic_users(plays, songs, users), [(4,), (5,), (6,)])
 
 
-def test_organic_kpis_are_the_kpis_of_the_unflagged(spark, data_dir):
+def test_organic_kpis_are_the_kpis_of_the_unflagged(spark, tmp_path, data_dir):
     scores = queries.detect_artificial_listening(spark, data_dir).collect()
     assert all(0 <= row.score <= 1 for row in scores)
     flagged = [row.user_id for row in scores if row.flagged]
     assert len(flagged) <= 0.02 * len(scores)
-    expected = f"""
-    WITH joined AS (
-      SELECT *, 0 AS part FROM (${{enrich_plays}}) WHERE NOT list_contains({flagged}, user_id)
-    )
-    SELECT * EXCLUDE (part) FROM (${{genre_measures}})
-    """
-    assert_matches_sql(queries.organic_genre_kpis(spark, data_dir), expected, data_dir)
+    plays, songs, users = map(rows_of, Dataset(spark, data_dir).star)
+    organic = [play for play in plays if play[0] not in flagged]
+    without = write_dataset(tmp_path, plays=organic, songs=songs, users=users)
+    result = queries.organic_genre_kpis(spark, data_dir)
+    assert_matches_sql(result, statement("genre_kpis"), without)

@@ -4,6 +4,7 @@ import unicodedata
 
 from playtally.catalog import queries
 from playtally.catalog.spellings import resolve_artists, resolved_track_artists
+from playtally.statements import statement
 from tests.support import assert_rows, rows_of, run_sql, table
 
 
@@ -47,8 +48,8 @@ def test_a_track_counts_once_for_an_artist_however_it_is_spelt(spark):
 
 def test_every_name_resolves_to_a_name_that_stays(spark, data_dir):
     resolved = rows_of(queries.resolve_artist_names(spark, data_dir))
-    names = run_sql("SELECT DISTINCT artist FROM (${credited_artists})", data_dir)
-    assert_rows(names, [row[:1] for row in resolved])
+    names = run_sql(statement("credited_artists"), data_dir)["artist"].unique().to_pylist()
+    assert sorted(row[0] for row in resolved) == sorted(names)
     mapping = {name: target for name, target, _, _ in resolved}
     assert all(mapping[target] == target for target in mapping.values())
 
