@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.catalog.cleaning import CREDIT_SEPARATOR, credited_names
-from playtally.functions.aggregates import total
+from playtally.functions.aggregates import set_digest, total
 from playtally.functions.columns import all_present
 from playtally.operators.components import connected_components
 from playtally.operators.counting import rows_per
@@ -23,25 +23,40 @@ def _with_groups(nodes: DataFrame, name: str, links: DataFrame) -> DataFrame:
 def _collaborators(members: DataFrame) -> DataFrame:
     """How many other names each artist shares a credit with.
 
-    An artist's longest credit is counted by its size. Only the shorter ones are searched for
-    further names, so a credit with a huge cast is not expanded for each of its members.
+    Artists with the same credits, their `career`, have the same count, which is found once. The
+    longest credit is counted by its size and only the others are searched for further names, so a
+    huge cast is not expanded for each of its members.
     """
-    longest = members.groupBy("artist").agg(F.max(F.struct("size", "credit")).alias("longest"))
+    artists = materialize(
+        members.groupBy("artist").agg(
+            set_digest("credit").alias("career"), F.max(F.struct("size", "credit")).alias("longest")
+        )
+    )
     shared = members.where(F.col("size") > 1)
-    shorter = lookup(shared, longest, "artist").where(F.col("credit") != F.col("longest.credit"))
+    shorter = (
+        lookup(shared, artists, "artist")
+        .where(F.col("credit") != F.col("longest.credit"))
+        .select("career", "credit", "longest")
+        .distinct()
+    )
     cast = shared.select("credit", F.col("artist").alias("partner"))
-    met = lookup(shorter, cast, "credit").select("artist", "partner", "longest.credit").distinct()
-    further = rows_per(lookup(met, cast, ["credit", "partner"], "left_anti"), ["artist"], "further")
+    met = lookup(shorter, cast, "credit").select("career", "partner", "longest.credit").distinct()
+    further = rows_per(lookup(met, cast, ["credit", "partner"], "left_anti"), ["career"], "further")
     count = F.col("longest.size") - 1 + F.coalesce("further", F.lit(0))
-    return longest.join(further, "artist", "left").select("artist", count.alias("collaborators"))
+    return lookup(artists, further, "career", "left").select("artist", count.alias("collaborators"))
 
 
 def collaboration_groups(songs: DataFrame) -> DataFrame:
     """Each artist with the circle that shared credits connect them to, named by its lowest name."""
-    credits = songs.select(F.sort_array(credited_names("artists")).alias("names")).distinct()
+    # The digest is taken before the shuffle; next to the explode it would be redone for each name.
+    credits = (
+        songs.select(F.sort_array(credited_names("artists")).alias("names"))
+        .withColumn("credit", F.sha2(F.array_join("names", CREDIT_SEPARATOR), 256))
+        .distinct()
+    )
     members = materialize(
         credits.select(
-            F.sha2(F.array_join("names", CREDIT_SEPARATOR), 256).alias("credit"),
+            "credit",
             F.size("names").alias("size"),
             F.get("names", 0).alias("first"),
             "names",

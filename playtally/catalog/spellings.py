@@ -5,15 +5,17 @@ edit away from a better established one is taken for a misspelling of it.
 """
 
 import unicodedata
+from itertools import accumulate
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from playtally.catalog.cleaning import track_artists
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup
-from playtally.schemas import TEXT, schema_of
+from playtally.schemas import LONG, TEXT, schema_of
 from playtally.workspace import materialize
 
 # Shorter names are too often one edit away from a different artist.
@@ -30,23 +32,28 @@ def _normal_forms(names: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"composed": composed, "form": form})
 
 
-def _edit_patterns(form: Column, place: Column) -> Column:
-    """Digests that two forms have in common exactly if they differ by one edit at `place`.
+def _edit_patterns(form: str) -> list[int]:
+    """Digests of which two forms have one in common exactly if they differ by one edit.
 
     A form with a character blanked out meets both its substitutions and, where they have a blank
     put in, its deletions. Sorting two neighbours covers a swap. Digits are never edited, because
     they tell numbered acts apart.
     """
-    head = F.left(form, place - 1)
-    this, following = F.substring(form, place, 1), F.substring(form, place + 1, 1)
-    swap = F.xxhash64(
-        head, F.least(this, following), F.greatest(this, following), F.substr(form, place + 2)
-    )
-    return F.array(
-        F.xxhash64(head, F.substr(form, place)),
-        F.when(this.rlike("[^0-9]"), F.xxhash64(head, F.substr(form, place + 1))),
-        F.when(this.rlike("[^0-9]") & following.rlike("[^0-9]"), swap),
-    )
+
+    def running_digests(codes: list[int]) -> list[int]:
+        # Unlike that of text, the hash of integers is the same in every process.
+        return list(accumulate(codes, lambda digest, code: hash((digest, code)), initial=0))
+
+    codes = list(map(ord, form))
+    heads, tails = running_digests(codes), running_digests(codes[::-1])[::-1]
+    editable = {at for at, character in enumerate(form) if not character.isdigit()}
+    blanked = [(heads[at], tails[at + 1]) for at in editable]
+    swapped = [
+        (heads[at], *sorted(codes[at : at + 2]), tails[at + 2])
+        for at in editable
+        if at + 1 in editable
+    ]
+    return list(map(hash, [*zip(heads, tails), *blanked, *swapped]))
 
 
 def _corrections(forms: DataFrame) -> DataFrame:
@@ -55,28 +62,32 @@ def _corrections(forms: DataFrame) -> DataFrame:
     Each pattern keeps only its best established form, so similar names are never paired up.
     """
     form, tracks = F.col("form"), F.col("tracks")
-    patterns = (
-        forms.where(F.length(form) >= MIN_MISSPELT_LENGTH)
-        .repartition(forms.sparkSession.sparkContext.defaultParallelism, form)
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(form) + 1)))
-        .withColumn("pattern", F.explode(_edit_patterns(form, F.col("place"))))
-        .where(F.col("pattern").isNotNull())
+    patterns_of = F.pandas_udf(lambda texts: texts.map(_edit_patterns), ArrayType(LONG))
+    long_enough = forms.where(F.length(form) >= MIN_MISSPELT_LENGTH)
+    # A form has three patterns per character, so only its digest travels with them.
+    digest = F.unhex(F.md5(form)).alias("digest")
+    patterns = long_enough.select(
+        F.struct(tracks, F.length(form).alias("length"), digest).alias("standing"),
+        patterns_of(form).alias("patterns"),
     )
+    patterns = materialize(patterns).select("standing", F.explode("patterns").alias("pattern"))
     # Nearly all patterns belong to a single form, and counting alone gets rid of those.
     shared = rows_per(patterns, ["pattern"], "forms").where(F.col("forms") > 1)
-    patterns = materialize(lookup(patterns, shared, "pattern", "left_semi"))
-    standing = F.struct(tracks, F.length(form).alias("length"), form, "spelling")
-    leaders = patterns.groupBy("pattern").agg(F.max(standing).alias("best"))
+    contested = materialize(lookup(patterns, shared, "pattern", "left_semi"))
+    leaders = contested.groupBy("pattern").agg(F.max("standing").alias("best"))
+    own, best = F.col("standing.tracks"), F.col("best.tracks")
     misspelt = (
-        lookup(patterns, leaders, "pattern")
-        .groupBy(form, tracks)
+        lookup(contested, leaders, "pattern")
+        .groupBy("standing")
         .agg(F.max("best").alias("best"))
-        .where(F.col("best.form") != form)
-        .where((tracks == 1) | (tracks * RARITY <= F.col("best.tracks")))
-        .select(form, F.col("best.form").alias("target"), F.col("best.spelling").alias("corrected"))
+        .where((F.col("best") != F.col("standing")) & ((own == 1) | (own * RARITY <= best)))
+        .select("standing.digest", F.col("best.digest").alias("target"))
     )
     # Corrections are not chained, which could drift from one artist to another.
-    return lookup(misspelt, misspelt.select(form.alias("target")), "target", "left_anti")
+    spelt = long_enough.select(form, digest, "spelling")
+    sound = spelt.join(misspelt, "digest", "left_anti").select("digest", "spelling")
+    corrected = lookup(spelt.join(misspelt, "digest"), sound.toDF("target", "corrected"), "target")
+    return corrected.select(form, "corrected")
 
 
 def resolve_artists(songs: DataFrame) -> DataFrame:
@@ -91,8 +102,10 @@ def resolve_artists(songs: DataFrame) -> DataFrame:
     preference = F.struct(
         -F.col("track_count"), artist != F.col("normal.composed"), ~artist.rlike(r"\p{Ll}"), artist
     )
-    forms = names.groupBy("form").agg(
-        F.sum("track_count").alias("tracks"), F.min(preference)["artist"].alias("spelling")
+    forms = materialize(
+        names.groupBy("form").agg(
+            F.sum("track_count").alias("tracks"), F.min(preference)["artist"].alias("spelling")
+        )
     )
     match = (
         F.when(F.col("corrected").isNotNull(), "misspelling")

@@ -40,6 +40,12 @@ def jaccard(shared: str, one_size: str, other_size: str) -> Column:
     return ratio(shared, as_column(one_size) + as_column(other_size) - as_column(shared))
 
 
+def set_digest(*columns: str) -> Column:
+    """A 128-bit digest of a group's distinct rows, whatever their order, in constant memory."""
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), *columns))) for half in (0, 1))
+    return F.concat_ws("-", *halves)
+
+
 def distinct_sketch(value: Column | str) -> Column:
     """A mergeable HyperLogLog summary of the non-null values.
 

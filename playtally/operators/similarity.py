@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.aggregates import jaccard
+from playtally.functions.aggregates import jaccard, set_digest
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup, stack
 from playtally.operators.ordering import top_per_group, with_row_index
@@ -88,14 +88,12 @@ def _best_by_masks(
     masks: DataFrame, items: DataFrame, places: int, min_shared: int, tile_items: int
 ) -> DataFrame:
     """For each item `a`, its best partners `b` by the oversized baskets `shared` alone."""
-    # A 128-bit digest stands for all of an item's masks.
-    pattern = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "word", "bits")) for half in (0, 1)))
     seekers = (
         masks.groupBy("code")
         .agg(
             F.min("word").alias("first_word"),
             F.sum(F.bit_count("bits")).alias("held"),
-            pattern.alias("pattern"),
+            set_digest("word", "bits").alias("pattern"),
         )
         .where(F.col("held") >= min_shared)
         .join(items, "code")

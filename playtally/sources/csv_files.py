@@ -21,6 +21,7 @@ from playtally.sources.paths import StoragePath
 
 # A file up to this size is read as one value without a shuffle; a larger one in blocks.
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+SLICE_RECORDS = 2000
 
 # Whatever the session says, a file that cannot be read must not pass for an empty one.
 _EVERY_FILE = {
@@ -35,17 +36,28 @@ def _raw_records(texts: DataFrame) -> DataFrame:
     return texts.select("object_key", F.col("record_number").cast("long"), "header", fields)
 
 
-def split_files(files: DataFrame) -> DataFrame:
+def split_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
     """The raw records of a table with one `object_key` and `body` per file.
 
-    A file without content gives row 0 alone, with an empty header.
+    A file without content gives row 0 alone, with an empty header. With `tasks`, the records are
+    dealt out among that many in slices, so that several tasks parse one long file.
     """
-    body = F.col("body")
-    header = F.coalesce(split_fields(first_record(body)), F.array())
-    texts = files.withColumn("header", header).select(
-        "object_key", "header", F.posexplode_outer(split_records(body)).alias("place", "text")
+    body, start = F.col("body"), F.col("start")
+    slices = files.select(
+        "object_key",
+        F.coalesce(split_fields(first_record(body)), F.array()).alias("header"),
+        split_records(body).alias("texts"),
+        F.lit(0).alias("start"),
     )
-    return _raw_records(texts.withColumn("record_number", F.coalesce("place", F.lit(0))))
+    if tasks:
+        last = F.greatest(F.size("texts") - 1, F.lit(0))
+        slices = (
+            slices.withColumn("start", F.explode(F.sequence(start, last, F.lit(SLICE_RECORDS))))
+            .withColumn("texts", F.slice("texts", start + 1, SLICE_RECORDS))
+            .repartition(tasks, "object_key", start)
+        )
+    texts = slices.select("*", F.posexplode_outer("texts").alias("place", "text"))
+    return _raw_records(texts.withColumn("record_number", start + F.coalesce("place", F.lit(0))))
 
 
 def read_folder(

@@ -33,10 +33,9 @@ class Dataset:
     def raw_records(self, table: str) -> DataFrame:
         """The CSV records of such a table; see `csv_files`."""
         files, cores = self.raw_files(table), self.spark.sparkContext.defaultParallelism
-        # Parsing costs far more than moving a body, so a table of few splits is spread out first.
-        if files.rdd.getNumPartitions() < cores:
-            files = files.repartition(cores, "object_key")
-        return split_files(files)
+        # Parsing costs more than a shuffle, so few splits, perhaps one long file, are spread out.
+        has_few_splits = files.rdd.getNumPartitions() < 4 * cores
+        return split_files(files, tasks=cores if has_few_splits else None)
 
     def _declared(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from playtally.schemas import PLAY_RECORDS, TEXT, TIME, SchemaError
 from playtally.sources import queries
 from playtally.sources.csv_export import export_csv, read_export
-from playtally.sources.csv_files import read_folder, split_files
+from playtally.sources.csv_files import SLICE_RECORDS, read_folder, split_files
 from playtally.sources.csv_inference import read_inferred
 from playtally.sources.csv_records import (
     MAX_COLUMNS,
@@ -101,6 +101,14 @@ def test_large_plain_files_are_numbered_without_a_shuffle(spark, tmp_path):
         data_records(found).count()
 
 
+@pytest.mark.parametrize("size", [10 * SLICE_RECORDS, 10 * SLICE_RECORDS + 1])
+def test_one_long_body_is_parsed_by_several_tasks(spark, size):
+    bodies, expected = written([([[str(n)] for n in range(size)], csv.QUOTE_MINIMAL, "\n", "")])
+    found = split_files(table(spark, "object_key string, body string", bodies.items()), tasks=4)
+    assert_rows(found, expected)
+    assert found.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def test_listing_includes_empty_files_and_survives_a_missing_folder(spark, tmp_path):
     folder = StoragePath(spark, write_files(tmp_path, {"a b+.csv": "é", "e": "", "sub/c": "123"}))
     assert_rows(list_files(folder).drop("modified_ns"), [("a b+.csv", 2), ("e", 0), ("sub/c", 3)])

@@ -33,6 +33,12 @@ def test_every_kind_of_single_edit_is_corrected(spark):
     assert found == dict.fromkeys(typos, (name, "misspelling"))
 
 
+def test_a_very_long_name_is_compared_to_its_end(spark):
+    name = "Orchestra " * 5000 + "North"
+    found = changes(spark, {name: 3, name[:-1]: 1, name[:-5] + "South": 1})
+    assert found == {name[:-1]: (name, "misspelling")}
+
+
 def test_different_artists_stay_apart(spark):
     established = {"Hanna Verlund": 9, "Hanno Verlund": 7}
     short = {"Ana": 9, "Ada": 1}
