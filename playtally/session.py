@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -39,7 +40,24 @@ def build_session(
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A sibling of `spark` with its present settings and these; `spark` itself is left alone."""
-    sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+    # A clone also inherits the settings that a running session refuses to take one by one.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         sibling.conf.set(name, value)
     return sibling
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply `settings` to the session for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
