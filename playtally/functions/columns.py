@@ -1,9 +1,10 @@
 """Naming columns and testing them for nulls."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +18,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of `tables` has."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this filter reaches the file scan."""
     return reduce(operator.and_, (named(name).isNotNull() for name in names))
@@ -29,3 +39,8 @@ def computed_once(**columns: Column) -> Column:
     cannot do that with the output of a generator, here one that yields a single row.
     """
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once even if `body` uses it inside an array function."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

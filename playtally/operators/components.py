@@ -22,6 +22,15 @@ from playtally.workspace import materialize
 LINKS_PER_CHUNK = 2_000_000
 
 
+def merge_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected node after linking `a` to `b`, given that before in `root`."""
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _local_labels(links: pa.Table) -> pa.RecordBatch:
     """Each node of `links` with the node of lowest hash that it is connected to within them."""
     ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
@@ -31,11 +40,7 @@ def _local_labels(links: pa.Table) -> pa.RecordBatch:
     by_hash = np.argsort(hashes)
     a, b = np.split(np.argsort(by_hash)[codes], 2)
 
-    root = np.arange(len(by_hash))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merge_roots(np.arange(len(by_hash)), a, b)
     nodes = ends.dictionary.take(by_hash)
     return pa.record_batch({"node": nodes, "label": nodes.take(root)})
 

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import all_present, named
+from playtally.functions.columns import all_present, named, unused_name
 from playtally.schemas import SchemaError, require_columns
 
 
@@ -29,10 +29,12 @@ def lookup(
     in a row on one key would still share a shuffle, so combine their tables first.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = {key: f"_key_{position}" for position, key in enumerate(keys)}
+    aliases = {key: unused_name(f"key_{place}", rows, other) for place, key in enumerate(keys)}
     other = other.withColumnsRenamed(aliases)
     if not match_nulls:
         other = other.where(all_present(*aliases.values()))
+        if how in ("inner", "left_semi"):
+            rows = rows.where(all_present(*keys))
     condition = [named(key).eqNullSafe(named(alias)) for key, alias in aliases.items()]
     return rows.join(other, condition, how).drop(*aliases.values())
 

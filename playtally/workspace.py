@@ -12,9 +12,12 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from playtally.session import overriding
 from playtally.sources.paths import StoragePath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Without this, a finished write's shuffle files stay until the application collects its garbage.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _steps: ContextVar[list[StoragePath]] = ContextVar("steps")
 
@@ -42,16 +45,29 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+def new_step(spark: SparkSession) -> StoragePath:
+    """The place for a working table, which the enclosing `discarding_steps` block will remove."""
+    step = StoragePath(spark, scratch_path(spark, "step"))
+    _steps.get([]).append(step)
+    return step
+
+
+def store_step(
+    rows: DataFrame, step: StoragePath, read_as: StructType | None = None, **options: str
+) -> DataFrame:
+    """Write `rows` to a `new_step`, with these Parquet `options`, and read them from there."""
+    with overriding(rows.sparkSession, FREE_SHUFFLES):
+        rows.write.options(**options).parquet(step.location)
+    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(step.location)
+
+
+def materialize(rows: DataFrame, read_as: StructType | None = None, **options: str) -> DataFrame:
     """Compute `rows` once and continue from a table in the shared folder.
 
     This cuts the lineage, and later joins are planned from the table's real size. The table stays
     until the end of the enclosing `discarding_steps` block, if there is one.
     """
-    path = scratch_path(rows.sparkSession, "step")
-    _steps.get([]).append(StoragePath(rows.sparkSession, path))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+    return store_step(rows, new_step(rows.sparkSession), read_as, **options)
 
 
 @contextmanager
