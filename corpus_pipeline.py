@@ -35,7 +35,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     document = F.col("document")
     for name, value in changes.items():
         document = document.withField(name, value)
-    return dedup_lines(wrapped, min_documents=10).select(F.inline(F.array(document)))
+    deduplicated = dedup_lines(wrapped, min_documents=10)
+    return deduplicated.select(document.alias("document")).select("document.*")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,13 +25,7 @@ from tokenizers import Tokenizer
 
 from playtally.llm.arrays import bounds_of, flat, ranges
 from playtally.llm.documents import in_portions, whole_text
-from playtally.llm.tokenization import (
-    TEXT_AT_ONCE,
-    TOKEN_ID,
-    TextEncoder,
-    read_tokenizer,
-    works_word_by_word,
-)
+from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, read_tokenizer, worker_encoder
 
 NONE = -1
 NEVER = 2**40
@@ -271,9 +265,8 @@ class Decoder:
 
 def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """Add each text's `token_ids` under the BPE tokenizer in the file `tokenizer`."""
-    definition = read_tokenizer(tokenizer)
-    encoder, by_words = SpeculativeEncoder(definition), works_word_by_word(definition)
-    encode = in_portions(pa.binary(), lambda: TextEncoder(encoder, by_words), TEXT_AT_ONCE)
+    prepare = worker_encoder(documents.sparkSession, tokenizer, method=SpeculativeEncoder)
+    encode = in_portions(pa.binary(), prepare, TEXT_AT_ONCE)
     # The mark keeps Spark from encoding once more for every use of the column.
     return documents.withColumn("token_ids", encode.asNondeterministic()(whole_text()))
 

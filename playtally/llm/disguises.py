@@ -16,7 +16,7 @@ LOOKALIKES = {
     "。｡−": "..-",
 }
 # Soft hyphens, zero-width characters and direction marks.
-INVISIBLE = r"[­᠎​-‏‪-‮⁠-⁤﻿]+"
+INVISIBLE = r"[\u00AD\u180E\u200B-\u200F\u202A-\u202E\u2060-\u2064\uFEFF]+"
 DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 
 _DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
@@ -107,7 +107,7 @@ def _digits(match: re.Match) -> str:
 def standard_transducers() -> list[Transducer]:
     """Invisible characters, homoglyphs, "at", "dot", spelled digits and "plus", in that order."""
     forms, dot = _ascii_forms(), _marked(r"dot|\.") + r"| (?:dot|\.) "
-    host_follows = rf"(?=[\w-]{{1,63}}(?:{dot}|(?P<plain_dot>\.))\w)"
+    host_follows = rf"(?!the |a )(?=[\w-]{{1,63}}(?:{dot}|(?P<plain_dot>\.))\w)"
     rules = (
         (INVISIBLE, lambda match: ""),
         (r"[^\x00-\x7f\xc0-\xff]+", lambda match: match[0].translate(forms)),

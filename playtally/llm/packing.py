@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.columns import computed_once
 from playtally.llm.documents import in_portions, whole_text
-from playtally.llm.tokenization import TEXT_AT_ONCE, library_encoder, read_tokenizer, token_count
+from playtally.llm.tokenization import TEXT_AT_ONCE, token_count, worker_encoder
 from playtally.operators.ordering import with_running_total
 from playtally.workspace import materialize
 
@@ -37,7 +37,7 @@ def cut_pieces(
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and
     `token_ids`. Only a document's last piece is shorter than `capacity`.
     """
-    prepare = library_encoder(read_tokenizer(tokenizer), end_id)
+    prepare = worker_encoder(documents.sparkSession, tokenizer, end_id)
     ids = in_portions(pa.binary(), prepare, TEXT_AT_ONCE)(whole_text())
     pieces = F.transform(
         F.sequence(F.lit(1), F.octet_length("ids"), F.lit(4 * capacity)),

@@ -9,7 +9,7 @@ fails `too_few_words` alone. See `documents` for the other edge cases.
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -74,25 +74,28 @@ PROSE_POLICY = Policy(
 POLICIES = (BASE_POLICY, MARKUP_POLICY, PROSE_POLICY)
 
 
-def _repeated_places(items: Column) -> Column:
-    """The ascending places of the items that occur more than once."""
+def _with_their_like(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that share their `key` with a neighbour."""
 
-    def beside_their_like(ordered: Column) -> Column:
+    def has_like(items: Column) -> Column:
         return F.filter(
-            ordered,
-            lambda entry, at: (entry["item"] == F.get(ordered, at - 1)["item"])
-            | (entry["item"] == F.get(ordered, at + 1)["item"]),
+            items,
+            lambda item, at: (key(item) == key(F.get(items, at - 1)))
+            | (key(item) == key(F.get(items, at + 1))),
         )
 
-    placed = F.transform(items, lambda item, at: F.struct(item.alias("item"), at.alias("place")))
-    return F.sort_array(let(F.sort_array(placed), beside_their_like)["place"])
+    return let(ordered, has_like)
 
 
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that the text holds at least twice."""
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+    def window(start: Column) -> list[Column]:
+        return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+    def spelt_out(tag: Column) -> Column:
+        start = tag.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         fresh = F.transform(
@@ -100,39 +103,46 @@ def _repeat_words(words: Column) -> Column:
         )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        # Most texts repeat no window, which a hash set shows faster than a sort.
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(_repeated_places(windows), covered)).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    # Sorting tags of hash and start leaves only few windows to be compared word by word.
+    tags = F.transform(
+        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), 31) + start,
+    )
+    suspects = _with_their_like(F.sort_array(tags), lambda tag: F.shiftright(tag, 31))
+    ordered = F.sort_array(F.transform(suspects, spelt_out))
+    starts = F.sort_array(_with_their_like(ordered, lambda found: found["words"])["start"])
+    return F.when(F.size(words) > REPEAT_WINDOW, let(starts, covered)).otherwise(0)
 
 
 def _measure(text: Column) -> Column:
     """A struct of the `MEASUREMENTS`."""
 
-    def characters(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"[{kind}]+", ""))
-
     def measurements(parts: Column) -> Column:
-        words, lines = parts["words"], parts["lines"]
+        words, lines, unusual = parts["words"], parts["lines"], parts["unusual"]
+        word_chars = F.length(F.array_join(words, ""))
+
+        def characters(kind: str) -> Column:
+            return F.length(unusual) - F.length(F.regexp_replace(unusual, f"[{kind}]+", ""))
+
         values = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": word_chars,
             "n_symbols": characters(r"#*$%&|<>"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeat_words(words),
             "n_lines": F.size(lines),
-            "n_letters": characters(r"\p{L}\p{M}"),
+            "n_letters": word_chars - characters(r"^\p{L}\p{M}"),
             "n_capitals": characters(r"\p{Lu}"),
-            "n_garbled": characters(r"\x00-\x08\x0E-\x1F\x7F-\x9F�"),
+            "n_garbled": characters(r"\p{Cc}\uFFFD"),
         }
         return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), measurements)
+    parts = F.struct(
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, r"[a-z\x20\x09-\x0D]+", "").alias("unusual"),
+    )
+    return let(parts, measurements)
 
 
 def with_ledger(documents: DataFrame) -> DataFrame:

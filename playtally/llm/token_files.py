@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, BinaryType
 from playtally.llm.arrays import binaries, bounds_of, flat, portions
 from playtally.llm.documents import whole_text
 from playtally.llm.rans import Codec
-from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, library_encoder, read_tokenizer
+from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, worker_encoder
 from playtally.operators.joins import lookup
 from playtally.schemas import INT, LONG, schema_of
 from playtally.workspace import discarding_steps, materialize
@@ -47,7 +47,7 @@ def _plain_blocks(documents: DataFrame, tokenizer: str, end_id: int, size: int)
 
     A block lists its distinct `ids` with their `counts`, and its `codes` are places in that list.
     """
-    prepare = library_encoder(read_tokenizer(tokenizer), end_id)
+    prepare = worker_encoder(documents.sparkSession, tokenizer, end_id)
 
     def blocks_of(rows: pa.RecordBatch, token_ids: pa.Array, offset: int) -> Iterator[dict]:
         for block in portions(flat(token_ids, TOKEN_ID)[1], size):

@@ -1,4 +1,4 @@
-"""Turning texts into token ids, with each distinct word encoded once per task.
+"""Turning texts into token ids, with each distinct word encoded once per worker.
 
 Token ids travel as binaries of little-endian unsigned 32-bit integers. No special tokens are added,
 and a tokenizer's truncation and padding are not used. A special token that is written out in a text
@@ -13,14 +13,15 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm.arrays import binaries, bounds_of, flat, portions, ranges
 
 TOKEN_ID = np.dtype("<u4")
-# A task forgets its words when their text exceeds so many bytes.
+# A worker forgets its words when their text exceeds so many bytes.
 CACHE_BYTES = 24 << 20
 # Every portion of text is looked up together with the whole cache, so portions are large.
 TEXT_AT_ONCE = 8 << 20
@@ -138,27 +139,46 @@ class TextEncoder:
         return binaries(ids, bounds)
 
 
-def library_encoder(definition: str, end_id: int | None = None) -> Callable[[], TextEncoder]:
-    """A function that tasks call for a `TextEncoder` on top of the `tokenizers` library."""
-    by_words = works_word_by_word(definition)
+class LibraryEncoder:
+    """A `WordEncoder` on top of the `tokenizers` library."""
 
-    def prepare() -> TextEncoder:
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+
+    def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Spark has given the task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-
-        def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [
-                encoding.ids
-                for start in range(0, len(words), 256)
-                for encoding in tokenizer.encode_batch_fast(
-                    words[start : start + 256], add_special_tokens=False
-                )
-            ]
-            return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), int)
-
-        return TextEncoder(encode, by_words, end_id)
+        ids = [
+            encoding.ids
+            for start in range(0, len(words), 64)
+            for encoding in self._tokenizer.encode_batch_fast(
+                words[start : start + 64], add_special_tokens=False
+            )
+        ]
+        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), int)
+
+
+def worker_encoder(
+    spark: SparkSession,
+    tokenizer: str,
+    end_id: int | None = None,
+    method: Callable[[str], WordEncoder] = LibraryEncoder,
+) -> Callable[[], TextEncoder]:
+    """A function that tasks call for their worker's `TextEncoder` of the file `tokenizer`.
+
+    The encoder is broadcast, at the size of that file. A worker keeps such a value from one task
+    to the next, and with it the words that it has learnt.
+    """
+    definition = read_tokenizer(tokenizer)
+    encoder = TextEncoder(method(definition), works_word_by_word(definition), end_id)
+    # Pickled with its code, it needs no installed library on the executors.
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
+
+    def prepare() -> TextEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["encoder"]
 
     return prepare
