@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from xxhash import xxh3_128_digest
 
 from playtally.functions.columns import let, unused_name
@@ -167,7 +168,7 @@ class LineIndex:
     def _probe_at_shards(self, documents: DataFrame, min_count: int) -> DataFrame:
         def answer(probes: pa.Table, shard: pa.Table) -> pa.Table:
             counts = _Shard(shard.to_pylist()[0]).counts(_hashes(probes))
-            return probes.select(["row", "lines"]).filter(counts >= min_count)
+            return probes.select(answers.names).filter(counts >= min_count).cast(answers)
 
         # The counts tell how many probes a shard will get, so one with a hot line is copied.
         expected = F.col("total") + self.unindexed_probes // self.shard_count
@@ -182,10 +183,11 @@ class LineIndex:
             .withColumn("choice", F.pmod(F.xxhash64("row"), "choices"))
             .distinct()
         )
+        answers = to_arrow_schema(probes.select("row", "lines").schema.toNullable())
         return (
             probes.groupBy("home", "choice")
             .cogroup(copies.groupBy("shard", "copy"))
-            .applyInArrow(answer, probes.select("row", "lines").schema.toNullable())
+            .applyInArrow(answer, from_arrow_schema(answers))
             .groupBy("row")
             .agg(F.flatten(F.collect_list("lines")))
         )
