@@ -8,6 +8,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# The 64-bit golden ratio, an odd multiplier that mixes the bits of a hash well.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def bounds_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """The bounds of consecutive values with these sizes."""

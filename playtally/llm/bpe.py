@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from playtally.llm.arrays import bounds_of, flat, ranges
-from playtally.llm.documents import in_portions, whole_text
+from playtally.llm.documents import in_portions, text_bytes
 from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, read_tokenizer, worker_encoder
 
 NONE = -1
@@ -268,7 +268,7 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     prepare = worker_encoder(documents.sparkSession, tokenizer, method=SpeculativeEncoder)
     encode = in_portions(pa.binary(), prepare, TEXT_AT_ONCE)
     # The mark keeps Spark from encoding once more for every use of the column.
-    return documents.withColumn("token_ids", encode.asNondeterministic()(whole_text()))
+    return documents.withColumn("token_ids", encode.asNondeterministic()(text_bytes()))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:

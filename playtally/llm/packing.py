@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import computed_once
-from playtally.llm.documents import in_portions, whole_text
+from playtally.llm.documents import in_portions, text_bytes
 from playtally.llm.tokenization import TEXT_AT_ONCE, token_count, worker_encoder
 from playtally.operators.ordering import with_running_total
 from playtally.workspace import materialize
@@ -38,7 +38,7 @@ def cut_pieces(
     `token_ids`. Only a document's last piece is shorter than `capacity`.
     """
     prepare = worker_encoder(documents.sparkSession, tokenizer, end_id)
-    ids = in_portions(pa.binary(), prepare, TEXT_AT_ONCE)(whole_text())
+    ids = in_portions(pa.binary(), prepare, TEXT_AT_ONCE)(text_bytes())
     pieces = F.transform(
         F.sequence(F.lit(1), F.octet_length("ids"), F.lit(4 * capacity)),
         lambda place: F.substring("ids", place, 4 * capacity),

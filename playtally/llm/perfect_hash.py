@@ -12,10 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from playtally.llm.arrays import bounds_of
-
-# The 64-bit golden ratio, an odd multiplier that mixes well.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
+from playtally.llm.arrays import MIXER, bounds_of
 
 
 def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from playtally.functions.columns import let
-from playtally.llm.arrays import binaries, equal_runs, flat, portions, ranges, runs_between
+from playtally.llm.arrays import MIXER, binaries, flat, portions, ranges, runs_between
 from playtally.llm.documents import attach, in_portions, row_key, text_bytes
 from playtally.llm.suffix_array import suffix_arrays
 from playtally.operators.joins import lookup
@@ -38,8 +38,6 @@ BLOCK_WINDOWS = 8192
 # The text in one suffix array, and in all that a task sorts side by side.
 PART_BYTES = 128 << 10
 SORT_BYTES = 2 << 20
-# The 64-bit golden ratio, an odd multiplier that mixes well.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 ANCHORS = pa.list_(
     pa.struct({"anchor": pa.int64(), "first": pa.int64(), "last": pa.int64(), "count": pa.int64()})

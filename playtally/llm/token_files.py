@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 
 from playtally.llm.arrays import binaries, bounds_of, flat, portions
-from playtally.llm.documents import whole_text
+from playtally.llm.documents import text_bytes
 from playtally.llm.rans import Codec
 from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, worker_encoder
 from playtally.operators.joins import lookup
@@ -86,7 +86,7 @@ def _plain_blocks(documents: DataFrame, tokenizer: str, end_id: int, size: int)
     )
     # Sorting by origin as well lets a long run of equal rows fall into several shards.
     return (
-        documents.select("doc_id", whole_text(), F.xxhash64("text"), F.spark_partition_id())
+        documents.select("doc_id", text_bytes(), F.xxhash64("text"), F.spark_partition_id())
         .toDF("doc_id", "text", "text_hash", "origin")
         .orderBy(F.asc_nulls_last("doc_id"), "text_hash", "origin")
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))

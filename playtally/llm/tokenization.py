@@ -8,24 +8,25 @@ becomes its id.
 import json
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playtally.llm.arrays import binaries, bounds_of, flat, portions, ranges
+from playtally.llm.arrays import MIXER, binaries, bounds_of, flat, portions, ranges
 
 TOKEN_ID = np.dtype("<u4")
-# A worker forgets its words when their text exceeds so many bytes.
-CACHE_BYTES = 24 << 20
-# Every portion of text is looked up together with the whole cache, so portions are large.
-TEXT_AT_ONCE = 8 << 20
-NEW_WORDS_AT_ONCE = 256 << 10
+# A worker forgets its words when they and their ids exceed so many bytes.
+CACHE_BYTES = 96 << 20
+CACHE_SLOT_BITS = 23
+TEXT_AT_ONCE = 2 << 20
+NEW_WORDS_AT_ONCE = 128 << 10
 
 # Tokenizer steps that never look across the cuts of `word_bounds`. The splitting ones also make
 # those cuts themselves.
@@ -74,7 +75,7 @@ def works_word_by_word(definition: str) -> bool:
         and all(step in SPLITTING_STEPS + LOCAL_STEPS for step in steps)
         and not parts["model"].get("dropout")
         and not any(
-            token["single_word"] or token["rstrip"] or set(token["content"]) & set(" \n.,")
+            token["single_word"] or token["rstrip"] or not _is_one_word(token["content"])
             for token in parts["added_tokens"]
         )
     )
@@ -83,81 +84,137 @@ def works_word_by_word(definition: str) -> bool:
 def word_bounds(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Refine the `bounds` of UTF-8 texts into those of words with the white space before them.
 
-    A cut is made before a space or line break that follows no other white space, and before a full
-    stop or comma that follows a-z.
+    A cut is made before a space or line break that follows no other white space, and before ASCII
+    punctuation that follows a letter of ASCII or from à to ö.
     """
+
+    def between(values: np.ndarray, low: str, high: str) -> np.ndarray:
+        return values - np.uint8(ord(low)) <= ord(high) - ord(low)
+
     # Beyond ASCII, white space is only found among the characters led by C2, E1, E2 and E3.
     solid = data > ord(" ")
     solid[1:] &= data[:-1] != 0xC2
-    solid[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    before, after = data[:-1], data[1:]
-    letter = (before >= ord("a")) & (before <= ord("z"))
-    cuts = np.zeros(len(data) + 1, bool)
+    solid[2:] &= ~between(data[:-2], "\xe1", "\xe3")
+    letter = between(data | 0x20, "a", "z")
+    letter[1:] |= (data[:-1] == 0xC3) & between(data[1:], "\xa0", "\xb6")
+    after, cuts = data[1:], np.zeros(len(data) + 1, bool)
     cuts[1:-1] = solid[:-1] & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    cuts[1:-1] |= letter[:-1] & (between(after, "!", "/") | between(after, ":", "@"))
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 
 
+def _is_one_word(text: str) -> bool:
+    return len(word_bounds(*flat(pa.array([text])))) <= 2
+
+
+class _GrowingBinaries:
+    """A list of binaries in two flat buffers."""
+
+    def __init__(self) -> None:
+        self._content, self._bounds = bytearray(), bytearray(8)
+
+    def __len__(self) -> int:
+        return len(self._bounds) // 8 - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._content) + len(self._bounds)
+
+    def extend(self, data: np.ndarray, bounds: np.ndarray) -> None:
+        self._bounds += (len(self._content) + bounds[1:] * data.itemsize).tobytes()
+        self._content += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.LargeBinaryArray:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(places)
+
+
+class _WordCache:
+    """The ids of words met before. A word whose slot another one takes is merely encoded again."""
+
+    def __init__(self) -> None:
+        self._entry_at = np.zeros(1 << CACHE_SLOT_BITS, np.int32)
+        self._words, self._ids = _GrowingBinaries(), _GrowingBinaries()
+        # Free slots point to this first entry, the empty word.
+        for entries in (self._words, self._ids):
+            entries.extend(np.empty(0, np.uint8), bounds_of([0]))
+
+    def is_full(self) -> bool:
+        return self._words.nbytes + self._ids.nbytes > CACHE_BYTES
+
+    def ids(self, words: pa.BinaryArray, encode: WordEncoder) -> pa.LargeBinaryArray:
+        """The ids of distinct, non-empty `words`."""
+        data, bounds = flat(words)
+        places = ranges(np.zeros(len(words), np.int64), np.diff(bounds))
+        terms = (places << 8 | data).view(np.uint64) * MIXER
+        hashes = np.add.reduceat(terms ^ terms >> 29, bounds[:-1]) * MIXER
+        slots = (hashes >> 64 - CACHE_SLOT_BITS).view(np.int64)
+        entries = self._entry_at[slots]
+
+        (missed,) = np.nonzero(pc.not_equal(self._words.take(entries), words))
+        new = words.take(missed)
+        for portion in portions(flat(new)[1], NEW_WORDS_AT_ONCE):
+            ids, sizes = encode([word.decode(errors="replace") for word in new[portion].to_pylist()])
+            entries[missed[portion]] = len(self._words) + np.arange(len(sizes))
+            self._words.extend(*flat(new[portion]))
+            self._ids.extend(ids, bounds_of(sizes))
+        self._entry_at[slots[missed]] = entries[missed]
+        return self._ids.take(entries)
+
+
 class TextEncoder:
     """Encodes arrays of texts through a `WordEncoder`, and remembers the words that it has met.
 
-    Without `by_words`, each text is one word. `end_id` is appended to every text.
+    Without `by_words`, each text is one word. `end_id` is appended to every text. Texts may come as
+    bytes; any that are not UTF-8 count as U+FFFD.
     """
 
     def __init__(self, encode: WordEncoder, by_words: bool, end_id: int | None = None) -> None:
-        self._encode, self._by_words, self._end_id = encode, by_words, end_id
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._sizes = np.empty(0, TOKEN_ID), np.empty(0, np.int64)
-
-    def _entries(self, words: pa.BinaryArray) -> np.ndarray:
-        """Each word's place in the cache, after adding those that are new."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:].cast(pa.string())
-        learnt = [(self._ids, self._sizes)]
-        for portion in portions(flat(new)[1], NEW_WORDS_AT_ONCE):
-            learnt.append(self._encode(new[portion].to_pylist()))
-        self._words = coded.dictionary
-        self._ids, self._sizes = map(np.concatenate, zip(*learnt))
-        return coded.indices.to_numpy()[known:]
+        self._encode, self._by_words, self._end_id, self._cache = encode, by_words, end_id, None
 
     def __call__(self, texts: pa.Array) -> pa.BinaryArray:
-        if self._words.nbytes > CACHE_BYTES:
-            self._forget()
+        if self._cache is None or self._cache.is_full():
+            self._cache = _WordCache()
         data, text_bounds = flat(texts)
         cuts = word_bounds(data, text_bounds) if self._by_words else np.unique(text_bounds)
-        entries = self._entries(binaries(data, cuts))
-        sizes = self._sizes[entries]
-        ids = self._ids[ranges(bounds_of(self._sizes)[entries], sizes)]
-        bounds = bounds_of(sizes)[cuts.searchsorted(text_bounds)]
+        words = binaries(data, cuts).dictionary_encode()
+        by_word = self._cache.ids(words.dictionary, self._encode).take(words.indices)
+        ids, bounds = flat(by_word, TOKEN_ID)
+        bounds = bounds[cuts.searchsorted(text_bounds)]
         if self._end_id is not None:
             ids, bounds = np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
         return binaries(ids, bounds)
 
 
 class LibraryEncoder:
-    """A `WordEncoder` on top of the `tokenizers` library."""
+    """A `WordEncoder` on top of the `tokenizers` library.
+
+    Every text costs the library as much as several words. Words are therefore joined wherever
+    `word_bounds` would part them again, and tokens go back to their words by their offsets.
+    """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._joins = Tokenizer.from_str(definition), works_word_by_word(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.post_processor = None
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Spark has given the task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids = [
-            encoding.ids
-            for start in range(0, len(words), 64)
-            for encoding in self._tokenizer.encode_batch_fast(
-                words[start : start + 64], add_special_tokens=False
-            )
-        ]
-        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.fromiter(map(len, ids), int)
+        data, bounds = flat(pa.array(words, pa.string()))
+        joins = np.isin(bounds, word_bounds(data, bounds[:0])) & self._joins
+        joins[::64] = False
+        edges = np.flatnonzero(~joins)
+        texts = ["".join(words[start:end]) for start, end in pairwise(edges.tolist())]
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), TOKEN_ID)
+        starts = np.array([start for one in encodings for start, _ in one.offsets], np.int64)
+        word_starts = bounds_of(list(map(len, words)))
+        starts += word_starts[edges[:-1]].repeat(list(map(len, encodings)))
+        return ids, np.diff(starts.searchsorted(word_starts))
 
 
 def worker_encoder(
