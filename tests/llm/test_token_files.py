@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from playtally.llm import queries
 from playtally.llm.rans import Codec, CorruptBlock
 from playtally.llm.token_files import read_token_files, write_token_files
+from playtally.session import overriding
 from tests.llm.support import (
     ODD_DOCUMENTS,
     documents,
@@ -15,7 +16,7 @@ from tests.llm.support import (
     library_tokenizer,
     stored_documents,
 )
-from tests.support import assert_rows, rows_of, settings
+from tests.support import assert_rows, rows_of
 
 IDS = np.random.default_rng(0).zipf(1.3, 60_001) % 70_000
 CODEC = Codec.from_counts(np.bincount(IDS))
@@ -60,7 +61,7 @@ def test_cut_blocks_other_tables_and_unknown_ids_are_refused():
 
 def test_odd_documents_come_back_in_order_from_many_shards(spark, tmp_path):
     folder, corpus = str(tmp_path / "tokens"), documents(spark, ODD_DOCUMENTS)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with overriding(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_token_files(corpus, folder, queries.BYTE_TOKENIZER, 0, block_tokens=300)
     tokenizer, stream = library_tokenizer(queries.BYTE_TOKENIZER), read_token_files(spark, folder)
     assert_rows(
