@@ -1,7 +1,7 @@
 """The CSV dialect of the deliveries, as column expressions.
 
 Commas separate fields and LF or CRLF ends a record. A field in double quotes may hold both, and
-writes a quote as two. Backslashes and spaces are ordinary text.
+writes a quote as two. Backslashes, spaces and any other quotes, as in `Mix 12"`, are ordinary text.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from playtally.schemas import DOUBLE, LONG, TEXT, TIME
+from playtally.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 
 # The spellings of a missing value that pandas and spreadsheet exports use.
 MISSING_TOKENS = (
@@ -35,12 +35,22 @@ MISSING_TOKENS = (
     "-1.#QNAN",
 )
 
-# Quantifiers are possessive, so that matching takes linear time and no stack on long fields.
-_QUOTED = r'(?:"(?:[^"]++|"")*+")?+'
-_FIELD = _QUOTED + r"(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z|\A\x{{FEFF}}){_FIELD}(?:,{_FIELD})*+"
+# These patterns mean the same to Java and to Python. Their quantifiers are possessive, so that
+# matching takes linear time and no stack on long fields.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = f"(?:{_QUOTED})?+{_UNQUOTED}"
+_CLOSED_FIELD = f'(?:{_QUOTED}|(?!")){_UNQUOTED}'
+RECORD = rf"(?!\r?\n)(?=[\s\S]){_FIELD}(?:,{_FIELD})*+"
+# Whole lines without an open quote, whose records no later text can change.
+CLOSED_LINES = rf"(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\r?\n)*+"
+# Each field, quotes included, of a record that has been given a comma in front.
+WRITTEN_FIELD = f",((?:{_QUOTED})?+[^,]*+)"
+
+_RECORD = r"(?!\A\x{FEFF})" + RECORD
 _INTEGER = r"\A-?[0-9]{1,18}(?:\.0)?\z"
 _DECIMAL = r"\A-?[0-9]+\.[0-9]+\z"
+_FLOAT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _TIME = (
     r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"
     r"(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
@@ -61,7 +71,7 @@ def first_record(body: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The unquoted fields of one record."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(WRITTEN_FIELD), 1)
     unquoted = F.transform(written, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
@@ -71,20 +81,6 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), inner).otherwise(field)
 
 
-def without_line_end(line: Column) -> Column:
-    """A line that was cut at LF, without the CR before it."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def toggles_quoting(line: Column) -> Column:
-    """Whether a line opens a quoted field without closing it, or the reverse.
-
-    Quotes in the middle of a field, as in `12" single`, do neither and are not counted.
-    """
-    at_field_edges = F.regexp_replace(line, r'(?<=[^,"])"++(?=[^,\r])', "")
-    return line.contains('"') & (F.regexp_count(at_field_edges, F.lit('"')) % 2 == 1)
-
-
 def unless_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """`text`, or null if it spells a missing value."""
     return F.when(~text.isin(*tokens), text)
@@ -100,6 +96,16 @@ def to_decimal(text: Column) -> Column:
     return F.when(text.rlike(f"{_DECIMAL}|{_INTEGER}"), text.try_cast(DOUBLE))
 
 
+def to_float(text: Column) -> Column:
+    """Digits with any sign, point and exponent, such as `1e-05`; null for anything else."""
+    return F.when(text.rlike(_FLOAT), text.try_cast(DOUBLE))
+
+
+def to_boolean(text: Column) -> Column:
+    """`true` or `false` in any case; null for anything else."""
+    return F.when(text.rlike(r"(?i)\A(?:true|false)\z"), text.try_cast(BOOLEAN))
+
+
 def to_time(text: Column, pattern: str | None = None) -> Column:
     """The clock time of an ISO timestamp as written, whatever its zone; null for anything else.
 
@@ -120,5 +126,5 @@ def to_type(text: Column, kind: DataType, time_pattern: str | None = None) -> Co
         return text
     if kind == TIME:
         return to_time(text, time_pattern)
-    convert = {LONG: to_integer, DOUBLE: to_decimal}.get(kind)
+    convert = {LONG: to_integer, DOUBLE: to_float, BOOLEAN: to_boolean}.get(kind)
     return convert(text) if convert else text.try_cast(kind)

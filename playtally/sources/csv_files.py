@@ -8,32 +8,43 @@ file a record stood. Here every record keeps both:
 - `header` and `fields`: the file's column names and the record's unquoted text, as arrays.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from playtally.functions.aggregates import total
 from playtally.functions.csv_text import first_record, split_fields, split_records
-from playtally.operators.joins import lookup
 from playtally.schemas import TEXT
-from playtally.session import with_settings
-from playtally.sources.csv_blocks import records_from_lines
-from playtally.sources.folders import object_key
+from playtally.sources.csv_streams import PIECE_BYTES, UnreadableFile, opened, record_pieces
+from playtally.sources.folders import TaskFolder, list_files
 from playtally.sources.paths import StoragePath
+from playtally.workspace import materialize
 
-# A file up to this size is read as one value without a shuffle; a larger one in blocks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
 SLICE_RECORDS = 2000
-
-# Whatever the session says, a file that cannot be read must not pass for an empty one.
-_EVERY_FILE = {
-    "recursiveFileLookup": True,
-    "ignoreCorruptFiles": False,
-    "ignoreMissingFiles": False,
-}
-
-
-def _raw_records(texts: DataFrame) -> DataFrame:
-    fields = split_fields(F.col("text")).alias("fields")
-    return texts.select("object_key", F.col("record_number").cast("long"), "header", fields)
+BYTES_PER_TASK = 64 << 20
+FILES_PER_TASK = 1000
+
+_SLICES = pa.schema(
+    {
+        "object_key": pa.string(),
+        "header": pa.binary(),
+        "texts": pa.list_(pa.binary()),
+        "start": pa.int64(),
+    }
+)
+
+
+def _raw_records(slices: DataFrame) -> DataFrame:
+    """The raw records of slices, whose `texts` are numbered from their `start`."""
+    return slices.select("*", F.posexplode_outer("texts").alias("place", "text")).select(
+        "object_key",
+        (F.col("start") + F.coalesce("place", F.lit(0))).cast("long").alias("record_number"),
+        "header",
+        split_fields(F.col("text").cast(TEXT)).alias("fields"),
+    )
 
 
 def split_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
@@ -56,40 +67,69 @@ def split_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
             .withColumn("texts", F.slice("texts", start + 1, SLICE_RECORDS))
             .repartition(tasks, "object_key", start)
         )
-    texts = slices.select("*", F.posexplode_outer("texts").alias("place", "text"))
-    return _raw_records(texts.withColumn("record_number", start + F.coalesce("place", F.lit(0))))
-
-
-def read_folder(
-    spark: SparkSession,
-    path: str,
-    only: DataFrame | None = None,
-    *,
-    skip: str | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    return _raw_records(slices)
+
+
+def _file_slices(folder: TaskFolder, key: str, report_unreadable: bool) -> Iterator[tuple]:
+    header, count = b"", 0
+    try:
+        with opened(folder, key) as content:
+            for texts in filter(None, record_pieces(content)):
+                header = header or texts[0]
+                for start in range(0, len(texts), SLICE_RECORDS):
+                    yield key, header, texts[start : start + SLICE_RECORDS], count + start
+                count += len(texts)
+        if not count:
+            yield key, header, [], 0
+    except UnreadableFile as error:
+        if not report_unreadable:
+            raise
+        message = str(error).replace('"', '""')
+        yield key, None, [f'"{message}"'.encode()], max(count, 1)
+
+
+def read_files(
+    files: DataFrame, folder: StoragePath, *, report_unreadable: bool = False
 ) -> DataFrame:
-    """The raw records of the files in the folder `path` and its subfolders, of any size.
+    """The raw records of exactly the `files` of a stored listing, plain or gzip, of any size.
 
-    `only` restricts them to the keys of a listing. Files whose key starts with `skip` are not
-    even opened.
+    A file that cannot be read fails the job. With `report_unreadable` it ends instead in a record
+    without a `header`, whose one field is the error.
     """
+    uri = folder.uri
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, slices, size = TaskFolder(uri), [], 0
+        for key in (key for batch in batches for key in batch["object_key"].to_pylist()):
+            for found in _file_slices(store, key, report_unreadable):
+                slices.append(found)
+                size += sum(map(len, found[2]))
+                if size > PIECE_BYTES:
+                    yield pa.record_batch(list(zip(*slices)), _SLICES)
+                    slices, size = [], 0
+        if slices:
+            yield pa.record_batch(list(zip(*slices)), _SLICES)
+
+    count, size, largest = files.agg(F.count("*"), total("size_bytes"), F.max("size_bytes")).first()
+    cores = folder.spark.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, count), count // FILES_PER_TASK, size // BYTES_PER_TASK)
+    slices = files.repartition(tasks, "object_key").mapInArrow(read, from_arrow_schema(_SLICES))
+    # Cutting a file is quick and parsing it is not, so a large file's slices are dealt out.
+    if count and largest > BYTES_PER_TASK:
+        slices = slices.repartition(max(tasks, cores), "object_key", "start")
+    header = F.col("header").cast(TEXT)
+    names = F.when(header == "", F.array()).otherwise(split_fields(header))
+    return _raw_records(slices.withColumn("header", names))
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """`read_files` for all files in the folder `path` and its subfolders, or for a single file."""
     folder = StoragePath(spark, path)
-    key = object_key(folder)
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-
-    def scan(session: SparkSession, file_format: str, **options: str) -> DataFrame:
-        rows = session.read.load(path, file_format, **_EVERY_FILE, **options)
-        return rows.where(~key.startswith(skip)) if skip else rows
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if only is None else lookup(rows, only, "object_key", "left_semi")
-
-    files, body = scan(spark, "binaryFile"), F.col("content").cast(TEXT).alias("body")
-    records = split_files(wanted(files.where(~is_large).select(key.alias("object_key"), body)))
-    if files.where(is_large).isEmpty():
-        return records
-    # Block sizes normally follow the number of cores, which changes when executors come and go.
-    cores = str(spark.sparkContext.defaultParallelism)
-    steady = with_settings(spark, {"spark.sql.files.minPartitionNum": cores})
-    texts = records_from_lines(scan(steady, "text", lineSep="\n").where(is_large), folder)
-    return records.unionByName(_raw_records(wanted(texts)))
+    if not folder.exists():
+        raise FileNotFoundError(path)
+    if folder.is_folder():
+        return read_files(materialize(list_files(folder)), folder)
+    parent, _, name = folder.uri.rpartition("/")
+    folder = StoragePath(spark, parent)
+    listing = list_files(folder, subfolders=False).where(F.col("object_key") == name)
+    return read_files(materialize(listing), folder)

@@ -1,26 +1,34 @@
 """Column types of CSV sources, inferred from every value rather than from a sample."""
 
+from itertools import compress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playtally.functions.csv_text import to_type, unless_missing
-from playtally.schemas import DOUBLE, LONG, TEXT, TIME
+from playtally.functions.csv_text import to_decimal, to_integer, to_time, to_type, unless_missing
+from playtally.schemas import BOOLEAN, DOUBLE, LONG, TEXT, TIME
 from playtally.sources.csv_records import read_records, with_extra_columns
 
-# A value counts as the first of these kinds that it fits.
-KINDS = {"integer": LONG, "decimal": DOUBLE, "time": TIME, "text": TEXT}
+# In the evidence, a value counts as the first of these kinds that it fits.
+KINDS = {"integer": to_integer, "decimal": to_decimal, "time": to_time, "text": lambda text: text}
+# A column is read as the first of these types that all its values fit, or else as text.
+TYPES = (BOOLEAN, LONG, DOUBLE, TIME)
 
 
-def type_evidence(raw: DataFrame) -> DataFrame:
-    """Per column name: the files that have it, its values of each kind, and the type they imply."""
+def _cells(raw: DataFrame) -> DataFrame:
     is_header = F.col("record_number") == 0
     text = F.when(~is_header, unless_missing(F.get("fields", "place")))
-    cells = raw.select("*", F.posexplode("header").alias("place", "column_name")).select(
+    return raw.select("*", F.posexplode("header").alias("place", "column_name")).select(
         "column_name", is_header.alias("is_header"), text.alias("text")
     )
+
+
+def type_evidence(raw: DataFrame) -> DataFrame:
+    """Per column name: the files that have it, its values of each kind, and the type they imply."""
+    cells = _cells(raw)
     kind = F.coalesce(
-        *(F.when(to_type(F.col("text"), kind).isNotNull(), name) for name, kind in KINDS.items())
+        *(F.when(convert(F.col("text")).isNotNull(), name) for name, convert in KINDS.items())
     )
     counts = (
         cells.withColumn("kind", kind)
@@ -45,9 +53,11 @@ def type_evidence(raw: DataFrame) -> DataFrame:
 def infer_schema(raw: DataFrame) -> StructType:
     """All columns of all files in name order, each with the narrowest type that fits its values."""
     columns = with_extra_columns(raw, StructType())
-    inferred = dict(type_evidence(raw).select("column_name", "inferred_type").collect())
+    text = F.col("text")
+    fits = F.array(*(F.bool_and(to_type(text, kind).isNotNull()) for kind in TYPES))
+    fitting = dict(_cells(raw).where(text.isNotNull()).groupBy("column_name").agg(fits).collect())
     for field in columns:
-        field.dataType = KINDS.get(inferred[field.metadata["header"]], TEXT)
+        field.dataType = next(compress(TYPES, fitting.get(field.metadata["header"], [])), TEXT)
     return columns
 
 

@@ -12,12 +12,11 @@ from pyspark.sql.types import StructField, StructType
 
 from playtally.functions.columns import computed_once
 from playtally.functions.csv_text import MISSING_TOKENS, to_type, unless_missing
+from playtally.operators.joins import lookup
 from playtally.schemas import LONG, TEXT, TIME, SchemaError
 
-# More different header names than this suggest files whose first line is data.
-MAX_COLUMNS = 1000
-
 RECORD_PLACE = ("object_key", "record_number")
+UNREADABLE = "unreadable_file"
 
 _REASONS = {LONG: "bad_integer", TIME: "bad_time"}
 
@@ -50,7 +49,9 @@ def parse_records(raw: DataFrame, schema: StructType) -> DataFrame:
         )
 
     texts, values, typed = {}, {}, []
-    first_problem = F.when(F.size("fields") > F.size("header"), problem("surplus_fields"))
+    first_problem = F.when(F.isnull("header"), problem(UNREADABLE, text=F.get("fields", 0))).when(
+        F.size("fields") > F.size("header"), problem("surplus_fields")
+    )
     for position, field in enumerate(schema):
         text, value = F.col(f"text_{position}"), F.col(f"value_{position}")
         rules = {"header": field.name, "missing": MISSING_TOKENS, "pattern": None, **field.metadata}
@@ -82,6 +83,13 @@ def good_records(parsed: DataFrame, *, strict: bool = False) -> DataFrame:
     return parsed.where(is_good).select(*RECORD_PLACE, "values.*")
 
 
+def whole_files(parsed: DataFrame) -> DataFrame:
+    """The `good_records` of stored records, except those of a file that broke off while read."""
+    unreadable = parsed.where(F.col("problem.reason") == UNREADABLE).select("object_key")
+    good = good_records(parsed)
+    return good if unreadable.isEmpty() else lookup(good, unreadable, "object_key", "left_anti")
+
+
 def bad_records(parsed: DataFrame) -> DataFrame:
     """The bad records with their place, the reason, and all their fields for later repair."""
     return parsed.where(F.col("problem").isNotNull()).select(*RECORD_PLACE, "problem.*")
@@ -93,16 +101,18 @@ def read_records(raw: DataFrame, schema: StructType, *, strict: bool = False) ->
 
 
 def with_extra_columns(
-    raw: DataFrame, schema: StructType, reserved: Collection[str] = ()
+    raw: DataFrame, schema: StructType, reserved: Collection[str] = (), limit: int | None = None
 ) -> StructType:
     """`schema`, followed by every other column of any header as text.
 
     Spark ignores case in names, so an extra name that is taken or `reserved` gains underscores.
+    More different names than `limit`, a sign of files without a header, raise a SchemaError.
     """
     headers = raw.where(F.col("record_number") == 0).select(F.explode("header").alias("name"))
-    names = {row.name for row in headers.distinct().head(MAX_COLUMNS + 1)}
-    if len(names) > MAX_COLUMNS:
-        raise SchemaError(f"over {MAX_COLUMNS} different column names; do all files have a header?")
+    distinct = headers.distinct()
+    names = {row.name for row in (distinct.collect() if limit is None else distinct.head(limit + 1))}
+    if limit is not None and len(names) > limit:
+        raise SchemaError(f"over {limit} different column names; do all files have a header?")
     taken = {name.lower() for name in ("", *RECORD_PLACE, *reserved, *schema.names)}
     extended = StructType(list(schema))
     for header in sorted(names - set(schema.names)):

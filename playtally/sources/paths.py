@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from contextlib import closing
 from functools import cached_property
@@ -41,16 +42,30 @@ class StoragePath:
         """Whether there is a file or folder here."""
         return self._store.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._store.isDirectory(self._path)
+
     def names(self) -> list[str]:
         """The sorted names directly in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
+        paths = self._locations(self._store.listStatus(self._path))
+        return sorted(path.rpartition("/")[2] for path in paths)
+
+    def matching(self, glob: str) -> list[str]:
+        """The keys in this folder that match a Hadoop `glob`."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+        found = self._store.globStatus(self._parse(f"{literal}/{glob}"))
+        paths = self._locations(found) if found is not None else []
+        return [path.removeprefix(f"{self.uri}/") for path in paths]
+
+    def _locations(self, entries: object) -> list[str]:
         # Joining the paths in the JVM takes one call instead of several per entry.
         jvm = self.spark._jvm
-        entries = self._store.listStatus(self._path)
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+        return [path for path in joined.split("\0") if path]
 
     def make_folder(self) -> None:
         """Create a folder here, unless there is one."""
@@ -75,7 +90,10 @@ class StoragePath:
         draft.move_to(self)
 
     def move_to(self, target: StoragePath) -> None:
-        """Rename this file or folder. Folders are merged, and no file is ever overwritten."""
+        """Rename this file or folder, and never overwrite a file.
+
+        A `target` folder is merged into, as a rename that broke off leaves one on an object store.
+        """
         if not target.exists():
             self._store.mkdirs(target._path.getParent())
             if not self._store.rename(self._path, target._path):

@@ -68,10 +68,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(result, rows_of(expected))
 
 
-def write_files(folder: Path, bodies: Mapping[str, str]) -> str:
+def write_files(folder: Path, bodies: Mapping[str, str | bytes]) -> str:
     for key, body in bodies.items():
         (folder / key).parent.mkdir(parents=True, exist_ok=True)
-        (folder / key).write_bytes(body.encode())
+        (folder / key).write_bytes(body if isinstance(body, bytes) else body.encode())
     return str(folder)
 
 
@@ -80,21 +80,6 @@ def visible_files(folder: Path) -> list[str]:
     return sorted(str(key) for key in keys if not any(part[0] in "._" for part in key.parts))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands for the sudden end of the process."""
 

@@ -1,22 +1,23 @@
 """Reading and writing CSV. The broken files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import PythonException, SparkRuntimeException
 from pyspark.sql.types import StructType
 
+from playtally.quality.csv_profiles import profile_records
 from playtally.schemas import PLAY_RECORDS, TEXT, TIME, SchemaError
-from playtally.sources import queries
+from playtally.sources import csv_files, csv_streams, queries
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.csv_files import SLICE_RECORDS, read_folder, split_files
 from playtally.sources.csv_inference import read_inferred
 from playtally.sources.csv_records import (
-    MAX_COLUMNS,
     bad_records,
     data_records,
     parse_records,
@@ -31,9 +32,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     at,
-    final_plan,
     rows_of,
-    settings,
     table,
     write_files,
 )
@@ -75,30 +74,46 @@ def test_whole_files_give_back_what_was_written(spark, files):
 def test_files_read_in_blocks_give_back_what_was_written(spark, tmp_path_factory, files):
     bodies, expected = written(files)
     folder = write_files(tmp_path_factory.mktemp("blocks"), bodies)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 23}):
-        assert_rows(read_folder(spark, folder, whole_file_bytes=20), expected)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_streams, "PIECE_BYTES", 23)
+        assert_rows(read_folder(spark, folder), expected)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 100, 10**6])
-def test_a_folder_reads_like_a_table_of_its_files(spark, tmp_path, whole_file_bytes):
+@given(st.text('a,"\r\n', max_size=40).map(str.encode), st.integers(1, 9))
+def test_even_broken_text_gives_the_same_records_in_pieces_of_any_size(body, size):
+    def records(piece_bytes):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(csv_streams, "PIECE_BYTES", piece_bytes)
+            return sum(csv_streams.record_pieces(io.BytesIO(body)), [])
+
+    assert records(size) == records(100)
+
+
+@pytest.mark.parametrize("limit", [1, 100, 10**6])
+def test_a_folder_reads_like_a_table_of_its_files(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(csv_streams, "PIECE_BYTES", limit)
+    monkeypatch.setattr(csv_streams, "QUOTE_REACH_BYTES", 100 * limit)
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 300 * limit)
     bodies = {key: body for key, _, body in PLAY_FILES}
-    bodies["inches.csv"] = 'a,b\n1,12" single\n2,plain\n3,"x\ny"\n'
-    hidden = {"_hidden.csv": "a\n1", ".tmp": "a\n1"}
-    folder = write_files(tmp_path / "in box 100%", bodies | hidden)
-    found = read_folder(spark, folder, whole_file_bytes=whole_file_bytes)
-    assert_rows(data_records(found), rows_of(data_records(raw(spark, bodies))))
-
-
-def test_large_plain_files_are_numbered_without_a_shuffle(spark, tmp_path):
-    records = [["n", "text"], *([str(n), 'a, "b"'] for n in range(200))]
-    bodies, expected = written([(records, csv.QUOTE_MINIMAL, "\r\n\r\n", "\n" * 150)] * 2)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
-        found = read_folder(spark, write_files(tmp_path, bodies), whole_file_bytes=0)
-    assert "Exchange hashpartitioning" not in final_plan(found)
-    assert_rows(found, expected)
-    write_files(tmp_path, {"0.csv": bodies["0.csv"].replace(" ", "\n")})
-    with pytest.raises(SparkRuntimeException, match="0.csv changed while it was being read"):
-        data_records(found).count()
+    bodies["inches.csv"] = 'a,b\n1,12" single\n2,Mix 12"\n3,"x\ny"\n4,Mix 12"\n5,"open\n' + "6,\n" * 99
+    bodies |= dict.fromkeys(["_late.csv", "_eu/b.csv", ".tmp", "2025-03-03T06:00.csv"], "a\n1")
+    packed = {"inches.csv": gzip.compress(bodies["inches.csv"].encode())}
+    bookkeeping = dict.fromkeys(["_SUCCESS", ".a.csv.crc", "_temporary/a.csv"], "a\n1")
+    for number, files in enumerate((bodies | bookkeeping, bodies | packed)):
+        found = read_folder(spark, write_files(tmp_path / f"in box {number}%", files))
+        assert_rows(found, rows_of(raw(spark, bodies)))
+    assert found.where("object_key = 'inches.csv'").count() == 105
+
+
+def test_a_single_file_is_read_without_its_neighbours(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "n\n1", "b.csv": "n\n2"})
+    assert_rows(data_records(read_folder(spark, f"{folder}/a.csv")), [("a.csv", 1, ["n"], ["1"])])
+
+
+@pytest.mark.parametrize("body", ["a\n1".encode("utf-16"), gzip.compress(b"a\n1\n", mtime=0)[:-5]])
+def test_an_unreadable_file_never_passes_for_an_empty_one(spark, tmp_path, body):
+    with pytest.raises(PythonException, match="cannot read odd.csv"):
+        read_folder(spark, write_files(tmp_path, {"odd.csv": body})).count()
 
 
 @pytest.mark.parametrize("size", [10 * SLICE_RECORDS, 10 * SLICE_RECORDS + 1])
@@ -180,10 +195,25 @@ def test_a_scan_without_a_schema_keeps_every_record_that_fits_its_header(spark,
     assert_matches_sql(result.select("track_name", "tempo"), expected, typical)
 
 
-def test_files_without_headers_are_noticed(spark):
-    records = raw(spark, {"a": ",".join(map(str, range(MAX_COLUMNS + 1)))})
+def test_booleans_and_exponents_are_typed(spark):
+    result = read_inferred(raw(spark, {"a": "b,e,t\nTrue,1e-05,true\nFALSE,+.5,1\n,3,\n"}))
+    assert result.dtypes == [("b", "boolean"), ("e", "double"), ("t", "string")]
+    assert_rows(result, [(True, 1e-05, "true"), (False, 0.5, "1"), (None, 3.0, None)])
+
+
+def test_a_profile_compares_records_by_name_and_text(spark):
+    bodies = {"a": "n,ok\n7,true\n7.0,NA\n1e3,,surplus\n", "b": "ok,n,x\ntrue,7\n", "c": "n\n7.0"}
+    assert_rows(
+        profile_records(raw(spark, bodies)),
+        [("n", "float", 5, 2, 0, 3), ("ok", "boolean", 5, 2, 3, 1), ("x", "empty", 5, 2, 5, 0)],
+    )
+
+
+def test_any_number_of_columns_is_read_unless_a_limit_is_given(spark):
+    records = raw(spark, {"a": ",".join(map(str, range(1500)))})
+    assert len(with_extra_columns(records, PLAY_RECORDS)) == 1503
     with pytest.raises(SchemaError, match="header"):
-        with_extra_columns(records, PLAY_RECORDS)
+        with_extra_columns(records, PLAY_RECORDS, limit=1000)
 
 
 @few_examples
