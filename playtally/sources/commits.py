@@ -1,56 +1,153 @@
 """Changing a folder of data files so that a stop at any moment loses and doubles nothing.
 
 Spark's overwrite mode deletes a table before computing its successor, and its append mode cannot
-tell a retry from new data. Here Spark writes to a hidden folder, a note records what the new files
-replace, and only then are they swapped in. Replaced files are kept in `_history/replaced`.
+tell a retry from new data. Here a replacement is written aside and published by renaming whole
+folders. An append is Spark's own, under file names by which it can be taken back. While either is
+under way a note says so, and readers get the old content, the new one or an error.
+
+Notes and replaced versions of the folder `<name>` lie beside it, in `_history/<name>`.
 """
 
+import itertools
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from urllib.parse import quote
 
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
 from playtally.sources.paths import StoragePath
 
+KEEP_VERSIONS = 2
+
+# The names of all data files that this process writes start alike.
+_OWN_PREFIX = f"part-{uuid.uuid4().hex[:16]}"
+_NAME_OPTION = "mapreduce.output.basename"
+_attempts = itertools.count()
+
+# A writer of new content, and the subfolders that it replaces even if it has no rows for them.
+# Without any list of those, it replaces the whole folder.
+Replacement = tuple[DataFrameWriter, Collection[str] | None]
+
+
+class UnfinishedChange(RuntimeError):
+    """A folder is being replaced, or its writer stopped midway and has to be run again."""
+
 
 def data_files(folder: StoragePath) -> list[str]:
     """The names in `folder` that Spark would read: its files and its partition folders."""
     return [name for name in folder.names() if not name.startswith(("_", "."))]
 
 
-def finish_pending(folder: StoragePath) -> None:
-    """Carry out the rest of the change that has been decided for `folder`, if there is one."""
-    history = folder / "_history"
-    pending = history / "pending"
-    if not pending.exists():
-        return
-    change = json.loads(pending.read_text())
-    staged, replaced = (history / part / change["attempt"] for part in ("staged", "replaced"))
-    # Once new folders start to arrive, a retry must not take them for the old ones.
-    if change["replaces"] and not (replaced / "_COMPLETE").exists():
-        for name in change["replaces"]:
-            if (folder / name).exists():
-                (folder / name).move_to(replaced / name)
-        (replaced / "_COMPLETE").touch()
-    staged.move_to(folder)
-    pending.move_to(history / "applied" / change["name"] / uuid.uuid4().hex)
-
-
-def commit(
-    folder: StoragePath, write: Callable[[StoragePath], Iterable[str]], change_id: str | None = None
-) -> None:
-    """Apply one change to `folder`, unless a change with this `change_id` has been applied.
-
-    `write` fills the new folder that it is given, and returns the names in `folder` that this
-    replaces. It may read `folder`, in which no earlier change is left half done.
+def writes_in(folder: StoragePath) -> int:
+    """How many writes the files in `folder` come from."""
+    return len({tuple(name.split("-")[:3]) for name in data_files(folder)})
+
+
+def _is_own(folder: StoragePath) -> bool:
+    """Whether this process wrote everything in `folder`."""
+    names = folder.names() if folder.is_folder() else []
+    return bool(names) and all(
+        name.startswith(_OWN_PREFIX) or name in ("_SUCCESS", "_COMPLETE") or _is_own(folder / name)
+        for name in names
+    )
+
+
+class DataFolder:
+    """A folder with one writer at a time.
+
+    Of the versions that this process both wrote and replaced, the latest `keep_versions` are kept,
+    or all if that is None. Files that it found there are never removed.
     """
-    finish_pending(folder)
-    history, attempt = folder / "_history", uuid.uuid4().hex
-    name = attempt if change_id is None else f"id-{quote(change_id, safe='')}"
-    if (history / "applied" / name).exists():
-        return
-    staged = history / "staged" / attempt
-    change = {"name": name, "attempt": attempt, "replaces": list(write(staged))}
-    (history / "pending").write_text(json.dumps(change))
-    finish_pending(folder)
-    staged.discard()
+
+    def __init__(
+        self, spark: SparkSession, path: str, keep_versions: int | None = KEEP_VERSIONS
+    ) -> None:
+        self.path, self.keep_versions = StoragePath(spark, path), keep_versions
+        parent, _, name = self.path.uri.rpartition("/")
+        self.history = StoragePath(spark, f"{parent}/_history/{name}", self.path)
+        self._note = self.history / "pending"
+
+    def names(self) -> list[str]:
+        """The folder's `data_files`."""
+        names = data_files(self.path)
+        self._unfinished_append()
+        return names
+
+    def read(self, reader: DataFrameReader, names: Collection[str] = ("",)) -> DataFrame:
+        """The rows in the folder, or in these subfolders, without those of an unfinished append."""
+        before = self._unfinished_append()
+        rows = reader.load([str(self.path / name) for name in names], ignoreMissingFiles=False)
+        for attempt in {before, self._unfinished_append()} - {None}:
+            rows = rows.where(~F.col("_metadata.file_name").startswith(attempt))
+        return rows
+
+    def append(self, writer: DataFrameWriter, change_id: str | None = None) -> None:
+        """Add files, unless a change with this `change_id` has been applied."""
+        if change := self._begin(change_id):
+            self._note.write_text(json.dumps(change))
+            writer.option(_NAME_OPTION, change["attempt"]).save(str(self.path), mode="append")
+            self._note.move_to(self.history / "applied" / change["name"])
+
+    def replace(self, prepare: Callable[[], Replacement], change_id: str | None = None) -> None:
+        """Publish a replacement, once per `change_id`. `prepare` and its rows may read the folder."""
+        if not (change := self._begin(change_id)):
+            return
+        writer, names = prepare()
+        staged = self.history / "staged" / change["attempt"]
+        try:
+            writer.option(_NAME_OPTION, change["attempt"]).save(str(staged))
+        except Exception:
+            staged.discard()
+            raise
+        is_whole = names is None or not self.path.exists()
+        swaps = [""] if is_whole else sorted({*names, *data_files(staged)})
+        self._note.write_text(json.dumps({**change, "swaps": swaps}))
+        self.recover()
+        staged.discard()
+        self._expire()
+
+    def recover(self) -> None:
+        """Take back an unfinished append, or carry out the rest of a replacement."""
+        if not self._note.exists():
+            return
+        change = json.loads(self._note.read_text())
+        attempt = change["attempt"]
+        staged, replaced = (self.history / part / attempt for part in ("staged", "replaced"))
+        if "swaps" not in change:
+            for key in self.path.matching(f"{{_temporary,{attempt}-*,*/{attempt}-*}}"):
+                (self.path / key).move_to(staged / key)
+            self._note.move_to(staged / "_TAKEN_BACK")
+            return
+        # Once new folders start to arrive, a retry must not take them for the old ones.
+        if not (replaced / "_COMPLETE").exists():
+            for name in change["swaps"]:
+                if (self.path / name).exists():
+                    (self.path / name).move_to(replaced / (name or "table"))
+            (replaced / "_COMPLETE").touch()
+        for name in change["swaps"]:
+            if (staged / name).exists():
+                (staged / name).move_to(self.path / name)
+        self._note.move_to(self.history / "applied" / change["name"])
+
+    def _begin(self, change_id: str | None) -> dict | None:
+        self.recover()
+        attempt = f"{_OWN_PREFIX}-{next(_attempts):09d}"
+        name = attempt if change_id is None else f"id-{quote(change_id, safe='')}"
+        is_applied = (self.history / "applied" / name).exists()
+        return None if is_applied else {"name": name, "attempt": attempt}
+
+    def _unfinished_append(self) -> str | None:
+        change = json.loads(self._note.read_text()) if self._note.exists() else {}
+        if "swaps" in change:
+            raise UnfinishedChange(f"{self.path} is half replaced; let its writer finish or rerun it")
+        return change.get("attempt")
+
+    def _expire(self) -> None:
+        if self.keep_versions is not None:
+            replaced = self.history / "replaced"
+            versions = [name for name in replaced.names() if name.startswith(_OWN_PREFIX)]
+            for name in versions[::-1][self.keep_versions :]:
+                if _is_own(replaced / name):
+                    (replaced / name).discard()

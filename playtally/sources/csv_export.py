@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playtally.sources.commits import commit, data_files
-from playtally.sources.paths import StoragePath
+from playtally.sources.commits import KEEP_VERSIONS, DataFolder
 
 # Spark's defaults escape with backslashes, trim spaces and cut times to milliseconds.
 _LOSSLESS = {
@@ -17,18 +16,14 @@ _LOSSLESS = {
 }
 
 
-def export_csv(rows: DataFrame, path: str) -> None:
+def export_csv(rows: DataFrame, path: str, keep_versions: int | None = KEEP_VERSIONS) -> None:
     """Replace the export at `path`: a folder of CSV files, each with a header."""
-    folder = StoragePath(rows.sparkSession, path)
-
-    def write(staged: StoragePath) -> list[str]:
-        rows.write.options(**_LOSSLESS).csv(str(staged))
-        return data_files(folder)
-
-    commit(folder, write)
+    writer = rows.write.format("csv").options(**_LOSSLESS)
+    DataFolder(rows.sparkSession, path, keep_versions).replace(lambda: (writer, None))
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of an export. Empty text comes back as null, as from any other CSV file."""
-    reader = spark.read.options(**_LOSSLESS)
-    return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    strictly = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    reader = spark.read.format("csv").schema(schema).options(**_LOSSLESS, **strictly)
+    return DataFolder(spark, path).read(reader)

@@ -4,16 +4,15 @@ A job may stop at any point and be started again, so every write here is safe to
 `commits`. Each table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playtally.schemas import TEXT, empty_table
-from playtally.sources.commits import commit, data_files
-from playtally.sources.paths import StoragePath
+from playtally.sources.commits import KEEP_VERSIONS, DataFolder, Replacement, writes_in
 from playtally.workspace import scratch_path
 
 Change = Callable[[DataFrame], DataFrame]
@@ -37,6 +36,9 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's columns and whole content."""
 
+    def update(self, change: Change) -> None:
+        """Replace the rows by `change` of them."""
+
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows`. A `load_id` that the table has taken before adds nothing."""
 
@@ -44,20 +46,28 @@ class Table(Protocol):
 class ParquetTable:
     """A flat folder of Parquet files. With a `schema`, it reads as empty until it is written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark, self.path, self.schema = spark, StoragePath(spark, path), schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        keep_versions: int | None = KEEP_VERSIONS,
+    ) -> None:
+        self.spark, self.schema = spark, schema
+        self.folder = DataFolder(spark, path, keep_versions)
 
     def read(self) -> DataFrame:
         """The stored rows."""
+        reader = self.spark.read.format("parquet")
         if self.schema is None:
-            return self.spark.read.parquet(str(self.path))
-        if not self.path.exists():
+            return self.folder.read(reader)
+        if not self.folder.names():
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(str(self.path))
+        return self.folder.read(reader.schema(self.schema))
 
     def is_empty(self) -> bool:
         """Whether there are no rows, or no table yet."""
-        return not data_files(self.path) or self.read().isEmpty()
+        return not self.folder.names() or self.read().isEmpty()
 
     def snapshot(self) -> DataFrame:
         """The same as `read`, which already fixes the list of files."""
@@ -65,32 +75,21 @@ class ParquetTable:
 
     def create(self, schema: StructType) -> None:
         """Create the table empty, unless it exists."""
-        if not data_files(self.path):
-            self.append(empty_table(self.spark, schema))
+        self.folder.recover()
+        if not self.folder.names():
+            self.replace(empty_table(self.spark, schema))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's columns and whole content."""
-        self._rewrite(lambda: rows, None)
+        self.folder.replace(lambda: (rows.write.format("parquet"), None))
 
     def update(self, change: Change, change_id: str | None = None) -> None:
         """Replace the rows by `change` of them. A known `change_id` is not applied again."""
-        self._rewrite(lambda: change(self.read()), change_id)
+        self.folder.replace(lambda: (change(self.read()).write.format("parquet"), None), change_id)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> None:
         """Add `rows`. A `load_id` that the table has taken before adds nothing."""
-
-        def write(staged: StoragePath) -> list[str]:
-            rows.write.parquet(str(staged))
-            return []
-
-        commit(self.path, write, load_id)
-
-    def _rewrite(self, compute: Callable[[], DataFrame], change_id: str | None) -> None:
-        def write(staged: StoragePath) -> list[str]:
-            compute().write.parquet(str(staged))
-            return data_files(self.path)
-
-        commit(self.path, write, change_id)
+        self.folder.append(rows.write.format("parquet"), load_id)
 
 
 def scratch_table(
@@ -107,70 +106,76 @@ def distinct_dates(rows: DataFrame, date: Column | str) -> list[str]:
 
 
 class DatedTable:
-    """A Parquet table with one folder per date, so that single dates can be read and replaced."""
+    """A Parquet table with one folder per date, so that single dates can be read and replaced.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, date: str) -> None:
-        self.spark, self.path = spark, StoragePath(spark, path)
-        self.schema, self.date = schema, date
+    Files are sorted by `cluster_by`, so that filters on those columns skip most of a date.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date: str,
+        cluster_by: Sequence[str] = (),
+        keep_versions: int | None = KEEP_VERSIONS,
+    ) -> None:
+        self.spark, self.folder = spark, DataFolder(spark, path, keep_versions)
+        self.schema, self.date, self.cluster_by = schema, date, cluster_by
 
     def dates(self) -> list[str]:
         """The dates that have rows."""
-        return [name.removeprefix(f"{self.date}=") for name in data_files(self.path)]
+        return [name.removeprefix(f"{self.date}=") for name in self.folder.names()]
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of `dates`, or all rows. Other dates' folders are not even listed."""
-        if dates is None:
-            folders = [self.path] if self.path.exists() else []
-        else:
-            folders = [self.path / self._folder(date) for date in self.dates() if date in dates]
-        if not folders:
+        names = [self._folder(date) for date in self.dates() if dates is None or date in dates]
+        if not names:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", str(self.path))
-        return reader.parquet(*map(str, folders)).select(*self.schema.names)
+        reader = self.spark.read.format("parquet").schema(self.schema)
+        reader = reader.option("basePath", str(self.folder.path))
+        return self.folder.read(reader, [""] if dates is None else names).select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._rewrite(self.dates, lambda dates: rows, None)
+        self.folder.replace(lambda: (self._writer(rows), None))
 
     def replace_dates(self, rows: DataFrame, dates: Collection[str] = ()) -> None:
         """Replace the dates that occur in `rows`, empty the rest of `dates`, and keep others."""
-        self._rewrite(lambda: dates, lambda dates: rows, None)
+        self.folder.replace(lambda: (self._writer(rows), list(map(self._folder, dates))))
 
     def update(
-        self, find_dates: Callable[[], Collection[str]], change: Change, change_id: str
+        self,
+        find_dates: Callable[[], Collection[str]],
+        change: Change,
+        change_id: str | None = None,
     ) -> None:
         """Replace the rows of some dates by `change` of them, once per `change_id`.
 
         `find_dates` may read the table. `change` must not move rows to any other dates.
         """
-        self._rewrite(find_dates, lambda dates: change(self.read(dates)), change_id)
-
-    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
-        """Add `rows` to their dates. A `load_id` that the table has taken before adds nothing."""
 
-        def write(staged: StoragePath) -> list[str]:
-            self._write(rows, staged)
-            return []
+        def prepare() -> Replacement:
+            dates = find_dates()
+            return self._writer(change(self.read(dates))), list(map(self._folder, dates))
 
-        commit(self.path, write, load_id)
+        self.folder.replace(prepare, change_id)
 
-    def _rewrite(
-        self,
-        find_dates: Callable[[], Collection[str]],
-        compute: Callable[[Collection[str]], DataFrame],
-        change_id: str | None,
-    ) -> None:
-        def write(staged: StoragePath) -> set[str]:
-            dates = find_dates()
-            self._write(compute(dates), staged)
-            return {*map(self._folder, dates), *data_files(staged)} & set(data_files(self.path))
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add `rows` to their dates. A `load_id` that the table has taken before adds nothing."""
+        self.folder.append(self._writer(rows), load_id)
 
-        commit(self.path, write, change_id)
+    def compact(self, dates: Collection[str], merge: Change, most_writes: int) -> None:
+        """Rewrite, through `merge`, those of `dates` that hold files of over `most_writes` writes."""
+        folders = {date: self.folder.path / self._folder(date) for date in dates}
+        if scattered := [date for date in dates if writes_in(folders[date]) > most_writes]:
+            self.update(lambda: scattered, merge)
 
     def _folder(self, date: str) -> str:
         return f"{self.date}={date}"
 
-    def _write(self, rows: DataFrame, target: StoragePath) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small date in one file and splits a large one among many tasks.
         balanced = rows.select(*self.schema.names).hint("rebalance", self.date)
-        balanced.write.parquet(str(target), partitionBy=self.date)
+        ordered = balanced.sortWithinPartitions(self.date, *self.cluster_by)
+        return ordered.write.format("parquet").partitionBy(self.date)

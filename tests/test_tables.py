@@ -9,11 +9,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from playtally.schemas import DATE, LONG, SONGS, TEXT, USERS, SchemaError, schema_of
+from playtally.sources.commits import UnfinishedChange
+from playtally.sources.dimensions import Dimensions
 from playtally.sources.jdbc import JdbcTable
 from playtally.sources.paths import StoragePath
 from playtally.sources.tables import DatedTable, ParquetTable
 from tests import awkward_data
-from tests.support import Stop, assert_rows, table
+from tests.support import Stop, assert_rows, rows_of, stopping, table
 
 NOTES = schema_of(n=LONG, note=TEXT)
 DATED = schema_of(day=DATE, n=LONG)
@@ -118,21 +120,43 @@ def test_a_change_stopped_before_any_of_its_moves_is_applied_once(spark, tmp_pat
             patch.setattr(StoragePath, "move_to", move_or_stop)
             change(target, rows, "first")
             break
+        with suppress(UnfinishedChange):
+            assert_rows(target.read(), rows_of(rows))
         for name in ("second", "first", "second"):
             change(target, rows, name)
         assert_rows(target.read(), itertools.product([MONDAY, TUESDAY], expected))
-    assert allowed >= 5
+    assert allowed >= (2 if "append" in kind else 4)
 
 
-def test_a_failed_replace_leaves_the_table_and_a_good_one_keeps_the_old_files(spark, tmp_path):
-    target = ParquetTable(spark, str(tmp_path))
+def test_a_failed_or_stopped_replace_leaves_the_whole_old_table(spark, target):
     target.replace(spark.range(1))
     with pytest.raises(Exception, match="broken input"):
         target.replace(spark.range(1).select(F.raise_error("broken input").cast("long")))
+    is_database = isinstance(target, JdbcTable)
+    publishing = (JdbcTable, "_run_as_one") if is_database else (StoragePath, "write_text")
+    with stopping(*publishing, before=True):
+        target.replace(spark.range(5, 9))
     assert_rows(target.read(), [(0,)])
-    target.replace(spark.range(5, 6))
-    assert_rows(spark.read.parquet(str(tmp_path)), [(5,)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/_history/replaced/*"), [(0,)])
+
+
+def test_the_gate_refuses_a_half_replaced_table(spark, tmp_path):
+    songs = ParquetTable(spark, str(tmp_path / "songs"), NOTES)
+    songs.replace(table(spark, NOTES, [(1, "old")]))
+    with stopping(StoragePath, "touch"):
+        songs.replace(table(spark, NOTES, [(2, "new")]))
+    with pytest.raises(UnfinishedChange):
+        Dimensions(songs, songs).are_ready()
+    songs.create(NOTES)
+    assert_rows(songs.read(), [(2, "new")])
+
+
+def test_versions_expire_but_not_the_files_that_were_found(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "t"))
+    target = ParquetTable(spark, str(tmp_path / "t"), keep_versions=1)
+    for number in range(1, 5):
+        target.replace(spark.range(number, number + 1))
+    assert_rows(spark.read.parquet(str(tmp_path / "t")), [(4,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/_history/t/replaced/*/table"), [(0,), (3,)])
 
 
 def test_replacing_dates_empties_named_ones_and_keeps_the_rest(spark, tmp_path):
