@@ -4,8 +4,9 @@ The stream only reports which files are new. Each batch claims them as a run of
 reads files of any layout and size and archives them as soon as they are loaded; Spark's own
 `cleanSource` would wait for a later batch.
 
-Spark remembers the keys that it has seen. A file that reuses one is left in the inbox, so
-deliveries need fresh keys, as `land_files` gives them.
+Spark reports neither empty files, nor names that start with `_` or `.`, nor a key that it has seen
+before. A heartbeat therefore makes a batch of every start and every trigger, and a batch that is
+not full claims everything that waits.
 """
 
 from collections.abc import Callable
@@ -36,9 +37,10 @@ def _watch(
         raise ValueError("a stream would take archived files for new ones; put the archive outside")
 
     def process(arrived: DataFrame, batch_id: int) -> None:
-        # The stream passes over empty files, which would otherwise stay in the inbox for good.
-        waiting = lookup(inbox.waiting(), arrived, "object_key", "left")
-        if run := inbox.claim(waiting.where(F.col("is_new") | (F.col("size_bytes") == 0))):
+        files = inbox.waiting()
+        if files_per_batch and arrived.dropna().count() >= files_per_batch:
+            files = lookup(files, arrived, "object_key", "left_semi")
+        if run := inbox.claim(files):
             run.complete(load)
 
     # Once a stopped run is complete its files are gone, and the replay of its batch finds none.
@@ -51,9 +53,11 @@ def _watch(
     arrivals = (
         file_stream(watcher, files_per_batch)
         .load(str(inbox.folder), "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-        .select(object_key(inbox.folder).alias("object_key"), F.lit(True).alias("is_new"))
+        .select(object_key(inbox.folder).alias("object_key"))
     )
-    return start_batches(arrivals, process, str(inbox.archive / "_checkpoint"), every)
+    heartbeat = watcher.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    stream = arrivals.union(heartbeat.select(F.lit(None).cast(TEXT)))
+    return start_batches(stream, process, str(inbox.archive / "_checkpoint"), every)
 
 
 def start_ingest(

@@ -1,6 +1,10 @@
 """The jobs that consume files. The broken records here are made up for the tests."""
 
+import gzip
+import itertools
 import os
+import time
+from contextlib import contextmanager
 from dataclasses import replace
 
 import pytest
@@ -8,13 +12,15 @@ import pytest
 from playtally.plans import files
 from playtally.plans.kpi_run import KpiJob, run_from_exports
 from playtally.schemas import KPI_TABLE
+from playtally.session import build_session
+from playtally.sources import csv_files, csv_streams
 from playtally.sources import inbox as inbox_module
 from playtally.sources.dataset import Dataset
 from playtally.sources.inbox import Inbox, Run
 from playtally.sources.tables import ParquetTable
 from playtally.streaming.ingest import start_ingest, start_kpi_runs
 from tests.awkward_data import write_dataset
-from tests.support import assert_rows, stopping, table, visible_files, write_files
+from tests.support import Stop, assert_rows, stopping, table, visible_files, write_files
 
 HEADER = "user_id,track_id,listen_time\n"
 
@@ -47,22 +53,28 @@ def archived(tmp_path):
     return [(int(run.split("-")[0]), key) for run, key in paths]
 
 
-def stopping_mid_archive(monkeypatch):
-    move, calls = inbox_module.move_files, []
+@contextmanager
+def stopping_after_one_file(monkeypatch, number):
+    """Expect the block to be stopped in the middle of its move with that number, from 1."""
+    move, calls = inbox_module.move_files, itertools.count(1)
 
-    def one_file_at_first(listed, *folders):
-        calls.append(listed)
-        return move(listed.orderBy("object_key").limit(1) if len(calls) == 1 else listed, *folders)
+    def move_or_stop(listed, *folders):
+        if next(calls) != number:
+            return move(listed, *folders)
+        move(listed.orderBy("object_key").limit(1), *folders)
+        raise Stop("stopped on purpose")
 
-    monkeypatch.setattr(inbox_module, "move_files", one_file_at_first)
-    return stopping(inbox_module, "move_files")
+    monkeypatch.setattr(inbox_module, "move_files", move_or_stop)
+    with pytest.raises(Exception, match="on purpose"):
+        yield
 
 
 STOPS = {
+    "while claiming": lambda monkeypatch: stopping_after_one_file(monkeypatch, 1),
     "after the claim": lambda monkeypatch: stopping(Inbox, "claim"),
     "between the loads": lambda monkeypatch: stopping(ParquetTable, "append"),
     "before archiving": lambda monkeypatch: stopping(Run, "archive", before=True),
-    "while archiving": stopping_mid_archive,
+    "while archiving": lambda monkeypatch: stopping_after_one_file(monkeypatch, 2),
     "after archiving": lambda monkeypatch: stopping(Run, "archive"),
 }
 
@@ -122,9 +134,33 @@ def test_a_run_whose_dimensions_vanish_keeps_its_files(spark, tmp_path, empty, j
     assert_rows(listens(job), [(1, 1)])
 
 
-def test_a_file_overwritten_during_a_run_is_not_archived_unread(tmp_path, job):
+def test_every_name_is_read_and_unreadable_files_are_set_aside(tmp_path, job, monkeypatch):
+    monkeypatch.setattr(csv_streams, "PIECE_BYTES", 100)
+    readable = {"a.csv": plays(1), "_late.csv": plays(10), "_eu/b.csv": plays(100)}
+    readable |= {"2025-03-03T06:00.csv": plays(1000), "c.gz": gzip.compress(plays(2).encode())}
+    broken = {"cut.gz": gzip.compress(plays(9000).encode())[:-9], "wide": "a".encode("utf-16")}
+    write_files(tmp_path / "inbox", readable | broken)
+    run = job.run()
+    assert job.run() is None
+    assert_rows(listens(job), [(1, 1113)])
+    rejects = job.rejects.read().select("object_key", "reason")
+    assert_rows(rejects, [(key, "unreadable_file") for key in broken])
+    assert all((tmp_path / "archive" / run.id / key).exists() for key in readable | broken)
+
+
+def test_a_run_opens_only_the_files_that_it_claimed(tmp_path, job):
+    write_files(tmp_path / "inbox", {"a.csv": plays(1), "b.csv": "a".encode("utf-16")})
+    run = job.inbox.claim(job.inbox.waiting().where("object_key = 'a.csv'"), number=7)
+    assert_rows(run.raw_records().select("object_key").distinct(), [("a.csv",)])
+    assert (run.number, visible_files(tmp_path / "inbox")) == (7, ["b.csv"])
+    with pytest.raises(ValueError, match="lowest is 8"):
+        job.inbox.claim(job.inbox.waiting(), number=7)
+
+
+@pytest.mark.parametrize("moment", ["while claiming", "after the claim", "before archiving"])
+def test_a_file_overwritten_during_a_run_is_a_new_delivery(tmp_path, job, monkeypatch, moment):
     write_files(tmp_path / "inbox", {"a.csv": plays(1)})
-    with stopping(Run, "archive", before=True):
+    with STOPS[moment](monkeypatch):
         job.run()
     write_files(tmp_path / "inbox", {"a.csv": plays(5)})
     assert [job.run().number, job.run().number] == [1, 2]
@@ -149,11 +185,37 @@ def test_the_stream_ingests_each_file_once_across_stops(tmp_path, job, monkeypat
     assert archived(tmp_path) == [(1, "a.csv"), (1, "e.csv"), (1, "web/a.csv"), (2, "old.csv")]
 
 
-def test_arrivals_trigger_kpi_runs(tmp_path, job):
-    for key, count in (("a.csv", 1), ("b.csv", 2)):
+def test_arrivals_trigger_kpi_runs_even_under_a_key_used_before(tmp_path, job):
+    for key, count in (("a.csv", 1), ("at 06:00.csv", 2), ("a.csv", 3)):
         write_files(tmp_path / "inbox", {key: plays(count)})
         start_kpi_runs(job).awaitTermination()
-    assert_rows(listens(job), [(1, 1), (2, 2)])
+    assert_rows(listens(job), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_running_stream_takes_a_key_used_before(tmp_path, job):
+    stream = start_ingest(job.inbox, job.kpis, job.rejects, every="1 second")
+    deadline = time.monotonic() + 120
+    try:
+        for number in (1, 2):
+            write_files(tmp_path, {"upload": plays(number)})
+            (tmp_path / "upload").rename(tmp_path / "inbox/a.csv")
+            while len(list(tmp_path.glob("archive/_runs/*/_ARCHIVED"))) < number:
+                assert not stream.awaitTermination(0.2) and time.monotonic() < deadline
+    finally:
+        stream.stop()
+    assert job.kpis.read().count() == 3
+
+
+def test_a_joined_session_ingests_large_files_batch_by_batch(spark, tmp_path, job, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 50_000)
+    write_files(tmp_path / "inbox", {"a.csv": plays(5000), "b.csv": plays(1)})
+    own_folder = spark.conf.get("spark.checkpoint.dir")
+    try:
+        build_session(settings={"spark.checkpoint.dir": str(tmp_path / "shared")})
+        start_ingest(job.inbox, job.kpis, job.rejects, files_per_batch=1).awaitTermination()
+    finally:
+        build_session(settings={"spark.checkpoint.dir": own_folder})
+    assert (job.kpis.read().count(), job.inbox.latest_run().number) == (5001, 2)
 
 
 def test_a_stream_refuses_an_archive_inside_its_inbox(spark, tmp_path, job):
@@ -169,13 +231,13 @@ def test_landing_keeps_every_delivery_once(spark, tmp_path):
 
     first = {"a.csv": plays(1) + "bad,,,\n", "a (resent).csv": plays(1), "sub/b.csv": plays(9)}
     write_files(tmp_path / "east", first)
-    write_files(tmp_path / "west", {"a.csv": first["a.csv"]})
+    write_files(tmp_path / "west", {"a.csv": first["a.csv"], "_b.csv": plays(3)})
     assert_rows(land("east"), [("a.csv", "copied", None), ("a (resent).csv", "copied", None)])
     land("west")
     write_files(tmp_path / "east", {"a.csv": plays(2)})
     assert_rows(land("east"), [("a.csv", "copied", None), ("a (resent).csv", "skipped", None)])
     landed = [(landing / key).read_text() for key in visible_files(landing)]
-    assert sorted(landed) == sorted([first["a.csv"], first["a.csv"], plays(1), plays(2)])
+    assert sorted(landed) == sorted([first["a.csv"], first["a.csv"], *map(plays, (1, 2, 3))])
 
 
 def test_a_file_that_fails_to_land_is_reported_and_the_rest_go_on(spark, tmp_path, monkeypatch):
