@@ -1,7 +1,7 @@
 """Naming columns and testing them for nulls."""
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,12 @@ def all_present(*names: str) -> Column:
     return reduce(operator.and_, (named(name).isNotNull() for name in names))
 
 
+def one_of(name: str, numbers: Collection[int]) -> Column:
+    """`isin` for many integers, which would take a call to the JVM each."""
+    listed = ", ".join(map(str, sorted(numbers)))
+    return F.expr(f"{name} IN ({listed})") if numbers else F.lit(False)
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly `columns` so that later filters use their values.
 

@@ -42,6 +42,9 @@ class PlayStreamJob(ABC):
     Spark offers the last batch again, so `process` must be safe to repeat.
     """
 
+    # A date that so many batches have added to is compacted.
+    MOST_WRITES = 32
+
     spark: SparkSession
     folder: str
 
@@ -76,8 +79,8 @@ class PlayStreamJob(ABC):
     def _flat(self, name: str, schema: StructType) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.folder}/{name}", schema)
 
-    def _dated(self, name: str, schema: StructType, date: str) -> DatedTable:
-        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date)
+    def _dated(self, name: str, schema: StructType, date: str, *cluster_by: str) -> DatedTable:
+        return DatedTable(self.spark, f"{self.folder}/{name}", schema, date, cluster_by)
 
 
 @dataclass

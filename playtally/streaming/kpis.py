@@ -1,12 +1,13 @@
 """Jobs that keep KPIs and charts current."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import all_present
-from playtally.functions.times import hour_start
+from playtally.functions.columns import all_present, one_of
+from playtally.functions.times import hour_start, slot_number
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.measures import genre_kpis_from_counts, known_listeners, period_kpis_from_counts
 from playtally.operators.counting import rows_per
@@ -14,8 +15,9 @@ from playtally.operators.joins import stack
 from playtally.operators.ordering import top_per_group
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
+from playtally.sources.tables import DatedTable, ParquetTable
 from playtally.streaming.base import JoiningJob, PlayStreamJob
+from playtally.workspace import cached
 
 
 class RunningGenreKpis(JoiningJob):
@@ -61,12 +63,15 @@ class RunningGenreKpis(JoiningJob):
 class CalendarHourKpis(JoiningJob):
     """Keeps the exact hourly KPIs of every calendar hour, and corrects past hours for late plays.
 
-    Each batch is stored as its counts per track and its listeners, by hour. The hours of the dates
-    that it touches are then computed again from those summaries.
+    Each batch is stored as its counts per track and its listeners, by hour. Only the hours that it
+    touches are then computed again. Summaries are sorted by `slot`, the hour's number, so that
+    scans skip all other hours.
     """
 
     HOUR = ("listen_date", "hour_start")
-    SUMMARY = schema_of(listen_date=DATE, hour_start=TIME, track_id=TEXT, plays=LONG, user_id=LONG)
+    SUMMARY = schema_of(
+        listen_date=DATE, hour_start=TIME, slot=LONG, track_id=TEXT, user_id=LONG, plays=LONG
+    )
     SCHEMA = schema_of(
         listen_date=DATE,
         hour_start=TIME,
@@ -77,7 +82,7 @@ class CalendarHourKpis(JoiningJob):
 
     @property
     def summaries(self) -> DatedTable:
-        return self._dated("summaries", self.SUMMARY, "listen_date")
+        return self._dated("summaries", self.SUMMARY, "listen_date", "slot")
 
     @property
     def table(self) -> DatedTable:
@@ -89,11 +94,24 @@ class CalendarHourKpis(JoiningJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         songs, users = self.dimensions.snapshot()
-        counts = track_plays(batch, users, self.HOUR)
-        listeners = known_listeners(batch, songs, users, self.HOUR)
-        self.summaries.append(stack([counts, listeners]), str(batch_id))
-        dates = distinct_dates(batch, "listen_date")
-        self.table.replace_dates(self._kpis(self.summaries.read(dates), songs), dates)
+        slot = slot_number("hour_start", timedelta(hours=1))
+        with cached(batch):
+            hours = batch.select(F.col("listen_date").cast(TEXT), slot).distinct().collect()
+            counts = track_plays(batch, users, self.HOUR)
+            listeners = known_listeners(batch, songs, users, self.HOUR)
+            summary = stack([counts, listeners]).withColumn("slot", slot)
+            self.summaries.append(summary, str(batch_id))
+        dates, slots = {date for date, _ in hours}, {number for _, number in hours}
+        fresh = self._kpis(self.summaries.read(dates).where(one_of("slot", slots)), songs)
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return stack([stored.withColumn("slot", slot).where(~one_of("slot", slots)), fresh])
+
+        self.table.update(lambda: dates, corrected)
+        self.summaries.compact(dates, self._summed, self.MOST_WRITES)
+
+    def _summed(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy(*self.SUMMARY.names[:-1]).agg(F.sum("plays").alias("plays"))
 
     def _kpis(self, summaries: DataFrame, songs: DataFrame) -> DataFrame:
         counts = (

@@ -1,15 +1,14 @@
 """Jobs that keep one row per play or per session."""
 
-from bisect import bisect_left
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.catalog.cleaning import NAME_DEFAULTS, fill_defaults
+from playtally.functions.columns import one_of
 from playtally.functions.times import date_of
 from playtally.kpis.enrichment import enrich
 from playtally.listeners.sessions import SESSION_GAP, merge_spans, play_spans
-from playtally.operators.joins import lookup
+from playtally.operators.joins import lookup, stack
 from playtally.plays import with_hour
 from playtally.schemas import DATE, INT, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
 from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
@@ -78,41 +77,53 @@ class DistinctPlays(PlayStreamJob):
 class ListeningSessions(PlayStreamJob):
     """Keeps the sessions over all rows so far; a late play extends one or joins two.
 
-    Sessions are filed under the date on which they end, and a batch rewrites only the dates with
-    sessions that it could reach.
+    Sessions are filed under the date on which they end, sorted by a `share` of the users. A batch
+    reads just its users' shares, and merges just the sessions that it can reach. It appends the new
+    ones, and cancels those they replace by a row with `sign` -1, so no other session is rewritten.
     """
 
-    SCHEMA = schema_of(
-        user_id=LONG, session_start=TIME, session_end=TIME, play_count=LONG, end_date=DATE
-    )
+    SESSION = schema_of(user_id=LONG, session_start=TIME, session_end=TIME, play_count=LONG)
+    SCHEMA = schema_of(SESSION, sign=LONG, share=LONG, end_date=DATE)
+    SHARES = 4096
 
     @property
     def table(self) -> DatedTable:
-        return self._dated("result", self.SCHEMA, "end_date")
+        return self._dated("result", self.SCHEMA, "end_date", "share", "user_id")
 
     def prepare(self, plays: DataFrame) -> DataFrame:
         return plays.select("user_id", "listen_time")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.folder.recover()
         spans = materialize(play_spans(batch).drop("slot"))
-
-        def merged(stored: DataFrame) -> DataFrame:
-            sessions = merge_spans(stored.drop("end_date").unionByName(spans))
-            return sessions.withColumn("end_date", date_of("session_end"))
-
-        self.table.update(lambda: self._dates_in_reach(spans), merged, str(batch_id))
-
-    def _dates_in_reach(self, spans: DataFrame) -> set[str]:
-        dates = distinct_dates(spans, date_of("session_end"))
-        if not dates:
-            return set()
-        start, end, gap = F.col("session_start"), F.col("session_end"), F.lit(SESSION_GAP)
-        reach = F.sequence(date_of(start - gap), date_of(end + gap))
-        # A session that ended before the eve of the earliest date is too far away.
-        stored = self.table.dates()
-        recent = self.table.read(stored[max(bisect_left(stored, dates[0]) - 1, 0) :])
-        reached = recent.where(F.arrays_overlap(reach, F.lit(dates).cast("array<date>")))
-        return {*dates, *distinct_dates(reached, "end_date")}
+        reached = materialize(self._sessions_in_reach(spans))
+        merged = merge_spans(reached.unionByName(spans)).withColumn("sign", F.lit(1))
+        changes = materialize(self._netted(stack([merged, reached.withColumn("sign", F.lit(-1))])))
+        self.table.append(changes, str(batch_id))
+        self.table.compact(distinct_dates(changes, "end_date"), self._netted, self.MOST_WRITES)
+
+    def _share(self) -> Column:
+        return F.pmod(F.xxhash64("user_id"), F.lit(self.SHARES))
+
+    def _netted(self, signed: DataFrame) -> DataFrame:
+        return (
+            signed.groupBy(*self.SESSION.names)
+            .agg(F.sum("sign").alias("sign"))
+            .where(F.col("sign") != 0)
+            .withColumns({"share": self._share(), "end_date": date_of("session_end")})
+        )
+
+    def _sessions_in_reach(self, spans: DataFrame) -> DataFrame:
+        gap = F.lit(SESSION_GAP)
+        earliest, latest = F.min("session_start") - gap, F.max("session_end") + gap
+        first, shares = spans.agg(date_of(earliest).cast(TEXT), F.collect_set(self._share())).first()
+        dates = [date for date in self.table.dates() if first and date >= first]
+        stored = self.table.read(dates).where(one_of("share", shares))
+        reach = spans.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))
+        near = lookup(stored, reach, "user_id").where(
+            "session_end >= earliest AND session_start <= latest"
+        )
+        return self._netted(near).select(*self.SESSION.names)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("end_date")
+        return self._netted(self.table.read()).select(*self.SESSION.names)

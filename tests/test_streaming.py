@@ -3,17 +3,18 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from playtally.schemas import PLAYS
 from playtally.sources.dataset import Dataset
 from playtally.sources.tables import ParquetTable
 from playtally.statements import statement
 from playtally.streaming import queries
-from playtally.streaming.base import play_stream
+from playtally.streaming.base import PlayStreamJob, play_stream
 from playtally.streaming.kpis import CalendarHourKpis, RunningGenreKpis, TrendingTracks
 from playtally.streaming.plays import DistinctPlays, EnrichedPlays, ListeningSessions
 from tests.awkward_data import ROWS
-from tests.support import arrow_table, assert_matches_sql, assert_rows, at, stopping
+from tests.support import arrow_table, assert_matches_sql, assert_rows, at, rows_of, stopping, table
 
 JOINING = (EnrichedPlays, RunningGenreKpis, CalendarHourKpis)
 JOBS = {
@@ -38,7 +39,10 @@ def test_query_matches_its_statement(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_order_batches_and_stops_change_nothing(spark, tmp_path, awkward, name):
+def test_order_batches_stops_and_compaction_change_nothing(
+    spark, tmp_path, awkward, monkeypatch, name
+):
+    monkeypatch.setattr(PlayStreamJob, "MOST_WRITES", 2)
     kind, data, arrivals = JOBS[name][0], Dataset(spark, awkward), tmp_path / "arrivals"
 
     def catch_up():
@@ -86,3 +90,39 @@ def test_a_late_play_bridges_sessions_across_midnight(spark, tmp_path):
         ],
     )
     assert sorted((tmp_path / "job/result/end_date=2025-03-01").iterdir()) == untouched
+
+
+def batch_of(spark, job, *plays):
+    rows = [(user, "tA", at(f"2025-03-03 {time}"), "f", at("2025-04-01")) for user, time in plays]
+    return job.prepare(table(spark, PLAYS, rows))
+
+
+def test_a_late_play_is_scanned_once_and_recomputes_only_its_hour(
+    spark, tmp_path, awkward, monkeypatch
+):
+    job = CalendarHourKpis(spark, str(tmp_path), Dataset(spark, awkward).dimensions)
+    job.process(batch_of(spark, job, (3, "09:10"), (3, "10:10"), (3, "11:10")), 0)
+    scans, hours, kpis = spark.sparkContext.accumulator(0), set(), job._kpis
+
+    def watched(summaries, songs):
+        hours.update(rows_of(summaries.select(F.hour("hour_start"))))
+        return kpis(summaries, songs)
+
+    monkeypatch.setattr(job, "_kpis", watched)
+    counted = F.udf(lambda user: scans.add(1) or user, "long")("user_id")
+    job.process(batch_of(spark, job, (4, "10:20")).withColumn("user_id", counted), 1)
+    assert (scans.value, hours) == (1, {(10,)})
+    listeners = job.result().select(F.hour("hour_start"), "unique_listeners")
+    assert_rows(listeners, [(9, 1), (10, 2), (11, 1)])
+
+
+def test_a_late_play_writes_only_its_own_session(spark, tmp_path):
+    job = ListeningSessions(spark, str(tmp_path))
+    plays = [(user, time) for user in range(50) for time in ("08:00", "12:00")]
+    job.process(batch_of(spark, job, *plays), 0)
+    before = set(tmp_path.glob("result/*/*.parquet"))
+    job.process(batch_of(spark, job, (7, "12:30")), 1)
+    (added,) = before ^ set(tmp_path.glob("result/*/*.parquet"))
+    changes = pq.read_table(added, columns=["user_id", "play_count", "sign"])
+    assert_rows(changes, [(7, 1, -1), (7, 2, 1)])
+    assert job.result().count() == 100
