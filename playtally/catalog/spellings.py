@@ -1,90 +1,126 @@
 """One name per artist, where the catalogue spells it in several ways.
 
-Names that differ only in case, spacing or Unicode form are one *form*. A rare form that is one
+Names that differ only in case, spacing, accents or encoding are one *form*. A rare form that is one
 edit away from a better established one is taken for a misspelling of it.
 """
 
+import re
 import unicodedata
-from itertools import accumulate
+from contextlib import suppress
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from playtally.catalog.cleaning import track_artists
+from playtally.catalog.cleaning import credited_names, track_artists
+from playtally.functions.columns import computed_once
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup
-from playtally.schemas import LONG, TEXT, schema_of
+from playtally.schemas import TEXT, schema_of
 from playtally.workspace import materialize
 
-# Shorter names are too often one edit away from a different artist.
-MIN_MISSPELT_LENGTH = 8
-# Unless it is on one track only, a misspelling is at least this many times rarer than the name.
+# A name is on at least this many times as many tracks as its misspelling, or on two against one.
 RARITY = 3
+# Shorter names are more often one edit from a stranger's: each character less multiplies that ratio.
+DISTINCTIVE_LENGTH = 8
 
 _NORMAL_FORMS = schema_of(composed=TEXT, form=TEXT)
+_LATIN_ACCENTS = re.compile(r"(?<=[a-z])[\u0300-\u036F]+")
+_BLOCK = 64
+
+
+def _repaired(name: str) -> str:
+    """`name` as it was before its UTF-8 was taken for a Western code page, if that happened."""
+    for code_page in ("cp1252", "latin-1"):
+        with suppress(UnicodeError):
+            return name.encode(code_page).decode()
+    return name
 
 
 def _normal_forms(names: pd.Series) -> pd.DataFrame:
-    composed = names.map(lambda name: " ".join(unicodedata.normalize("NFKC", name).split()))
-    form = composed.str.casefold().str.normalize("NFKC")
-    return pd.DataFrame({"composed": composed, "form": form})
+    composed = names.map(_repaired).str.normalize("NFKC").str.split().str.join(" ")
+    plain = composed.str.casefold().str.normalize("NFKD").str.replace(_LATIN_ACCENTS, "", regex=True)
+    return pd.DataFrame({"composed": composed, "form": plain.str.normalize("NFC")})
 
 
-def _edit_patterns(form: str) -> list[int]:
-    """Digests of which two forms have one in common exactly if they differ by one edit.
+def _edit_patterns(forms: DataFrame) -> DataFrame:
+    """Each `standing` with digests, of which two forms share one exactly if one edit parts them.
 
     A form with a character blanked out meets both its substitutions and, where they have a blank
     put in, its deletions. Sorting two neighbours covers a swap. Digits are never edited, because
-    they tell numbered acts apart.
+    they tell numbered acts apart. What lies before and after a block of places is hashed only once.
     """
+    start, head, near = F.col("start"), F.col("head"), F.col("near")
+
+    def patterns(at: Column) -> Column:
+        one, other = F.substring(near, at + 1, 1), F.substring(near, at + 2, 1)
+        before, pair = (head, F.left(near, at)), (F.least(one, other), F.greatest(one, other))
+        put_in = F.xxhash64(*before, F.substring(near, at + 1, _BLOCK + 1 - at), "longer_tail")
+        blanked = F.xxhash64(*before, F.substr(near, at + 2), "tail")
+        swapped = F.xxhash64(*before, *pair, F.substr(near, at + 3), "tail")
+        can_edit = one.rlike(r"\P{Nd}")
+        can_swap = can_edit & other.rlike(r"\P{Nd}")
+        return F.array(put_in, F.when(can_edit, blanked), F.when(can_swap, swapped))
+
+    starts = F.sequence(F.lit(0), F.length("form"), F.lit(_BLOCK))
+    block = computed_once(
+        head=F.xxhash64(F.left("form", start)),
+        near=F.substring("form", start + 1, _BLOCK + 2),
+        tail=F.xxhash64(F.substr("form", start + _BLOCK + 3)),
+        longer_tail=F.xxhash64(F.substr("form", start + _BLOCK + 2)),
+    )
+    places = F.sequence(F.lit(0), F.least(F.length(near), F.lit(_BLOCK - 1)))
+    return (
+        forms.withColumn("start", F.explode(starts))
+        .select("standing", block)
+        .withColumn("at", F.explode(places))
+        .select("standing", F.explode(patterns(F.col("at"))).alias("pattern"))
+        .dropna()
+    )
 
-    def running_digests(codes: list[int]) -> list[int]:
-        # Unlike that of text, the hash of integers is the same in every process.
-        return list(accumulate(codes, lambda digest, code: hash((digest, code)), initial=0))
 
-    codes = list(map(ord, form))
-    heads, tails = running_digests(codes), running_digests(codes[::-1])[::-1]
-    editable = {at for at, character in enumerate(form) if not character.isdigit()}
-    blanked = [(heads[at], tails[at + 1]) for at in editable]
-    swapped = [
-        (heads[at], *sorted(codes[at : at + 2]), tails[at + 2])
-        for at in editable
-        if at + 1 in editable
-    ]
-    return list(map(hash, [*zip(heads, tails), *blanked, *swapped]))
+def _album_mates(suspects: DataFrame, listings: DataFrame) -> DataFrame:
+    """The suspects that share an album with their `target`, but are never credited beside it."""
+    albums = listings.groupBy("digest", "album_name").agg(F.collect_set("credit").alias("credits"))
+    own = lookup(albums, suspects.select("digest", "target"), "digest")
+    both = lookup(own, albums.toDF("target", "album_name", "theirs"), ["target", "album_name"])
+    return both.groupBy("digest").agg(
+        (~F.bool_or(F.arrays_overlap("credits", "theirs"))).alias("shares_album")
+    )
 
 
-def _corrections(forms: DataFrame) -> DataFrame:
+def _corrections(forms: DataFrame, listings: DataFrame) -> DataFrame:
     """The `corrected` spelling of each misspelt `form`.
 
     Each pattern keeps only its best established form, so similar names are never paired up.
     """
-    form, tracks = F.col("form"), F.col("tracks")
-    patterns_of = F.pandas_udf(lambda texts: texts.map(_edit_patterns), ArrayType(LONG))
-    long_enough = forms.where(F.length(form) >= MIN_MISSPELT_LENGTH)
+    form = F.col("form")
     # A form has three patterns per character, so only its digest travels with them.
     digest = F.unhex(F.md5(form)).alias("digest")
-    patterns = long_enough.select(
-        F.struct(tracks, F.length(form).alias("length"), digest).alias("standing"),
-        patterns_of(form).alias("patterns"),
-    )
-    patterns = materialize(patterns).select("standing", F.explode("patterns").alias("pattern"))
+    standing = F.struct("tracks", F.length(form).alias("length"), digest).alias("standing")
+    patterns = _edit_patterns(materialize(forms.select(form, standing)))
     # Nearly all patterns belong to a single form, and counting alone gets rid of those.
     shared = rows_per(patterns, ["pattern"], "forms").where(F.col("forms") > 1)
     contested = materialize(lookup(patterns, shared, "pattern", "left_semi"))
     leaders = contested.groupBy("pattern").agg(F.max("standing").alias("best"))
-    own, best = F.col("standing.tracks"), F.col("best.tracks")
-    misspelt = (
+    suspects = materialize(
         lookup(contested, leaders, "pattern")
         .groupBy("standing")
         .agg(F.max("best").alias("best"))
-        .where((F.col("best") != F.col("standing")) & ((own == 1) | (own * RARITY <= best)))
-        .select("standing.digest", F.col("best.digest").alias("target"))
+        .where(F.col("best") != F.col("standing"))
+        .select("*", "standing.digest", F.col("best.digest").alias("target"))
+    )
+    own, best = F.col("standing.tracks"), F.col("best.tracks")
+    shortness = F.greatest(DISTINCTIVE_LENGTH - F.col("best.length"), F.lit(0))
+    needed = F.when(own == 1, 2).otherwise(own * RARITY) * F.pow(F.lit(RARITY), shortness)
+    # Where albums tell whether two names are one artist or two, the ratio is not needed.
+    misspelt = (
+        suspects.join(_album_mates(suspects, listings.select("*", digest)), "digest", "left")
+        .where(F.coalesce("shares_album", best >= needed))
+        .select("digest", "target")
     )
     # Corrections are not chained, which could drift from one artist to another.
-    spelt = long_enough.select(form, digest, "spelling")
+    spelt = forms.select(form, digest, "spelling")
     sound = spelt.join(misspelt, "digest", "left_anti").select("digest", "spelling")
     corrected = lookup(spelt.join(misspelt, "digest"), sound.toDF("target", "corrected"), "target")
     return corrected.select(form, "corrected")
@@ -93,7 +129,7 @@ def _corrections(forms: DataFrame) -> DataFrame:
 def resolve_artists(songs: DataFrame) -> DataFrame:
     """Each credited `artist` with its `resolved_artist`, the kind of `match` and its tracks.
 
-    `match` is `same`, `variant` (case, spacing or Unicode form) or `misspelling`. A form is shown
+    `match` is `same`, `variant` (another spelling of its form) or `misspelling`. A form is shown
     in the spelling that most tracks use; on a tie, in one that is composed and not all capitals.
     """
     artist, normalise = F.col("artist"), F.pandas_udf(_normal_forms, _NORMAL_FORMS)
@@ -112,7 +148,10 @@ def resolve_artists(songs: DataFrame) -> DataFrame:
         .when(F.col("spelling") != artist, "variant")
         .otherwise("same")
     )
-    return lookup(names, forms.join(_corrections(forms), "form", "left"), "form").select(
+    credited = F.explode(credited_names("artists")).alias("artist")
+    credits = songs.select("album_name", "artists", computed_once(credit=F.xxhash64("artists")))
+    listings = lookup(credits.select("album_name", "credit", credited), names, "artist")
+    return lookup(names, forms.join(_corrections(forms, listings), "form", "left"), "form").select(
         artist,
         F.coalesce("corrected", "spelling").alias("resolved_artist"),
         match.alias("match"),

@@ -1,16 +1,22 @@
 """Resolving artist names. The names and their misspellings are made up for the tests."""
 
+import random
 import unicodedata
+from collections import Counter
 
 from playtally.catalog import queries
+from playtally.catalog.cleaning import track_artists
 from playtally.catalog.spellings import resolve_artists, resolved_track_artists
+from playtally.sources.dataset import Dataset
 from playtally.statements import statement
 from tests.support import assert_rows, rows_of, run_sql, table
 
+SONGS = "track_id string, artists string, album_name string"
+
 
 def songs_of(spark, tracks_per_credit):
     rows = [(f"{name}{n}", name) for name, count in tracks_per_credit.items() for n in range(count)]
-    return table(spark, "track_id string, artists string", rows)
+    return table(spark, SONGS, [(*row, None) for row in rows])
 
 
 def changes(spark, tracks_per_credit):
@@ -44,11 +50,53 @@ def test_different_artists_stay_apart(spark):
     short = {"Ana": 9, "Ada": 1}
     numbered = {"Ensemble 41": 9, "Ensemble 42": 1, "Ensemble 4": 1, "Ensemble 14": 1}
     two_edits = {"Corvid Choir": 9, "Corvad Chair": 1}
-    assert changes(spark, established | short | numbered | two_edits) == {}
+    equally_rare = {"Mario Velund": 1, "Maria Velund": 1}
+    assert changes(spark, established | short | numbered | two_edits | equally_rare) == {}
+
+
+def test_lost_accents_wrong_decoding_and_short_names(spark):
+    right = {"Mélodie Trio": 2, "Zéphyr Élan": 2, "Orvalde": 40}
+    assert changes(spark, right | {"MÃ©lodie Trio": 1, "Zephyr Elan": 1, "Orvlde": 1}) == {
+        "MÃ©lodie Trio": ("Mélodie Trio", "variant"),
+        "Zephyr Elan": ("Zéphyr Élan", "variant"),
+        "Orvlde": ("Orvalde", "misspelling"),
+    }
+
+
+def test_a_shared_album_joins_names_unless_they_are_credited_together(spark):
+    credits = ["Ilsa", "Ilsa", "Ilza", *["Maria Velund"] * 5, "Maria Velund;Mario Velund"]
+    songs = table(spark, SONGS, [(str(n), credit, "Dawn") for n, credit in enumerate(credits)])
+    corrected = resolve_artists(songs).where("artist != resolved_artist")
+    assert_rows(corrected.select("artist", "resolved_artist"), [("Ilza", "Ilsa")])
+
+
+def corrupted(name, draw):
+    at = draw.choice([at for at in range(len(name) - 1) if name[at : at + 2].isalpha()])
+    edits = ["", name[at] * 2, draw.choice("aeiou")]
+    typos = [name[:at] + edit + name[at + 1 :] for edit in edits]
+    swapped = name[:at] + name[at + 1] + name[at] + name[at + 2 :]
+    return draw.choice([*typos, swapped, name.upper(), name.encode().decode("latin-1")])
+
+
+def test_precision_and_recall_on_corrupted_names_of_a_catalogue(spark, data_root):
+    songs = Dataset(spark, str(data_root / "sf0.1")).songs.select("track_id", "artists", "album_name")
+    albums = {credit: album for _, credit, album in sorted(rows_of(songs.dropna()))}
+    tracks, draw = Counter(name for _, name in rows_of(track_artists(songs))), random.Random(3)
+    names = [name for name in sorted(albums) if tracks[name] >= 2 and name[:2].isalpha()]
+    truth = {wrong: name for name in names if (wrong := corrupted(name, draw)) not in tracks}
+    # Half of the corrupted names appear on an album of their artist.
+    added = [(wrong, wrong, draw.choice([albums[name], None])) for wrong, name in truth.items()]
+    resolved = resolve_artists(songs.union(table(spark, SONGS, added)))
+    target = dict(rows_of(resolved.select("artist", "resolved_artist")))
+    spellings = Counter(target.values())
+    merged = [wrong for wrong in truth if spellings[target[wrong.strip(" ")]] > 1]
+    right = [wrong for wrong in merged if target[wrong.strip(" ")] == target[truth[wrong]]]
+    print(f"{len(right)} right of {len(merged)} merged and {len(truth)} corrupted")
+    assert len(right) > 0.98 * len(merged) and len(right) > 0.9 * len(truth)
 
 
 def test_a_track_counts_once_for_an_artist_however_it_is_spelt(spark):
-    songs = table(spark, "track_id string, artists string", [("t", "Ann;ANN"), ("u", "Ann")])
+    songs = table(spark, SONGS, [("t", "Ann;ANN", None), ("u", "Ann", None)])
     assert_rows(resolved_track_artists(songs), [("t", "Ann"), ("u", "Ann")])
 
 
