@@ -7,7 +7,7 @@ from playtally.functions.aggregates import ratio, total
 from playtally.functions.columns import all_present
 from playtally.kpis.enrichment import joined_counts, track_plays
 from playtally.kpis.measures import genre_listings
-from playtally.operators.counting import rows_per
+from playtally.operators.counting import distinct_cube, rows_per
 from playtally.operators.joins import lookup
 from playtally.plays import timed, with_hour, with_listen_date
 from playtally.workspace import materialize
@@ -20,45 +20,37 @@ def kpi_cube(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Exact KPIs for every combination of genre, country and ten-year age band, with subtotals.
 
     Null is a value of its own, so `level` tells which dimensions were summed over: it adds 4 for
-    genre, 2 for country and 1 for age band. Plays are reduced per track and per listener before
-    the cube multiplies rows by eight.
+    genre, 2 for country and 1 for age band. Plays are reduced per track and per listener, and
+    each level is rolled up from the one below.
     """
     age = F.col("user_age")
     band = F.when(age.between(0, OLDEST_AGE), age - age % 10).cast("int").alias("age_band")
     accounts = rows_per(users, ["user_id", "user_country", band], "user_rows")
     listings = genre_listings(songs)
     plays = plays.select("user_id", "track_id")
-    level = F.grouping_id().cast("int").alias("level")
 
     per_track = (
         lookup(plays, accounts, "user_id")
         .groupBy("track_id", "user_country", "age_band")
         .agg(F.sum("user_rows").alias("plays"))
     )
-    weight = F.col("plays")
-    duration = ratio(F.sum(weight * F.col("duration_sum")), F.sum(weight * F.col("durations")))
-    play_count = F.sum(weight * F.col("song_rows"))
-    volume = (
-        lookup(per_track, listings, "track_id")
-        .cube(*CUBE_DIMENSIONS)
-        .agg(
-            level,
-            play_count.alias("play_count"),
-            duration.alias("average_track_duration"),
-            ratio(F.count_distinct("track_id"), play_count).alias("track_diversity_index"),
-        )
+    sums = ["song_rows", "durations", "duration_sum"]
+    weighted = lookup(per_track, listings, "track_id").withColumns(
+        {name: F.col("plays") * F.col(name) for name in sums}
     )
+    volume = distinct_cube(weighted, CUBE_DIMENSIONS, "track_id", sums)
 
     genres = listings.select("track_id", "track_genre")
     per_listener = lookup(plays, genres, "track_id").select("user_id", "track_genre").distinct()
-    audience = (
-        lookup(per_listener, accounts, "user_id")
-        .cube(*CUBE_DIMENSIONS)
-        .agg(level, F.count_distinct("user_id").alias("unique_listeners"))
-    )
+    audience = distinct_cube(lookup(per_listener, accounts, "user_id"), CUBE_DIMENSIONS, "user_id")
+    audience = audience.withColumnRenamed("keys", "unique_listeners")
     cell = ["level", *CUBE_DIMENSIONS]
     return lookup(volume, audience, cell, match_nulls=True).select(
-        *cell, "play_count", "unique_listeners", "average_track_duration", "track_diversity_index"
+        *cell,
+        F.col("song_rows").alias("play_count"),
+        "unique_listeners",
+        ratio("duration_sum", "durations").alias("average_track_duration"),
+        ratio("keys", "song_rows").alias("track_diversity_index"),
     )
 
 

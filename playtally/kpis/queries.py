@@ -7,7 +7,7 @@ from playtally.kpis import charts, dashboards, estimates, measures
 from playtally.kpis.enrichment import enrich, indexed, preview
 from playtally.operators.joins import join_tables
 from playtally.operators.ordering import page
-from playtally.operators.sampling import sample_per_group
+from playtally.operators.sampling import place_in_file, sample_per_group
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import PLAYS
 from playtally.sources.dataset import Dataset
@@ -73,7 +73,8 @@ def ordered_page(
 def sample_plays_per_day(spark: SparkSession, data_dir: str, size: int = 100) -> DataFrame:
     """A repeatable random sample of each day's plays, weighted to stand for the whole day."""
     dated = with_listen_date(timed(Dataset(spark, data_dir).plays))
-    return sample_per_group(dated.select("listen_date", *PLAYS.names), "listen_date", size)
+    drawn = sample_per_group(dated, "listen_date", size, place_in_file())
+    return drawn.select("listen_date", *PLAYS.names, "weight")
 
 
 def genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

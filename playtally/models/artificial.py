@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.catalog.cleaning import track_lengths
-from playtally.functions.aggregates import ratio, top_value, total
+from playtally.functions.aggregates import ratio, top_value
 from playtally.functions.columns import all_present
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup
@@ -27,15 +27,15 @@ SIGNS = {
 EVIDENCE_PLAYS = 25
 FLAG_SCORE = 0.5
 
-# Sampling a few very long tracks must not look like overlapping streams.
-_COUNTED_LENGTH_MS = 600_000
 _HOUR_MS = 3_600_000
 
 
 def _track_measures(plays: DataFrame, songs: DataFrame) -> DataFrame:
     per_track = rows_per(plays, ["user_id", "track_id"], "plays")
     count = F.col("plays").cast("double")
-    length = F.least(F.coalesce("duration_ms", F.lit(0)), F.lit(_COUNTED_LENGTH_MS))
+    # With the geometric mean, sampling a few very long tracks doesn't look like overlapping streams.
+    known = F.sum(F.when(all_present("duration_ms"), count))
+    music = known * F.exp(F.sum(count * F.ln("duration_ms")) / known)
     repeats = ratio(F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1))
     return (
         lookup(per_track, track_lengths(songs), "track_id", "left")
@@ -45,7 +45,7 @@ def _track_measures(plays: DataFrame, songs: DataFrame) -> DataFrame:
             top_value("track_id", "plays").alias("top_track"),
             F.max("plays").alias("top_track_plays"),
             F.coalesce(repeats, F.lit(0.0)).alias("repeat_chance"),
-            (total(count * length) / _HOUR_MS).alias("music_hours"),
+            (F.coalesce(music, F.lit(0.0)) / _HOUR_MS).alias("music_hours"),
         )
     )
 

@@ -22,3 +22,26 @@ def summary_rows(
     entries = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
     summary = table.groupBy(*by).agg(F.array(*entries).alias("entries"))
     return summary.select(*by, F.inline_outer("entries"))
+
+
+def distinct_cube(
+    rows: DataFrame, dimensions: Sequence[str], key: str, sums: Sequence[str] = ()
+) -> DataFrame:
+    """For every cell of a cube: the different values of `key` as `keys`, and the totals of `sums`.
+
+    `level` has a bit for each dimension that is summed over, the lowest for the last. Rows are
+    shuffled once, by key, and then rolled up in place one dimension at a time, so they are never
+    expanded to all levels at once. `rows` should hold each key once per finest cell.
+    """
+    totals = [F.sum(name).alias(name) for name in sums]
+    cells = rows.repartition(key).withColumn("level", F.lit(0))
+    for name in dimensions:
+        rolled = F.col("_rolled")
+        one_up = {name: F.when(rolled == 0, F.col(name)), "level": 2 * F.col("level") + rolled}
+        cells = (
+            cells.withColumn("_rolled", F.explode(F.array(F.lit(0), F.lit(1))))
+            .withColumns(one_up)
+            .groupBy(key, "level", *dimensions)
+            .agg(F.lit(1).alias("keys"), *totals)
+        )
+    return cells.groupBy("level", *dimensions).agg(F.sum("keys").alias("keys"), *totals)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.aggregates import total
 from playtally.functions.columns import all_present
 from playtally.operators.joins import lookup, stack
-from playtally.workspace import cached, materialize
+from playtally.workspace import cached, materialize, new_step, store_step
 
 EDGES_PER_PIECE = 100_000
 _EDGES_PER_TASK = 5_000_000
@@ -24,7 +24,8 @@ def pagerank(
 
     `edges` has `node`, `target` and `weight`. A node without outgoing edges passes its score
     evenly to all. The edges are partitioned once, those of a hub in several pieces, and only the
-    scores move afterwards. Each step's scores are stored, so a lost executor costs one step.
+    scores move afterwards. Each step's scores are stored until the next ones are, so a lost
+    executor costs one step.
     """
     edges = materialize(edges.select("node", "target", "weight"))
     outflow = edges.groupBy("node").agg(
@@ -46,6 +47,7 @@ def pagerank(
     scores = nodes.select("node", "pieces", F.lit(1 / size).alias("score"))
     cores = edges.sparkSession.sparkContext.defaultParallelism
     partitioned = shares.repartition(max(cores, edges.count() // _EDGES_PER_TASK), "node", "piece")
+    step = None
     with cached(partitioned.sortWithinPartitions("node", "piece")) as links:
         for _ in range(iterations):
             senders = scores.where(all_present("pieces")).select("node", piece, "score")
@@ -54,10 +56,14 @@ def pagerank(
             )
             stranded = scores.where(F.isnull("pieces")).agg(total("score")).scalar()
             score = (1 - damping) / size + damping * (F.col("inflow") + stranded / size)
-            scores = materialize(
+            scores = (
                 stack([nodes.select("node", "pieces"), received])
                 .groupBy("node")
                 .agg(F.max("pieces").alias("pieces"), total("inflow").alias("inflow"))
                 .select("node", "pieces", score.alias("score"))
             )
+            earlier, step = step, new_step(edges.sparkSession)
+            scores = store_step(scores, step)
+            if earlier:
+                earlier.discard()
     return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")

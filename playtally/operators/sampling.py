@@ -1,45 +1,29 @@
 """Repeatable stratified samples."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.columns import named
-from playtally.operators.counting import rows_per
+from playtally.functions.columns import named, unused_name
 from playtally.operators.joins import lookup
 from playtally.operators.ordering import top_per_group
 
 
-def _exponential(*sources: Column) -> Column:
-    """A standard exponential variate that is fixed by the values of `sources`."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*sources), 11) + 1) / float(2**53)
-    return -F.log(uniform)
+def place_in_file() -> Column:
+    """What tells apart the rows of a Parquet table, even equal ones."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
-def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
+def sample_per_group(
+    rows: DataFrame, group: str, size: int, identity: Column, seed: int = 0
+) -> DataFrame:
     """`size` rows of each group, or all it has, each with the `weight` that it stands for.
 
-    Every row is equally likely and repeats are separate rows. The draw depends on the rows'
-    values alone, not on their order or files, so retries and reruns agree.
-
-    Each row gets a random waiting time and the earliest are drawn. Of n equal rows only the
-    `size` earliest can matter; their times follow one another with exponential gaps of rates
-    n, n - 1, ..., so the other copies are never produced.
+    Every row is equally likely. The draw is a hash of its `identity`, so retries and reruns agree,
+    and each task sends on only its own first rows of a group.
     """
-    columns = [named(name) for name in rows.columns]
-    counted = rows_per(rows, columns, "_copies")
-    copy, copies = F.col("_copy"), F.col("_copies")
-    contenders = counted.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1))
-    )
-    # Hashing skips nulls, so their places are hashed as well.
-    identity = [F.lit(seed), copy, *columns, *(column.isNull() for column in columns)]
-    gap = _exponential(*identity) / (copies - copy)
-    waiting = F.sum(gap).over(Window.partitionBy(*columns).orderBy(copy))
-    drawn = top_per_group(
-        contenders.withColumn("_waiting", waiting), [group], ["_waiting", *columns], size
-    )
-    population = F.sum(copies)
-    weights = counted.groupBy(group).agg(
-        (population / F.least(population, F.lit(size))).alias("weight")
-    )
+    draw, columns = unused_name("draw", rows), [named(name) for name in rows.columns]
+    ranked = rows.withColumn(draw, F.xxhash64(F.lit(seed), identity))
+    drawn = top_per_group(ranked, [group], [draw, *columns], size)
+    weight = F.count("*") / F.least(F.count("*"), F.lit(size))
+    weights = rows.groupBy(group).agg(weight.alias("weight"))
     return lookup(drawn.select(*columns), weights, group, match_nulls=True)

@@ -3,6 +3,8 @@
 Baskets are split by size, and both kinds count in full:
 
 - Ordinary baskets add one to the count of each two items in them, which is bounded work per item.
+  Baskets travel to their items, and pairs are counted there, so most pairs never become rows of a
+  shuffle.
 - Oversized baskets are never expanded. Items carry them as bit masks, and tiles of masks are
   compared inside tasks that give back only each item's best partners.
 
@@ -25,6 +27,7 @@ from playtally.workspace import materialize
 
 ORDINARY_BASKET_ITEMS = 128
 TILE_ITEMS = 2048
+BASKETS_PER_PART = 50_000
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -32,14 +35,31 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("a", "b"), reverse)), "shared")
 
 
-def _ordinary_counts(members: DataFrame, basket: Sequence[str]) -> DataFrame:
-    """The baskets `shared` by the item codes `a` < `b`."""
-    baskets = members.groupBy(*basket).agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    earlier = F.slice("codes", 1, F.col("place"))
-    together = baskets.select("codes", F.posexplode("codes").alias("place", "b")).select(
-        F.explode(earlier).alias("a"), "b"
+def _ordinary_counts(members: DataFrame, basket: Sequence[str], min_shared: int) -> DataFrame:
+    """The baskets `shared` by those item codes `a` < `b` that can reach `min_shared`.
+
+    An item `is_masked` if it is also in an oversized basket. Equal baskets are counted together,
+    and the baskets of a hot item in several parts.
+    """
+    parts = F.ceil(F.col("baskets") / BASKETS_PER_PART).alias("parts")
+    tag = (2 * F.col("code") + F.col("is_masked").cast("int")).alias("tag")
+    held = F.sort_array(F.collect_list(F.struct(tag, parts))).alias("held")
+    baskets = rows_per(members.groupBy(*basket).agg(held), ["held"], "weight")
+    later = F.slice("tags", F.col("place") + 2, F.size("tags")).alias("later")
+    return (
+        baskets.select("weight", "held", F.col("held.tag").alias("tags"))
+        .select("weight", "tags", F.posexplode("held").alias("place", "own"))
+        .select("weight", F.col("own.tag").alias("a"), "own.parts", later)
+        .where(F.size("later") > 0)
+        .withColumn("part", F.pmod(F.xxhash64("later"), "parts"))
+        .repartition("a", "part")
+        .withColumn("b", F.explode("later"))
+        .groupBy("a", "part", "parts", "b")
+        .agg(F.sum("weight").alias("shared"))
+        .where(f"shared >= {min_shared} OR parts > 1 OR a & b & 1 = 1")
+        .groupBy(*(F.shiftright(side, 1).alias(side) for side in "ab"))
+        .agg(F.sum("shared").alias("shared"))
     )
-    return rows_per(together, ["a", "b"], "shared")
 
 
 def _masks(members: DataFrame, oversized: DataFrame, basket: Sequence[str]) -> DataFrame:
@@ -142,16 +162,20 @@ def most_similar(
     members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
     frequent = rows_per(members, ["item"], "baskets").where(F.col("baskets") >= min_shared)
     items = with_row_index(frequent, ["baskets", "item"], "code")
-    coded = lookup(members, items, "item").select(*basket, "code")
+    coded = lookup(members, items, "item").select(*basket, "code", "baskets")
     sizes = rows_per(members, basket, "size")
     oversized = materialize(sizes.where(F.col("size") > ordinary_items).select(*basket))
 
     enough = F.col("shared") >= min_shared
     if oversized.isEmpty():
-        candidates = _both_ways(_ordinary_counts(coded, basket).where(enough))
+        ordinary = coded.withColumn("is_masked", F.lit(False))
+        candidates = _both_ways(_ordinary_counts(ordinary, basket, min_shared).where(enough))
     else:
         masks = _masks(coded, oversized, basket)
-        counts = _ordinary_counts(lookup(coded, oversized, basket, "left_anti"), basket)
+        ordinary = lookup(coded, oversized, basket, "left_anti")
+        ordinary = lookup(ordinary, rows_per(masks, ["code"], "words"), "code", "left")
+        ordinary = ordinary.withColumn("is_masked", F.isnotnull("words"))
+        counts = _ordinary_counts(ordinary, basket, min_shared)
         complete = _both_ways(_add_oversized_counts(counts, masks).where(enough))
         by_masks = _best_by_masks(masks, items, places, min_shared, tile_items)
         candidates = (

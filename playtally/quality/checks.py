@@ -43,6 +43,20 @@ def _check_rows(counted: DataFrame, **failures: Column) -> DataFrame:
     )
 
 
+def _key_groups(plays: DataFrame, songs: DataFrame, users: DataFrame, *more: Column) -> DataFrame:
+    """The `plays` per `user_id` and, unless `by_user`, per `track_id`, in one pass over them.
+
+    `unknown` marks the non-null keys that their table lacks. `more` are further aggregates.
+    """
+    keys = ["user_id", "track_id"]
+    groups = plays.groupingSets([[key] for key in keys], *keys).agg(
+        (F.grouping("user_id") == 0).alias("by_user"), F.count("*").alias("plays"), *more
+    )
+    known = rows_per(stack([users.select("user_id"), songs.select("track_id")]), keys, "known")
+    unknown = F.isnull("known") & (all_present("user_id") | all_present("track_id"))
+    return lookup(groups, known, keys, "left", match_nulls=True).withColumn("unknown", unknown)
+
+
 def validate(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     """Count missing, unknown and repeated keys and impossible values, one row per check.
 
@@ -56,11 +70,6 @@ def validate(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     def where(condition: Column) -> Column:
         return F.when(condition, rows)
 
-    def unknown(name: str, dimension: DataFrame, key: str) -> DataFrame:
-        known = rows_per(dimension, [key], "known")
-        counted = lookup(rows_per(plays, [key], "rows"), known, key, "left")
-        return _check_rows(counted, **{name: where(all_present(key) & F.isnull("known"))})
-
     def keys(table_name: str, dimension: DataFrame, key: str) -> DataFrame:
         failures = {
             f"{table_name}_null_key": where(F.isnull(key)),
@@ -68,16 +77,29 @@ def validate(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
         }
         return _check_rows(rows_per(dimension, [key], "rows"), **failures)
 
+    # Every play is in one group by user and one by track; the former stand for the whole table.
+    by_user = F.col("by_user")
+    counted = _key_groups(
+        plays,
+        songs,
+        users,
+        F.count_if(F.isnull("listen_time")).alias("untimed"),
+        F.count_if(F.col("listen_time") > F.col("landed_at")).alias("early"),
+    ).withColumn("rows", F.when(by_user, F.col("plays")))
+
+    def plays_with(condition: Column) -> Column:
+        return F.when(condition, F.col("plays"))
+
     checks = [
         _check_rows(
-            plays.withColumn("rows", F.lit(1)),
-            plays_null_user=where(F.isnull("user_id")),
-            plays_null_track=where(F.isnull("track_id")),
-            plays_null_time=where(F.isnull("listen_time")),
-            plays_future_time=where(F.col("listen_time") > F.col("landed_at")),
+            counted,
+            plays_null_user=plays_with(by_user & F.isnull("user_id")),
+            plays_null_track=plays_with(~by_user & F.isnull("track_id")),
+            plays_null_time=F.when(by_user, F.col("untimed")),
+            plays_future_time=F.when(by_user, F.col("early")),
+            plays_unknown_user=plays_with(by_user & F.col("unknown")),
+            plays_unknown_track=plays_with(~by_user & F.col("unknown")),
         ),
-        unknown("plays_unknown_user", users, "user_id"),
-        unknown("plays_unknown_track", songs, "track_id"),
         _check_rows(
             songs.withColumn("rows", F.lit(1)),
             songs_null_genre=where(F.isnull("track_genre")),
@@ -89,22 +111,27 @@ def validate(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     return stack(checks).withColumn("passed", F.col("failed_rows") == 0)
 
 
-def with_rejection_reason(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the first `reason` why some KPI would not count a play; null if all would.
+def with_unknown_keys(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add `unknown_track` and `unknown_user`: true for an id that its table lacks, or else null.
 
     The unknown keys are found first. They are usually few, and the wide plays are then labelled
     without being shuffled.
     """
-    labelled = plays
-    for key, dimension in (("track_id", songs), ("user_id", users)):
-        known = dimension.select(key).distinct()
-        unknown = materialize(lookup(plays.select(key).distinct(), known, key, "left_anti"))
-        labelled = lookup(labelled, unknown.withColumn(f"_unknown_{key}", F.lit(True)), key, "left")
+    unknown = _key_groups(plays, songs, users).where("unknown").select("user_id", "track_id")
+    unknown = materialize(unknown)
+    for key, label in (("track_id", "unknown_track"), ("user_id", "unknown_user")):
+        plays = lookup(plays, unknown.select(key, F.lit(True).alias(label)), key, "left")
+    return plays
+
+
+def with_rejection_reason(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the first `reason` why some KPI would not count a play; null if all would."""
+    labelled = with_unknown_keys(plays, songs, users)
     reason = (
         F.when(F.isnull("track_id"), "null_track")
-        .when(F.col("_unknown_track_id"), "unknown_track")
+        .when(F.col("unknown_track"), "unknown_track")
         .when(F.isnull("user_id"), "null_user")
-        .when(F.col("_unknown_user_id"), "unknown_user")
+        .when(F.col("unknown_user"), "unknown_user")
         .when(F.isnull("listen_time"), "null_time")
     )
     return labelled.select(*map(named, plays.columns), reason.alias("reason"))

@@ -6,9 +6,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,6 +21,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _steps: ContextVar[list[StoragePath]] = ContextVar("steps")
+_lasting_steps: list[StoragePath] = []
+
+
+@atexit.register
+def _discard_lasting_steps() -> None:
+    # The JVM may be gone by now.
+    with suppress(Py4JError, OSError):
+        for step in _lasting_steps:
+            step.discard()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,7 +58,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def new_step(spark: SparkSession) -> StoragePath:
     """The place for a working table, which the enclosing `discarding_steps` block will remove."""
     step = StoragePath(spark, scratch_path(spark, "step"))
-    _steps.get([]).append(step)
+    _steps.get(_lasting_steps).append(step)
     return step
 
 
@@ -65,7 +75,7 @@ def materialize(rows: DataFrame, read_as: StructType | None = None, **options: s
     """Compute `rows` once and continue from a table in the shared folder.
 
     This cuts the lineage, and later joins are planned from the table's real size. The table stays
-    until the end of the enclosing `discarding_steps` block, if there is one.
+    until the end of the enclosing `discarding_steps` block, or else of the process.
     """
     return store_step(rows, new_step(rows.sparkSession), read_as, **options)
 

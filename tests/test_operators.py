@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,10 +12,11 @@ from playtally.operators.components import connected_components
 from playtally.operators.joins import join_tables, lookup
 from playtally.operators.overlap import category_overlap
 from playtally.operators.pagerank import pagerank
-from playtally.operators.sampling import sample_per_group
+from playtally.operators.sampling import place_in_file, sample_per_group
 from playtally.operators.similarity import most_similar
-from playtally.schemas import SchemaError
-from tests.support import assert_rows, rows_of, settings, table
+from playtally.schemas import LONG, SchemaError, schema_of
+from playtally.session import overriding
+from tests.support import arrow_table, assert_rows, rows_of, table
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -54,7 +56,7 @@ def test_a_missing_key_is_named(spark):
 def test_rows_are_numbered_without_gaps_across_ranges(spark):
     values = [None] * 40 + [5] * 300 + list(range(400))
     rows = table(spark, "v long", zip(values)).repartition(5)
-    with settings(spark, MANY_TASKS):
+    with overriding(spark, MANY_TASKS):
         numbered = ordering.with_row_index(rows, ["v"])
     assert len(numbered.inputFiles()) > 4
     assert_rows(numbered, enumerate(sorted(values, key=lambda v: (v is None, v))))
@@ -83,7 +85,7 @@ def test_components_follow_long_chains_across_many_chunks(spark):
     ring = [(3000 + n, 3000 + (n + 1) % 50) for n in range(50)]
     links = table(spark, "a long, b long", [*chain, *star, *ring, *ring, (-4, -4)])
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 16, **MANY_TASKS}
-    with settings(spark, small_batches):
+    with overriding(spark, small_batches):
         found = connected_components(links, links_per_chunk=32)
     groups = [range(601), [*range(1000, 1300), 2000], range(3000, 3050), [-4]]
     assert_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
@@ -109,13 +111,16 @@ def test_overlap_adds_up_across_batches(spark):
         for a, b in itertools.combinations(sorted(sets), 2)
         if sets[a] & sets[b]
     ]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    with overriding(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert_rows(category_overlap(rows, "m", "c"), expected)
 
 
 @pytest.mark.parametrize("min_shared", [1, 2])
 @pytest.mark.parametrize("ordinary_items", [0, 4, 30, 1000])
-def test_neighbours_are_exact_however_baskets_are_divided(spark, ordinary_items, min_shared):
+def test_neighbours_are_exact_however_baskets_are_divided(
+    spark, monkeypatch, ordinary_items, min_shared
+):
+    monkeypatch.setattr("playtally.operators.similarity.BASKETS_PER_PART", 20)
     rng = random.Random(5)
     items = [f"{rng.choice('aBéｚ🎸')}{n}" for n in range(90)]
     baskets = [rng.sample(items[:45], rng.choice([1, 2, 3, 4, 5, 6, 9])) for _ in range(200)]
@@ -138,10 +143,12 @@ def test_neighbours_are_exact_however_baskets_are_divided(spark, ordinary_items,
     assert_rows(most_similar(rows, ["basket"], "item", 3, **limits), expected)
 
 
-def test_a_sample_is_fair_to_repeats_and_ignores_the_layout(spark):
+def test_a_sample_is_fair_to_repeats_and_ignores_the_layout(spark, tmp_path):
     values = [0] * 60 + [1] * 3 + [None] + list(range(2, 38))
-    rows = table(spark, "g long, v long", itertools.product(range(600), values))
-    drawn = rows_of(sample_per_group(rows, "g", 10))
+    stored = arrow_table(schema_of(g=LONG, v=LONG), itertools.product(range(600), values))
+    pq.write_table(stored, tmp_path / "rows.parquet", row_group_size=5050)
+    rows = spark.read.parquet(str(tmp_path))
+    drawn = rows_of(sample_per_group(rows, "g", 10, place_in_file()))
     assert Counter(group for group, _, _ in drawn) == dict.fromkeys(range(600), 10)
     assert {weight for _, _, weight in drawn} == {10.0}
     assert all(n <= values.count(value) for (_, value, _), n in Counter(drawn).items())
@@ -149,4 +156,4 @@ def test_a_sample_is_fair_to_repeats_and_ignores_the_layout(spark):
     for value in (0, 1, None, 2):
         expected = 60 * values.count(value)
         assert abs(counts[value] - expected) < 4 * expected**0.5
-    assert_rows(sample_per_group(rows.repartition(7), "g", 10), drawn)
+    assert_rows(sample_per_group(rows.repartition(7), "g", 10, place_in_file()), drawn)

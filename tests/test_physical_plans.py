@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from playtally.kpis import measures, queries
 from playtally.kpis.enrichment import enrich
+from playtally.quality.queries import validate_inputs
+from playtally.session import overriding
 from playtally.workspace import materialize, shared_folder
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -35,7 +37,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("report", [enrich, measures.hourly_kpis])
 def test_the_hot_user_and_the_hot_track_are_split(spark, skewed, report):
-    with settings(spark, AS_IF_LARGE):
+    with overriding(spark, AS_IF_LARGE):
         assert final_plan(report(*skewed)).count("skew=true") >= 2
 
 
@@ -50,7 +52,7 @@ def test_genre_kpis_read_only_the_columns_they_need(spark, typical):
 
 
 def test_both_kinds_of_kpi_share_one_count_of_the_plays(spark, typical):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = final_plan(queries.kpi_metrics(spark, typical))
     assert len(re.findall(r"FileScan.*plays\.parquet", plan)) == 2
 
@@ -60,6 +62,27 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(spark, typical, query):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(query(spark, typical)))
 
 
+def test_null_keys_are_filtered_at_the_scan_of_the_plays(spark, typical):
+    plan = final_plan(queries.genre_kpis(spark, typical))
+    (scan,) = re.findall(r"FileScan parquet \[user_id#\w+,track_id.*", plan)
+    assert re.search(r"PushedFilters: \[IsNotNull\(\w+\), IsNotNull\(\w+\)\]", scan)
+
+
+def test_a_sample_shuffles_by_nothing_but_the_day(spark, typical):
+    plan = final_plan(queries.sample_plays_per_day(spark, typical))
+    assert not re.search(r"Exchange hashpartitioning.*user_id", plan)
+
+
+def test_the_cube_expands_no_rows(spark, typical):
+    assert "Expand" not in final_plan(queries.kpi_cube(spark, typical))
+
+
+def test_validation_scans_the_plays_once(spark, typical):
+    with overriding(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plan = final_plan(validate_inputs(spark, typical))
+    assert len(re.findall(r"FileScan.*plays\.parquet", plan)) == 1
+
+
 def test_a_shallow_page_sorts_nothing_in_full(spark, typical):
     plan = final_plan(queries.ordered_page(spark, typical))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
