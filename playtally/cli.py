@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.plans import files, loads
+from playtally.plans.audit import audited_run
+from playtally.plans.erasure import erase_withdrawn
 from playtally.plans.kpi_run import KpiJob, run_from_exports
+from playtally.plans.recovery import WaitingRoom
+from playtally.quality.csv_profiles import profile_records
 from playtally.session import build_session
 from playtally.sources.csv_files import read_folder
 from playtally.sources.dimensions import Dimensions
@@ -70,13 +74,43 @@ def _announce(run: Run | None) -> None:
     print(f"finished run {run.id}" if run else "nothing to do")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query over a dataset folder, and show its first rows or store them all."""
-    result = all_queries()[args.name](spark, args.data)
+def _report(spark: SparkSession, args: argparse.Namespace, result: DataFrame, rows: int) -> None:
     if args.output:
         _table(spark, args, args.output).replace(result)
     else:
-        result.show(truncate=40)
+        result.show(rows, truncate=40)
+
+
+def _dimensions(spark: SparkSession, args: argparse.Namespace) -> Dimensions:
+    songs = _table(spark, args, args.songs, "track_id")
+    return Dimensions(songs, _table(spark, args, args.users, "user_id"))
+
+
+def _kpi_job(spark: SparkSession, args: argparse.Namespace) -> KpiJob:
+    return KpiJob(
+        Inbox(spark, args.inbox, args.archive),
+        _dimensions(spark, args),
+        _table(spark, args, args.kpis),
+        _table(spark, args, args.rejects),
+        args.number_runs,
+        args.duration_unit,
+    )
+
+
+def _waiting_room(spark: SparkSession, args: argparse.Namespace) -> WaitingRoom:
+    tables = (_table(spark, args, name) for name in (args.plays, args.waiting, args.released))
+    return WaitingRoom(_dimensions(spark, args), *tables)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a query over a dataset folder, and show its first rows or store them all."""
+    _report(spark, args, all_queries()[args.name](spark, args.data), rows=20)
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile a folder of CSV files: types, missing and distinct values, repeated records."""
+    profile = profile_records(read_folder(spark, args.source))
+    _report(spark, args, profile.orderBy("column_name"), rows=200)
 
 
 def _load_songs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,9 +126,9 @@ def _load_users(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _upsert_users(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a folder of CSV files into a Parquet user table."""
-    table = ParquetTable(spark, args.table, loads.MERGED_USERS)
-    loads.upsert_users(read_folder(spark, args.source), table)
+    """Merge a folder of CSV files into the user table."""
+    targets = _table(spark, args, args.table, "user_id"), _table(spark, args, args.rejects)
+    loads.upsert_users(read_folder(spark, args.source), *targets)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,16 +154,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the KPIs of the inbox's files to the KPI table, and archive the files."""
-    songs = _table(spark, args, args.songs, "track_id")
-    users = _table(spark, args, args.users, "user_id")
-    job = KpiJob(
-        Inbox(spark, args.inbox, args.archive),
-        Dimensions(songs, users),
-        _table(spark, args, args.kpis),
-        _table(spark, args, args.rejects),
-        args.number_runs,
-        args.duration_unit,
-    )
+    job = _kpi_job(spark, args)
     if args.every is None:
         _announce(job.run())
     elif stream := start_kpi_runs(job, every=args.every):
@@ -138,7 +163,36 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load songs and users, land the play files and run the KPI job, all in one warehouse."""
-    _announce(run_from_exports(spark, args.songs, args.users, args.plays, args.warehouse))
+    tables = {
+        name: _table(spark, args, given, key)
+        for name, key in (("songs", "track_id"), ("users", "user_id"), ("kpis", None))
+        if (given := getattr(args, f"{name}_table"))
+    }
+    _announce(run_from_exports(spark, args.songs, args.users, args.plays, args.warehouse, tables))
+
+
+def _audited_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load songs and users, run the KPI job, and account for the rows of every stage."""
+    rejects = (_table(spark, args, f"{args.rejects}_{name}") for name in ("songs", "users"))
+    audit = audited_run(args.song_files, args.user_files, _kpi_job(spark, args), *rejects)
+    _report(spark, args, audit, rows=8)
+
+
+def _admit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Accept a table of delivered plays, holding back those with an unknown track or account."""
+    _waiting_room(spark, args).admit(args.delivery, _table(spark, args, args.source).snapshot())
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Accept the held plays whose track and account have been loaded since."""
+    _waiting_room(spark, args).retry()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase for good the accounts that an export no longer lists, from tables and play files."""
+    tables = ParquetTable(spark, args.users), ParquetTable(spark, args.plays)
+    receipt = erase_withdrawn(read_folder(spark, args.export), *tables, args.play_files)
+    _report(spark, args, receipt.orderBy(F.desc("erased_accounts")), rows=20)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,17 +219,28 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command(_query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--output", help="table to replace by the result")
+    profile = command(_profile, "source")
     command(_load_songs, "source", "table", "rejects")
     command(_load_users, "source", "table", "rejects")
-    command(_upsert_users, "source", "table")
+    command(_upsert_users, "source", "table", "rejects")
     command(_land, "source", "inbox")
     command(_compact, "source", "table")
     command(_export, "plays", "songs", "users", "output")
-    command(_run_all, "songs", "users", "plays", "warehouse")
-    run = command(_run, "inbox", "archive", "songs", "users", "kpis", "rejects")
-    run.add_argument("--number-runs", action="store_true", help="store run_number with the rows")
-    run.add_argument("--duration-unit", choices=["ms", "s"], default="ms")
+    run_all = command(_run_all, "songs", "users", "plays", "warehouse")
+    for name in ("songs", "users", "kpis"):
+        run_all.add_argument(f"--{name}-table", help=f"table to use instead of <warehouse>/{name}")
+    of_a_run = "inbox", "archive", "songs", "users", "kpis", "rejects"
+    run = command(_run, *of_a_run)
+    audited = command(_audited_run, "song-files", "user-files", *of_a_run)
+    for job in (run, audited):
+        job.add_argument("--number-runs", action="store_true", help="store run_number as well")
+        job.add_argument("--duration-unit", choices=["ms", "s"], default="ms")
+    command(_admit, "source", "delivery", "songs", "users", "plays", "waiting", "released")
+    command(_release, "songs", "users", "plays", "waiting", "released")
+    erase = command(_erase, "export", "users", "plays")
+    erase.add_argument("--play-files", nargs="+", required=True, help="inbox and archive folders")
+    for report in (query, profile, audited, erase):
+        report.add_argument("--output", help="table to replace by the result")
     for watcher in (run, command(_ingest, "inbox", "archive", "table", "rejects")):
         watcher.add_argument("--every", help='keep watching, at an interval such as "5 minutes"')
     return parser

@@ -1,6 +1,7 @@
 """The batch jobs over a dataset folder. Each writes new tables in the shared folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.kpis.measures import kpi_rows
 from playtally.plans import files, incremental, loads
 from playtally.plans.kpi_run import load_kpis
+from playtally.plans.recovery import WaitingRoom
 from playtally.plays import split_deliveries
 from playtally.schemas import SONGS, USERS
 from playtally.sources.dataset import Dataset
+from playtally.sources.dimensions import Dimensions
 from playtally.sources.tables import scratch_table
 from playtally.workspace import scratch_path
 
@@ -34,8 +37,9 @@ def load_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored users and the account export into a table with one current row each."""
     data = Dataset(spark, data_dir)
-    table = scratch_table(spark, "users", loads.MERGED_USERS)
-    table.replace(loads.merged_users(data.users, data.raw_records("user_files")))
+    table = scratch_table(spark, "users")
+    table.replace(data.users)
+    loads.upsert_users(data.raw_records("user_files"), table, scratch_table(spark, "rejected_users"))
     return table.read()
 
 
@@ -91,3 +95,16 @@ def merge_play_history(
     for name, delivery in split_deliveries(Dataset(spark, data_dir).plays, cutoffs):
         history.merge(name, delivery)
     return history.table.read().drop("listen_date")
+
+
+def recover_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that had to wait for a track or account, and whether the exports brought it."""
+    data = Dataset(spark, data_dir)
+    tables = (scratch_table(spark, name) for name in ("plays", "waiting", "released"))
+    room = WaitingRoom(data.dimensions, *tables)
+    room.admit("all", data.plays)
+    songs, users = scratch_table(spark, "songs"), scratch_table(spark, "users")
+    loads.load_songs(data.raw_records("song_files"), songs, scratch_table(spark, "rejected_songs"))
+    loads.load_users(data.raw_records("user_files"), users, scratch_table(spark, "rejected_users"))
+    replace(room, dimensions=Dimensions(songs, users)).retry()
+    return room.held_plays()

@@ -50,9 +50,29 @@ def test_the_daily_flow_against_a_database(spark, tmp_path, command):
     assert_rows(spark.read.jdbc(url, "kpis"), [("pop", 1, 3.0, 0.0, "tA", *[None] * 4, "genre")])
 
 
+def test_all_jobs_and_an_audit_against_a_database(spark, tmp_path, command):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    (tmp_path / "db.json").write_text(json.dumps({"main": {"url": url}}))
+    command(
+        "--connections ~/db.json run-all --plays ~/plays --songs ~/songs --users ~/users "
+        "--warehouse ~/warehouse --songs-table db:main/songs --kpis-table db:main/kpis"
+    )
+    command(
+        "--connections ~/db.json audited-run --song-files ~/songs --user-files ~/users "
+        "--inbox ~/plays --archive ~/archive --songs db:main/songs --users db:main/users "
+        "--kpis db:main/kpis --rejects ~/bad --output ~/audit"
+    )
+    assert spark.read.jdbc(url, "kpis").count() == 2
+    ones = ("load_songs", "load_users", "join_songs", "join_users", "archive")
+    others = [("read_plays", 2, 1, None), ("load_genre_kpis", 1, 1, 1), ("load_hourly_kpis", 0, 0, 0)]
+    audit = spark.read.parquet(str(tmp_path / "audit"))
+    assert_rows(audit, [*((stage, 1, 1, None) for stage in ones), *others])
+
+
 def test_the_file_commands(spark, tmp_path, command):
     command("compact --source ~/plays --table ~/compact")
-    command("upsert-users --source ~/users --table ~/accounts")
+    command("upsert-users --source ~/users --table ~/accounts --rejects ~/bad_accounts")
+    assert "listen_time" in command("profile --source ~/plays")
     command("export --plays ~/plays --songs ~/songs --users ~/users --output ~/export")
     command("run-all --plays ~/plays --songs ~/songs --users ~/users --warehouse ~/warehouse")
     command("ingest --inbox ~/plays --archive ~/archive --table ~/ingested --rejects ~/bad")

@@ -1,17 +1,31 @@
+import gzip
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.plans import files, incremental, loads
+from playtally.plans import erasure, files, incremental, loads
+from playtally.plans.recovery import WaitingRoom
 from playtally.quality import checks
 from playtally.schemas import PLAY_KEY, PLAYS, SchemaError
 from playtally.sources.csv_files import split_files
 from playtally.sources.dataset import Dataset
+from playtally.sources.dimensions import Dimensions
 from playtally.sources.inbox import Inbox
 from playtally.sources.paths import StoragePath
 from playtally.sources.tables import DatedTable, ParquetTable
 from playtally.statements import statement
 from tests.awkward_data import ROWS
-from tests.support import assert_matches_sql, assert_rows, rows_of, stopping, table, visible_files
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_of,
+    stopping,
+    table,
+    visible_files,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -45,17 +59,76 @@ def test_a_load_counts_repeats_without_removing_them(spark, targets):
     assert (report.rows, report.repeated_rows, targets[0].read().count()) == (4, 2, 4)
 
 
-def test_merging_an_export_in_place_twice_changes_no_values(spark, tmp_path, data, awkward):
-    users = ParquetTable(spark, str(tmp_path / "users"), loads.MERGED_USERS)
+def test_merging_an_export_in_place_twice_changes_no_values(data, awkward, targets):
+    users, rejects = targets
     users.replace(data.users)
-    loads.upsert_users(data.raw_records("user_files"), users)
+    loads.upsert_users(data.raw_records("user_files"), users, rejects)
     assert_matches_sql(users.read(), statement("upsert_users"), awkward)
     values = rows_of(users.read().drop("action"))
-    loads.upsert_users(data.raw_records("user_files"), users)
+    loads.upsert_users(data.raw_records("user_files"), users, rejects)
     assert_rows(users.read().drop("action"), values)
     assert_rows(users.read().select("action").distinct(), [("kept",), ("unchanged",)])
 
 
+def export_of(spark, body):
+    return split_files(table(spark, "object_key string, body string", [("u", body)]))
+
+
+def test_an_upsert_keeps_stored_columns_and_sets_bad_records_aside(spark, targets):
+    users, rejects = targets
+    loads.load_users(export_of(spark, "user_id,user_name,tier\n1,a,gold\n2,b,free"), *targets)
+    loads.upsert_users(export_of(spark, "user_id,user_name\n2,B\n3,c\nguest,d"), *targets)
+    assert_rows(
+        users.read().select("index", "user_name", "tier", "action"),
+        [(0, "a", "gold", "kept"), (1, "B", "free", "updated"), (None, "c", None, "inserted")],
+    )
+    assert_rows(rejects.read().select("field_text"), [("guest",)])
+
+
+@pytest.mark.parametrize("moment", ["update", "append"])
+def test_held_plays_are_released_once_across_stops(spark, tmp_path, moment):
+    names = "songs", "users", "plays", "waiting", "released"
+    songs, users, *tables = (ParquetTable(spark, str(tmp_path / name)) for name in names)
+    room = WaitingRoom(Dimensions(songs, users), *tables)
+    songs.replace(table(spark, "track_id string", [("old",)]))
+    users.replace(table(spark, "user_id long", [(1,), (1,)]))
+    keys = [(1, "old"), (1, "new"), (1, "new"), (2, "old"), (2, "new"), (None, "old")]
+    room.admit("a", table(spark, PLAYS, [(*key, None, "f", at("2025-03-03")) for key in keys]))
+    songs.replace(table(spark, "track_id string", [("new",)]))
+    with stopping(ParquetTable, moment):
+        room.retry()
+    room.retry()
+    assert_rows(room.plays.read().select("user_id", "track_id"), keys[:3])
+    assert_rows(room.waiting.read().select("user_id", "track_id"), keys[3:5])
+    assert_rows(
+        room.held_plays().select("missing_before", "missing_after", "recovered"),
+        [*[("track", None, True)] * 2, ("user", "both", False), ("both", "user", False)],
+    )
+
+
+def test_erasing_reaches_every_copy_and_survives_a_stop(spark, tmp_path, targets):
+    users, plays = targets
+    for _ in range(2):
+        users.replace(table(spark, "user_id long", [(1,), (7,), (None,)]))
+        plays.replace(table(spark, "user_id long, source_file string", [(7, "f"), (8, "f")]))
+    kept = 'track_id,user_id\n"x\ny",1\nt,guest\n'
+    bodies = {"a.csv": kept + 't,"7.0",surplus\n', "clean.csv": "user_id\r\n1\r\n", "none.csv": ""}
+    bodies["archive/_b.gz"] = gzip.compress(b"user_id\n7\n007\n")
+    job = export_of(spark, "user_id\n1"), users, plays, [write_files(tmp_path / "inbox", bodies)]
+    with stopping(erasure, "scrub_parquet"):
+        erasure.erase_withdrawn(*job)
+    receipt = erasure.erase_withdrawn(*job)
+    assert_rows(
+        receipt.where("erased_accounts > 0"), [("users", None, 3, 2, 1), ("plays", "f", 2, 1, 1)]
+    )
+    stored = {key: (tmp_path / "inbox" / key).read_bytes() for key in bodies}
+    assert gzip.decompress(stored.pop("archive/_b.gz")) == b"user_id\n"
+    assert stored == {"a.csv": kept.encode(), "clean.csv": b"user_id\r\n1\r\n", "none.csv": b""}
+    versions = [pq.read_table(file)["user_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert set(sum(versions, [])) == {1, 8, None}
+    assert erasure.withdrawn_accounts(users.read(), export_of(spark, "user_id\nNA")).isEmpty()
+
+
 def test_compacting_again_leaves_one_file_per_date(tmp_path, data, awkward):
     for _ in range(2):
         compacted = files.compact_plays(split_files(data.play_files.repartition(4)), str(tmp_path))
