@@ -27,15 +27,15 @@ SIGNS = {
 EVIDENCE_PLAYS = 25
 FLAG_SCORE = 0.5
 
-_HOUR_MS = 3_600_000
+_HOUR_SECONDS = 3600
 
 
 def _track_measures(plays: DataFrame, songs: DataFrame) -> DataFrame:
     per_track = rows_per(plays, ["user_id", "track_id"], "plays")
     count = F.col("plays").cast("double")
-    # With the geometric mean, sampling a few very long tracks doesn't look like overlapping streams.
-    known = F.sum(F.when(all_present("duration_ms"), count))
-    music = known * F.exp(F.sum(count * F.ln("duration_ms")) / known)
+    # With the median length, sampling a few very long tracks doesn't look like overlapping streams.
+    seconds = F.percentile(F.ceil(F.col("duration_ms") / 1000), 0.5, F.col("plays"))
+    music = F.sum(F.when(all_present("duration_ms"), count)) * seconds
     repeats = ratio(F.sum(count * (count - 1)), F.sum(count) * (F.sum(count) - 1))
     return (
         lookup(per_track, track_lengths(songs), "track_id", "left")
@@ -45,7 +45,7 @@ def _track_measures(plays: DataFrame, songs: DataFrame) -> DataFrame:
             top_value("track_id", "plays").alias("top_track"),
             F.max("plays").alias("top_track_plays"),
             F.coalesce(repeats, F.lit(0.0)).alias("repeat_chance"),
-            (F.coalesce(music, F.lit(0.0)) / _HOUR_MS).alias("music_hours"),
+            (F.coalesce(music, F.lit(0.0)) / _HOUR_SECONDS).alias("music_hours"),
         )
     )
 
