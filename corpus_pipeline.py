@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.line_dedup import dedup_lines
+from playtally.llm.packing import pack
 from playtally.llm.pii import redact_personal_data
 from playtally.llm.quality import keep_good_documents
-from playtally.llm.queries import packing_plan
+from playtally.llm.queries import checksummed_pieces
 from playtally.llm.simhash import drop_near_duplicates
 from playtally.sources.dataset import Dataset
 from playtally.workspace import discarding_steps, new_step, store_step
 
 
-def _with_text(docs: DataFrame, text: Column) -> dict[str, Column]:
+def _text_columns(docs: DataFrame, text: Column) -> dict[str, Column]:
     """The columns that change with a new `text`: itself, and `n_chars` if `docs` has that."""
     kinds = dict(docs.dtypes)
     sized = {"n_chars": F.length(text).cast(kinds["n_chars"])} if "n_chars" in kinds else {}
@@ -31,7 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines found in ten or more documents. All documents stay, and null texts null."""
     wrapped = docs.select(F.struct("*").alias("document"), "doc_id", "text")
-    changes = _with_text(docs, F.when(F.col("text").isNotNull(), F.col("kept_text")))
+    changes = _text_columns(docs, F.when(F.col("text").isNotNull(), F.col("kept_text")))
     document = F.col("document")
     for name, value in changes.items():
         document = document.withField(name, value)
@@ -46,12 +47,13 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, plain or disguised, by marks such as `[EMAIL]`."""
-    return redact_personal_data(docs).withColumns(_with_text(docs, F.col("text")))
+    return redact_personal_data(docs).withColumns(_text_columns(docs, F.col("text")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """Place every piece of every document in a sequence of 4,096 tokens, with its token ids."""
+    packed = pack(checksummed_pieces(docs), capacity=4096)
+    return packed.select(*packed.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [

@@ -115,14 +115,15 @@ def _slots(stock: np.ndarray) -> pa.Table:
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there, gapless from 0.
 
-    `pieces` has `doc_id`, `piece` and `length`, which must be from 1 to `capacity`. Other columns
-    are carried along, so drop `token_ids` first if only the places are wanted. Pieces of equal
-    length, repeated rows included, are placed in an order that follows from their content.
+    Each `length` must be from 1 to `capacity`. Other columns are carried along, so drop `token_ids`
+    first if only the places are wanted. Pieces of equal length, repeated rows included, all get a
+    place of their own, in the order of a hash.
     """
     spark = pieces.sparkSession
-    origin = F.spark_partition_id().alias("origin")
-    own = pieces.drop("sequence_id", "offset")
-    stored = materialize(own.select(F.struct("*").alias("given"), origin), compression="zstd")
+    given = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("given"))
+    # Their origin spreads even equal rows, and storing it keeps a retry from dealing them anew.
+    lot = F.xxhash64("given", F.spark_partition_id())
+    stored = materialize(given.withColumn("lot", lot), compression="zstd")
     rows = stored.withColumn("length", F.col("given.length"))
 
     stock = np.zeros(capacity + 1, np.int64)
@@ -134,11 +135,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # A length with n pieces is numbered in √n parts, so no task sorts more than about √n rows.
     parts = F.from_json(F.lit(str(np.ceil(np.sqrt(stock)).astype(int).tolist())), "array<int>")
-    unnamed = F.when(F.col("given.doc_id").isNull(), F.col("origin"))
-    rows = rows.withColumn("content", F.xxhash64("given")).withColumn(
-        "part", F.pmod(F.xxhash64("content", unnamed), parts[F.col("length").cast("int")])
-    )
-    ranked = with_running_total(rows, "number", F.lit(1), ["length"], "part", ["content"])
+    rows = rows.withColumn("part", F.pmod("lot", parts[F.col("length").cast("int")]))
+    ranked = with_running_total(rows, "number", F.lit(1), ["length"], "part", ["lot"])
 
     rank = F.col("number") - 1
     in_slot = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))

@@ -43,16 +43,16 @@ def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Each piece's place in a sequence of 4,096 tokens, with a checksum instead of its ids."""
+def checksummed_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' token ids in pieces of up to 4,096, each with its `ids_crc32`."""
     pieces = packing.cut_pieces(documents, WORD_TOKENIZER, end_id=1, capacity=4096)
-    described = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.pack(described, capacity=4096)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def best_two_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(_documents(spark, sf_dir))
+    """Each piece's place in a sequence of 4,096 tokens."""
+    pieces = checksummed_pieces(_documents(spark, sf_dir))
+    return packing.pack(pieces.drop("token_ids"), capacity=4096)
 
 
 def rans_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_sequences_hold_every_piece_of_odd_documents(spark):
 
 
 def test_no_documents(spark):
-    assert queries.packing_plan(documents(spark, [])).isEmpty()
+    assert pack(queries.checksummed_pieces(documents(spark, []))).isEmpty()
 
 
 def test_pieces_that_cannot_be_packed_are_refused(spark):
