@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 NO_LICENSE = "none"
 UNKNOWN = "unknown"
+# In training paragraphs, this stands for any word that the classifier will not know.
+OTHER_WORD = "xyzzy"
 
 # Ways to declare a licence by its name, and by its SPDX identifier.
 NAME_PHRASES = (
@@ -191,9 +193,9 @@ def composed_examples(
     """
     draw = random.Random(seed)
     prose = [*prose, *LOOKALIKE_PROSE]
-    made_up = ("Xyzzy License", "Xyzzy Public License, version 2.0", "Xyzzy Plugh License 1.0")
-    unknown = Family((*other_licenses, *made_up)).statements
-    unknown += ["SPDX-License-Identifier: Xyzzy", "SPDX-License-Identifier: Xyzzy-2.0"] * 3
+    forms = "{0} License", "{0} Public License, version 2.0", "{0} {0} License 1.0"
+    unknown = Family((*other_licenses, *(form.format(OTHER_WORD) for form in forms))).statements
+    unknown += [f"SPDX-License-Identifier: {OTHER_WORD}{version}" for version in ("", "-2.0")] * 3
     classes = [(name, family.statements) for name, family in FAMILIES.items()]
     for name, statements in [*classes, *[(UNKNOWN, unknown), (NO_LICENSE, LOOKALIKE_PROSE)] * 2]:
         for _ in range(per_class):
@@ -202,4 +204,4 @@ def composed_examples(
                 words = [word for word in words if draw.random() > 0.05]
             before, after = (draw.choice(prose) if draw.random() < 0.25 else "" for _ in range(2))
             yield " ".join([before, *words, after]), name
-    yield from ((paragraph, NO_LICENSE) for paragraph in ["", "Xyzzy"] * per_class + prose)
+    yield from ((paragraph, NO_LICENSE) for paragraph in ["", OTHER_WORD] * per_class + prose)

@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import SparseVector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binaries, equal_runs, flat
@@ -31,6 +31,7 @@ from playtally.llm.license_texts import (
     FAMILIES,
     NO_LICENSE,
     OTHER_LICENSES,
+    OTHER_WORD,
     UNKNOWN,
     composed_examples,
 )
@@ -222,6 +223,12 @@ def _fit(
     return LicenseModel(classes, features, np.ascontiguousarray(weights), intercepts, templates)
 
 
+def _sampled(rows: DataFrame, paragraph: Column, name: Column | str, size: int) -> list[Example]:
+    drawn = F.xxhash64("text").alias("draw")
+    examples = rows.select(F.left(paragraph, F.lit(TRAINING_CHARACTERS)), name, drawn)
+    return [row[:2] for row in bounded_sample(examples, F.col("draw"), size).collect()]
+
+
 def train_license_model(
     documents: DataFrame, labelled: DataFrame | None = None, *, training_rows: int = TRAINING_ROWS
 ) -> LicenseModel:
@@ -231,15 +238,9 @@ def train_license_model(
     mention a licence. `labelled` may add up to as many paragraphs, as `text` and `family`, which
     also become templates. Only `TRAINING_CHARACTERS` of a sampled row are used.
     """
-
-    def sample(rows: DataFrame) -> DataFrame:
-        return bounded_sample(rows, F.xxhash64("text"), training_rows)
-
-    shortened = F.left("text", F.lit(TRAINING_CHARACTERS))
     given = []
     if labelled is not None:
-        given = sample(labelled.select(whole_text().alias("text"), "family").dropna())
-        given = list(map(tuple, given.select(shortened, "family").collect()))
+        given = _sampled(labelled.dropna(subset="family"), whole_text(), "family", training_rows)
     wordings = {name: family.templates for name, family in FAMILIES.items()}
     for text, name in given:
         if name not in (NO_LICENSE, UNKNOWN):
@@ -247,15 +248,10 @@ def train_license_model(
     templates = Templates(wordings)
 
     lines = F.split(whole_text(), "\n")
-    line = lines[F.pmod(F.hash("text"), F.size(lines))].alias("text")
-    drawn = bounded_sample(
-        documents.select(line, F.xxhash64("text").alias("draw")).select(shortened, "draw"),
-        F.col("draw"),
-        training_rows,
-    )
+    line = lines[F.pmod(F.hash("text"), F.size(lines))]
     prose = [
         text
-        for text, _ in drawn.collect()
+        for text, _ in _sampled(documents, line, F.lit(NO_LICENSE), training_rows)
         if "licen" not in text.lower() and templates.similarity(text) < MIN_SIMILARITY
     ]
 
@@ -265,7 +261,7 @@ def train_license_model(
     training = [*composed_examples(prose[split:], seen, EXAMPLES_PER_CLASS, seed=0), *given]
     held_out = composed_examples(prose[:split], OTHER_LICENSES[::3], EXAMPLES_PER_CLASS // 3, 1)
     wording = [*composed_examples([], seen, EXAMPLES_PER_CLASS, seed=0), *given]
-    vocabulary = [text.replace("Xyzzy", "").replace("Plugh", "") for text, _ in wording]
+    vocabulary = [text.replace(OTHER_WORD, "") for text, _ in wording]
     features = Features(vocabulary, [text for text, _ in training])
     return _fit(documents.sparkSession, training, features, templates).calibrated(list(held_out))
 

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.functions.columns import computed_once
 from playtally.llm.arrays import bounds_of, ranges
 from playtally.llm.binary_codes import (
     Quantizer,
@@ -174,10 +175,10 @@ class VectorIndex:
 
     def exact_search(self, queries: DataFrame, count: int) -> DataFrame:
         """`search` by comparing each query with all rows, in blocks; meant for few queries."""
-        everywhere = {"table": F.lit(0), "prefix": F.lit(0)}
+        one_cell = computed_once(table=F.lit(0), prefix=F.lit(0))
         return _rank_in_cells(
-            queries.withColumns(everywhere),
-            self.rows.withColumns(everywhere),
+            queries.select("*", one_cell),
+            self.rows.select("*", one_cell),
             lambda table, asked, stored: (np.arange(len(stored)) for _ in asked),
             count,
             self._width,
