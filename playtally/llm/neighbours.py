@@ -238,7 +238,11 @@ class VectorIndex:
         return neighbours.cumsum() / neighbours.sum()
 
     def search(
-        self, queries: DataFrame, count: int, target_recall: float = TARGET_RECALL
+        self,
+        queries: DataFrame,
+        count: int,
+        target_recall: float = TARGET_RECALL,
+        sample: int = CALIBRATION_QUERIES,
     ) -> DataFrame:
         """Each query's `count` nearest rows found, or all rows if there are fewer.
 
@@ -246,7 +250,7 @@ class VectorIndex:
         for queries that find too few rows. Returns `query_id`, `rank` from 1, `vec_id`, the inner
         product as `score`, the Hamming `distance`, and the serials `query` and `serial`.
         """
-        radius = int(self.recall_by_radius(queries, count).searchsorted(target_recall))
+        radius = int(self.recall_by_radius(queries, count, sample).searchsorted(target_recall))
         expected = F.least(F.lit(count), self.size - (F.col("query") >= 0).cast("long"))
         results, step = [], 4
         while True:

@@ -155,9 +155,10 @@ class _WordCache:
         (missed,) = np.nonzero(pc.not_equal(self._words.take(entries), words))
         new = words.take(missed)
         for portion in portions(flat(new)[1], NEW_WORDS_AT_ONCE):
-            ids, sizes = encode([word.decode(errors="replace") for word in new[portion].to_pylist()])
+            some = new[portion]
+            ids, sizes = encode([word.decode(errors="replace") for word in some.to_pylist()])
             entries[missed[portion]] = len(self._words) + np.arange(len(sizes))
-            self._words.extend(*flat(new[portion]))
+            self._words.extend(*flat(some))
             self._ids.extend(ids, bounds_of(sizes))
         self._entry_at[slots[missed]] = entries[missed]
         return self._ids.take(entries)
@@ -195,7 +196,8 @@ class LibraryEncoder:
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer, self._joins = Tokenizer.from_str(definition), works_word_by_word(definition)
+        self._joins = works_word_by_word(definition)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.post_processor = None

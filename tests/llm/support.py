@@ -37,7 +37,8 @@ ODD_DOCUMENTS: list[Document] = [
     (5, prose(120, 2)),
     (6, prose(80, 3)),
     (6, prose(80, 4)),
-    (7, "Ünï İ ΟΔΟΣ e\u0301 日本語 🎵\u00a0 a\u3000 b\u2028\nIt's 12,5. <|endoftext|>\x00 x  \n\n y "),
+    (7, "Ünï İ ΟΔΟΣ e\u0301 日本語 🎵\u00a0 a\u3000 b\u2028\nx"),
+    (9, "It's 12,5. <|endoftext|>\x00 x  \n\n y "),
     (-8, prose(30_000, 5)),
     (2**40, "z" * 20_000),
 ]

@@ -72,7 +72,8 @@ def test_filtering_keeps_clean_rows_whole_without_python_or_shuffle(spark):
     corpus = documents(spark, ROWS)
     kept = quality.keep_good_documents(corpus)
     assert kept.columns == corpus.columns
-    assert_rows(kept.select("doc_id", "N_Words"), [(n, "extra") for n in (None, 5, 5, 6, 6, -8, 60)])
+    expected = [(doc_id, "extra") for doc_id in (None, 5, 5, 6, 6, -8, 60)]
+    assert_rows(kept.select("doc_id", "N_Words"), expected)
     assert not re.search("Python|Arrow|Exchange", final_plan(kept))
 
 

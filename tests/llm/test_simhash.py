@@ -70,7 +70,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     corpus = documents(spark, ROWS)
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
-    assert_rows(kept.select("doc_id"), zip([1, 4, None, 5, 6, 6, 7, -8, 2**40, 29]))
+    assert_rows(kept.select("doc_id"), zip([1, 4, None, 5, 6, 6, 7, 9, -8, 2**40, 29]))
 
 
 def test_no_documents_and_senseless_parameters(spark):
