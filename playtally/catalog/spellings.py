@@ -21,7 +21,7 @@ from playtally.workspace import materialize
 
 # A name is on at least this many times as many tracks as its misspelling, or on two against one.
 RARITY = 3
-# Shorter names are more often one edit from a stranger's: each character less multiplies that ratio.
+# Shorter names are often one edit from a stranger's: each character less multiplies that ratio.
 DISTINCTIVE_LENGTH = 8
 
 _NORMAL_FORMS = schema_of(composed=TEXT, form=TEXT)
@@ -39,8 +39,9 @@ def _repaired(name: str) -> str:
 
 def _normal_forms(names: pd.Series) -> pd.DataFrame:
     composed = names.map(_repaired).str.normalize("NFKC").str.split().str.join(" ")
-    plain = composed.str.casefold().str.normalize("NFKD").str.replace(_LATIN_ACCENTS, "", regex=True)
-    return pd.DataFrame({"composed": composed, "form": plain.str.normalize("NFC")})
+    decomposed = composed.str.casefold().str.normalize("NFKD")
+    form = decomposed.str.replace(_LATIN_ACCENTS, "", regex=True).str.normalize("NFC")
+    return pd.DataFrame({"composed": composed, "form": form})
 
 
 def _edit_patterns(forms: DataFrame) -> DataFrame:

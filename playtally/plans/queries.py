@@ -37,9 +37,9 @@ def load_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored users and the account export into a table with one current row each."""
     data = Dataset(spark, data_dir)
-    table = scratch_table(spark, "users")
+    table, rejects = scratch_table(spark, "users"), scratch_table(spark, "rejected_users")
     table.replace(data.users)
-    loads.upsert_users(data.raw_records("user_files"), table, scratch_table(spark, "rejected_users"))
+    loads.upsert_users(data.raw_records("user_files"), table, rejects)
     return table.read()
 
 

@@ -91,7 +91,7 @@ class DataFolder:
             self._note.move_to(self.history / "applied" / change["name"])
 
     def replace(self, prepare: Callable[[], Replacement], change_id: str | None = None) -> None:
-        """Publish a replacement, once per `change_id`. `prepare` and its rows may read the folder."""
+        """Publish a replacement, once per `change_id`. It may be computed from the folder."""
         if not (change := self._begin(change_id)):
             return
         writer, names = prepare()
@@ -141,7 +141,7 @@ class DataFolder:
     def _unfinished_append(self) -> str | None:
         change = json.loads(self._note.read_text()) if self._note.exists() else {}
         if "swaps" in change:
-            raise UnfinishedChange(f"{self.path} is half replaced; let its writer finish or rerun it")
+            raise UnfinishedChange(f"{self.path} is half replaced; its writer has to finish")
         return change.get("attempt")
 
     def _expire(self) -> None:

@@ -109,8 +109,8 @@ def with_extra_columns(
     More different names than `limit`, a sign of files without a header, raise a SchemaError.
     """
     headers = raw.where(F.col("record_number") == 0).select(F.explode("header").alias("name"))
-    distinct = headers.distinct()
-    names = {row.name for row in (distinct.collect() if limit is None else distinct.head(limit + 1))}
+    distinct = headers.distinct() if limit is None else headers.distinct().limit(limit + 1)
+    names = {row.name for row in distinct.collect()}
     if limit is not None and len(names) > limit:
         raise SchemaError(f"over {limit} different column names; do all files have a header?")
     taken = {name.lower() for name in ("", *RECORD_PLACE, *reserved, *schema.names)}

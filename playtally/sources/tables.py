@@ -166,7 +166,7 @@ class DatedTable:
         self.folder.append(self._writer(rows), load_id)
 
     def compact(self, dates: Collection[str], merge: Change, most_writes: int) -> None:
-        """Rewrite, through `merge`, those of `dates` that hold files of over `most_writes` writes."""
+        """Rewrite, through `merge`, those of `dates` with files of over `most_writes` writes."""
         folders = {date: self.folder.path / self._folder(date) for date in dates}
         if scattered := [date for date in dates if writes_in(folders[date]) > most_writes]:
             self.update(lambda: scattered, merge)

@@ -116,7 +116,8 @@ class ListeningSessions(PlayStreamJob):
     def _sessions_in_reach(self, spans: DataFrame) -> DataFrame:
         gap = F.lit(SESSION_GAP)
         earliest, latest = F.min("session_start") - gap, F.max("session_end") + gap
-        first, shares = spans.agg(date_of(earliest).cast(TEXT), F.collect_set(self._share())).first()
+        extent = date_of(earliest).cast(TEXT), F.collect_set(self._share())
+        first, shares = spans.agg(*extent).first()
         dates = [date for date in self.table.dates() if first and date >= first]
         stored = self.table.read(dates).where(one_of("share", shares))
         reach = spans.groupBy("user_id").agg(earliest.alias("earliest"), latest.alias("latest"))

@@ -64,7 +64,8 @@ def test_all_jobs_and_an_audit_against_a_database(spark, tmp_path, command):
     )
     assert spark.read.jdbc(url, "kpis").count() == 2
     ones = ("load_songs", "load_users", "join_songs", "join_users", "archive")
-    others = [("read_plays", 2, 1, None), ("load_genre_kpis", 1, 1, 1), ("load_hourly_kpis", 0, 0, 0)]
+    others = [("read_plays", 2, 1, None), ("load_genre_kpis", 1, 1, 1)]
+    others.append(("load_hourly_kpis", 0, 0, 0))
     audit = spark.read.parquet(str(tmp_path / "audit"))
     assert_rows(audit, [*((stage, 1, 1, None) for stage in ones), *others])
 

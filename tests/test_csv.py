@@ -95,7 +95,8 @@ def test_a_folder_reads_like_a_table_of_its_files(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(csv_streams, "QUOTE_REACH_BYTES", 100 * limit)
     monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 300 * limit)
     bodies = {key: body for key, _, body in PLAY_FILES}
-    bodies["inches.csv"] = 'a,b\n1,12" single\n2,Mix 12"\n3,"x\ny"\n4,Mix 12"\n5,"open\n' + "6,\n" * 99
+    bodies["inches.csv"] = 'a,b\n1,12" single\n2,Mix 12"\n3,"x\ny"\n4,Mix 12"\n5,"open\n'
+    bodies["inches.csv"] += "6,\n" * 99
     bodies |= dict.fromkeys(["_late.csv", "_eu/b.csv", ".tmp", "2025-03-03T06:00.csv"], "a\n1")
     packed = {"inches.csv": gzip.compress(bodies["inches.csv"].encode())}
     bookkeeping = dict.fromkeys(["_SUCCESS", ".a.csv.crc", "_temporary/a.csv"], "a\n1")

@@ -78,8 +78,9 @@ def corrupted(name, draw):
     return draw.choice([*typos, swapped, name.upper(), name.encode().decode("latin-1")])
 
 
-def test_precision_and_recall_on_corrupted_names_of_a_catalogue(spark, data_root):
-    songs = Dataset(spark, str(data_root / "sf0.1")).songs.select("track_id", "artists", "album_name")
+def test_precision_and_recall_on_corrupted_names(spark, data_root, record_property):
+    catalogue = Dataset(spark, str(data_root / "sf0.1")).songs
+    songs = catalogue.select("track_id", "artists", "album_name")
     albums = {credit: album for _, credit, album in sorted(rows_of(songs.dropna()))}
     tracks, draw = Counter(name for _, name in rows_of(track_artists(songs))), random.Random(3)
     names = [name for name in sorted(albums) if tracks[name] >= 2 and name[:2].isalpha()]
@@ -91,7 +92,8 @@ def test_precision_and_recall_on_corrupted_names_of_a_catalogue(spark, data_root
     spellings = Counter(target.values())
     merged = [wrong for wrong in truth if spellings[target[wrong.strip(" ")]] > 1]
     right = [wrong for wrong in merged if target[wrong.strip(" ")] == target[truth[wrong]]]
-    print(f"{len(right)} right of {len(merged)} merged and {len(truth)} corrupted")
+    record_property("precision", len(right) / len(merged))
+    record_property("recall", len(right) / len(truth))
     assert len(right) > 0.98 * len(merged) and len(right) > 0.9 * len(truth)
 
 

@@ -49,7 +49,7 @@ def test_the_previous_rank_may_lie_beyond_the_chart(report):
 
 def test_alerts_start_at_exactly_double_and_half_of_five_a_day(report):
     # Plays in the first seven days, and on the eighth.
-    volumes = {"a": (35, 10), "b": (36, 10), "c": (42, 3), "d": (41, 3), "e": (34, 99), "f": (35, 0)}
+    volumes = dict(a=(35, 10), b=(36, 10), c=(42, 3), d=(41, 3), e=(34, 99), f=(35, 0))
     rows = []
     for genre, (before, now) in volumes.items():
         rows += plays(genre, before) + plays(genre, now, days=7)
