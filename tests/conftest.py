@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.ui.showConsoleProgress": "false",
-        # Tiny inputs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "3g",
         # This zone skips an hour on 2025-03-09, which shows up any conversion of clock times.
         "spark.sql.session.timeZone": "America/New_York",
