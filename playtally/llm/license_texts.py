@@ -20,6 +20,7 @@ NAME_PHRASES = (
     "The content of this page is available under {} unless otherwise noted.",
     "Use of this source code is governed by the {} that can be found in the LICENSE file.",
     "Copyright (c) 2019 The Authors. Published under the {}; see COPYING for details.",
+    "Copyright 2021 The Company. All rights reserved. Licensed under the {}.",
 )
 IDENTIFIER_PHRASES = ("SPDX-License-Identifier: {}", "License: {}", "{} licensed", "under {}")
 

@@ -5,9 +5,9 @@ the licence families, as a licence that it does not know, or as no licence. Its
 calibrated on held-out paragraphs. A family is only reported if it is likelier than unseen licences
 were, and if the paragraph holds one of that family's templates; any other notice is `unknown`.
 
-A line break ends a paragraph unless it merely wraps a sentence. Words are runs of letters and
-digits, compared without the case of A-Z. A null or empty text has no notices. See `documents` for
-the other edge cases.
+A line break ends a paragraph unless it merely wraps a sentence, and a paragraph gets one family at
+most. Words are runs of letters and digits, compared without the case of A-Z. A null or empty text
+has no notices. See `documents` for the other edge cases.
 """
 
 from __future__ import annotations

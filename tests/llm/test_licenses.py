@@ -45,9 +45,10 @@ def families(model, text):
     return [notice["family"] for notice in model.notices(pa.array([text]))[0].as_py()]
 
 
-def test_accuracy_on_held_out_wordings(model):
+def test_accuracy_on_held_out_wordings(model, record_property):
     found = {text: next(iter(families(model, text)), None) for text in HELD_OUT}
     wrong = {text: family for text, family in found.items() if family != HELD_OUT[text]}
+    record_property("wrong", wrong)
     assert len(wrong) <= 2 and set(wrong.values()) <= {None, "unknown"}, wrong
 
 
@@ -59,6 +60,11 @@ def test_accuracy_amid_unseen_prose_and_licences(model):
     assert right / len(names) > 0.97
 
 
+def test_a_named_licence_outweighs_reserved_rights(model):
+    text = "(c) Example Ltd. All rights reserved. This file is under the MIT License."
+    assert families(model, text) == ["mit"]
+
+
 def test_labelled_rows_add_a_family(model):
     assert families(model, "It is shared under the Quillon Accord, second edition.") == ["quillon"]
 
