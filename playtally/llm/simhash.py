@@ -174,11 +174,12 @@ def drop_near_duplicates(
     groups = _groups(documents, shingle_words, max_distance, TILE_SIDE)
     winners = groups.groupBy("group").agg(first.alias(key)).select(key)
 
-    # Spark cuts a repeated row down to one per task before the shuffle, which the join reuses.
+    # Spark cuts a repeated row down to one per task before the shuffle. The join reuses that
+    # shuffle only if both keys have the very same type, nullability included.
     details = F.xxhash64(F.to_json(F.struct(documents.drop("text")["*"])))
     among_equals = F.row_number().over(Window.partitionBy(key).orderBy(details))
     return (
-        documents.withColumn(key, row_key())
+        documents.withColumn(key, row_key().cast(winners.schema[key].dataType))
         .withColumn(place, among_equals)
         .where(F.col(place) == 1)
         .join(winners, key)
