@@ -16,13 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import computed_once
 from playtally.llm.documents import in_portions, text_bytes
 from playtally.llm.tokenization import TEXT_AT_ONCE, token_count, worker_encoder
-from playtally.operators.ordering import with_running_total
 from playtally.workspace import materialize
 
 CAPACITY = 4096
@@ -112,6 +111,20 @@ def _slots(stock: np.ndarray) -> pa.Table:
     return pa.table(list(np.array(slots, np.int64).reshape(-1, 6).T), list(SLOT_COLUMNS))
 
 
+def _ranked(rows: DataFrame, stock: np.ndarray) -> DataFrame:
+    """Add each row's `rank`, from 0, among those of its `length`.
+
+    A length with n pieces is numbered in √n parts, so no task sorts more than about √n rows. As no
+    part is hot, the window and the join can share one shuffle.
+    """
+    parts = F.from_json(F.lit(str(np.ceil(np.sqrt(stock)).astype(int).tolist())), "array<int>")
+    rows = rows.withColumn("part", F.pmod("lot", parts[F.col("length").cast("int")]))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
+    offsets = rows.groupBy("length", "part").count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy("length", "part").orderBy("lot")) - 1
+    return rows.join(offsets, ["length", "part"]).withColumn("rank", F.col("before") + within)
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's `sequence_id`, from 0, and its `offset` there, gapless from 0.
 
@@ -133,16 +146,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     if stock[0]:
         raise ValueError(f"{stock[0]} pieces have no length from 1 to {capacity}")
 
-    # A length with n pieces is numbered in √n parts, so no task sorts more than about √n rows.
-    parts = F.from_json(F.lit(str(np.ceil(np.sqrt(stock)).astype(int).tolist())), "array<int>")
-    rows = rows.withColumn("part", F.pmod("lot", parts[F.col("length").cast("int")]))
-    ranked = with_running_total(rows, "number", F.lit(1), ["length"], "part", ["lot"])
-
-    rank = F.col("number") - 1
+    rank = F.col("rank")
     in_slot = (rank >= F.col("first_rank")) & (rank < F.col("end_rank"))
     slots = F.broadcast(spark.createDataFrame(_slots(stock)))
-    within = "(number - 1 - first_rank)"
-    return ranked.join(slots, (F.col("length") == F.col("size")) & in_slot).selectExpr(
+    within = "(rank - first_rank)"
+    placed = _ranked(rows, stock).join(slots, (F.col("length") == F.col("size")) & in_slot)
+    return placed.selectExpr(
         "given.*",
         f"first_sequence + {within} DIV per_sequence AS sequence_id",
         f"first_offset + {within} % per_sequence * size AS `offset`",
