@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from playtally.functions.columns import unused_name
 from playtally.llm.arrays import bounds_of, flat, ranges
 from playtally.llm.documents import in_portions, text_bytes
 from playtally.llm.tokenization import TEXT_AT_ONCE, TOKEN_ID, read_tokenizer, worker_encoder
@@ -276,3 +277,19 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     decoder = Decoder(read_tokenizer(tokenizer))
     decode = in_portions(pa.string(), lambda: decoder)
     return encoded.withColumn("decoded_text", decode(F.coalesce("token_ids", F.lit(b""))))
+
+
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """`encode_documents` and `decode_documents` in one Python worker per task instead of two."""
+    encoder = worker_encoder(documents.sparkSession, tokenizer, method=SpeculativeEncoder)
+    decode, names = Decoder(read_tokenizer(tokenizer)), ["token_ids", "decoded_text"]
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        token_ids = encoder()(texts)
+        return pa.StructArray.from_arrays([token_ids, decode(token_ids)], names)
+
+    kind = pa.struct(zip(names, [pa.binary(), pa.string()]))
+    both = in_portions(kind, lambda: there_and_back, TEXT_AT_ONCE).asNondeterministic()
+    pair = unused_name("pair", documents)
+    paired = documents.withColumn(pair, both(text_bytes()))
+    return paired.withColumns({name: F.col(pair)[name] for name in names}).drop(pair)

@@ -110,8 +110,7 @@ def perfect_hash_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def speculative_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document encoded with BPE and decoded again."""
-    encoded = bpe.encode_documents(_documents(spark, sf_dir), WORD_TOKENIZER).drop("text")
-    return bpe.decode_documents(encoded, WORD_TOKENIZER).select(
+    return bpe.round_trip(_documents(spark, sf_dir), WORD_TOKENIZER).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -16,6 +16,7 @@ from playtally.llm.bpe import (
     SpeculativeEncoder,
     decode_documents,
     encode_documents,
+    round_trip,
 )
 from playtally.llm.tokenization import (
     LibraryEncoder,
@@ -113,7 +114,8 @@ def test_documents_come_back_from_their_ids(spark, rows):
     encoded = encode_documents(documents(spark, rows), queries.BYTE_TOKENIZER)
     decoded = decode_documents(encoded, queries.BYTE_TOKENIZER)
     expected = [(doc_id, text or "", "extra") for doc_id, text in rows]
-    assert_rows(decoded.select("doc_id", "decoded_text", "ids"), expected)
+    for result in (decoded, round_trip(documents(spark, rows), queries.BYTE_TOKENIZER)):
+        assert_rows(result.select("doc_id", "decoded_text", "ids"), expected)
 
 
 def test_report_equals_the_library(spark, typical):
