@@ -1,10 +1,13 @@
 """Transducers that undo disguises of addresses and numbers, and remember where text came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
+from urllib.parse import unquote
 
 # Characters that look like ASCII ones although Unicode does not decompose them so: Cyrillic and
 # Greek letters, East Asian full stops and the minus sign.
@@ -15,15 +18,42 @@ LOOKALIKES = {
     "αικνορυχ": "aikvopux",
     "。｡−": "..-",
 }
-# Soft hyphens, zero-width characters and direction marks.
-INVISIBLE = r"[\u00AD\u180E\u200B-\u200F\u202A-\u202E\u2060-\u2064\uFEFF]+"
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# Soft hyphens, zero-width characters and direction marks; then underlines, strokes, keycaps and
+# variation selectors, which only decorate the character before them.
+INVISIBLE = (
+    r"[­᠎​-‏‪-‮⁠-⁤﻿"
+    r"̲-̸⃣︀-️]+"
+)
+# The digits from 0 to 9 in English, German, French and Spanish, and larger numbers in English.
+DIGIT_WORDS = (
+    "zero one two three four five six seven eight nine",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+NUMBER_WORDS = {
+    **{word: str(digit) for words in DIGIT_WORDS for digit, word in enumerate(words.split())},
+    **{word: str(number) for number, word in enumerate(TEENS, 10)},
+    **{word: f"{digit}0" for digit, word in enumerate(TENS, 2)},
+    "oh": "0",
+    "hundred": "00",
+}
+REPEAT_WORDS = {"double": 2, "triple": 3}
+SIGN_WORDS = {"dash": "-", "hyphen": "-", "point": "."}
 
-_DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
 _IN_A_NUMBER = re.compile(r"(\w\.|\+ ?|plus )#|#\.\w|[0-9)][ -]?#[ -]?[0-9(]", re.IGNORECASE)
 _MAILBOX_END = re.compile(r"(\w[._+]\w+|[a-z][0-9]+[a-z]*)\Z", re.IGNORECASE)
 
 
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for one of `words` that tries each first letter only once."""
+    by_letter = groupby(sorted(words), key=lambda word: word[0])
+    branches = (f"{first}(?:{'|'.join(word[1:] for word in alike)})" for first, alike in by_letter)
+    return f"(?:{'|'.join(branches)})"
+
+
 def _marked(word: str) -> str:
     """A pattern for `word` in brackets or between underscores, with the spaces around them."""
     return rf" {{0,2}}[\[({{<] ?(?:{word}) ?[\])}}>] {{0,2}}|_(?:{word})_"
@@ -51,10 +81,14 @@ class Alignment:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces every match of `pattern` by its `output` and copies all else."""
+    """Replaces every match of `pattern` by its `output` and copies all else.
+
+    A text without the `cue` is copied without being searched.
+    """
 
     pattern: re.Pattern
     output: Callable[[re.Match], str]
+    cue: str = ""
 
     def rewrite(self, text: str) -> tuple[str, Alignment]:
         """The new text and its alignment with `text`."""
@@ -69,7 +103,7 @@ class Transducer:
                 alignment.stretches.append((end + growth, start, end))
             return output
 
-        return self.pattern.sub(replace, text), alignment
+        return self.pattern.sub(replace, text) if self.cue in text else text, alignment
 
 
 def _ascii_forms() -> dict[int, str]:
@@ -95,28 +129,62 @@ def _at_sign(match: re.Match) -> str:
     return match[0] if is_prose else "@"
 
 
+def _dictated(words: Sequence[str]) -> str:
+    """The digits of number words, where "ninety two" is 92 and "double five" is 55."""
+    digits, times, open_places = [], 1, 0
+    for word in words:
+        if word in REPEAT_WORDS:
+            times, open_places = REPEAT_WORDS[word], 0
+            continue
+        value = NUMBER_WORDS[word]
+        if len(value) <= open_places and not value.startswith("0"):
+            del digits[-len(value) :]
+        digits += value * times
+        times, open_places = 1, 2 if word == "hundred" else int(word in TENS)
+    return "".join(digits)
+
+
 def _digits(match: re.Match) -> str:
-    """A single digit word is usually prose, unless it stands within a number."""
-    words, (start, end) = re.findall(_DIGIT_WORD, match[0].lower()), match.span()
+    """A single number word is usually prose, unless it stands within a number."""
+    words, (start, end) = re.split("[, -]+", match[0].lower()), match.span()
     context = f"{match.string[max(0, start - 5) : start]}#{match.string[end : end + 2]}"
-    if len(words) == 1 and not _IN_A_NUMBER.search(context):
-        return match[0]
-    return "".join(str(DIGIT_WORDS.index(word)) for word in words)
+    return _dictated(words) if len(words) > 1 or _IN_A_NUMBER.search(context) else match[0]
+
+
+def _sign(match: re.Match) -> str:
+    """The name of a sign before a number is prose, unless a number also comes before it."""
+    before = match.string[max(0, match.start() - 16) : match.start()].lower()
+    word = re.split("[^a-zéü]", before)[-1]
+    joins_numbers = word in NUMBER_WORDS or before.endswith(tuple("0123456789)"))
+    return SIGN_WORDS[match[0].strip().lower()] if joins_numbers else match[0]
+
+
+def _closed_up(match: re.Match) -> str:
+    """Characters that are set apart by spaces are joined only if they may be an address."""
+    return match[0].replace(" ", "") if "@" in match[0] else match[0]
 
 
 def standard_transducers() -> list[Transducer]:
-    """Invisible characters, homoglyphs, "at", "dot", spelled digits and "plus", in that order."""
-    forms, dot = _ascii_forms(), _marked(r"dot|\.") + r"| (?:dot|\.) "
+    """Escapes, invisible characters, homoglyphs, spacing, "at", "dot", numbers and their signs."""
+    forms = _ascii_forms()
+    at = _marked("at|ät|arobase|arroba|@") + "| (?:arobase|arroba|@) "
+    dot = _marked(r"dot|punkt|point|punto|\.") + r"| (?:dot|punkt|punto|\.) "
     host_follows = rf"(?!the |a )(?=[\w-]{{1,63}}(?:{dot}|(?P<plain_dot>\.))\w)"
+    number = f"(?:{_any_of(REPEAT_WORDS)}[ -])?{_any_of(NUMBER_WORDS)}"
+    initials = "".join(sorted({word[0] for word in (*REPEAT_WORDS, *NUMBER_WORDS)}))
     rules = (
+        (r"&(?:#[0-9]{1,7}|#[xX]\w{1,6}|\w{2,8});", lambda match: html.unescape(match[0])),
+        (r"%[2-7][0-9A-Fa-f]", lambda match: unquote(match[0])),
         (INVISIBLE, lambda match: ""),
         (r"[^\x00-\x7f\xc0-\xff]+", lambda match: match[0].translate(forms)),
-        (rf"(?i)(?=[ \[({{<_%&@])(?:{_marked('at|@')}| @ |%40|&#64;| at {host_follows})", _at_sign),
-        (rf"(?i)(?=[ \[({{<_&])(?:{dot}|&#46;)", lambda match: "."),
-        (rf"(?i)\b{_DIGIT_WORD}(?:(?:,? |-){_DIGIT_WORD})*\b", _digits),
+        (r"\b\w(?: [\w@.+-]){6,}\b", _closed_up, " @ "),
+        (rf"(?i)(?=[ \[({{<_])(?:{at}| at {host_follows})", _at_sign),
+        (rf"(?i)(?=[ \[({{<_])(?:{dot})", lambda match: "."),
+        (rf"(?i) {_any_of(SIGN_WORDS)} (?=[0-9]|{number}\b)", _sign),
+        (rf"(?i)\b(?=[{initials}]){number}(?:(?:,? |-){number})*\b", _digits),
         (r"(?i)(?:plus|\+) (?=[0-9])", lambda match: "+"),
     )
-    return [Transducer(re.compile(pattern, re.ASCII), output) for pattern, output in rules]
+    return [Transducer(re.compile(pattern, re.ASCII), *rest) for pattern, *rest in rules]
 
 
 def normalise(

@@ -15,6 +15,18 @@ from tests.support import assert_rows
 
 TRANSDUCERS = standard_transducers()
 FRAGMENTS = [*"ab@.-+ (0 9\n", "a@b.c", "255.", "256.", "1.2.3.4", "4111 1111 1111 1111", "+12345"]
+IDENTIFIERS = {
+    "email": "ann.lee@example.org",
+    "ip": "192.0.2.17",
+    "card": "4111-1111-1111-1111",
+    "phone": "+1(555)010-4477",
+}
+
+
+def spellings(character):
+    """The character itself, its wide form, and its escapes in HTML and in links."""
+    code = ord(character)
+    return [character, chr(code + 0xFEE0), f"&#{code};", f"&#x{code:x};", f"%{code:X}"]
 
 
 def passes_luhn(digits):
@@ -62,7 +74,20 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "ａｎｎ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "аnn@еxаmplе.org"),
         ("email", "an\u200bn@\u200dexample.org"),
+        ("email", "&#97;nn&#x40;example&period;or&#103;"),
+        ("email", "ann%40example%2Eorg"),
+        ("email", "a n n @ e x a m p l e . o r g"),
+        ("email", "ann arroba example punto org"),
+        ("email", "ann (ät) example (punkt) org"),
+        ("email", "ann [arobase] example [point] org"),
         ("ip", "192[.]0[.]2[.]17"),
+        ("ip", "one ninety-eight point fifty one point one hundred point seventeen"),
+        ("ip", "two hundred three dot zero dot one thirteen dot two hundred fifty five"),
+        ("card", "forty-one eleven triple one one double one eleven 1111"),
+        ("card", "4111 dash 1111 dash 1111 dash 1111"),
+        ("card", "vier eins eins eins 1111 uno uno uno uno un un un un"),
+        ("phone", "plus one triple five oh one oh double four double seven"),
+        ("phone", "+1 5️⃣5️⃣5 0̶10 4477"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "١٩٢.٠.٢.١٧"),
         ("card", "four one one one 1111 1111 one one one one"),
@@ -78,6 +103,17 @@ def test_disguises_map_back_to_their_source_characters(kind, written):
     assert found == [(kind, written, True)] * 2
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.data(), st.sampled_from(list(IDENTIFIERS.items())))
+def test_any_mix_of_character_disguises_maps_back(data, identifier):
+    kind, plain = identifier
+    joint = data.draw(st.sampled_from(["", "\u200b"]))
+    written = joint.join(data.draw(st.sampled_from(spellings(character))) for character in plain)
+    text = f"&eacute;🎵 twenty one; {written}; &lt;"
+    spans = {(span[0], text[span[1] : span[2]]) for span in find_spans(text, TRANSDUCERS)}
+    assert (kind, written) in spans
+
+
 def test_a_plain_span_stays_within_a_longer_disguised_one():
     assert find_spans("ann dot lee@example.org", TRANSDUCERS) == [
         ("email", 0, 23, True),
@@ -92,9 +128,13 @@ def test_a_plain_span_stays_within_a_longer_disguised_one():
         "One or two people bought 5 @ 9.99 at nine.",
         "They worked at the dot com firm.",
         "Привет, это обычный текст.",
+        "Look at this point in the second half, at some point later.",
+        "Oh, a double espresso is twenty-five percent off &amp; 50%25 larger.",
+        "Un, deux, trois! Eins, zwei, drei. The grades are a b c d e f g.",
+        "twenty " * 50_000 + "a " * 100_000 + " @ " + "&#" * 100_000,
         "x" * 300_000 + "@ " + "1" * 300_000 + " " * 300_000,
     ],
-    ids=range(5),
+    ids=range(9),
 )
 def test_clean_text_is_left_alone(text):
     assert find_spans(text, TRANSDUCERS) == []
