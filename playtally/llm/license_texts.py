@@ -3,13 +3,14 @@
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 NO_LICENSE = "none"
 UNKNOWN = "unknown"
 # In training paragraphs, this stands for any word that the classifier will not know.
 OTHER_WORD = "xyzzy"
 
-# Ways to declare a licence by its name, and by its SPDX identifier.
+# Ways to declare a licence by its name, by its SPDX identifier, and by a link to its text.
 NAME_PHRASES = (
     "{}",
     "Licensed under {}.",
@@ -23,27 +24,37 @@ NAME_PHRASES = (
     "Copyright 2021 The Company. All rights reserved. Licensed under the {}.",
 )
 IDENTIFIER_PHRASES = ("SPDX-License-Identifier: {}", "License: {}", "{} licensed", "under {}")
+LINK_PHRASES = (
+    "https://{}",
+    "http://www.{}",
+    "License: https://www.{}",
+    "To view a copy of this license, visit http://{}",
+    '<a rel="license" href="https://{}">',
+)
+RESERVATIONS = ("All rights reserved.", "Copyright (c) 2019 The Company, Inc. All rights reserved.")
 
 
 @dataclass(frozen=True)
 class Family:
-    """The licences of one family: their names, SPDX identifiers and sentences of their notices."""
+    """The licences of one family: their names, SPDX identifiers, notices and public addresses."""
 
     names: tuple[str, ...] = ()
     identifiers: tuple[str, ...] = ()
     notices: tuple[str, ...] = ()
+    links: tuple[str, ...] = ()
 
     @property
     def templates(self) -> list[str]:
         """The wordings that confirm the family."""
         tags = (form.format(name) for form in IDENTIFIER_PHRASES for name in self.identifiers)
-        return [*self.names, *tags, *self.notices]
+        return [*self.names, *tags, *self.notices, *self.links]
 
     @property
     def statements(self) -> list[str]:
         """Sentences that declare one of its licences."""
         named = (form.format(name) for form in NAME_PHRASES for name in self.names)
-        return [*self.templates, *named]
+        linked = (form.format(link) for form in LINK_PHRASES for link in self.links)
+        return [*self.templates, *named, *linked]
 
 
 def _creative_commons(*variants: tuple[str, str]) -> Family:
@@ -57,7 +68,12 @@ def _creative_commons(*variants: tuple[str, str]) -> Family:
         )
     ]
     names += [f"Creative Commons {title} License" for _, title in variants]
-    return Family(tuple(names), tuple(f"CC-{code}-4.0" for code, _ in variants))
+    links = (
+        f"creativecommons.org/licenses/{code.lower()}/{version}/"
+        for code, _ in variants
+        for version in ("2.0", "3.0", "4.0")
+    )
+    return Family(tuple(names), tuple(f"CC-{code}-4.0" for code, _ in variants), links=tuple(links))
 
 
 def _gnu(kind: str, code: str, *versions: str) -> Family:
@@ -71,6 +87,7 @@ def _gnu(kind: str, code: str, *versions: str) -> Family:
             "of the License, or (at your option) any later version.",
             f"You should have received a copy of the {title} along with this program.",
         ),
+        tuple(f"gnu.org/licenses/{code.lower()}-{float(version)}.html" for version in versions),
     )
 
 
@@ -87,6 +104,7 @@ FAMILIES = {
             'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF '
             "ANY KIND, either express or implied.",
         ),
+        ("apache.org/licenses/LICENSE-2.0", "opensource.org/licenses/Apache-2.0"),
     ),
     "bsd": Family(
         ("BSD License", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style license"),
@@ -97,6 +115,7 @@ FAMILIES = {
             "Redistributions of source code must retain the above copyright notice, this list of "
             "conditions and the following disclaimer.",
         ),
+        ("opensource.org/licenses/BSD-2-Clause", "opensource.org/licenses/BSD-3-Clause"),
     ),
     "cc-by": _creative_commons(("BY", "Attribution")),
     "cc-by-nc": _creative_commons(
@@ -119,6 +138,7 @@ FAMILIES = {
             "The above copyright notice and this permission notice shall be included in all copies "
             "or substantial portions of the Software.",
         ),
+        ("opensource.org/licenses/MIT",),
     ),
     "mpl": Family(
         ("Mozilla Public License", "Mozilla Public License, version 2.0", "MPL 2.0"),
@@ -127,11 +147,11 @@ FAMILIES = {
             "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. "
             "If a copy of the MPL was not distributed with this file, You can obtain one at",
         ),
+        ("mozilla.org/MPL/2.0/",),
     ),
     "proprietary": Family(
         notices=(
-            "All rights reserved.",
-            "Copyright (c) 2019 The Company, Inc. All rights reserved.",
+            *RESERVATIONS,
             "Proprietary and confidential.",
             "Unauthorized copying of this file, via any medium, is strictly prohibited.",
             "No part of this publication may be reproduced without prior written permission.",
@@ -145,6 +165,7 @@ FAMILIES = {
             "This work is dedicated to the public domain.",
             "This work is in the public domain.",
         ),
+        ("creativecommons.org/publicdomain/zero/1.0/", "unlicense.org"),
     ),
 }
 
@@ -181,8 +202,20 @@ LOOKALIKE_PROSE = (
     "You can obtain a copy of this file from the front desk.",
     "Mozilla published a new version of the browser.",
     "The source code of this project is available for download.",
+    "Read more at https://www.example.org/news/2.0/index.html",
+    "The manual is at http://www.gnu.org/software/ and the server at https://apache.org/",
+    '<a href="https://creativecommons.org/about/">',
     "Copyright law differs from one country to the next.",
 )
+# The successive parts of made-up sentences about permits, which are called licences too.
+PERMIT_PARTS = (
+    ("She", "He", "They", "The owner", f"The {OTHER_WORD}", f"{OTHER_WORD} {OTHER_WORD}"),
+    ("applied for", "lost", "has", OTHER_WORD, f"{OTHER_WORD} {OTHER_WORD}"),
+    ("a", "the", "her", "his", "their", "no"),
+    ("license", "driving license", "license plate", f"{OTHER_WORD} license"),
+    ("", "after", "at the", "for", "from the", "in", "last", "on", "to"),
+    (OTHER_WORD, f"{OTHER_WORD} {OTHER_WORD}"),
+)
 
 
 def composed_examples(
@@ -191,18 +224,25 @@ def composed_examples(
     """Paragraphs with their class: `per_class` for each family, and more for the two others.
 
     Statements stand alone or amid `prose`, which must be free of licences, and some lose words.
+    Some follow a reservation of rights, which a licence outweighs.
     """
     draw = random.Random(seed)
     prose = [*prose, *LOOKALIKE_PROSE]
     forms = "{0} License", "{0} Public License, version 2.0", "{0} {0} License 1.0"
     unknown = Family((*other_licenses, *(form.format(OTHER_WORD) for form in forms))).statements
+    # Without a declaration around it, this could just as well be a permit.
+    unknown = [statement for statement in unknown if statement != f"{OTHER_WORD} License"]
     unknown += [f"SPDX-License-Identifier: {OTHER_WORD}{version}" for version in ("", "-2.0")] * 3
     classes = [(name, family.statements) for name, family in FAMILIES.items()]
-    for name, statements in [*classes, *[(UNKNOWN, unknown), (NO_LICENSE, LOOKALIKE_PROSE)] * 2]:
+    classes += [(UNKNOWN, unknown), (NO_LICENSE, LOOKALIKE_PROSE)] * 2
+    classes.append((NO_LICENSE, [" ".join(parts) for parts in product(*PERMIT_PARTS)]))
+    for name, statements in classes:
         for _ in range(per_class):
             words = draw.choice(statements).split()
             if len(words) > 20:
                 words = [word for word in words if draw.random() > 0.05]
+            if name != NO_LICENSE and draw.random() < 0.15:
+                words.insert(0, draw.choice(RESERVATIONS))
             before, after = (draw.choice(prose) if draw.random() < 0.25 else "" for _ in range(2))
             yield " ".join([before, *words, after]), name
     yield from ((paragraph, NO_LICENSE) for paragraph in ["", OTHER_WORD] * per_class + prose)

@@ -32,6 +32,23 @@ HELD_OUT = {
     "This work is finished under the bridge.": None,
     "Er kam mit dem Zug und ging mit uns.": None,
 }
+LINKED = {
+    "Terms: https://creativecommons.org/licenses/by-sa/3.0/deed.en": "cc-by-sa",
+    "[reuse](http://creativecommons.org/licenses/by-nc-nd/4.0/)": "cc-by-nc",
+    "Open access (https://creativecommons.org/licenses/by/4.0/).": "cc-by",
+    "Data: creativecommons.org/publicdomain/zero/1.0/legalcode": "public-domain",
+    " * @see https://opensource.org/licenses/MIT": "mit",
+    "#     http://www.apache.org/licenses/LICENSE-2.0.txt": "apache",
+    "Full text: <https://www.gnu.org/licenses/agpl-3.0.html>": "agpl",
+}
+NO_NOTICES = [
+    "My uncle finally got his hunting licence in March.",
+    "The council suspended the bar's license for two weeks.",
+    "You need a license to operate a crane.",
+    "Police traced the license plate to a rented van.",
+    "The couple picked up their marriage license on Friday.",
+    "Downloads are listed at https://www.example.org/files/4.0/",
+]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +77,14 @@ def test_accuracy_amid_unseen_prose_and_licences(model):
     assert right / len(names) > 0.97
 
 
+def test_a_link_to_a_licence_declares_it(model):
+    assert {text: ",".join(families(model, text)) for text in LINKED} == LINKED
+
+
+def test_permits_and_other_links_are_no_notices(model):
+    assert [text for text in NO_NOTICES if families(model, text)] == []
+
+
 def test_a_named_licence_outweighs_reserved_rights(model):
     text = "(c) Example Ltd. All rights reserved. This file is under the MIT License."
     assert families(model, text) == ["mit"]
