@@ -9,7 +9,8 @@ Baskets are split by size, and both kinds count in full:
   compared inside tasks that give back only each item's best partners.
 
 A true neighbour either shares an ordinary basket, or is among the best by oversized baskets alone,
-because sharing more can only raise the scores of the partners ahead of it.
+because sharing more can only raise the scores of the partners ahead of it. The first kind sets each
+item's score to beat, and the item skips the tiles whose sizes cannot reach that score.
 """
 
 from collections.abc import Sequence
@@ -107,8 +108,11 @@ def _best_in_tile(rows: pd.DataFrame, places: int, min_shared: int) -> pd.DataFr
 def _best_by_masks(
     masks: DataFrame, items: DataFrame, places: int, min_shared: int, tile_items: int
 ) -> DataFrame:
-    """For each item `a`, its best partners `b` by the oversized baskets `shared` alone."""
-    seekers = (
+    """For each item `a`, its best partners `b` by the oversized baskets `shared` alone.
+
+    Partners that score below the item's `bar` may be left out or counted too low.
+    """
+    masked = materialize(
         masks.groupBy("code")
         .agg(
             F.min("word").alias("first_word"),
@@ -119,21 +123,26 @@ def _best_by_masks(
         .join(items, "code")
     )
     # Among items with equal masks the rarest score highest; one more covers the seeker itself.
-    partners = top_per_group(seekers, ["pattern"], ["code"], places + 1)
+    partners = top_per_group(masked, ["pattern"], ["code"], places + 1)
+    seekers = masked.where(F.col("held") / F.col("baskets") >= F.col("bar"))
+    details = [*items.columns, "held"]
 
     def tiled(side: DataFrame, tile: str) -> DataFrame:
-        numbered = with_row_index(side.select(*items.columns, "first_word"), ["first_word", "code"])
-        placed = numbered.select(*items.columns, F.floor(F.col("index") / tile_items).alias(tile))
+        numbered = with_row_index(side.select(*details, "first_word"), ["first_word", "code"])
+        placed = numbered.select(*details, F.floor(F.col("index") / tile_items).alias(tile))
         return lookup(masks, placed, "code").withColumn("is_partner", F.lit(side is partners))
 
     left, right = tiled(seekers, "a_tile"), tiled(partners, "b_tile")
     # Two tiles meet only over the words that both of them use.
-    meetings = lookup(
-        left.select("a_tile", "word").distinct(), right.select("b_tile", "word").distinct(), "word"
-    )
-    rows = stack(
-        [lookup(left, meetings, ["a_tile", "word"]), lookup(right, meetings, ["b_tile", "word"])]
+    offers = right.groupBy("b_tile", "word").agg(
+        F.max("held").alias("most_held"), F.min("baskets").alias("fewest_baskets")
     )
+    meetings = lookup(left.select("a_tile", "word").distinct(), offers, "word")
+    common = F.least("held", "most_held")
+    best_case = common / (F.col("baskets") + F.greatest("fewest_baskets", common) - common)
+    asking = lookup(left, meetings, ["a_tile", "word"]).where(best_case >= F.col("bar"))
+    asked = lookup(right, asking.select("a_tile", "b_tile", "word").distinct(), ["b_tile", "word"])
+    rows = stack([asking, asked]).drop("bar", "held", "most_held", "fewest_baskets")
     tasks = 4 * masks.sparkSession.sparkContext.defaultParallelism
     return (
         rows.repartition(tasks, "a_tile", "b_tile")
@@ -144,6 +153,15 @@ def _best_by_masks(
     )
 
 
+def _best(candidates: DataFrame, items: DataFrame, places: int) -> DataFrame:
+    """The best `places` pairs of each `a`, with `item`, `partner`, `jaccard` and `rank`."""
+    with_a = lookup(candidates, items.toDF("a", "item", "a_baskets"), "a")
+    scored = lookup(with_a, items.toDF("b", "partner", "b_baskets"), "b").withColumn(
+        "jaccard", jaccard("shared", "a_baskets", "b_baskets")
+    )
+    return top_per_group(scored, ["a"], [F.desc("jaccard"), "partner"], places)
+
+
 def most_similar(
     rows: DataFrame,
     basket: Sequence[str],
@@ -177,14 +195,11 @@ def most_similar(
         ordinary = ordinary.withColumn("is_masked", F.isnotnull("words"))
         counts = _ordinary_counts(ordinary, basket, min_shared)
         complete = _both_ways(_add_oversized_counts(counts, masks).where(enough))
-        by_masks = _best_by_masks(masks, items, places, min_shared, tile_items)
+        leaders = materialize(_best(complete, items, places))
+        bars = leaders.where(F.col("rank") == places).select("a", "jaccard").toDF("code", "bar")
+        barred = lookup(items, bars, "code", "left").fillna({"bar": 0.0})
+        by_masks = _best_by_masks(masks, barred, places, min_shared, tile_items)
         candidates = (
-            stack([complete, by_masks]).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+            stack([leaders, by_masks]).groupBy("a", "b").agg(F.max("shared").alias("shared"))
         )
-
-    with_a = lookup(candidates, items.toDF("a", "item", "a_baskets"), "a")
-    scored = lookup(with_a, items.toDF("b", "partner", "b_baskets"), "b").withColumn(
-        "jaccard", jaccard("shared", "a_baskets", "b_baskets")
-    )
-    top = top_per_group(scored, ["a"], [F.desc("jaccard"), "partner"], places)
-    return top.select("item", "rank", "partner", "shared", "jaccard")
+    return _best(candidates, items, places).select("item", "rank", "partner", "shared", "jaccard")
