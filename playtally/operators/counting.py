@@ -5,6 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.workspace import materialize
+
+CELLS_PER_TASK = 1_000_000
+
 
 def rows_per(table: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
     """How many rows of `table` hold each value of `keys`, as the column `name`."""
@@ -31,10 +35,14 @@ def distinct_cube(
 
     `level` has a bit for each dimension that is summed over, the lowest for the last. Rows are
     shuffled once, by key, and then rolled up in place one dimension at a time, so they are never
-    expanded to all levels at once. `rows` should hold each key once per finest cell.
+    expanded to all levels at once. `rows` should hold each key once per finest cell. They are
+    stored and counted first, because a task holds all the cells of its keys.
     """
+    rows = materialize(rows.select(key, *dimensions, *sums))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, rows.count() * 2 ** len(dimensions) // CELLS_PER_TASK)
     totals = [F.sum(name).alias(name) for name in sums]
-    cells = rows.repartition(key).withColumn("level", F.lit(0))
+    cells = rows.repartition(tasks, key).withColumn("level", F.lit(0))
     for name in dimensions:
         rolled = F.col("_rolled")
         one_up = {name: F.when(rolled == 0, F.col(name)), "level": 2 * F.col("level") + rolled}
