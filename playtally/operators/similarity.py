@@ -17,10 +17,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.aggregates import jaccard, set_digest
+from playtally.functions.aggregates import jaccard, set_digest, total
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup, stack
 from playtally.operators.ordering import top_per_group, with_row_index
@@ -29,21 +29,27 @@ from playtally.workspace import materialize
 ORDINARY_BASKET_ITEMS = 128
 TILE_ITEMS = 2048
 BASKETS_PER_PART = 50_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return pairs.select(F.inline(F.array(F.struct("a", "b"), reverse)), "shared")
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), reverse)), "shared", "jaccard")
 
 
-def _ordinary_counts(members: DataFrame, basket: Sequence[str], min_shared: int) -> DataFrame:
+def _ordinary_counts(
+    members: DataFrame, basket: Sequence[str], min_shared: int, codes: int, pairs: int
+) -> DataFrame:
     """The baskets `shared` by those item codes `a` < `b` that can reach `min_shared`.
 
     An item `is_masked` if it is also in an oversized basket. Equal baskets are counted together,
-    and the baskets of a hot item in several parts.
+    and the baskets of a hot item in several parts. There are `codes` items, and at most `pairs`
+    pairs in all baskets. A task counts as many of those as it can hold without spilling.
     """
+    tasks = max(members.sparkSession.sparkContext.defaultParallelism, pairs // PAIRS_PER_TASK)
     parts = F.ceil(F.col("baskets") / BASKETS_PER_PART).alias("parts")
-    tag = (2 * F.col("code") + F.col("is_masked").cast("int")).alias("tag")
+    kind = "int" if codes <= 2**30 else "long"
+    tag = (2 * F.col("code") + F.col("is_masked").cast("int")).cast(kind).alias("tag")
     held = F.sort_array(F.collect_list(F.struct(tag, parts))).alias("held")
     baskets = rows_per(members.groupBy(*basket).agg(held), ["held"], "weight")
     later = F.slice("tags", F.col("place") + 2, F.size("tags")).alias("later")
@@ -53,12 +59,13 @@ def _ordinary_counts(members: DataFrame, basket: Sequence[str], min_shared: int)
         .select("weight", F.col("own.tag").alias("a"), "own.parts", later)
         .where(F.size("later") > 0)
         .withColumn("part", F.pmod(F.xxhash64("later"), "parts"))
-        .repartition("a", "part")
+        .repartition(tasks, "a", "part")
         .withColumn("b", F.explode("later"))
         .groupBy("a", "part", "parts", "b")
         .agg(F.sum("weight").alias("shared"))
-        .where(f"shared >= {min_shared} OR parts > 1 OR a & b & 1 = 1")
-        .groupBy(*(F.shiftright(side, 1).alias(side) for side in "ab"))
+        .withColumn("both_masked", F.expr("a & b & 1 = 1"))
+        .where(f"shared >= {min_shared} OR parts > 1 OR both_masked")
+        .groupBy(*(F.shiftright(side, 1).cast("long").alias(side) for side in "ab"), "both_masked")
         .agg(F.sum("shared").alias("shared"))
     )
 
@@ -73,13 +80,15 @@ def _masks(members: DataFrame, oversized: DataFrame, basket: Sequence[str]) -> D
     )
 
 
-def _add_oversized_counts(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    """Complete the counts of `pairs`, going through the masks of `a`, the rarer item."""
+def _add_oversized_counts(counts: DataFrame, masks: DataFrame) -> DataFrame:
+    """Complete the stored `counts`, going through the masks of `a`, the rarer item."""
+    pairs, complete = counts.where("both_masked"), counts.where("NOT both_masked")
     with_a = lookup(pairs.select("a", "b"), masks.toDF("a", "word", "a_bits"), "a")
     with_both = lookup(with_a, masks.toDF("b", "word", "b_bits"), ["b", "word"])
     common = F.bit_count(F.col("a_bits").bitwiseAND(F.col("b_bits"))).cast("long")
     parts = stack([pairs, with_both.select("a", "b", common.alias("shared"))])
-    return parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    summed = parts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    return stack([complete.drop("both_masked"), summed])
 
 
 def _best_in_tile(rows: pd.DataFrame, places: int, min_shared: int) -> pd.DataFrame:
@@ -153,6 +162,17 @@ def _best_by_masks(
     )
 
 
+def _contenders(pairs: DataFrame, items: DataFrame, places: int) -> DataFrame:
+    """Each item's best `places` of `pairs` and all that tie with them, found by codes alone."""
+    sizes = items.select("code", "baskets")
+    with_a = lookup(pairs, sizes.toDF("a", "a_baskets"), "a")
+    scored = lookup(with_a, sizes.toDF("b", "b_baskets"), "b").withColumn(
+        "jaccard", jaccard("shared", "a_baskets", "b_baskets")
+    )
+    rank = F.rank().over(Window.partitionBy("a").orderBy(F.desc("jaccard")))
+    return _both_ways(scored).withColumn("rank", rank).where(F.col("rank") <= places).drop("rank")
+
+
 def _best(candidates: DataFrame, items: DataFrame, places: int) -> DataFrame:
     """The best `places` pairs of each `a`, with `item`, `partner`, `jaccard` and `rank`."""
     with_a = lookup(candidates, items.toDF("a", "item", "a_baskets"), "a")
@@ -177,26 +197,33 @@ def most_similar(
     Partners share at least `min_shared` baskets, and ties go to the lowest. `ordinary_items` and
     `tile_items` only divide the work; they don't change the result.
     """
-    members = materialize(rows.select(*basket, F.col(item).alias("item")).distinct())
+    distinct = rows.select(*basket, F.col(item).alias("item")).distinct()
+    # Runs of one name compress well, in the stored table and in the shuffles that start from it.
+    members = materialize(distinct.sortWithinPartitions("item"))
     frequent = rows_per(members, ["item"], "baskets").where(F.col("baskets") >= min_shared)
     items = with_row_index(frequent, ["baskets", "item"], "code")
-    coded = lookup(members, items, "item").select(*basket, "code", "baskets")
-    sizes = rows_per(members, basket, "size")
-    oversized = materialize(sizes.where(F.col("size") > ordinary_items).select(*basket))
+    sizes, size = materialize(rows_per(members, basket, "size")), F.col("size")
+    oversized = materialize(sizes.where(size > ordinary_items).select(*basket))
+    pairs = sizes.where(size <= ordinary_items).agg(total(size * (size - 1))).first()[0] // 2
+
+    def coded(some: DataFrame) -> DataFrame:
+        return lookup(some, items, "item").select(*basket, "code", "baskets")
 
     enough = F.col("shared") >= min_shared
     if oversized.isEmpty():
-        ordinary = coded.withColumn("is_masked", F.lit(False))
-        candidates = _both_ways(_ordinary_counts(ordinary, basket, min_shared).where(enough))
+        ordinary = coded(members).withColumn("is_masked", F.lit(False))
+        counts = _ordinary_counts(ordinary, basket, min_shared, items.count(), pairs)
+        candidates = _contenders(counts.where(enough), items, places)
     else:
-        masks = _masks(coded, oversized, basket)
-        ordinary = lookup(coded, oversized, basket, "left_anti")
+        masks = _masks(coded(lookup(members, oversized, basket, "left_semi")), oversized, basket)
+        ordinary = coded(lookup(members, oversized, basket, "left_anti"))
         ordinary = lookup(ordinary, rows_per(masks, ["code"], "words"), "code", "left")
         ordinary = ordinary.withColumn("is_masked", F.isnotnull("words"))
-        counts = _ordinary_counts(ordinary, basket, min_shared)
-        complete = _both_ways(_add_oversized_counts(counts, masks).where(enough))
-        leaders = materialize(_best(complete, items, places))
-        bars = leaders.where(F.col("rank") == places).select("a", "jaccard").toDF("code", "bar")
+        counts = _ordinary_counts(ordinary, basket, min_shared, items.count(), pairs)
+        complete = _add_oversized_counts(materialize(counts), masks).where(enough)
+        leaders = materialize(_contenders(complete, items, places))
+        lowest = leaders.groupBy("a").agg(F.min("jaccard"), F.count("*").alias("leaders"))
+        bars = lowest.where(F.col("leaders") >= places).drop("leaders").toDF("code", "bar")
         barred = lookup(items, bars, "code", "left").fillna({"bar": 0.0})
         by_masks = _best_by_masks(masks, barred, places, min_shared, tile_items)
         candidates = (

@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from playtally import session
-from playtally.operators import counting
+from playtally import session, workspace
+from playtally.operators import counting, similarity
 from playtally.session import overriding
 from playtally.sources.dataset import Dataset
-from tests.support import assert_rows, final_plan
+from tests.support import assert_rows, final_plan, table
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +66,30 @@ def test_a_cube_has_tasks_in_proportion_to_its_cells(spark, monkeypatch):
     cube = counting.distinct_cube(rows, ["a", "b"], "id")
     assert re.search(rf"hashpartitioning\(id#\w+, {tasks}\)", final_plan(cube))
     assert_rows(cube.where("level = 3"), [(3, None, None, 10 * tasks)])
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the working tables that the test stores."""
+    plans, store_step = [], workspace.store_step
+
+    def watched(rows, *arguments, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store_step(rows, *arguments, **options)
+
+    monkeypatch.setattr(workspace, "store_step", watched)
+    return plans
+
+
+def test_pairs_are_counted_once_in_tasks_of_bounded_size(spark, monkeypatch, stored_plans):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TASK", 3)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    members = [(basket, item) for basket in range(tasks) for item in "xyz"]
+    rows = table(spark, "basket long, item string", members + [(-1, item) for item in "vwxy"])
+    best = similarity.most_similar(rows, ["basket"], "item", 1, min_shared=2, ordinary_items=3)
+    assert_rows(
+        best.select("item", "partner", "shared"),
+        [("x", "y", tasks + 1), ("y", "x", tasks + 1), ("z", "x", tasks)],
+    )
+    shuffles = re.findall(r"hashpartitioning\(a#\w+, part#\w+, (\d+)", "".join(stored_plans))
+    assert shuffles == [str(tasks)]
