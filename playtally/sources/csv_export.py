@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 
 from playtally.sources.commits import KEEP_VERSIONS, DataFolder
 
+# Fields may hold line breaks, so a file can only be read from its start, by one task.
+RECORDS_PER_FILE = 100_000
+
 # Spark's defaults escape with backslashes, trim spaces and cut times to milliseconds.
 _LOSSLESS = {
     "header": True,
@@ -18,7 +21,7 @@ _LOSSLESS = {
 
 def export_csv(rows: DataFrame, path: str, keep_versions: int | None = KEEP_VERSIONS) -> None:
     """Replace the export at `path`: a folder of CSV files, each with a header."""
-    writer = rows.write.format("csv").options(**_LOSSLESS)
+    writer = rows.write.format("csv").options(**_LOSSLESS, maxRecordsPerFile=RECORDS_PER_FILE)
     DataFolder(rows.sparkSession, path, keep_versions).replace(lambda: (writer, None))
 
 

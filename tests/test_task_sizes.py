@@ -7,6 +7,7 @@ import pytest
 from playtally import session, workspace
 from playtally.operators import counting, similarity
 from playtally.session import overriding
+from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
 from tests.support import assert_rows, final_plan, table
 
@@ -93,3 +94,11 @@ def test_pairs_are_counted_once_in_tasks_of_bounded_size(spark, monkeypatch, sto
     )
     shuffles = re.findall(r"hashpartitioning\(a#\w+, part#\w+, (\d+)", "".join(stored_plans))
     assert shuffles == [str(tasks)]
+
+
+def test_one_large_partition_is_exported_as_several_files(spark, tmp_path):
+    rows, path = spark.range(0, 250_000, 1, 1), tmp_path / "export"
+    export_csv(rows, str(path))
+    records = [file.read_text().count("\n") - 1 for file in path.glob("*.csv")]
+    assert sorted(records) == [50_000, 100_000, 100_000]
+    assert read_export(spark, str(path), rows.schema).distinct().count() == 250_000
