@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.counting import rows_per
+from playtally.functions.columns import all_present
+from playtally.operators.counting import merge_copies, rows_per
 from playtally.operators.joins import join_tables, lookup
 from playtally.operators.ordering import ascending, page, with_row_index
+from playtally.workspace import materialize
 
 
 def enrich(
@@ -51,14 +53,31 @@ def indexed(dimension: DataFrame, key: str) -> DataFrame:
     return with_row_index(dimension, [key, *(name for name in dimension.columns if name != key)])
 
 
-def track_plays(plays: DataFrame, users: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`plays` per `by` and track, each play counting once for every row of its user."""
+def _weighted_in_place(plays: DataFrame, accounts: DataFrame, by: Sequence[str]) -> DataFrame:
+    plays = plays.where(all_present("user_id"))
+    listeners = lookup(plays.select("user_id").distinct(), accounts, "user_id", "left")
+    unusual = materialize(listeners.fillna({"user_rows": 0}).where("user_rows != 1"))
+    weighted = lookup(plays, unusual, "user_id", "left").fillna({"user_rows": 1}).drop("user_id")
+    runs = merge_copies(weighted.where("user_rows > 0").sortWithinPartitions("track_id", *by))
+    return runs.withColumn("user_rows", F.expr("user_rows * copies")).repartition("track_id")
+
+
+def track_plays(
+    plays: DataFrame, users: DataFrame, by: Sequence[str] = (), *, in_place: bool = False
+) -> DataFrame:
+    """`plays` per `by` and track, each play counting once for every row of its user.
+
+    With `in_place`, a first pass stores the listeners who don't have exactly one row, and only
+    those are joined. While they are few enough to broadcast, plays are counted where they lie,
+    and only their counts are shuffled, by track.
+    """
     accounts = rows_per(users, ["user_id"], "user_rows")
-    return (
-        lookup(plays.select(*by, "user_id", "track_id"), accounts, "user_id")
-        .groupBy(*by, "track_id")
-        .agg(F.sum("user_rows").alias("plays"))
-    )
+    plays = plays.select(*by, "user_id", "track_id")
+    if in_place:
+        joined = _weighted_in_place(plays, accounts, by)
+    else:
+        joined = lookup(plays, accounts, "user_id")
+    return joined.groupBy(*by, "track_id").agg(F.sum("user_rows").alias("plays"))
 
 
 def joined_counts(

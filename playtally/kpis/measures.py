@@ -16,6 +16,7 @@ from playtally.kpis.enrichment import known_to, track_plays
 from playtally.operators.joins import lookup, stack
 from playtally.plays import timed, with_hour
 from playtally.schemas import KPI_TABLE, PLAY_KEY
+from playtally.workspace import materialize
 
 _MILLISECONDS_PER = {"ms": 1, "s": 1000}
 
@@ -81,11 +82,24 @@ def deduplicated_genre_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame
 
 
 def known_listeners(
-    plays: DataFrame, songs: DataFrame, users: DataFrame, by: Sequence[str]
+    plays: DataFrame,
+    songs: DataFrame,
+    users: DataFrame,
+    by: Sequence[str],
+    played: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct values of `by` and `user_id` among the joined rows."""
-    listeners = known_to(plays, songs, "track_id").select(*by, "user_id").distinct()
-    return known_to(listeners, users, "user_id")
+    """The distinct values of `by` and `user_id` among the joined rows.
+
+    `played` may give every `track_id` that known users have played. Those that `songs` lacks are
+    then stored and joined in its place, which shuffles no play while they can be broadcast.
+    """
+    if played is None:
+        listed = known_to(plays, songs, "track_id")
+    else:
+        tracks, catalogue = (rows.select("track_id").distinct() for rows in (played, songs))
+        unlisted = materialize(tracks.join(catalogue, "track_id", "left_anti"))
+        listed = lookup(plays.where(all_present("track_id")), unlisted, "track_id", "left_anti")
+    return known_to(listed.select(*by, "user_id").distinct(), users, "user_id")
 
 
 def period_kpis_from_counts(
@@ -153,13 +167,17 @@ def kpi_rows(
         raise ValueError(f"duration_unit must be one of {sorted(_MILLISECONDS_PER)}")
     plays, keys = with_hour(plays), [*by, "hour"]
     # Both kinds start from the same counts, so Spark computes and shuffles them once.
-    per_hour = track_plays(plays, users, keys)
-    per_track = per_hour.groupBy(*by, "track_id").agg(F.sum("plays").alias("plays"))
+    per_hour = by_track = track_plays(plays, users, keys, in_place=bool(by))
+    if by:
+        # Dated counts are nearly as many as plays. Kept together, those of a track compress well.
+        per_hour = materialize(per_hour.sortWithinPartitions("track_id", *keys))
+        by_track = per_hour.repartition("track_id")
+    per_track = by_track.groupBy(*by, "track_id").agg(F.sum("plays").alias("plays"))
     duration = F.col("average_track_duration") / _MILLISECONDS_PER[duration_unit]
     genres = _genre_measures(per_track, songs, by).withColumns(
         {"avg_track_duration_sec": duration, "kpi_type": F.lit("genre")}
     )
-    listeners = known_listeners(timed(plays), songs, users, keys)
+    listeners = known_listeners(timed(plays), songs, users, keys, per_hour if by else None)
     hours = period_kpis_from_counts(per_hour, listeners, songs, keys).withColumns(
         {"stream_hour": F.col("hour"), "kpi_type": F.lit("hourly")}
     )

@@ -1,10 +1,12 @@
 """Counts per key, and whole-table figures laid out as rows."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.schemas import LONG, schema_of
 from playtally.workspace import materialize
 
 CELLS_PER_TASK = 1_000_000
@@ -15,6 +17,23 @@ def rows_per(table: DataFrame, keys: Sequence[Column | str], name: str) -> DataF
     return table.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """Merge nearby equal rows into one with their number of `copies`, without a shuffle.
+
+    Spark only does that before a shuffle by all the keys of a grouping. With this, a shuffle by
+    fewer keys is also safe from a much repeated row.
+    """
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.schema.names
+            groups = pa.table(batch).group_by(names, use_threads=False)
+            found = groups.aggregate([([], "count_all")])
+            yield from found.select(names).append_column("copies", found["count_all"]).to_batches()
+
+    return rows.mapInArrow(merged, schema_of(rows.schema, copies=LONG))
+
+
 def summary_rows(
     table: DataFrame, rows: Iterable[Mapping[str, Column | str]], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from playtally.kpis.measures import kpi_rows
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import DATE, KPI_TABLE, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
 from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
+from playtally.workspace import discarding_steps
 
 DATED_PLAYS = schema_of(PLAY_RECORDS, listen_date=DATE)
 PLAY_HISTORY = schema_of(
@@ -31,9 +32,10 @@ class DailyKpis:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.plays = DatedTable(spark, f"{folder}/plays", DATED_PLAYS, "listen_date")
+        self.plays = DatedTable(spark, f"{folder}/plays", DATED_PLAYS, "listen_date", ["track_id"])
         self.table = _dated_kpi_table(spark, f"{folder}/kpis", "listen_date")
 
+    @discarding_steps()
     def apply(self, delivery: str, plays: DataFrame, songs: DataFrame, users: DataFrame) -> None:
         """Store a delivery and refresh the dates that it touches. Plays need a time to count."""
         dated = with_listen_date(timed(plays))

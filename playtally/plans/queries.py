@@ -74,8 +74,9 @@ def incremental_daily_kpis(
     cutoffs: Sequence[date] = (date(2025, 3, 17), date(2025, 3, 31)),
 ) -> DataFrame:
     """The KPIs of each listening date, built up delivery by delivery."""
-    plays, songs, users = Dataset(spark, data_dir).star
-    kpis = incremental.DailyKpis(spark, scratch_path(spark, "daily_kpis"))
+    data = Dataset(spark, data_dir)
+    plays, songs, users = data.star
+    kpis = incremental.DailyKpis(data.session, scratch_path(spark, "daily_kpis"))
     for name, delivery in split_deliveries(plays, cutoffs):
         kpis.apply(name, delivery, songs, users)
     return kpis.table.read()

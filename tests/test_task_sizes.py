@@ -5,11 +5,12 @@ import re
 import pytest
 
 from playtally import session, workspace
+from playtally.kpis.enrichment import track_plays
 from playtally.operators import counting, similarity
 from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
-from tests.support import assert_rows, final_plan, table
+from tests.support import assert_rows, final_plan, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,9 @@ def test_one_large_partition_is_exported_as_several_files(spark, tmp_path):
     records = [file.read_text().count("\n") - 1 for file in path.glob("*.csv")]
     assert sorted(records) == [50_000, 100_000, 100_000]
     assert read_export(spark, str(path), rows.schema).distinct().count() == 250_000
+
+
+def test_plays_are_counted_where_they_lie_though_users_are_too_many_to_broadcast(large):
+    counts = track_plays(large.plays, large.users, in_place=True)
+    assert final_plan(counts).count("Exchange hashpartitioning") == 1
+    assert_rows(counts, rows_of(track_plays(large.plays, large.users)))
