@@ -6,11 +6,12 @@ import pytest
 
 from playtally import session, workspace
 from playtally.kpis.enrichment import track_plays
+from playtally.models.queries import listener_segments
 from playtally.operators import counting, similarity
 from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
-from tests.support import assert_rows, final_plan, rows_of, table
+from tests.support import Stop, assert_rows, final_plan, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,24 @@ def test_plays_are_counted_where_they_lie_though_users_are_too_many_to_broadcast
     counts = track_plays(large.plays, large.users, in_place=True)
     assert final_plan(counts).count("Exchange hashpartitioning") == 1
     assert_rows(counts, rows_of(track_plays(large.plays, large.users)))
+
+
+@pytest.fixture
+def first_plan(spark, large, monkeypatch):
+    """The final plan of the first working table of a query, or else of its result."""
+
+    def stop(rows, *arguments, **options):
+        raise Stop(rows)
+
+    def plan_of(query):
+        try:
+            return final_plan(query(spark, large.folder))
+        except Stop as stopped:
+            return final_plan(*stopped.args)
+
+    monkeypatch.setattr(workspace, "store_step", stop)
+    return plan_of
+
+
+def test_segments_split_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(listener_segments)
