@@ -45,6 +45,7 @@ class DailyKpis:
             self.table.replace_dates(rows, dates)
 
 
+@discarding_steps()
 def backfill_runs(plays: DataFrame, songs: DataFrame, users: DataFrame, path: str) -> DatedTable:
     """Write, in one pass, the KPI rows that a daily run would have made of each day's arrivals.
 

@@ -8,9 +8,12 @@ from playtally import session, workspace
 from playtally.kpis.enrichment import track_plays
 from playtally.models.queries import listener_segments
 from playtally.operators import counting, similarity
+from playtally.plans.incremental import backfill_runs
 from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
+from playtally.sources.paths import StoragePath
+from playtally.sources.tables import DatedTable
 from tests.support import Stop, assert_rows, final_plan, rows_of, table
 
 
@@ -131,3 +134,13 @@ def first_plan(spark, large, monkeypatch):
 
 def test_segments_split_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(listener_segments)
+
+
+def test_a_backfill_joins_only_unlisted_tracks_and_leaves_no_steps(large, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(DatedTable, "replace_dates", lambda *got: plans.append(final_plan(got[1])))
+    shared = StoragePath(large.spark, workspace.shared_folder(large.spark))
+    before = set(shared.matching("step-*"))
+    backfill_runs(*large.star, str(tmp_path))
+    assert re.search(r"BroadcastHashJoin.*track_id.*LeftAnti", plans[0])
+    assert set(shared.matching("step-*")) == before
