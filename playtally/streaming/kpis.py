@@ -97,8 +97,8 @@ class CalendarHourKpis(JoiningJob):
         slot = slot_number("hour_start", timedelta(hours=1))
         with cached(batch):
             hours = batch.select(F.col("listen_date").cast(TEXT), slot).distinct().collect()
-            counts = track_plays(batch, users, self.HOUR)
-            listeners = known_listeners(batch, songs, users, self.HOUR)
+            counts = track_plays(batch, users, self.HOUR, in_place=True)
+            listeners = known_listeners(batch, songs, users, self.HOUR, played=batch)
             summary = stack([counts, listeners]).withColumn("slot", slot)
             self.summaries.append(summary, str(batch_id))
         dates, slots = {date for date, _ in hours}, {number for _, number in hours}

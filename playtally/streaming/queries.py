@@ -11,8 +11,8 @@ from playtally.workspace import scratch_path
 
 def _caught_up(job: type[PlayStreamJob], data: Dataset, *arguments: object) -> DataFrame:
     # As a glob, the path may name a single file as well as a folder.
-    plays = play_stream(data.spark, data.path("{plays}"))
-    return job(data.spark, scratch_path(data.spark, job.__name__), *arguments).catch_up(plays)
+    plays = play_stream(data.session, data.path("{plays}"))
+    return job(data.session, scratch_path(data.spark, job.__name__), *arguments).catch_up(plays)
 
 
 def stream_enrich_plays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
 from playtally.sources.paths import StoragePath
 from playtally.sources.tables import DatedTable
-from tests.support import Stop, assert_rows, final_plan, rows_of, table
+from playtally.streaming.queries import stream_hourly_kpis
+from tests.support import Stop, assert_rows, final_plan, rows_of, stopping, table
 
 
 @pytest.fixture(scope="module")
@@ -144,3 +145,18 @@ def test_a_backfill_joins_only_unlisted_tracks_and_leaves_no_steps(large, tmp_pa
     backfill_runs(*large.star, str(tmp_path))
     assert re.search(r"BroadcastHashJoin.*track_id.*LeftAnti", plans[0])
     assert set(shared.matching("step-*")) == before
+
+
+def test_the_hourly_stream_has_small_tasks_and_shuffles_no_play_to_join_it(large, monkeypatch):
+    seen = []
+
+    def watched(_, rows, load_id):
+        seen.extend([session.shuffle_partitions(rows.sparkSession), final_plan(rows)])
+
+    monkeypatch.setattr(DatedTable, "append", watched)
+    with stopping(DatedTable, "append"):
+        stream_hourly_kpis(large.spark, large.folder)
+    partitions, plan = seen
+    assert partitions > 40
+    assert re.search(r"BroadcastHashJoin.*user_id.*LeftOuter", plan)
+    assert re.search(r"BroadcastHashJoin.*track_id.*LeftAnti", plan)
