@@ -6,6 +6,7 @@ import pytest
 
 from playtally import session, workspace
 from playtally.kpis.enrichment import track_plays
+from playtally.kpis.estimates import daily_genre_sketches
 from playtally.models.queries import listener_segments
 from playtally.operators import counting, similarity
 from playtally.plans.incremental import backfill_runs
@@ -160,3 +161,7 @@ def test_the_hourly_stream_has_small_tasks_and_shuffles_no_play_to_join_it(large
     assert partitions > 40
     assert re.search(r"BroadcastHashJoin.*user_id.*LeftOuter", plan)
     assert re.search(r"BroadcastHashJoin.*track_id.*LeftAnti", plan)
+
+
+def test_genre_sketches_split_the_plays_of_a_hit(large):
+    assert "skew=true" in final_plan(daily_genre_sketches(large.plays, large.songs))
