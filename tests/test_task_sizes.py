@@ -7,7 +7,7 @@ import pytest
 from playtally import session, workspace
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
-from playtally.models.queries import listener_segments
+from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.plans.incremental import backfill_runs
 from playtally.session import overriding
@@ -165,3 +165,7 @@ def test_the_hourly_stream_has_small_tasks_and_shuffles_no_play_to_join_it(large
 
 def test_genre_sketches_split_the_plays_of_a_hit(large):
     assert "skew=true" in final_plan(daily_genre_sketches(large.plays, large.songs))
+
+
+def test_recommendations_split_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(recommend_tracks)
