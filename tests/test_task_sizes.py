@@ -7,7 +7,7 @@ import pytest
 from playtally import session, workspace
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
-from playtally.kpis.queries import hourly_kpis
+from playtally.kpis.queries import hourly_kpis, kpi_metrics
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.plans.incremental import backfill_runs
@@ -174,3 +174,7 @@ def test_recommendations_split_the_plays_of_a_hit(first_plan):
 
 def test_hourly_kpis_split_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(hourly_kpis)
+
+
+def test_kpi_rows_split_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(kpi_metrics)
