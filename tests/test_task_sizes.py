@@ -5,6 +5,7 @@ import re
 import pytest
 
 from playtally import session, workspace
+from playtally.catalog.queries import artist_kpis
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
 from playtally.kpis.queries import hourly_kpis, kpi_metrics
@@ -178,3 +179,7 @@ def test_hourly_kpis_split_the_plays_of_a_hit(first_plan):
 
 def test_kpi_rows_split_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(kpi_metrics)
+
+
+def test_artist_kpis_split_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(artist_kpis)
