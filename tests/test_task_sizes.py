@@ -8,7 +8,7 @@ from playtally import session, workspace
 from playtally.catalog.queries import artist_kpis
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
-from playtally.kpis.queries import hourly_kpis, kpi_metrics
+from playtally.kpis.queries import hourly_kpis, join_null_safe, kpi_metrics
 from playtally.listeners.queries import peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
@@ -188,3 +188,7 @@ def test_artist_kpis_split_the_plays_of_a_hit(first_plan):
 
 def test_concurrency_splits_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(peak_concurrent_plays)
+
+
+def test_the_null_safe_join_splits_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(join_null_safe)
