@@ -12,7 +12,7 @@ from playtally.functions.times import microseconds, slot_number
 from playtally.listeners.sessions import SESSION_GAP
 from playtally.operators.counting import rows_per
 from playtally.operators.joins import lookup
-from playtally.operators.ordering import top_per_group
+from playtally.operators.ordering import top_per_group, with_row_index
 from playtally.operators.pagerank import pagerank
 from playtally.plays import distinct_plays
 from playtally.schemas import PLAY_KEY
@@ -84,7 +84,10 @@ def likely_next_tracks(plays: DataFrame, places: int = 3) -> DataFrame:
 
 def flow_rank(plays: DataFrame, iterations: int = 10) -> DataFrame:
     """The PageRank `score` of every played track over the transitions between different tracks."""
-    tracks = plays.where(all_present(*PLAY_KEY)).select("track_id").distinct()
-    changes = transitions(plays).where(F.col("track_id") != F.col("next_track_id"))
-    edges = changes.toDF("node", "target", "weight")
-    return pagerank(tracks.toDF("node"), edges, iterations).toDF("track_id", "score")
+    plays = plays.where(all_present(*PLAY_KEY)).select(*PLAY_KEY)
+    # Numbers travel in place of the ids. They ascend alike, so simultaneous plays keep their order.
+    tracks = with_row_index(plays.select("track_id").distinct(), ["track_id"], "node")
+    numbered = lookup(plays, tracks, "track_id").withColumn("track_id", F.col("node"))
+    changes = transitions(numbered).where(F.col("track_id") != F.col("next_track_id"))
+    scores = pagerank(tracks.select("node"), changes.toDF("node", "target", "weight"), iterations)
+    return scores.join(tracks, "node").select("track_id", "score")

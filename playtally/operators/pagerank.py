@@ -25,19 +25,16 @@ def pagerank(
     `edges` has `node`, `target` and `weight`. A node without outgoing edges passes its score
     evenly to all. The edges are partitioned once, those of a hub in several pieces, and only the
     scores move afterwards. Each step's scores are stored until the next ones are, so a lost
-    executor costs one step.
+    executor costs one step. Nodes are distinct; they move in every step, so numbers are cheaper
+    than names.
     """
     edges = materialize(edges.select("node", "target", "weight"))
     outflow = edges.groupBy("node").agg(
         F.sum("weight").alias("outflow"), F.ceil(F.count("*") / edges_per_piece).alias("pieces")
     )
-    # The steps join on numbers, which are cheaper than names; storing them keeps them stable.
-    named = nodes.join(outflow, "node", "left").withColumnRenamed("node", "name")
-    nodes = materialize(named.withColumn("node", F.monotonically_increasing_id()))
+    nodes = materialize(nodes.join(outflow, "node", "left").fillna({"pieces": 0}))
     size = max(nodes.count(), 1)
-    from_nodes = lookup(edges.toDF("name", "target_name", "weight"), nodes, "name")
-    targets = nodes.select("name", "node").toDF("target_name", "target")
-    shares = lookup(from_nodes, targets, "target_name").select(
+    shares = lookup(edges.where(all_present("target")), nodes, "node").select(
         "node",
         F.pmod(F.xxhash64("target"), "pieces").alias("piece"),
         "target",
@@ -50,20 +47,21 @@ def pagerank(
     step = None
     with cached(partitioned.sortWithinPartitions("node", "piece")) as links:
         for _ in range(iterations):
-            senders = scores.where(all_present("pieces")).select("node", piece, "score")
+            senders = scores.where(F.col("pieces") > 0).select("node", piece, "score")
             received = links.join(senders, ["node", "piece"]).select(
                 F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("inflow")
             )
-            stranded = scores.where(F.isnull("pieces")).agg(total("score")).scalar()
+            stranded = scores.where(F.col("pieces") == 0).agg(total("score")).scalar()
             score = (1 - damping) / size + damping * (F.col("inflow") + stranded / size)
             scores = (
                 stack([nodes.select("node", "pieces"), received])
                 .groupBy("node")
                 .agg(F.max("pieces").alias("pieces"), total("inflow").alias("inflow"))
+                .where(all_present("pieces"))
                 .select("node", "pieces", score.alias("score"))
             )
             earlier, step = step, new_step(edges.sparkSession)
             scores = store_step(scores, step)
             if earlier:
                 earlier.discard()
-    return scores.join(nodes, "node").select(F.col("name").alias("node"), "score")
+    return scores.select("node", "score")

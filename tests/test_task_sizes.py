@@ -9,17 +9,19 @@ from playtally.catalog.queries import artist_kpis
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
 from playtally.kpis.queries import hourly_kpis, join_null_safe, kpi_metrics
+from playtally.listeners import sequences
 from playtally.listeners.queries import peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.plans.incremental import backfill_runs
+from playtally.schemas import PLAY_RECORDS
 from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
 from playtally.sources.paths import StoragePath
 from playtally.sources.tables import DatedTable
 from playtally.streaming.queries import stream_hourly_kpis
-from tests.support import Stop, assert_rows, final_plan, rows_of, stopping, table
+from tests.support import Stop, assert_rows, at, final_plan, rows_of, stopping, table
 
 
 @pytest.fixture(scope="module")
@@ -192,3 +194,18 @@ def test_concurrency_splits_the_plays_of_a_hit(first_plan):
 
 def test_the_null_safe_join_splits_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(join_null_safe)
+
+
+def test_flow_is_ranked_by_numbers_that_keep_simultaneous_plays_in_order(spark, monkeypatch):
+    edges, pagerank = [], sequences.pagerank
+
+    def watched(nodes, links, iterations):
+        edges.extend(rows_of(links))
+        return pagerank(nodes, links, iterations)
+
+    monkeypatch.setattr(sequences, "pagerank", watched)
+    plays = table(spark, PLAY_RECORDS, [(1, track, at("2025-03-03")) for track in "éaBa"])
+    scores = sequences.flow_rank(plays, 1)
+    assert sorted(edges) == [(0, 1, 1), (1, 2, 1)]
+    least = 0.05 + 0.85 / 9
+    assert_rows(scores, [("B", least), ("a", least + 0.85 / 3), ("é", least + 0.85 / 3)])
