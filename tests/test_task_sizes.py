@@ -10,7 +10,7 @@ from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
 from playtally.kpis.queries import hourly_kpis, join_null_safe, kpi_metrics
 from playtally.listeners import sequences
-from playtally.listeners.queries import peak_concurrent_plays
+from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.plans.incremental import backfill_runs
@@ -209,3 +209,7 @@ def test_flow_is_ranked_by_numbers_that_keep_simultaneous_plays_in_order(spark,
     assert sorted(edges) == [(0, 1, 1), (1, 2, 1)]
     least = 0.05 + 0.85 / 9
     assert_rows(scores, [("B", least), ("a", least + 0.85 / 3), ("é", least + 0.85 / 3)])
+
+
+def test_genre_overlap_splits_the_plays_of_a_hit(first_plan):
+    assert "skew=true" in first_plan(genre_audience_overlap)
