@@ -1,5 +1,6 @@
 """Jobs that keep KPIs and charts current."""
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -7,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import all_present, one_of
-from playtally.functions.times import hour_start, slot_number
+from playtally.functions.times import date_of, hour_start, slot_number
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.measures import genre_kpis_from_counts, known_listeners, period_kpis_from_counts
 from playtally.operators.counting import rows_per
-from playtally.operators.joins import stack
+from playtally.operators.joins import lookup, stack
 from playtally.operators.ordering import top_per_group
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
-from playtally.sources.tables import DatedTable, ParquetTable
+from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
 from playtally.streaming.base import JoiningJob, PlayStreamJob
-from playtally.workspace import cached
+from playtally.workspace import cached, materialize
 
 
 class RunningGenreKpis(JoiningJob):
@@ -130,43 +131,62 @@ class CalendarHourKpis(JoiningJob):
 class TrendingTracks(PlayStreamJob):
     """Keeps the most played tracks of sliding windows of listening time.
 
-    Spark holds the count of each window and track as state, and emits those that changed. Counts
-    only rise, so a window's new chart is the best of its old chart and the changed counts.
+    Each batch is stored as its counts per track and *pane*, a stretch of time within which no
+    window starts or ends. Only the windows that it touches are then ranked again, from their
+    panes. No count stays in memory between batches, however late plays may come.
     """
 
+    WINDOW = ("window_start", "window_end")
+    COUNTS = schema_of(pane_date=DATE, pane=TIME, track_id=TEXT, plays=LONG)
     SCHEMA = schema_of(window_start=TIME, window_end=TIME, rank=INT, track_id=TEXT, play_count=LONG)
 
     length: str = "24 hours"
     slide: str = "6 hours"
     places: int = 5
 
+    @property
+    def counts(self) -> DatedTable:
+        return self._dated("counts", self.COUNTS, "pane_date", "track_id")
+
     @property
     def table(self) -> ParquetTable:
         return self._flat("result", self.SCHEMA)
 
     def prepare(self, plays: DataFrame) -> DataFrame:
-        window = F.window("listen_time", self.length, self.slide)
+        intervals = (f"INTERVAL '{span}'" for span in (self.length, self.slide))
+        spans = self.spark.range(1).selectExpr(*intervals).first()
+        length = math.gcd(*(span // timedelta(microseconds=1) for span in spans))
+        pane = F.window("listen_time", f"{length} microseconds")["start"].alias("pane")
         usable = plays.where(all_present("track_id", "listen_time"))
-        return rows_per(usable, [window, "track_id"], "play_count").select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "track_id",
-            "play_count",
-        )
+        return usable.select(pane, "track_id").withColumn("pane_date", date_of("pane"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        window = ["window_start", "window_end"]
+        with cached(batch):
+            panes = batch.select("pane").distinct()
+            touched = materialize(self._in_windows(panes).select(*self.WINDOW).distinct())
+            self.counts.append(rows_per(batch, self.COUNTS.names[:-1], "plays"), str(batch_id))
+        dates = set(distinct_dates(touched, F.explode(F.sequence(*map(date_of, self.WINDOW)))))
+        totals = (
+            lookup(self._in_windows(self.counts.read(dates)), touched, self.WINDOW, "left_semi")
+            .groupBy(*self.WINDOW, "track_id")
+            .agg(F.sum("plays").alias("play_count"))
+        )
+        fresh = top_per_group(totals, self.WINDOW, [F.desc("play_count"), "track_id"], self.places)
+
+        def corrected(chart: DataFrame) -> DataFrame:
+            return stack([lookup(chart, touched, self.WINDOW, "left_anti"), fresh])
 
-        def best(counts: DataFrame) -> DataFrame:
-            top = top_per_group(counts, window, [F.desc("play_count"), "track_id"], self.places)
-            return top.select(*self.SCHEMA.names)
+        self.table.update(corrected)
+        self.counts.compact(dates, self._summed, self.MOST_WRITES)
 
-        def merged(chart: DataFrame) -> DataFrame:
-            both = chart.unionByName(best(batch)).groupBy(*window, "track_id")
-            return best(both.agg(F.max("play_count").alias("play_count")))
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every window that its pane lies in."""
+        windowed = rows.withColumn("window", F.window("pane", self.length, self.slide))
+        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        return windowed.withColumns(bounds).drop("window")
 
-        # A replayed batch is merged again: that changes nothing, and reading it commits the state.
-        self.table.update(merged)
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.COUNTS.names[:-1]).agg(F.sum("plays").alias("plays"))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -13,6 +13,7 @@ from playtally.listeners import sequences
 from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
+from playtally.operators.ordering import top_per_group
 from playtally.plans.incremental import backfill_runs
 from playtally.schemas import PLAY_RECORDS
 from playtally.session import overriding
@@ -20,6 +21,8 @@ from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
 from playtally.sources.paths import StoragePath
 from playtally.sources.tables import DatedTable
+from playtally.streaming.base import play_stream
+from playtally.streaming.kpis import TrendingTracks
 from playtally.streaming.queries import stream_hourly_kpis
 from tests.support import Stop, assert_rows, at, final_plan, rows_of, stopping, table
 
@@ -213,3 +216,14 @@ def test_flow_is_ranked_by_numbers_that_keep_simultaneous_plays_in_order(spark,
 
 def test_genre_overlap_splits_the_plays_of_a_hit(first_plan):
     assert "skew=true" in first_plan(genre_audience_overlap)
+
+
+def test_the_live_chart_holds_no_state_even_if_its_slide_does_not_divide_it(spark, large, tmp_path):
+    job = TrendingTracks(spark, str(tmp_path), "10 hours", "4 hours", places=2)
+    query = job.start(play_stream(spark, large.path("plays"), files_per_batch=5))
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]
+    counts = large.plays.selectExpr("window(listen_time, '10 hours', '4 hours')", "track_id")
+    counts = counting.rows_per(counts, ["window", "track_id"], "n")
+    best = top_per_group(counts, ["window"], [counts["n"].desc(), "track_id"], 2)
+    assert_rows(job.result(), rows_of(best.select("window.*", "rank", "track_id", "n")))
