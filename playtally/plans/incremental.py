@@ -3,14 +3,18 @@
 The caller names each delivery. Applying a name again, for instance after a stop, changes nothing.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.columns import all_present
 from playtally.functions.times import date_of
 from playtally.kpis.measures import kpi_rows
+from playtally.operators.counting import merge_copies
 from playtally.plays import timed, with_listen_date
 from playtally.schemas import DATE, KPI_TABLE, LONG, PLAY_KEY, PLAY_RECORDS, TEXT, TIME, schema_of
+from playtally.session import shuffle_partitions
 from playtally.sources.tables import DatedTable, ParquetTable, distinct_dates
 from playtally.workspace import discarding_steps
 
@@ -61,7 +65,8 @@ def backfill_runs(plays: DataFrame, songs: DataFrame, users: DataFrame, path: st
 class PlayHistory:
     """Each play once, in `folder`, with how often and when it was delivered.
 
-    Copies share their listening date, so a delivery rewrites only the dates that it touches.
+    Copies share their listening date, so a delivery rewrites only the dates that it touches. One
+    shuffle, by shares of a date, both brings the copies together and lays out the files.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -72,9 +77,11 @@ class PlayHistory:
         """Insert new plays and update known ones; set aside those without user, track or time."""
         is_complete = all_present(*PLAY_KEY)
         self.incomplete.append(plays.where(~is_complete), delivery)
-        arrived = with_listen_date(plays.where(is_complete)).select(
+        complete = plays.where(is_complete).select(*PLAY_KEY, "landed_at", "source_file")
+        dates = cache(lambda: distinct_dates(complete, date_of("listen_time")))
+        arrived = with_listen_date(merge_copies(complete)).select(
             *DATED_PLAYS.names,
-            F.lit(1).cast(LONG).alias("copies"),
+            "copies",
             F.col("landed_at").alias("first_landed_at"),
             F.col("landed_at").alias("last_landed_at"),
             F.col("source_file").alias("first_file"),
@@ -82,9 +89,12 @@ class PlayHistory:
 
         def merged(stored: DataFrame) -> DataFrame:
             first = F.min(F.struct("first_landed_at", "first_file"))
+            shares = 1 + 2 * shuffle_partitions(stored.sparkSession) // max(len(dates()), 1)
             return (
                 stored.unionByName(arrived)
-                .groupBy(*DATED_PLAYS.names)
+                .withColumn("share", F.pmod(F.xxhash64(*PLAY_KEY), F.lit(shares)))
+                .repartition("listen_date", "share")
+                .groupBy("listen_date", *PLAY_KEY, "share")
                 .agg(
                     F.sum("copies").alias("copies"),
                     first["first_landed_at"].alias("first_landed_at"),
@@ -93,4 +103,4 @@ class PlayHistory:
                 )
             )
 
-        self.table.update(lambda: distinct_dates(arrived, "listen_date"), merged, delivery)
+        self.table.update(dates, merged, delivery, rebalance=False)

@@ -92,8 +92,9 @@ def merge_play_history(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = (date(2025, 3, 24),)
 ) -> DataFrame:
     """A history with each play once, built up delivery by delivery."""
-    history = incremental.PlayHistory(spark, scratch_path(spark, "play_history"))
-    for name, delivery in split_deliveries(Dataset(spark, data_dir).plays, cutoffs):
+    data = Dataset(spark, data_dir)
+    history = incremental.PlayHistory(data.session, scratch_path(spark, "play_history"))
+    for name, delivery in split_deliveries(data.plays, cutoffs):
         history.merge(name, delivery)
     return history.table.read().drop("listen_date")
 

@@ -14,8 +14,8 @@ from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.operators.ordering import top_per_group
-from playtally.plans.incremental import backfill_runs
-from playtally.schemas import PLAY_RECORDS
+from playtally.plans.incremental import PlayHistory, backfill_runs
+from playtally.schemas import PLAYS, PLAY_RECORDS
 from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
@@ -227,3 +227,17 @@ def test_the_live_chart_holds_no_state_even_if_its_slide_does_not_divide_it(spar
     counts = counting.rows_per(counts, ["window", "track_id"], "n")
     best = top_per_group(counts, ["window"], [counts["n"].desc(), "track_id"], 2)
     assert_rows(job.result(), rows_of(best.select("window.*", "rank", "track_id", "n")))
+
+
+def test_a_merge_shuffles_the_history_once(spark, tmp_path, monkeypatch):
+    plans, writer = [], DatedTable._writer
+
+    def watched(*arguments):
+        plans.append(final_plan(writer(*arguments)._df))
+        return writer(*arguments)
+
+    monkeypatch.setattr(DatedTable, "_writer", watched)
+    history, time = PlayHistory(spark, str(tmp_path)), at("2025-03-09 02:30")
+    history.merge("1", table(spark, PLAYS, [(1, "t", time, name, time) for name in "bab" * 9]))
+    assert plans[0].count("Exchange hashpartitioning") == 1
+    assert_rows(history.table.read(), [(1, "t", time, time.date(), 27, time, time, "a")])
