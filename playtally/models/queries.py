@@ -23,7 +23,7 @@ def recommend_tracks(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight segments of listeners with a similar mix of genres."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, joined_by_track=True)
     return segments.segment_listeners(data.plays, data.songs)
 
 

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally import session, workspace
 from playtally.catalog.queries import artist_kpis
@@ -13,6 +15,7 @@ from playtally.listeners import sequences
 from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
+from playtally.operators.joins import lookup
 from playtally.operators.ordering import top_per_group
 from playtally.plans.incremental import PlayHistory, backfill_runs
 from playtally.schemas import PLAYS, PLAY_RECORDS
@@ -20,7 +23,7 @@ from playtally.session import overriding
 from playtally.sources.csv_export import export_csv, read_export
 from playtally.sources.dataset import Dataset
 from playtally.sources.paths import StoragePath
-from playtally.sources.tables import DatedTable
+from playtally.sources.tables import DatedTable, ParquetTable
 from playtally.streaming.base import play_stream
 from playtally.streaming.kpis import TrendingTracks
 from playtally.streaming.queries import stream_hourly_kpis
@@ -241,3 +244,54 @@ def test_a_merge_shuffles_the_history_once(spark, tmp_path, monkeypatch):
     history.merge("1", table(spark, PLAYS, [(1, "t", time, name, time) for name in "bab" * 9]))
     assert plans[0].count("Exchange hashpartitioning") == 1
     assert_rows(history.table.read(), [(1, "t", time, time.date(), 27, time, time, "a")])
+
+
+@pytest.fixture
+def untuned(spark, large):
+    """The large dataset in a session that joins as Spark does by default."""
+    defaults = {
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0b",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with overriding(spark, defaults):
+        yield large
+
+
+def test_a_join_sorts_no_plays_whoever_started_the_session(untuned):
+    plan = final_plan(lookup(untuned.plays, untuned.songs, "track_id"))
+    assert re.search(r"ShuffledHashJoin\(skew=true\).*BuildRight", plan) and "Sort" not in plan
+
+
+def test_a_dataset_joined_by_track_gives_a_task_fewer_plays_of_a_hit(spark, untuned):
+    def fullest(data):
+        joined = lookup(data.plays, data.songs, "track_id")
+        of_the_hit = F.count(F.when(F.col("id") == 0, F.col("user_id")))
+        tasks = joined.groupBy(F.spark_partition_id()).agg(of_the_hit)
+        return max(plays for _, plays in rows_of(tasks))
+
+    assert 2 * fullest(Dataset(spark, untuned.folder, joined_by_track=True)) <= fullest(untuned)
+
+
+@pytest.fixture
+def assert_lean_join(spark, untuned, monkeypatch):
+    """Check that a query streams plays past the tracks unsorted, and cuts those of a hit finely."""
+
+    def stop(*arguments, **options):
+        raise Stop(next(rows for rows in arguments if isinstance(rows, DataFrame)))
+
+    def check(query):
+        try:
+            rows = query(spark, untuned.folder)
+        except Stop as stopped:
+            (rows,) = stopped.args
+        assert re.search(r"ShuffledHashJoin\(skew=true\).*track_id", final_plan(rows))
+        share = rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        assert int(share) == session.TASK_BYTES // 4
+
+    monkeypatch.setattr(workspace, "store_step", stop)
+    monkeypatch.setattr(ParquetTable, "replace", stop)
+    return check
+
+
+def test_segments_join_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(listener_segments)
