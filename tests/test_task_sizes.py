@@ -10,7 +10,7 @@ from playtally import session, workspace
 from playtally.catalog.queries import artist_kpis
 from playtally.kpis.enrichment import track_plays
 from playtally.kpis.estimates import daily_genre_sketches
-from playtally.kpis.queries import hourly_kpis, join_null_safe, kpi_metrics
+from playtally.kpis.queries import approx_genre_reach, hourly_kpis, join_null_safe, kpi_metrics
 from playtally.listeners import sequences
 from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_plays
 from playtally.models.queries import listener_segments, recommend_tracks
@@ -295,3 +295,7 @@ def assert_lean_join(spark, untuned, monkeypatch):
 
 def test_segments_join_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(listener_segments)
+
+
+def test_genre_reach_joins_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(approx_genre_reach)
