@@ -8,7 +8,7 @@ that a listener has not tried. The best unheard tracks therefore lie near the to
 and looking there finds exactly what scoring the whole catalogue would.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.functions.aggregates import top_value
@@ -20,6 +20,7 @@ from playtally.workspace import materialize
 
 # Everyone's taste weighs as much as this many of the listener's own tracks.
 COMMON_TASTE_WEIGHT = 10.0
+CANDIDATES_PER_TASK = 1_000_000
 
 _OVERALL = "overall"
 _PLACES_PER_ROW = 10_000
@@ -40,17 +41,35 @@ def _with_places(rows: DataFrame, first: Column, last: Column) -> DataFrame:
     ).withColumn("place", F.explode(F.sequence(start, F.least(last, start + _PLACES_PER_ROW - 1))))
 
 
-def _candidates(heard: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """The top of each chart in a user's `tastes`, deep enough to hold `count` unheard tracks."""
+def _candidates(heard: DataFrame, tastes: DataFrame, count: int, tasks: int) -> DataFrame:
+    """The top of each chart in a user's `tastes`, deep enough to hold `count` unheard tracks.
+
+    Those tracks weigh at least as much as that depth's last place, so nothing lighter, from any
+    chart, can be among the user's best, and it is left out.
+    """
     entries = rows_per(heard, ["track_id", "chart"], "listeners").withColumns(
         {"chart": F.explode(F.array("chart", F.lit(_OVERALL))), "order": -F.col("listeners")}
     )
     charts = with_row_index(entries, ["chart", "order", "track_id"], "place")
     extents = charts.groupBy("chart").agg(F.min("place").alias("top"), F.max("place").alias("end"))
-    deepest = F.least("end", F.col("top") + F.col("heard") + count - 1)
-    wanted = _with_places(lookup(tastes, extents, "chart"), F.col("top"), deepest)
-    weight = (F.col("appeal") * F.col("listeners")).alias("weight")
-    return lookup(wanted, charts.drop("chart"), "place").select("user_id", "track_id", weight)
+    deepest = F.col("top") + F.col("heard") + count - 1
+    depths = lookup(tastes, extents, "chart").withColumn("place", F.least("end", deepest))
+    reach = depths.groupBy("chart").agg(F.max("place").alias("reach"))
+    reached = lookup(charts, reach, "chart").where(F.col("place") <= F.col("reach"))
+    places = materialize(reached.select("place", "track_id", "listeners"))
+
+    weight = F.col("appeal") * F.col("listeners")
+    assured = F.when(deepest <= F.col("end"), weight).otherwise(0.0)
+    # A taste is a few bytes but unfolds into many places, so tasks are not sized by bytes here.
+    floors = (
+        lookup(depths, places.drop("track_id"), "place")
+        .select("user_id", "appeal", "top", F.col("place").alias("last"), assured.alias("floor"))
+        .repartition(tasks, "user_id")
+        .withColumn("floor", F.max("floor").over(Window.partitionBy("user_id")))
+    )
+    wanted = lookup(_with_places(floors, F.col("top"), F.col("last")), places, "place")
+    heavy_enough = wanted.where(weight >= F.col("floor"))
+    return heavy_enough.select("user_id", "track_id", weight.alias("weight"))
 
 
 def recommend(plays: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
@@ -65,9 +84,11 @@ def recommend(plays: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
     per_chart = materialize(rows_per(heard, ["user_id", "chart"], "heard"))
     per_user = per_chart.groupBy("user_id").agg(F.sum("heard").alias("heard"))
     audiences = per_chart.groupBy("chart").agg(F.sum("heard").alias("audience"))
+    pairs, cores = heard.count(), plays.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (2 * pairs + count * per_chart.count()) // CANDIDATES_PER_TASK)
 
     # A chart's appeal is what each of a track's listeners adds to its weight for this user.
-    common = F.lit(COMMON_TASTE_WEIGHT / max(heard.count(), 1))
+    common = F.lit(COMMON_TASTE_WEIGHT / max(pairs, 1))
     own = F.col("heard") / F.col("audience")
     tastes = stack(
         [
@@ -75,7 +96,8 @@ def recommend(plays: DataFrame, songs: DataFrame, count: int = 10) -> DataFrame:
             per_user.withColumns({"chart": F.lit(_OVERALL), "appeal": common}),
         ]
     )
-    weighted = _candidates(heard, tastes, count).groupBy(*pair).agg(F.max("weight").alias("weight"))
+    candidates = _candidates(heard, tastes, count, tasks)
+    weighted = candidates.groupBy(*pair).agg(F.max("weight").alias("weight"))
     unheard = weighted.join(heard, pair, "left_anti")
     best = top_per_group(unheard, ["user_id"], [F.desc("weight"), "track_id"], count)
     score = (F.col("weight") / (F.col("heard") + COMMON_TASTE_WEIGHT)).alias("score")

@@ -13,6 +13,7 @@ from playtally.kpis.estimates import daily_genre_sketches
 from playtally.kpis.queries import approx_genre_reach, hourly_kpis, join_null_safe, kpi_metrics
 from playtally.listeners import sequences
 from playtally.listeners.queries import genre_audience_overlap, peak_concurrent_plays
+from playtally.models import recommendations
 from playtally.models.queries import listener_segments, recommend_tracks
 from playtally.operators import counting, similarity
 from playtally.operators.joins import lookup
@@ -299,3 +300,17 @@ def test_segments_join_plays_unsorted_in_small_shares(assert_lean_join):
 
 def test_genre_reach_joins_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(approx_genre_reach)
+
+
+def test_recommendations_join_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(recommend_tracks)
+
+
+def test_candidates_are_unfolded_in_tasks_of_bounded_size_and_keep_their_ties(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "CANDIDATES_PER_TASK", 3)
+    tracks = "aabbcd" * spark.sparkContext.defaultParallelism
+    plays = table(spark, "user_id long, track_id string", enumerate(tracks))
+    songs = table(spark, "track_id string, track_genre string", zip("abcd", "xyyz"))
+    best = recommendations.recommend(plays, songs, 1).select("user_id", "track_id")
+    assert re.search(rf"hashpartitioning\(user_id#\w+, {len(tracks)}\)", final_plan(best))
+    assert_rows(best, enumerate(tracks.translate(str.maketrans("abcd", "baba"))))
