@@ -84,7 +84,8 @@ def genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique listeners, top artist and track diversity of each hour of the day."""
-    return measures.hourly_kpis(*Dataset(spark, data_dir).star).orderBy("hour")
+    data = Dataset(spark, data_dir, joined_by_track=True)
+    return measures.hourly_kpis(*data.star).orderBy("hour")
 
 
 def kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -314,3 +314,7 @@ def test_candidates_are_unfolded_in_tasks_of_bounded_size_and_keep_their_ties(sp
     best = recommendations.recommend(plays, songs, 1).select("user_id", "track_id")
     assert re.search(rf"hashpartitioning\(user_id#\w+, {len(tracks)}\)", final_plan(best))
     assert_rows(best, enumerate(tracks.translate(str.maketrans("abcd", "baba"))))
+
+
+def test_hourly_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(hourly_kpis)
