@@ -90,7 +90,7 @@ def hourly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that one run over all plays would add to the KPI table; nothing is written."""
-    return measures.kpi_rows(*Dataset(spark, data_dir).star)
+    return measures.kpi_rows(*Dataset(spark, data_dir, joined_by_track=True).star)
 
 
 def daily_genre_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

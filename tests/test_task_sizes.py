@@ -318,3 +318,7 @@ def test_candidates_are_unfolded_in_tasks_of_bounded_size_and_keep_their_ties(sp
 
 def test_hourly_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(hourly_kpis)
+
+
+def test_kpi_rows_join_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(kpi_metrics)
