@@ -322,3 +322,7 @@ def test_hourly_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
 
 def test_kpi_rows_join_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(kpi_metrics)
+
+
+def test_artist_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(artist_kpis)
