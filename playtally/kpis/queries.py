@@ -52,7 +52,8 @@ def join_named_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joined rows when missing keys match each other, for comparison with pandas results."""
-    return enrich(*Dataset(spark, data_dir).star, match_nulls=True).select(
+    data = Dataset(spark, data_dir, joined_by_track=True)
+    return enrich(*data.star, match_nulls=True).select(
         "id", "track_id", "track_genre", "user_id", "listen_time", "user_name", "user_country"
     )
 

@@ -326,3 +326,7 @@ def test_kpi_rows_join_plays_unsorted_in_small_shares(assert_lean_join):
 
 def test_artist_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(artist_kpis)
+
+
+def test_the_null_safe_join_takes_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(join_null_safe)
