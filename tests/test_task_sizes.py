@@ -330,3 +330,7 @@ def test_artist_kpis_join_plays_unsorted_in_small_shares(assert_lean_join):
 
 def test_the_null_safe_join_takes_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(join_null_safe)
+
+
+def test_genre_overlap_joins_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(genre_audience_overlap)
