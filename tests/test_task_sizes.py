@@ -334,3 +334,7 @@ def test_the_null_safe_join_takes_plays_unsorted_in_small_shares(assert_lean_joi
 
 def test_genre_overlap_joins_plays_unsorted_in_small_shares(assert_lean_join):
     assert_lean_join(genre_audience_overlap)
+
+
+def test_concurrency_joins_plays_unsorted_in_small_shares(assert_lean_join):
+    assert_lean_join(peak_concurrent_plays)
